@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealertally.dimensions.periods import latest_periods
-from dealertally.functions.money import add_up, earned_and_clawed_back, ratio, total, total_or_zero
+from dealertally.functions.money import TOTAL, add_up, earned_and_clawed_back, or_zero, ratio, total, total_or_zero
 from dealertally.functions.periods import is_monthly
 from dealertally.operators.hierarchy import ancestors
 from dealertally.operators.joins import lookup_join
 from dealertally.operators.versions import latest_version
-from dealertally.reports.details import detail_rows
+from dealertally.reports.details import aggregate_details
 from dealertally.run import Run
 from dealertally.settings import DEFAULTS, Settings
 from dealertally.sources.exports import once_across_feeds
@@ -21,12 +21,13 @@ from dealertally.sources.schemas import TRANSACTION_KEY
 def partner_league(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, places: int = 10) -> DataFrame:
     """The best-paid partners of each month and line of business, with their share of its commission."""
     league = ["period", "lob"]
-    earnings = (
-        detail_rows(Run.open(spark, source_dir, settings))
-        .where(is_monthly(F.col("period")) & F.col("lob").isNotNull() & F.col("partner_code").isNotNull())
-        .groupBy(*league, "partner_code")
-        .agg(total_or_zero("credit_amount").alias("commission"))
-    )
+    earnings = aggregate_details(
+        Run.open(spark, source_dir, settings),
+        [*league, "partner_code"],
+        sums={"commission": or_zero("credit_amount")},
+        credits_where=is_monthly(F.col("period")) & F.col("lob").isNotNull(),
+        sales_where=F.col("partner_code").isNotNull(),
+    ).withColumn("commission", F.col("commission").cast(TOTAL))
     place = F.row_number().over(Window.partitionBy(*league).orderBy(F.desc("commission"), "partner_code"))
     return (
         earnings.withColumn("place", place)
@@ -47,11 +48,15 @@ def commission_rollup(spark: SparkSession, source_dir: str, settings: Settings =
     period, so only four subsets are counted from the details, and the other four add up their periods.
     """
     amounts = [total(name).alias(name) for name in ("earned", "clawed_back")]
+    transactions = aggregate_details(
+        Run.open(spark, source_dir, settings),
+        [*TRANSACTION_KEY, "lob", "partner_code"],
+        sums=earned_and_clawed_back("credit_amount"),
+    )
     per_period = (
-        detail_rows(Run.open(spark, source_dir, settings))
-        .withColumn("grain", F.explode(F.lit(["", "L", "D", "LD"])))
+        transactions.withColumn("grain", F.explode(F.lit(["", "L", "D", "LD"])))
         .groupBy(*TRANSACTION_KEY, "grain", _kept_if("L", "lob"), _kept_if("D", "partner_code"))
-        .agg(*earned_and_clawed_back("credit_amount"))
+        .agg(*amounts)
         .groupBy("grain", "period", "lob", "partner_code")
         .agg(*amounts, F.count("*").alias("transactions"))
     )

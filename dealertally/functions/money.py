@@ -33,12 +33,9 @@ def total_or_zero(amount: Column | str) -> Column:
     return or_zero(F.sum(amount)).cast(TOTAL)
 
 
-def earned_and_clawed_back(amount: str) -> list[Column]:
-    """Aggregates: the sum of the positive amounts and the sum of the negative ones."""
-    return [
-        total(F.greatest(F.col(amount), F.lit(0))).alias("earned"),
-        total(F.least(F.col(amount), F.lit(0))).alias("clawed_back"),
-    ]
+def earned_and_clawed_back(amount: str) -> dict[str, Column]:
+    """An amount's positive and its negative part; both are 0 for null."""
+    return {"earned": F.greatest(amount, F.lit(0)), "clawed_back": F.least(amount, F.lit(0))}
 
 
 def to_pence(amount: Column | str) -> Column:

@@ -2,28 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealertally.functions.money import accounting_text, percent_text
 from dealertally.functions.periods import is_monthly
 from dealertally.functions.text import or_empty
 from dealertally.invoicing.lines import PARTNER_FIELDS, line_rows
-from dealertally.invoicing.totals import INVOICE_KEY, print_position, section, total_rows
-from dealertally.operators.joins import lookup_join
+from dealertally.invoicing.totals import INVOICE_KEY, line_amounts, print_position, section, with_rounded_totals
+from dealertally.operators.numbering import distinct_values, number_and_total
 from dealertally.run import Run
 from dealertally.settings import DEFAULTS, Settings
 
 
-def document_rows(lines: DataFrame) -> DataFrame:
-    """One row of printable text per line, numbered in print order and carrying its invoice's header."""
+def document_rows(lines: DataFrame, most_lines: int | None = None) -> DataFrame:
+    """One row of printable text per line, numbered in print order and carrying its invoice's header.
+
+    ``most_lines`` bounds the lines of one invoice; without it ``lines`` is read once more to find out.
+    """
     section_order = F.when(is_monthly(F.col("period")), print_position(section()))
-    print_order = Window.partitionBy(*INVOICE_KEY).orderBy(section_order, F.asc_nulls_last("line_desc"))
+    numbered = number_and_total(
+        lines.where(F.col("invoice_no").isNotNull()),
+        INVOICE_KEY,
+        [section_order, F.asc_nulls_last("line_desc")],
+        "line_no",
+        line_amounts(),
+        distinct_values(lines, "line_desc") if most_lines is None else most_lines,
+    )
     period_days = [F.date_format(day, "d/M/yyyy") for day in ("period_start_date", "period_end_date")]
-    totals = total_rows(lines).select(*INVOICE_KEY, "title", "gross_total")
-    return lookup_join(lines, totals, INVOICE_KEY, "inner").select(
+    return with_rounded_totals(numbered).select(
         *INVOICE_KEY,
-        F.row_number().over(print_order).alias("line_no"),
+        "line_no",
         "account_no",
         "title",
         F.date_format("invoice_date", "dd/MM/yyyy").alias("date_text"),
@@ -38,4 +47,5 @@ def document_rows(lines: DataFrame) -> DataFrame:
 
 def invoice_documents(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The printed text of every invoice: header fields and ordered, formatted lines."""
-    return document_rows(line_rows(Run.open(spark, source_dir, settings)))
+    run = Run.open(spark, source_dir, settings)
+    return document_rows(line_rows(run), distinct_values(run.in_scope(run.exports["deposits"]), "line_desc"))

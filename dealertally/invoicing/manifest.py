@@ -53,36 +53,39 @@ def document_names(suffix: str = "") -> dict[str, Column]:
 
 def number_issues(warehouse: Warehouse, requests: DataFrame, lines: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Give a ``file_sequence`` to each request (``request_id``, ``period``) whose period has invoices."""
-    invoiced = lines.where(F.col("invoice_no").isNotNull()).select("period").distinct()
     counter = {"extract_name": F.lit(INVOICE_COUNTER), "extract_month": month_number(month_start(F.col("period")))}
-    numbered = Counters(warehouse).draw(requests.join(invoiced, "period", "left_semi").withColumns(counter), order)
+    invoiced = lines.where(F.col("invoice_no").isNotNull()).agg(F.collect_set("period")).first()[0]
+    numbered = Counters(warehouse).draw(requests.where(F.col("period").isin(invoiced)).withColumns(counter), order)
     return numbered.withColumn("file_sequence", file_sequence())
 
 
 def issue_invoices(warehouse: Warehouse, lines: DataFrame, requests: DataFrame) -> DataFrame:
-    """Issue the invoices of each requested period, in the order of ``request_id``; return the manifest.
+    """Issue the invoices of each requested period, in the order of ``request_id``; return their manifest.
 
     A document is listed with status N and turns Y once its text is stored, so the manifest of a
     stopped run shows what is missing. Repeating a request finishes it under the same number.
     """
     issues = number_issues(warehouse, requests, lines, [F.col("request_id")])
+    bundles = issues.agg(F.collect_set(document_names()["bundle_name"])).first()[0]
 
     def named(rows: DataFrame) -> DataFrame:
         numbers = issues.select("period", "file_sequence")
         return lookup_join(rows, numbers, "period", "inner").withColumns(document_names())
 
-    listed = named(lines.select(*INVOICE_KEY, "account_no").dropna().distinct()).withColumn("status", F.lit("N"))
-    warehouse.append_partitions(MANIFEST, listed)
+    listed = named(lines.select(*INVOICE_KEY, "account_no").dropna().distinct())
+    warehouse.append_partitions(MANIFEST, listed.withColumn("status", F.lit("N")))
 
     text = named(document_rows(lines))
     text_table = Table.like(DOCUMENT_TEXT, text, "bundle_name")
     warehouse.replace_partitions(text_table, text)
 
-    finished = update_matched(listed, warehouse.read(text_table), ["bundle_name", "invoice_no"], {"status": F.lit("Y")})
-    warehouse.replace_partitions(MANIFEST, finished)
-    latest = issues.groupBy(invoice_type().alias("extract_name"), "extract_month").agg(F.max("seq_num").alias("seq_num"))
-    record_latest_sequences(warehouse, latest.withColumn("source_file", F.lit(None)))
-    return warehouse.read(MANIFEST)
+    done = warehouse.read(text_table, bundles)
+    manifest = update_matched(warehouse.read(MANIFEST, bundles), done, ["document_name"], {"status": F.lit("Y")})
+    warehouse.replace_partitions(MANIFEST, manifest)
+
+    by_month = issues.groupBy(invoice_type().alias("extract_name"), "extract_month")
+    record_latest_sequences(warehouse, by_month.agg(F.max("seq_num").alias("seq_num"), F.lit(None).alias("source_file")))
+    return warehouse.read(MANIFEST, bundles)
 
 
 def approved_documents(run: Run, lines: DataFrame, approved: DataFrame) -> DataFrame:

@@ -29,17 +29,15 @@ def print_position(section_name: Column) -> Column:
     return F.find_in_set(section_name, F.lit(",".join(SECTIONS)))
 
 
+def line_amounts() -> dict[str, Column]:
+    """What a line adds to its invoice. Pounds times percent are pence; narrowing keeps that product exact."""
+    return {"net": F.col("value"), "vat_pence": F.col("value").cast("decimal(25,4)") * F.col("vat_percent")}
+
+
 def _sum_lines(lines: DataFrame, *within: Column | str) -> DataFrame:
-    """Unrounded sums. Pounds times percent are pence; narrowing ``value`` keeps that product exact."""
-    return (
-        lines.where(F.col("invoice_no").isNotNull())
-        .groupBy(*INVOICE_KEY, *within)
-        .agg(
-            F.count("*").alias("line_count"),
-            F.sum("value").alias("net"),
-            F.sum(F.col("value").cast("decimal(25,4)") * F.col("vat_percent")).alias("vat_pence"),
-        )
-    )
+    sums = [F.sum(amount).alias(name) for name, amount in line_amounts().items()]
+    numbered = lines.where(F.col("invoice_no").isNotNull())
+    return numbered.groupBy(*INVOICE_KEY, *within).agg(F.count("*").alias("line_count"), *sums)
 
 
 def _rounded(net: Column, vat_pence: Column) -> dict[str, Column]:
@@ -48,17 +46,23 @@ def _rounded(net: Column, vat_pence: Column) -> dict[str, Column]:
     return {"net_total": net_total, "vat_total": vat_total, "gross_total": (net_total + vat_total).cast(PAYABLE)}
 
 
-def total_rows(lines: DataFrame) -> DataFrame:
-    """One row per numbered invoice; one with a negative net amount is titled as a credit."""
+def with_rounded_totals(invoices: DataFrame) -> DataFrame:
+    """Turn the sums of ``line_amounts`` into totals; a negative net amount titles the invoice a credit."""
     return (
-        _sum_lines(lines, "account_no")
-        .select(*INVOICE_KEY, invoice_type().alias("invoice_type"), "account_no", "line_count", "net", "vat_pence")
-        .withColumns(_rounded(F.col("net"), F.col("vat_pence")))
+        invoices.withColumns(_rounded(F.col("net"), F.col("vat_pence")))
         .withColumn("title", F.when(F.col("net_total") < 0, "Self Credit").otherwise("Self Billed Invoice"))
         .drop("net", "vat_pence")
     )
 
 
+def total_rows(lines: DataFrame) -> DataFrame:
+    """One row per numbered invoice."""
+    sums = _sum_lines(lines, "account_no")
+    return with_rounded_totals(
+        sums.select(*INVOICE_KEY, invoice_type().alias("invoice_type"), "account_no", "line_count", *line_amounts())
+    )
+
+
 def section_rows(monthly_lines: DataFrame) -> DataFrame:
     """One row per section that has lines. Rounded separately, sections need not add up to the invoice."""
     invoice = Window.partitionBy(*INVOICE_KEY)

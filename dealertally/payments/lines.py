@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealertally.dimensions.classifiers import GL_STRINGS, LOCATION, tree_lookup
@@ -10,6 +10,7 @@ from dealertally.dimensions.partners import NEWEST_PARTICIPANT, partner_code
 from dealertally.functions.money import MONEY, RATE, TOTAL
 from dealertally.invoicing.lines import invoice_number
 from dealertally.operators.joins import lookup_join, match_join
+from dealertally.operators.numbering import distinct_values, number_and_total
 from dealertally.operators.versions import latest_version
 from dealertally.run import Run
 from dealertally.settings import DEFAULTS, Settings
@@ -70,12 +71,13 @@ def payment_line_rows(run: Run) -> DataFrame:
     deposits of a large partner.
     """
     deposits = payable_deposits(run)
-    invoice = Window.partitionBy(*_VENDOR_INVOICE)
-    groups = (
-        deposits.groupBy(*_VENDOR_INVOICE, "earning_groups")
-        .agg(F.sum("line_amount").alias("group_amount"))
-        .withColumn("line_number", F.row_number().over(invoice.orderBy(F.asc_nulls_last("earning_groups"))))
-        .withColumn("invoice_amount", F.sum("group_amount").over(invoice))
+    groups = number_and_total(
+        deposits.groupBy(*_VENDOR_INVOICE, "earning_groups").agg(F.sum("line_amount").alias("group_amount")),
+        _VENDOR_INVOICE,
+        [F.asc_nulls_last("earning_groups")],
+        "line_number",
+        {"invoice_amount": F.col("group_amount")},
+        distinct_values(run.in_scope(run.exports["deposits"]), "earning_groups"),
     )
     lines = match_join(deposits, groups, [*_VENDOR_INVOICE, "earning_groups"], nulls_equal=True)
     return PAYMENT_LINES.conform(lines.withColumn("invoice_date", F.lit(run.settings.run_date)))

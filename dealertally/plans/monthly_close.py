@@ -14,7 +14,7 @@ from dealertally.dashboards.publish import refresh_dashboards
 from dealertally.dimensions.mapping import credit_mapping, publish_mapping
 from dealertally.functions.money import TOTAL, total_or_zero
 from dealertally.functions.periods import MONTHLY
-from dealertally.invoicing.lines import INVOICE_LINES, MONTHLY_INVOICE, rebuild_lines
+from dealertally.invoicing.lines import INVOICE_LINES, MONTHLY_INVOICE, line_rows
 from dealertally.reports import prepaid
 from dealertally.reports.commission import COMMISSION_SUMMARIES, commission_rows, through_year_to_date
 from dealertally.reports.details import DEALER_DETAILS, detail_rows
@@ -34,6 +34,20 @@ CLOSE_LOG = Table(
     "control/close_log", f"report string, run_id bigint, period string, row_count bigint, amount {TOTAL}", "run_id"
 )
 
+# The reports that depend on no other, the slowest first.
+_BUILT_FROM_EXPORTS = {
+    DEALER_DETAILS: detail_rows,
+    DEALER_SUMMARY: summary_rows,
+    COMMISSION_EXCEPTIONS: exception_rows,
+    CONTRACT_ECONOMICS: economics_rows,
+    INVOICE_LINES[MONTHLY_INVOICE]: line_rows,
+    PROPOSED_COMMISSION: proposed_rows,
+    prepaid.TOPUP_COHORT: prepaid.topup_rows,
+    prepaid.REBATES: prepaid.rebate_rows,
+    prepaid.ITU_COMMISSION: prepaid.itu_rows,
+    prepaid.NONITU_COMMISSION: prepaid.nonitu_rows,
+}
+
 # Every report of a close, with the column whose sum is its control total.
 CONTROL_AMOUNTS = {
     DEALER_DETAILS: "credit_amount",
@@ -54,16 +68,15 @@ CONTROL_AMOUNTS = {
 }
 
 
-def store_dealer_reports(run: Run, request_id: str) -> None:
-    """Join credits and sales once, and build the other dealer reports and both files from the result.
+def store_statement_reports(run: Run, request_id: str) -> None:
+    """Store the statement, and build both commission summaries and both dealer files from it.
 
-    The commission summaries reach back to January, so months of the year without a statement get one.
+    The summaries reach back to January, so months of the year without a statement get one too.
     """
     year = through_year_to_date(run)
     closed = set(run.warehouse.partitions(DEALER_STATEMENT)).difference(run.settings.periods)
     unclosed = run.for_periods(period for period in year.settings.periods if period not in closed)
-    details = unclosed.store(DEALER_DETAILS, detail_rows(unclosed))
-    unclosed.store(DEALER_STATEMENT, statement_rows(details, run.settings.sub_brand))
+    unclosed.store(DEALER_STATEMENT, statement_rows(unclosed))
 
     def export_statement() -> None:
         """One after the other, since both draw their number from the same ledger."""
@@ -74,31 +87,21 @@ def store_dealer_reports(run: Run, request_id: str) -> None:
     def summarise_year(service: str) -> None:
         year.store(COMMISSION_SUMMARIES[service], commission_rows(year, year.stored(DEALER_STATEMENT), service))
 
-    run_together(
-        run.spark,
-        [
-            export_statement,
-            *[partial(summarise_year, service) for service in COMMISSION_SUMMARIES],
-            lambda: run.store(DEALER_SUMMARY, summary_rows(details)),
-            lambda: run.store(CONTRACT_ECONOMICS, economics_rows(details, run.settings.contract_partner_prefix)),
-        ],
-    )
+    run_together(run.spark, [export_statement, *[partial(summarise_year, service) for service in COMMISSION_SUMMARIES]])
 
 
 def store_reports(run: Run, request_id: str) -> None:
     """Refresh the mapping, replace the run's period in every report and write the dealer files."""
+
+    def rebuild(report: Table) -> None:
+        run.store(report, _BUILT_FROM_EXPORTS[report](run))
+
     run_together(
         run.spark,
         [
-            lambda: store_dealer_reports(run, request_id),
-            lambda: publish_mapping(run.warehouse, credit_mapping(run.exports), run.settings.run_date),
-            lambda: run.store(COMMISSION_EXCEPTIONS, exception_rows(run)),
-            lambda: run.store(prepaid.ITU_COMMISSION, prepaid.itu_rows(run)),
-            lambda: run.store(prepaid.NONITU_COMMISSION, prepaid.nonitu_rows(run)),
-            lambda: run.store(prepaid.REBATES, prepaid.rebate_rows(run)),
-            lambda: run.store(prepaid.TOPUP_COHORT, prepaid.topup_rows(run)),
-            lambda: run.store(PROPOSED_COMMISSION, proposed_rows(run)),
-            lambda: rebuild_lines(run, MONTHLY_INVOICE),
+            partial(store_statement_reports, run, request_id),
+            partial(publish_mapping, run.warehouse, credit_mapping(run.exports), run.settings.run_date),
+            *[partial(rebuild, report) for report in _BUILT_FROM_EXPORTS],
         ],
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,57 +44,93 @@ DEALER_DETAILS = Table(
     "period",
 )
 
+# A credit fills one of these three columns, by its type, from this date of its sale.
+_DATES_BY_KIND = {"adjustment_date": "event_date", "addon_date": "accounting_date", "connection_dt": "accounting_date"}
+
 
-def detail_rows(run: Run, event_types: DataFrame | None = None) -> DataFrame:
+def detail_rows(run: Run) -> DataFrame:
     """One row per payable credit, sale of its transaction key and mapping entry.
 
     Credits without a sale or a mapping drop out; ``dropped_credit_audit`` accounts for them. The partner
     code is the sale's while the name is that of the credited partner. A period with two versions gives
     every row twice unless ``Settings.latest_period_only`` is set.
+    """
+    settings = run.settings
+    stamps = {"week_in_year": F.lit(settings.run_date.isocalendar().week), "modified_ts": F.lit(settings.run_time)}
+    return DEALER_DETAILS.conform(_join_sales(run, _payable_credits(run, named=True)).withColumns(stamps))
+
+
+def aggregate_details(
+    run: Run,
+    grain: Sequence[str],
+    *,
+    sums: Mapping[str, Column] | None = None,
+    maxima: Mapping[str, Column] | None = None,
+    others: Sequence[Column] = (),
+    credits_where: Column | str = "true",
+    sales_where: Column | str = "true",
+) -> DataFrame:
+    """What grouping ``detail_rows`` by ``grain`` would give, without forming those rows.
+
+    The credits of a transaction are folded before they meet its sales. That halves the join, and a key
+    that is repeated many times on both sides costs the sum of its rows, not their product.
 
     Args:
-        event_types: If given, only the events in its ``event_type`` column are reported.
+        sums: Expressions over a credit's columns, including its ``type_code``, to add up.
+        maxima: Likewise, to take the greatest of.
+        others: Aggregates over the sale's columns that repeated rows don't change.
+        credits_where: Keeps only the details whose credit or mapping meets it.
+        sales_where: Keeps only the details whose sale meets it.
     """
-    exports, settings = run.exports, run.settings
-    mapping = credit_mapping(exports).select("event_type", "credit_type", "lob", "bus_service_type", "business_type")
-    if event_types is not None:
-        mapping = mapping.join(event_types, "event_type", "left_semi")
-    periods = exports["pay_periods"]
-    periods = period_dates(latest_periods(periods) if settings.latest_period_only else periods)
-
-    # Lookups come before the join with the sales, so that its layout by transaction key reaches the
-    # aggregates of the reports downstream and saves each of them a shuffle.
-    credits = run.in_scope(exports["credits"]).where(~is_unreported_credit())
+    combined = [(F.sum, *entry) for entry in (sums or {}).items()] + [(F.max, *entry) for entry in (maxima or {}).items()]
+    credits = _payable_credits(run, named="partner_name" in grain).where(credits_where)
+    needed = {*TRANSACTION_KEY, *grain, *("date_kind" for column in grain if column in _DATES_BY_KIND)}
+    folded = credits.groupBy(*[column for column in credits.columns if column in needed]).agg(
+        *[combine(value).alias(name) for combine, name, value in combined]
+    )
+    totals = [combine(name).alias(name) for combine, name, _ in combined]
+    return _join_sales(run, folded).where(sales_where).groupBy(*grain).agg(*totals, *others)
+
+
+def _payable_credits(run: Run, named: bool) -> DataFrame:
+    """The credit's half of a detail row."""
+    mapping = credit_mapping(run.exports).select("event_type", "credit_type", "lob", "bus_service_type", "business_type")
+    credits = run.in_scope(run.exports["credits"]).where(~is_unreported_credit())
     credits = lookup_join(credits, mapping, ["event_type", "credit_type"], "inner")
-    credits = with_partner(credits, exports["participants"], "partner_name").drop("partner_code", "feed")
-    credits = lookup_join(credits, periods, "period")
+    if named:
+        credits = with_partner(credits, run.exports["participants"], "partner_name")
+    type_code = F.col("type_code")
+    date_kind = (
+        F.when(type_code.isin(rules.ADJUSTMENT_TYPES), "adjustment_date")
+        .when(fits(type_code, rules.ADDON), "addon_date")
+        .otherwise("connection_dt")
+    )
+    return (
+        credits.drop("partner_code", "feed")
+        .withColumn("type_code", code("credit_type"))
+        .withColumns({"date_kind": date_kind, "connections": _connections(run.settings.sub_brand)})
+    )
+
+
+def _join_sales(run: Run, credits: DataFrame) -> DataFrame:
+    """Add period and sale. The sales come last, so that their layout by key serves a following groupBy."""
+    periods = run.exports["pay_periods"]
+    periods = period_dates(latest_periods(periods) if run.settings.latest_period_only else periods)
     sales = (
-        run.in_scope(exports["sales_activity"])
+        run.in_scope(run.exports["sales_activity"])
         .where(~is_legacy_sale())
         .withColumnsRenamed({"compensation_date": "event_date", "value": "sale_value"})
     )
     derived = {
-        **_dates_by_credit_type(),
         "connection_id": F.concat("order_id", F.lit("/"), "line_number"),
-        "connections": _connections(settings.sub_brand),
         "topup_date": F.when(is_event(rules.TOPUP), F.col("event_date")),
         "first_name": F.trim("first_name"),
         "last_name": F.trim("last_name"),
-        "week_in_year": F.lit(settings.run_date.isocalendar().week),
-        "modified_ts": F.lit(settings.run_time),
-    }
-    return DEALER_DETAILS.conform(credits.join(sales, TRANSACTION_KEY).withColumns(derived))
-
-
-def _dates_by_credit_type() -> dict[str, Column]:
-    """A credit is dated as an adjustment, as an add-on or else as a connection."""
-    is_adjustment = code("credit_type").isin(rules.ADJUSTMENT_TYPES)
-    is_addon = fits(code("credit_type"), rules.ADDON)
-    return {
-        "adjustment_date": F.when(is_adjustment, F.col("event_date")),
-        "addon_date": F.when(is_addon, F.col("accounting_date")),
-        "connection_dt": F.when(~(is_adjustment | is_addon), F.col("accounting_date")),
     }
+    if "date_kind" in credits.columns:
+        derived |= {kind: F.when(F.col("date_kind") == kind, F.col(day)) for kind, day in _DATES_BY_KIND.items()}
+    # Both sides grow with the business, so neither is broadcast, however well its files compress.
+    return lookup_join(credits, periods, "period").join(sales.hint("merge"), TRANSACTION_KEY).withColumns(derived)
 
 
 def _connections(sub_brand: str | None) -> Column:

@@ -12,7 +12,7 @@ from dealertally.control.counters import Counters, numbered_file_name
 from dealertally.functions.money import MONEY, TOTAL, add_up
 from dealertally.functions.periods import is_monthly, month_number, month_start
 from dealertally.operators.joins import lookup_join
-from dealertally.reports.statement import build_statement, of_service
+from dealertally.reports.statement import of_service, statement_rows
 from dealertally.run import Run
 from dealertally.settings import DEFAULTS, Settings
 from dealertally.sources.outbox import Outbox
@@ -119,7 +119,7 @@ PAYG_EXTRACT = DealerExtract("PAYG")
 
 
 def _export(run: Run, extract: DealerExtract) -> DataFrame:
-    run.store(extract.table, extract.rows(build_statement(run), run.settings.sender))
+    run.store(extract.table, extract.rows(statement_rows(run), run.settings.sender))
     return extract.deliver(run, request_id=run.settings.run_time.isoformat())
 
 

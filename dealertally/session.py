@@ -16,27 +16,41 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Many periods are small; without this one task would write all of their files in turn.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Spark's 4 MB per file makes small periods look as costly as large ones, which then share a task.
+    "spark.sql.files.openCostInBytes": "128k",
     # Listing a few years of period folders directly is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
+# These can only be set when a session starts.
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # A close compiles far more than the 100 classes that Spark would keep.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line of every column expression doubles the time it takes to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 CONCURRENT_JOBS = 6
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session in UTC. Without ``master``, the one given to ``spark-submit`` applies."""
+    """Start a tuned session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("dealertally")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    spark = builder.config(map={**defaults, **(conf or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
     tune(spark)
     return spark
 
 
 def tune(spark: SparkSession) -> None:
     """Apply each ``TUNING`` value that the session's owner has left unset. None changes a result."""
-    for key, value in TUNING.items():
+    context, values = spark.sparkContext, dict(TUNING)
+    if context.master.startswith("local"):
+        values["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    for key, value in values.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 

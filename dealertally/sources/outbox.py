@@ -22,9 +22,14 @@ CSV_OPTIONS = {
 
 def escaped_record(fields: Sequence[Column], separator: str) -> Column:
     """Join fields without quotes: a backslash precedes separators, backslashes and line breaks."""
-    special = rf"([\Q{separator}\E\\\r\n])"
-    texts = [F.coalesce(field.cast("string"), F.lit("")) for field in fields]
-    return F.concat_ws(separator, *[F.regexp_replace(text, special, r"\\$1") for text in texts])
+
+    def escaped(field: Column) -> Column:
+        text = F.coalesce(field.cast("string"), F.lit(""))
+        for special in ("\\", separator, "\r", "\n"):
+            text = F.replace(text, F.lit(special), F.lit(f"\\{special}"))
+        return text
+
+    return F.concat_ws(separator, *map(escaped, fields))
 
 
 class Outbox:

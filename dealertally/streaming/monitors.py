@@ -45,7 +45,7 @@ def _accruals(run: Run, arrivals: Exports) -> DataFrame:
         .groupBy("period", "partner_code")
         .agg(
             F.count("*").alias("credit_count"),
-            *earned_and_clawed_back("credit_amount"),
+            *[F.sum(part).alias(name) for name, part in earned_and_clawed_back("credit_amount").items()],
             F.max("credit_generated_date").alias("last_generated"),
         )
         .withColumn("accrued", add_up("earned", "clawed_back"))
