@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from dealertally.approvals.subjects import naming_a_period, newest_first
 from dealertally.control.counters import COUNTER_KEY, record_latest_sequences
 from dealertally.operators.merge import flag_matched, insert_missing, update_matched
 from dealertally.operators.versions import latest_version
+from dealertally.run import Run
 from dealertally.sources.ledger import Ledger
 from dealertally.sources.warehouse import Table, Warehouse
 
@@ -27,16 +26,20 @@ APPROVALS = Table(
 
 
 class ApprovalLedger:
-    """Tracks which approvals have been paid. New rows are stamped with ``stamp``."""
+    """Tracks which approvals have been paid. New rows are stamped with the run time."""
 
-    def __init__(self, warehouse: Warehouse, stamp: datetime):
-        self._ledger = Ledger(warehouse, APPROVALS)
-        self._stamp = F.lit(stamp)
+    def __init__(self, run: Run):
+        self._ledger = Ledger(run.warehouse, APPROVALS)
+        self._settings = run.settings
 
     def take_in(self, approvals: DataFrame) -> None:
         """Add unseen e-mails as unprocessed. Known ones stay as they are, so none is ever reopened."""
         entries = approvals.withColumns(
-            {"mail_body": message_text("mail_body"), "processed": F.lit("N"), "insert_ts": self._stamp}
+            {
+                "mail_body": message_text("mail_body", self._settings),
+                "processed": F.lit("N"),
+                "insert_ts": F.lit(self._settings.run_time),
+            }
         )
         self._ledger.commit(insert_missing(self._ledger.read(), entries, APPROVAL_KEY))
 

@@ -16,14 +16,6 @@ from dealertally.sources.inbox import landed_files
 from dealertally.sources.schemas import SCHEMAS
 from dealertally.sources.warehouse import Table
 
-# A line that contains a banner is dropped; a line that starts with a sign-off ends the message.
-BANNERS = ("caution", "external email", "email-disclaimer", "proprietary and confidential")
-SIGN_OFFS = (
-    "thanks", "regards", "best regards", "kind regards",
-    "this message", "this email", "this e-mail", "this transmission",
-    "disclaimer", "registered in england",
-)
-
 CORRUPT_FILES = Table("quarantine/approval_files", SCHEMAS["approval_emails"])
 
 _JSON_FIELDS = "mail_from string, mail_subject string, mail_body string, mail_received string, _end string"
@@ -59,10 +51,14 @@ def parse_mails(files: DataFrame) -> DataFrame:
     )
 
 
-def message_text(body: Column | str, banners: Sequence[str] = BANNERS, sign_offs: Sequence[str] = SIGN_OFFS) -> Column:
+def _one_of(phrases: Sequence[str]) -> str:
+    return "|".join(map(re.escape, phrases)) or "(?!)"
+
+
+def message_text(body: Column | str, settings: Settings) -> Column:
     """The lines of an HTML body up to its sign-off, without banners. A banner never ends the message."""
-    banner = rf"(?iU){'|'.join(map(re.escape, banners))}"
-    from_sign_off = rf"(?isU)(?:^|\n)(?:{'|'.join(map(re.escape, sign_offs))})\b.*"
+    banner = f"(?iU){_one_of(settings.banners)}"
+    from_sign_off = rf"(?isU)(?:^|\n)(?:{_one_of(settings.sign_offs)})\b.*"
     lines = F.filter(text_lines(or_empty(body)), lambda line: ~line.rlike(banner))
     return F.regexp_replace(F.array_join(lines, "\n"), from_sign_off, "")
 
@@ -85,6 +81,6 @@ def clean_email_bodies(spark: SparkSession, source_dir: str, settings: Settings
     mails = parse_mails(landed_files(Run.open(spark, source_dir, settings)))
     return (
         mails.where(F.col("status") == "ok")
-        .select("source_file", "landed_ts", message_text("mail_body").alias("clean_body"))
+        .select("source_file", "landed_ts", message_text("mail_body", settings).alias("clean_body"))
         .withColumn("line_count", F.regexp_count("clean_body", F.lit(r"[^\n]+")))
     )

@@ -18,15 +18,16 @@ WITH facts(table_name, partner_code, period, amount, key, content) AS (
 ), sale_keys AS (
     SELECT key, count(DISTINCT content) AS variants FROM facts WHERE table_name = 'sales_activity' GROUP BY key
 ), counts AS (
-    SELECT table_name, count(*) AS total_rows,
-           count(*) - count(p.partner_code) AS unknown_partner,
-           count(*) - count(v.name) AS unknown_period,
-           count(*) - count(amount) AS null_amount,
-           count(*) - count(DISTINCT content) AS repeated_row,
-           if(table_name IN ('sales_activity', 'credits'), count(*) - count(f.key), NULL) AS null_key,
+    SELECT table_name, count(content) AS total_rows,
+           total_rows - count(p.partner_code) AS unknown_partner,
+           total_rows - count(v.name) AS unknown_period,
+           total_rows - count(amount) AS null_amount,
+           total_rows - count(DISTINCT content) AS repeated_row,
+           if(table_name IN ('sales_activity', 'credits'), total_rows - count(f.key), NULL) AS null_key,
            if(table_name = 'sales_activity', count(*) FILTER (variants > 1), NULL) AS conflicting_key,
            if(table_name = 'credits', count(f.key) - count(variants), NULL) AS no_sale
-    FROM facts f
+    FROM (SELECT unnest(['sales_activity', 'credits', 'incentives', 'deposits']) AS table_name)
+    LEFT JOIN facts f USING (table_name)
     LEFT JOIN partners p ON p.partner_code = f.partner_code
     LEFT JOIN (SELECT DISTINCT name FROM pay_periods) v ON v.name = f.period
     LEFT JOIN sale_keys k ON k.key = f.key

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from dealertally.functions.periods import MONTHLY, is_mid_monthly, is_monthly
 from dealertally.operators.merge import flag_matched, insert_missing, update_matched
 from dealertally.operators.versions import first_per_key
+from dealertally.run import Run
 from dealertally.sources.ledger import Ledger
 from dealertally.sources.schemas import SCHEMAS
-from dealertally.sources.warehouse import Table, Warehouse
+from dealertally.sources.warehouse import Table
 
 TRIGGERS = Table(
     "control/triggers",
@@ -38,12 +39,12 @@ def of_kind(triggers: DataFrame, kind: str) -> DataFrame:
 
 
 class TriggerLedger:
-    """Tracks which triggers still wait for their run. Changed rows are stamped with ``stamp``."""
+    """Tracks which triggers still wait for their run. Changed rows are stamped with the run time."""
 
-    def __init__(self, warehouse: Warehouse, stamp: datetime):
-        self._ledger = Ledger(warehouse, TRIGGERS)
-        self._current_run = Ledger(warehouse, CURRENT_RUN)
-        self._stamp = F.lit(stamp)
+    def __init__(self, run: Run):
+        self._ledger = Ledger(run.warehouse, TRIGGERS)
+        self._current_run = Ledger(run.warehouse, CURRENT_RUN)
+        self._stamp = F.lit(run.settings.run_time)
 
     def take_in(self, offered: DataFrame, history_before: datetime | None = None) -> None:
         """Add the triggers of unseen runs as pending.

@@ -31,7 +31,7 @@ def midmonthly_close_run(spark: SparkSession, source_dir: str, settings: Setting
     They are held under the run id, so a restart draws none twice.
     """
     run = Run.open(spark, source_dir, settings)
-    triggers = TriggerLedger(run.warehouse, settings.run_time)
+    triggers = TriggerLedger(run)
     triggers.take_in(run.exports["run_triggers"])
     pending = once_per_run(triggers.pending(MID_MONTHLY)).withColumns(
         {"period": F.col("period_name"), "request_id": F.col("run_id").cast("string")}

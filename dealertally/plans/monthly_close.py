@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import UTC, datetime, time
 from functools import partial, reduce
 
@@ -126,7 +125,7 @@ def monthly_close_run(spark: SparkSession, source_dir: str, settings: Settings =
     simply run again. A new ledger takes the triggers of earlier months as already completed.
     """
     run = Run.open(spark, source_dir, settings)
-    triggers = TriggerLedger(run.warehouse, settings.run_time)
+    triggers = TriggerLedger(run)
     this_month = datetime.combine(settings.run_date.replace(day=1), time(), UTC)
     triggers.take_in(run.exports["run_triggers"], history_before=this_month)
     current = triggers.start_next(MONTHLY)
@@ -134,8 +133,7 @@ def monthly_close_run(spark: SparkSession, source_dir: str, settings: Settings =
     if trigger is None:
         return CLOSE_LOG.empty(spark).withColumn("status", F.lit(None).cast("string"))
 
-    stage_exports(run)
-    run = replace(run, exports=publish_exports(run.warehouse)).for_periods([trigger.period_name])
+    run = publish_exports(run, stage_exports(run)).for_periods([trigger.period_name])
     run_id = str(trigger.run_id)
     store_reports(run, request_id=run_id)
     refresh_dashboards(run)

@@ -70,7 +70,7 @@ def approved_payment_run(spark: SparkSession, source_dir: str, settings: Setting
     files = landed_files(run)
     if files.isEmpty():
         return _RESULT.empty(spark)
-    mails, ledger = parse_mails(files), ApprovalLedger(run.warehouse, settings.run_time)
+    mails, ledger = parse_mails(files), ApprovalLedger(run)
     run_together(
         spark,
         [lambda: quarantine_corrupt(run, mails), lambda: ledger.take_in(read_subjects(mails, settings.approval_subject))],

@@ -95,6 +95,9 @@ def aggregate_details(
 def _payable_credits(run: Run, named: bool) -> DataFrame:
     """The credit's half of a detail row."""
     mapping = credit_mapping(run.exports).select("event_type", "credit_type", "lob", "bus_service_type", "business_type")
+    if run.settings.event_type_table:
+        known_events = run.exports[run.settings.event_type_table].selectExpr("eventtypeid AS event_type")
+        mapping = mapping.join(known_events, "event_type", "left_semi")
     credits = run.in_scope(run.exports["credits"]).where(~is_unreported_credit())
     credits = lookup_join(credits, mapping, ["event_type", "credit_type"], "inner")
     if named:

@@ -26,7 +26,10 @@ class Run:
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> Run:
         tune(spark)
-        exports = Exports.in_folder(spark, source_dir, settings.source_format)
+        if settings.source_format == "table":
+            exports = Exports.in_catalog(spark, source_dir)
+        else:
+            exports = Exports.in_folder(spark, source_dir, settings.source_format)
         return cls(exports, Warehouse(spark, settings.warehouse or new_folder(spark)), settings)
 
     @property

@@ -14,11 +14,16 @@ class Settings:
         run_time: Stamps stored rows, dates invoices and tells a retry from a new run.
         periods: Labels whose reports are rebuilt; ``None`` rebuilds all of them.
         warehouse: Folder of the stored tables; ``None`` takes a new one under the checkpoint folder.
-        source_format: Spark data source of the exports, which is also their file extension.
+        source_format: Spark data source of the exports, which is also their file extension. With
+            ``table``, a job's ``source_dir`` names a catalog database.
+        further_dimensions: Other exports to stage, publish and copy for BI, with the columns they have.
+        event_type_table: One of those whose ``eventtypeid`` column lists the events that may be reported.
         inbox: Folder of JSON approval e-mails; ``None`` reads the ``approval_emails`` export.
         sender: Names the sending system in the dealer extracts.
         currency: Currency code in the payment file.
         approval_subject: Words that mark an e-mail as a payment approval.
+        banners: A line of an e-mail that contains one of these is dropped.
+        sign_offs: A line of an e-mail that starts with one of these ends its message.
         sub_brand: Name that a second brand carries in its event and credit codes, if there is one.
         latest_period_only: Date dealer details by a period's latest version, not once per version.
         unpaid_only: Check only sales without a positive credit in the exception report.
@@ -31,10 +36,18 @@ class Settings:
     periods: tuple[str, ...] | None = None
     warehouse: str | None = None
     source_format: str = "parquet"
+    further_dimensions: tuple[str, ...] = ()
+    event_type_table: str | None = None
     inbox: str | None = None
     sender: str = "DEALERTALLY"
     currency: str = "GBP"
     approval_subject: str = "Commission Payment File Generation"
+    banners: tuple[str, ...] = ("caution", "external email", "email-disclaimer", "proprietary and confidential")
+    sign_offs: tuple[str, ...] = (
+        "thanks", "regards", "best regards", "kind regards",
+        "this message", "this email", "this e-mail", "this transmission",
+        "disclaimer", "registered in england",
+    )
     sub_brand: str | None = None
     latest_period_only: bool = False
     unpaid_only: bool = False
@@ -47,6 +60,8 @@ class Settings:
             raise ValueError("run_time needs a time zone")
         if isinstance(self.periods, str):
             raise TypeError("periods is a tuple of labels, not a single label")
+        if self.event_type_table and self.event_type_table not in self.further_dimensions:
+            raise ValueError("event_type_table must be one of further_dimensions")
 
     @property
     def run_date(self) -> date:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dealertally.sources.schemas import BUSINESS_NAMES, SCHEMAS, check_schema
+from dealertally.sources.schemas import BUSINESS_NAMES, FACT_AMOUNTS, FEEDS, SCHEMAS, check_schema
 
 Loader = Callable[[str], DataFrame]
 
@@ -18,7 +20,7 @@ class Exports:
     ``exports["credits"]`` has business names for the numbered slots; ``raw`` has the exported names.
 
     Args:
-        load: Gives the table of a name, such as ``lambda name: spark.table(f"landing.{name}")``.
+        load: Gives the table of a name.
         load_undeclared: Gives it with the schema found in storage, if ``load`` imposes one.
     """
 
@@ -37,7 +39,20 @@ class Exports:
             return spark.read.load(f"{folder}/{name}.{source_format}", source_format, schema, **options)
 
         has_types = source_format not in ("csv", "json")
-        return cls(lambda name: read(name, SCHEMAS[name]), read if has_types else None)
+        return cls(lambda name: read(name, SCHEMAS.get(name)), read if has_types else None)
+
+    @classmethod
+    def in_catalog(cls, spark: SparkSession, database: str) -> Exports:
+        """Tables named ``<database>.<name>``. A fact may instead be one table per feed, like ``credits_paym``."""
+
+        def read(name: str) -> DataFrame:
+            table = f"{database}.{name}"
+            if name not in FACT_AMOUNTS or spark.catalog.tableExists(table):
+                return spark.table(table)
+            feeds = [spark.table(f"{table}_{feed.lower()}").withColumn("feed", F.lit(feed)) for feed in FEEDS]
+            return reduce(DataFrame.unionByName, feeds)
+
+        return cls(lambda name: _declared(name, read(name)))
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._loaded:
@@ -46,14 +61,19 @@ class Exports:
 
     def checked(self, name: str) -> DataFrame:
         """The declared columns under their exported names; raises ``SchemaMismatch`` if one is off."""
-        rows = self._load_undeclared(name)
-        check_schema(name, rows.schema)
-        return rows.to(StructType.fromDDL(SCHEMAS[name]))
+        return _declared(name, self._load_undeclared(name))
 
     def __getitem__(self, name: str) -> DataFrame:
         return with_business_names(name, self.raw(name))
 
 
+def _declared(name: str, rows: DataFrame) -> DataFrame:
+    if name not in SCHEMAS:
+        return rows
+    check_schema(name, rows.schema)
+    return rows.to(StructType.fromDDL(SCHEMAS[name]))
+
+
 def with_business_names(table: str, rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed(BUSINESS_NAMES.get(table, {}))
 

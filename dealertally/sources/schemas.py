@@ -56,6 +56,9 @@ SCHEMAS = {
     "holiday_calendar": "calendar_date date, holidayflag string",
 }
 
+# Every fact is exported twice: for pay-monthly and for prepaid (pay as you go) business.
+FEEDS = ("PAYM", "PAYG")
+
 # The fact tables, each with the column that holds its amount.
 FACT_AMOUNTS = {
     "sales_activity": "value",

@@ -116,7 +116,7 @@ def _first_landings(run: Run, arrivals: Exports) -> DataFrame:
     )
     return (
         read_subjects(parse_mails(files), run.settings.approval_subject)
-        .withColumn("mail_body", message_text("mail_body"))
+        .withColumn("mail_body", message_text("mail_body", run.settings))
         .groupBy(*APPROVAL_KEY)
         .agg(F.min(entry).alias("entry"))
         .select(*APPROVAL_KEY, "entry.*", F.lit("N").alias("processed"))

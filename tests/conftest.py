@@ -1,10 +1,12 @@
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from dealertally import Settings, build_session
 from dealertally.sources.warehouse import Warehouse
+from tests.tables import APRIL, MARCH, WEEK, Tables
 
 
 @pytest.fixture(scope="session")
@@ -36,3 +38,26 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def settings(warehouse):
     return Settings(warehouse=warehouse.root)
+
+
+@pytest.fixture
+def bare_tables(spark, tmp_path):
+    return Tables(tmp_path / "exports")
+
+
+@pytest.fixture
+def tables(bare_tables):
+    """Partner IP_1, two months, one week and one ledger code, but no facts yet."""
+    return (
+        bare_tables.partner()
+        .period(MARCH, "2026-03-01", "2026-04-01")
+        .period(APRIL, "2026-04-01", "2026-05-01")
+        .period(WEEK, "2026-04-22", "2026-04-29")
+        .ledger_code()
+    )
+
+
+@pytest.fixture
+def run_job(spark, bare_tables, settings):
+    """Runs a job on the test's tables as they are now, always against the same warehouse."""
+    return lambda job, **changes: job(spark, bare_tables.write(), replace(settings, **changes))
