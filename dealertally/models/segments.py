@@ -44,7 +44,7 @@ def business_mix(sales: DataFrame) -> DataFrame:
 def partner_segments(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, segments: int = 4) -> DataFrame:
     """Cluster partners by their shares of connections, clawbacks, top-ups and shipments."""
     mix = cut_lineage(business_mix(Run.open(spark, source_dir, settings).exports["sales_activity"]))
-    if mix.isEmpty():
+    if mix.select(*SHARES).distinct().count() < 2:
         return mix.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=SHARES, outputCol="features").transform(mix)
     starts = [KMeans(k=segments, seed=seed, maxIter=100, predictionCol="segment") for seed in _SEEDS]

@@ -73,7 +73,7 @@ class PaymentRuns:
 
     def pay(self, entries: DataFrame, due_dates: DataFrame) -> DataFrame:
         """Book the periods that are not in the ledger yet, write the missing files and return ``records``."""
-        self.ledger.append(entries, due_dates, self._settings.run_date)
+        self.ledger.append(entries, due_dates)
         records = self.records()
         self.outbox.write_records(records)
         return records

@@ -104,7 +104,7 @@ def book_outbound(run: Run) -> DataFrame:
     ledger = RunLedger(run.warehouse, OUTBOUND_LEDGER)
     months = _monthly_periods(run).select("period", month_start(F.col("period")).alias("due"))
     with Scratch(run.spark) as scratch:
-        ledger.append(scratch.keep(outbound_rows(run)), months, run.settings.run_date)
+        ledger.append(scratch.keep(outbound_rows(run)), months)
     return ledger.read(run.settings.periods)
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,15 +26,14 @@ class RunLedger:
         self._warehouse = warehouse
         self._table = table
         self._number = table.partition_by
-        columns = f"{self._number} string, period string, run_date date"
+        columns = f"{self._number} string, period string"
         self._register = Ledger(warehouse, Table(f"{table.name}_runs", columns))
 
     def runs(self) -> DataFrame:
-        """Number, period and date of every run. Rows that were there before the register count too."""
+        """Number and period of every run. Rows that were there before the register count too."""
         if self._register.exists():
             return self._register.read()
-        inherited = self._warehouse.read(self._table).select(self._number, "period").distinct()
-        return inherited.withColumn("run_date", F.lit(None).cast("date"))
+        return self._warehouse.read(self._table).select(self._number, "period").distinct()
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of the given periods' runs."""
@@ -44,7 +42,7 @@ class RunLedger:
         runs = self.runs().where(F.col("period").isin(list(periods)))
         return self._warehouse.read(self._table, runs.agg(F.collect_set(self._number)).first()[0])
 
-    def append(self, rows: DataFrame, due_dates: DataFrame, run_date: date) -> None:
+    def append(self, rows: DataFrame, due_dates: DataFrame) -> None:
         """Add a run for each period of ``rows`` that has none, numbered on from the highest number.
 
         Args:
@@ -53,9 +51,9 @@ class RunLedger:
                 Periods that it lacks are not sent.
         """
         runs = self.runs()
-        waiting = due_dates.join(rows.select("period").distinct(), "period", "left_semi").join(runs, "period", "left_anti")
-        runs = self._register.commit(runs.unionByName(self._numbered(waiting, runs).withColumn("run_date", F.lit(run_date))))
-        self._warehouse.append_partitions(self._table, lookup_join(rows, runs.drop("run_date"), "period", "inner"))
+        with_rows = due_dates.join(rows.select("period").distinct(), "period", "left_semi")
+        runs = self._register.commit(runs.unionByName(self._numbered(with_rows.join(runs, "period", "left_anti"), runs)))
+        self._warehouse.append_partitions(self._table, lookup_join(rows, runs, "period", "inner"))
 
     def _numbered(self, waiting: DataFrame, runs: DataFrame) -> DataFrame:
         used = F.col(self._number)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from dealertally.approvals.mails import parse_mails, quarantine_corrupt
 from dealertally.approvals.subjects import read_subjects
 from dealertally.functions.money import PAYABLE, TOTAL
 from dealertally.functions.periods import MONTHLY, with_period_parts
-from dealertally.invoicing.lines import MID_MONTHLY_INVOICE, MONTHLY_INVOICE, rebuild_lines
+from dealertally.invoicing.lines import INVOICE_LINES, MID_MONTHLY_INVOICE, MONTHLY_INVOICE, rebuild_lines
 from dealertally.invoicing.manifest import APPROVED_MANIFEST, approved_documents
 from dealertally.invoicing.totals import INVOICE_KEY
 from dealertally.operators.joins import lookup_join
@@ -34,23 +33,25 @@ _RESULT = Table(
 )
 
 
-def _as_first_booked(run: Run) -> Run:
-    """A period that has a run number keeps that run's date, and with it the invoice numbers it paid."""
-    booked = run.in_scope(PaymentRuns(run).ledger.runs()).agg(F.min("run_date")).first()[0]
-    return run.with_settings(run_time=datetime.combine(booked, run.settings.run_time.timetz())) if booked else run
+def _rebuild_unless_booked(run: Run, payments: PaymentRuns, of_type: str) -> None:
+    """Once a period is in the ledger, its stored lines are what was paid and must not change."""
+    if payments.ledger.read(run.settings.periods).isEmpty():
+        rebuilds = [lambda: rebuild_lines(run, of_type), lambda: run.store(PAYMENT_LINES, payment_line_rows(run))]
+        run_together(run.spark, rebuilds)
 
 
 def _pay_period(run: Run, approval: DataFrame, of_type: str) -> DataFrame:
     """Rebuild the period's invoices and payment lines, pay them, and sum up each invoice."""
-    documents, lines = run_together(
+    payments = PaymentRuns(run)
+    _rebuild_unless_booked(run, payments, of_type)
+    invoice_lines, lines = run.stored(INVOICE_LINES[of_type]), run.stored(PAYMENT_LINES)
+    documents, _ = run_together(
         run.spark,
         [
-            lambda: run.store(APPROVED_MANIFEST, approved_documents(run, rebuild_lines(run, of_type), approval)),
-            lambda: run.store(PAYMENT_LINES, payment_line_rows(run)),
+            lambda: run.store(APPROVED_MANIFEST, approved_documents(run, invoice_lines, approval)),
+            lambda: payments.pay(entry_rows(lines), approval.selectExpr("period", "month_start AS due")),
         ],
     )
-    payments = PaymentRuns(run)
-    payments.pay(entry_rows(lines), approval.selectExpr("period", "month_start AS due"))
     return (
         lines.groupBy(*INVOICE_KEY)
         .agg(F.count("*").alias("payment_lines"), F.sum("line_amount").alias("paid_amount"))
@@ -82,7 +83,7 @@ def approved_payment_run(spark: SparkSession, source_dir: str, settings: Setting
         logger.warning("nothing paid: %s", f"{chosen.source_file} names no period" if chosen else "no approval waits")
         return _RESULT.empty(spark)
 
-    run = _as_first_booked(run.for_periods([chosen.period]))
+    run = run.for_periods([chosen.period])
     paid = _pay_period(run, approval, MONTHLY_INVOICE if chosen.kind == MONTHLY else MID_MONTHLY_INVOICE)
     flags = ledger.close(approval).select("source_file", "landed_ts", "processed")
     closed = approval.select("period", "source_file", "landed_ts", "file_sequence").join(flags, ["source_file", "landed_ts"])
