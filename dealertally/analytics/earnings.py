@@ -33,7 +33,9 @@ def partner_league(spark: SparkSession, source_dir: str, settings: Settings = DE
         earnings.withColumn("place", place)
         .where(F.col("place") <= places)
         .join(earnings.groupBy(*league).agg(F.sum("commission").alias("whole")), league)
-        .select(*league, "place", "partner_code", "commission", ratio(F.col("commission"), F.col("whole")).alias("share"))
+        .select(
+            *league, "place", "partner_code", "commission", ratio(F.col("commission"), F.col("whole")).alias("share")
+        )
     )
 
 

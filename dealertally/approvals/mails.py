@@ -51,6 +51,11 @@ def parse_mails(files: DataFrame) -> DataFrame:
     )
 
 
+def read_mails(run: Run) -> DataFrame:
+    """The run's parsed e-mails. They compress so well that a scan alone would leave few tasks all the work."""
+    return parse_mails(landed_files(run).hint("rebalance", "source_file", "landed_ts"))
+
+
 def _one_of(phrases: Sequence[str]) -> str:
     return "|".join(map(re.escape, phrases)) or "(?!)"
 
@@ -71,14 +76,14 @@ def quarantine_corrupt(run: Run, mails: DataFrame) -> None:
 def approval_inbox_read(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Read every e-mail file of the inbox and set the broken ones aside."""
     run = Run.open(spark, source_dir, settings)
-    mails = parse_mails(landed_files(run))
+    mails = read_mails(run)
     quarantine_corrupt(run, mails)
     return mails.drop("content")
 
 
 def clean_email_bodies(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The message of each readable e-mail, without markup, banners, signature and footer."""
-    mails = parse_mails(landed_files(Run.open(spark, source_dir, settings)))
+    mails = read_mails(Run.open(spark, source_dir, settings))
     return (
         mails.where(F.col("status") == "ok")
         .select("source_file", "landed_ts", message_text("mail_body", settings).alias("clean_body"))

@@ -7,11 +7,10 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealertally.approvals.mails import parse_mails
+from dealertally.approvals.mails import read_mails
 from dealertally.functions.periods import MID_MONTHLY, MONTHLY, with_period_parts
 from dealertally.run import Run
 from dealertally.settings import DEFAULTS, Settings
-from dealertally.sources.inbox import landed_files
 
 DATE_FORMATS = ("yyyy-MM-dd", "dd-MM-yyyy", "yyyy/MM/dd", "dd/MM/yyyy")
 
@@ -47,7 +46,7 @@ def read_subjects(mails: DataFrame, marker: str) -> DataFrame:
 
 def approvals(run: Run) -> DataFrame:
     """The run's e-mails that are neither corrupt nor replies, with their subjects read."""
-    return read_subjects(parse_mails(landed_files(run)), run.settings.approval_subject)
+    return read_subjects(read_mails(run), run.settings.approval_subject)
 
 
 def naming_a_period(subjects: DataFrame) -> DataFrame:

@@ -1,16 +1,24 @@
-"""Following credits: those that no report shows, those never earned, and those taken back."""
+"""Following credits: those that no report shows or that it shows twice, late, missing and reversed ones."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dealertally.conditions import is_earning_credit, is_event, is_legacy_sale, is_unreported_credit, is_volume_count
-from dealertally.dimensions.mapping import credit_mapping
-from dealertally.functions.money import TOTAL, or_zero, total
+from dealertally.approvals.subjects import approvals, naming_a_period
+from dealertally.conditions import (
+    is_earning_credit,
+    is_event,
+    is_legacy_sale,
+    is_unreported_credit,
+    is_volume_count,
+    only_tracks,
+)
+from dealertally.functions.money import TOTAL, or_zero, total, total_or_zero
 from dealertally.functions.text import is_true
 from dealertally.operators.joins import lookup_join
 from dealertally.operators.merge import flag_matched
+from dealertally.reports.details import reported_mapping, reported_periods
 from dealertally.reports.exceptions import commissionable
 from dealertally.rules import CLAWBACK, CONNECTION
 from dealertally.run import Run
@@ -37,13 +45,69 @@ def dropped_credit_audit(spark: SparkSession, source_dir: str, settings: Setting
     )
     return (
         run.in_scope(run.exports["credits"])
-        .transform(flag_matched, credit_mapping(run.exports).dropna(subset=mapping_key), mapping_key, "is_mapped")
+        .transform(flag_matched, reported_mapping(run).dropna(subset=mapping_key), mapping_key, "is_mapped")
         .transform(lookup_join, sales, TRANSACTION_KEY)
         .groupBy("period", "feed", outcome.alias("outcome"))
         .agg(F.count("*").alias("credit_count"), total("credit_amount").alias("credit_total"))
     )
 
 
+def repeated_credit_audit(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per period and credited partner: how much of the reported amount is there only through repetition.
+
+    The dealer reports count a credit once per copy of it, per sale of its key, per mapping entry and per
+    version of its period. Each column holds what one of those adds to the causes before it.
+    """
+    run = Run.open(spark, source_dir, settings)
+    exports, mapping_key = run.exports, ["event_type", "credit_type"]
+
+    def counted(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.count("*").alias(name))
+
+    credits = run.in_scope(exports["credits"]).where(~is_unreported_credit()).drop("feed")
+    sales = run.in_scope(exports["sales_activity"]).where(~is_legacy_sale())
+    factors = (
+        counted(credits, credits.columns, "credits")
+        .transform(lookup_join, counted(reported_mapping(run), mapping_key, "mappings"), mapping_key, "inner")
+        .transform(lookup_join, counted(sales, TRANSACTION_KEY, "sales"), TRANSACTION_KEY, "inner")
+        .transform(lookup_join, counted(reported_periods(run), ["period"], "periods"), "period")
+        .fillna({"periods": 1})
+    )
+    amount, times, added = F.col("credit_amount"), F.lit(1), []
+    for cause in ("credits", "sales", "mappings", "periods"):
+        added.append(total_or_zero(amount * (times * (F.col(cause) - 1))).alias(f"from_repeated_{cause}"))
+        times = times * F.col(cause)
+    return (
+        factors.groupBy("period", "partner_code")
+        .agg(
+            F.count_if(times > 1).alias("repeated_credits"),
+            total_or_zero(amount).alias("counted_once"),
+            *added,
+            total_or_zero(amount * times).alias("reported"),
+        )
+        .where("repeated_credits > 0")
+    )
+
+
+def late_credits(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per period and partner: payable credits calculated after the first approval, which its payment missed."""
+    run = Run.open(spark, source_dir, settings)
+    approved = naming_a_period(approvals(run)).groupBy("period").agg(F.min("mail_received_time").alias("approved_at"))
+    return (
+        run.in_scope(run.exports["credits"])
+        .where(~only_tracks())
+        .transform(lookup_join, approved, "period", "inner")
+        .where("credit_generated_date > approved_at")
+        .transform(once_across_feeds)
+        .groupBy("period", "partner_code", "approved_at")
+        .agg(
+            F.count("*").alias("credit_count"),
+            total_or_zero("credit_amount").alias("credit_total"),
+            F.max("credit_generated_date").alias("last_generated"),
+        )
+    )
+
+
 def unpaid_transactions(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Commissionable sales that earned no credit at all, or none above zero."""
     run = Run.open(spark, source_dir, settings)

@@ -35,7 +35,11 @@ def participant_changes(
     return (
         _snapshot(participants, since, "before")
         .join(_snapshot(participants, settings.run_date, "after"), "partner_id", "full")
-        .select("partner_id", change.alias("change"), F.inline(F.when(change == "CHANGED", by_attribute).otherwise(as_a_whole)))
+        .select(
+            "partner_id",
+            change.alias("change"),
+            F.inline(F.when(change == "CHANGED", by_attribute).otherwise(as_a_whole)),
+        )
         .where("change <> 'CHANGED' OR old_value IS DISTINCT FROM new_value")
         .select("partner_id", "attribute", "change", "old_value", "new_value")
     )

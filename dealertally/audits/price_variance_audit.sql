@@ -10,7 +10,8 @@ WITH bonuses AS (
            (SELECT coalesce(sum(credit_amount), 0)::DECIMAL(28, 4) FROM coded_credits c
             WHERE c.order_id = s.order_id AND c.line = s.line_number AND c.subline = s.subline_number
               AND c.event_type = s.event_type_id AND c.period = s.period
-              AND ends_with(type_code, CASE book WHEN 'CVH' THEN '_HANDSET' WHEN 'CMH' THEN '_DEVICE' ELSE '_TARIFF' END)
+              AND ends_with(type_code,
+                            CASE book WHEN 'CVH' THEN '_HANDSET' WHEN 'CMH' THEN '_DEVICE' ELSE '_TARIFF' END)
            ) AS paid
     FROM bonuses s
 )

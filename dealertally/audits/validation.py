@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dealertally.conditions import has_transaction_key
 from dealertally.dimensions.partners import partner_code
 from dealertally.functions.money import or_zero
-from dealertally.operators.joins import lookup_join
+from dealertally.operators.joins import lookup_join, match_join
 from dealertally.operators.merge import flag_matched
 from dealertally.run import Run
 from dealertally.session import run_together
@@ -19,8 +19,7 @@ from dealertally.sources.exports import Exports, with_business_names
 from dealertally.sources.schemas import FACT_AMOUNTS, TRANSACTION_KEY
 from dealertally.sources.warehouse import Table
 
-# The rule that compares a transaction table's rows with other rows of their key.
-_KEY_RULES = {"sales_activity": "conflicting_key", "credits": "no_sale"}
+_TRANSACTION_TABLES = ("sales_activity", "credits")
 
 
 def _row_rules(table: str) -> dict[str, Column]:
@@ -30,7 +29,7 @@ def _row_rules(table: str) -> dict[str, Column]:
         "unknown_period": ~F.col("_has_period"),
         "null_amount": F.col(FACT_AMOUNTS[table]).isNull(),
     }
-    return {**rules, "null_key": ~has_transaction_key()} if table in _KEY_RULES else rules
+    return {**rules, "null_key": ~has_transaction_key()} if table in _TRANSACTION_TABLES else rules
 
 
 def _breaking_row_rules(exports: Exports, rows: DataFrame, rules: dict[str, Column]) -> DataFrame:
@@ -44,28 +43,31 @@ def _breaking_row_rules(exports: Exports, rows: DataFrame, rules: dict[str, Colu
     )
 
 
-def quarantine_rows(exports: Exports, table: str, rows: DataFrame) -> DataFrame:
-    """The rows that break a rule, once per ``rule``. Copies may be listed once, with their ``row_count``."""
-    variants = rows.groupBy(*[column for column in rows.columns if column != "feed"]).agg(F.count("*").alias("row_count"))
-    surplus = variants.where("row_count > 1").withColumn("row_count", F.col("row_count") - 1)
-    findings = [_breaking_row_rules(exports, rows, _row_rules(table)), surplus.withColumn("rule", F.lit("repeated_row"))]
+def _breaking_group_rules(exports: Exports, table: str, rows: DataFrame) -> dict[str, DataFrame]:
+    """The rows that break a rule only beside other rows. Copies are listed once, with their ``row_count``."""
+    variants = rows.groupBy(*rows.drop("feed").columns).agg(F.count("*").alias("row_count"))
+    offenders = {"repeated_row": variants.where("row_count > 1").withColumn("row_count", F.col("row_count") - 1)}
     if table == "sales_activity":
-        disputed = variants.groupBy(*TRANSACTION_KEY).count().where("count > 1")
-        offenders = lookup_join(variants, disputed, TRANSACTION_KEY, "left_semi")
-    elif table == "credits":
+        # Null keys are counted out, not filtered out, so that every use of the variants shares one shuffle.
+        keys = variants.groupBy(*TRANSACTION_KEY).agg(F.count_if(has_transaction_key()).alias("variants"))
+        disputed = keys.where("variants > 1")
+        offenders["conflicting_key"] = match_join(variants, disputed, TRANSACTION_KEY, "left_semi", nulls_equal=True)
+    if table == "credits":
         sold = exports["sales_activity"].select(*TRANSACTION_KEY).distinct()
-        offenders = lookup_join(rows.where(has_transaction_key()), sold, TRANSACTION_KEY, "left_anti")
-        offenders = offenders.withColumn("row_count", F.lit(1))
-    if table in _KEY_RULES:
-        findings.append(offenders.withColumn("rule", F.lit(_KEY_RULES[table])))
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), findings)
+        orphans = lookup_join(rows.where(has_transaction_key()), sold, TRANSACTION_KEY, "left_anti")
+        offenders["no_sale"] = orphans.withColumn("row_count", F.lit(1))
+    return offenders
 
 
 def _validate(run: Run, table: str) -> DataFrame:
+    """Store a table's bad rows, once per rule they break, and count them."""
     rows = with_business_names(table, run.exports.checked(table))
-    bad = quarantine_rows(run.exports, table, rows)
+    row_rules, group_rules = _row_rules(table), _breaking_group_rules(run.exports, table, rows)
+    bad = _breaking_row_rules(run.exports, rows, row_rules)
+    for rule, offenders in group_rules.items():
+        bad = bad.unionByName(offenders.withColumn("rule", F.lit(rule)), allowMissingColumns=True)
     stored = run.warehouse.replace(Table.like(f"quarantine/{table}", bad), bad)
-    rules = [*_row_rules(table), "repeated_row", *filter(None, [_KEY_RULES.get(table)])]
+    rules = [*row_rules, *group_rules]
     return (
         rows.agg(F.count("*").alias("total_rows"))
         .withColumn("rule", F.explode(F.lit(rules)))
@@ -77,4 +79,6 @@ def _validate(run: Run, table: str) -> DataFrame:
 def source_validation(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Check the fact exports' schemas and rows, quarantine the bad rows and count them per rule."""
     run = Run.open(spark, source_dir, settings)
-    return reduce(DataFrame.unionByName, run_together(spark, [partial(_validate, run, table) for table in FACT_AMOUNTS]))
+    return reduce(
+        DataFrame.unionByName, run_together(spark, [partial(_validate, run, table) for table in FACT_AMOUNTS])
+    )

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import argparse
+import sys
 import tomllib
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
+from dealertally.functions.periods import is_label
 from dealertally.jobs import JOBS
 from dealertally.run import Run
 from dealertally.session import build_session
@@ -34,6 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--warehouse", required=True, help="folder of the stored tables, ledgers and outbound files")
     common.add_argument("--run-time", type=_instant, help="ISO date or time of the run, UTC unless stated; default now")
     common.add_argument("--settings", type=Path, help="TOML file with further fields of Settings")
+    common.add_argument("--output", help="new folder for the result as Parquet; default is to show its first rows")
 
     parser = argparse.ArgumentParser(prog="dealertally", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -41,7 +44,6 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[common], help="run a batch job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--period", action="append", dest="periods", help="a label to rebuild; default all")
-    run.add_argument("--output", help="new folder for the result as Parquet; default is to show its first rows")
     follow = commands.add_parser("follow", parents=[common], help="keep a live table up to date")
     follow.add_argument("table", choices=LIVE_TABLES)
     follow.add_argument("--every", help='interval such as "5 minutes"; default is to catch up and stop')
@@ -71,13 +73,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     except (OSError, TypeError, ValueError) as error:
         parser.error(f"bad settings: {error}")
 
+    for period in settings.periods or ():
+        if not is_label(period):
+            print(f"warning: {period!r} is spelled neither like 'April 2026 M' nor like 'APR26D'", file=sys.stderr)
+
     if arguments.command == "follow":
         run = Run.open(build_session(conf=_STATE_ON_DISK), arguments.source, settings)
-        arrivals = arriving_exports(run.spark, arguments.source)
-        LIVE_TABLES[arguments.table].start(run, arrivals, arguments.every).awaitTermination()
-        return
+        table = LIVE_TABLES[arguments.table]
+        table.start(run, arriving_exports(run.spark, arguments.source), arguments.every).awaitTermination()
+        result = table.read(run.warehouse)
+    else:
+        result = JOBS[arguments.job](build_session(), arguments.source, settings)
 
-    result = JOBS[arguments.job](build_session(), arguments.source, settings)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

@@ -27,6 +27,11 @@ def is_unreported_credit() -> Column:
     return is_volume_count() | is_true(code("credit_type").isin(rules.UNREPORTED_CREDIT_TYPES))
 
 
+def only_tracks() -> Column:
+    """A credit that any report takes for a counter, so that it is owed to nobody."""
+    return is_unreported_credit() | is_true(code("credit_type").isin(rules.TRACKING_CREDIT_TYPES))
+
+
 def is_earning_credit() -> Column:
     """A credit whose type says that its sale was paid for; null without a type."""
     return ~F.upper("credit_type").isin(rules.TRACKING_CREDIT_TYPES)

@@ -46,7 +46,9 @@ def with_calendar_position(rows: DataFrame, calendar: DataFrame, day: Column, na
     eve = working_days.select(F.date_sub(F.min("calendar_date"), 1)).scalar()
     last = working_days.select(F.max("calendar_date")).scalar()
     within_calendar = rows.withColumn("_day", F.when(day.isNotNull(), F.least(F.greatest(day, eve), last)))
-    return lookup_join(within_calendar, _day_index(working_days), "_day").drop("_day").withColumnRenamed("_position", name)
+    return lookup_join(within_calendar, _day_index(working_days), "_day").drop("_day").withColumnRenamed(
+        "_position", name
+    )
 
 
 def start_times(arrivals: DataFrame, calendar: DataFrame) -> DataFrame:

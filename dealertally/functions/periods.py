@@ -20,6 +20,12 @@ MONTH_NAMES = (
 _SHORT_NAMES = [name[:3].upper() for name in MONTH_NAMES]
 _NAME = "|".join(MONTH_NAMES)
 _SHORT_NAME = "|".join(_SHORT_NAMES)
+_MONTHLY_LABEL = f"({_NAME}) ([0-9]{{4}}) M"
+_MID_MONTHLY_LABEL = f"({_SHORT_NAME})[0-9]{{2}}[A-E]"
+
+
+def is_label(text: str) -> bool:
+    return bool(re.fullmatch(f"{_MONTHLY_LABEL}|{_MID_MONTHLY_LABEL}", text))
 
 
 def shift_month(day: date, months: int) -> date:
@@ -34,7 +40,7 @@ def monthly_label(day: date) -> str:
 
 def month_of(label: str) -> date | None:
     """The first day of a monthly label's month; ``None`` for any other label."""
-    found = re.fullmatch(rf"({_NAME}) ([0-9]{{4}}) M", label)
+    found = re.fullmatch(_MONTHLY_LABEL, label)
     return date(int(found[2]), MONTH_NAMES.index(found[1]) + 1, 1) if found else None
 
 
@@ -50,12 +56,12 @@ def year_to_date(day: date) -> list[str]:
 
 def is_monthly(label: Column) -> Column:
     """Whether the label is spelled exactly like ``April 2026 M``."""
-    return label.rlike(rf"^(?:{_NAME}) \d{{4}} M\z")
+    return label.rlike(rf"^{_MONTHLY_LABEL}\z")
 
 
 def is_mid_monthly(label: Column) -> Column:
     """Whether the label is spelled exactly like ``APR26D``."""
-    return label.rlike(rf"^(?:{_SHORT_NAME})\d\d[A-E]\z")
+    return label.rlike(rf"^{_MID_MONTHLY_LABEL}\z")
 
 
 def month_start(label: Column) -> Column:

@@ -77,14 +77,16 @@ def issue_invoices(warehouse: Warehouse, lines: DataFrame, requests: DataFrame)
 
     text = named(document_rows(lines))
     text_table = Table.like(DOCUMENT_TEXT, text, "bundle_name")
-    warehouse.replace_partitions(text_table, text)
+    warehouse.replace_partitions(text_table, text, bundles)
 
     done = warehouse.read(text_table, bundles)
     manifest = update_matched(warehouse.read(MANIFEST, bundles), done, ["document_name"], {"status": F.lit("Y")})
-    warehouse.replace_partitions(MANIFEST, manifest)
+    warehouse.replace_partitions(MANIFEST, manifest, bundles)
 
     by_month = issues.groupBy(invoice_type().alias("extract_name"), "extract_month")
-    record_latest_sequences(warehouse, by_month.agg(F.max("seq_num").alias("seq_num"), F.lit(None).alias("source_file")))
+    record_latest_sequences(
+        warehouse, by_month.agg(F.max("seq_num").alias("seq_num"), F.lit(None).alias("source_file"))
+    )
     return warehouse.read(MANIFEST, bundles)
 
 

@@ -6,7 +6,13 @@ from dealertally.analytics.sims import approx_active_sims, topup_retention
 from dealertally.approvals.mails import approval_inbox_read, clean_email_bodies
 from dealertally.approvals.subjects import approval_subjects
 from dealertally.approvals.turnaround import approval_turnaround
-from dealertally.audits.credits import clawback_matching, dropped_credit_audit, unpaid_transactions
+from dealertally.audits.credits import (
+    clawback_matching,
+    dropped_credit_audit,
+    late_credits,
+    repeated_credit_audit,
+    unpaid_transactions,
+)
 from dealertally.audits.identities import repeated_device_claims, subscriber_identity_groups
 from dealertally.audits.partners import participant_changes
 from dealertally.audits.pricing import price_variance_audit, pricebook_overlaps_gaps
@@ -32,6 +38,7 @@ from dealertally.dimensions.classifiers import classifier_lookups
 from dealertally.dimensions.labels import period_calendar
 from dealertally.dimensions.mapping import lob_mapping
 from dealertally.dimensions.partners import latest_participants
+from dealertally.invoicing.balances import partner_balances
 from dealertally.invoicing.documents import invoice_documents
 from dealertally.invoicing.lines import invoice_lines_midmonthly, invoice_lines_monthly
 from dealertally.invoicing.manifest import approved_invoice_manifest, issue_monthly_invoices
@@ -96,6 +103,7 @@ JOBS = {
         approved_invoice_manifest,
         invoice_totals,
         invoice_sections,
+        partner_balances,
         ap_payment_file,
         ap_payment_lines,
         outbound_credits,
@@ -110,6 +118,8 @@ JOBS = {
         bi_commission_deviation,
         bi_invoice_lines,
         dropped_credit_audit,
+        repeated_credit_audit,
+        late_credits,
         unpaid_transactions,
         clawback_matching,
         repeated_device_claims,

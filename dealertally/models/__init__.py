@@ -1 +1 @@
-"""Models learned from the commission history with Spark ML."""
+"""Models learned from the commission history."""

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +14,14 @@ from dealertally.functions.periods import is_monthly, month_start, shift_month
 from dealertally.run import Run
 from dealertally.settings import DEFAULTS, Settings
 from dealertally.sources.exports import once_across_feeds
-from dealertally.sources.scratch import cut_lineage
+from dealertally.sources.scratch import Scratch, cut_lineage
 
 LOOKBACK_MONTHS = 6
 TRAINING_MONTHS = 9
 
+# Errors below this many pounds are weighted alike, or a perfect fit would get an infinite weight.
+_NEGLIGIBLE = 1.0
+
 
 def partner_histories(deposits: DataFrame, month: date) -> DataFrame:
     """Per partner with deposits before ``month``: its ``earlier`` monthly amounts, newest first."""
@@ -45,34 +48,58 @@ def partner_histories(deposits: DataFrame, month: date) -> DataFrame:
     )
 
 
-def _features(months_back: Column) -> Column:
-    """Last amount, recent mean, older mean and median of the months before the one ``months_back``."""
-    window = F.slice("earlier", months_back + 1, LOOKBACK_MONTHS)
-    half = LOOKBACK_MONTHS // 2
+def _features(months_back: Column) -> dict[str, Column]:
+    """What the months before the one ``months_back`` look like."""
+    window, half = F.slice("earlier", months_back + 1, LOOKBACK_MONTHS), LOOKBACK_MONTHS // 2
+
+    def mean(values: Column, start: int, count: int) -> Column:
+        return sum(values[place] for place in range(start, start + count)) / count
+
+    return {
+        "last": window[0],
+        "recent_mean": mean(window, 0, half),
+        "older_mean": mean(window, half, half),
+        "median": mean(F.sort_array(window), half - 1, 2),
+    }
+
 
-    def mean(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value) / F.size(values)
+def _weighted_sum(features: Mapping[str, Column], weights: Mapping[str, float]) -> Column:
+    return sum(features[name] * weight for name, weight in weights.items())
 
-    parts = [F.slice(window, 1, half), F.slice(window, half + 1, half), F.slice(F.sort_array(window), half, 2)]
-    return array_to_vector(F.array(window[0], *map(mean, parts)))
+
+def least_absolute_deviations(examples: DataFrame, label: str, passes: int = 8) -> dict[str, float]:
+    """Weights of the other columns whose sum comes closest to ``label`` in absolute error.
+
+    Spark ML has no such loss, so this is iteratively reweighted least squares. Each pass is one
+    aggregate that reduces the examples to the normal equations, a matrix as small as the feature list.
+    """
+    features = {name: F.col(name) for name in examples.columns if name != label}
+    products = [f"sum(_weight * {row} * {column})" for row in features for column in (*features, label)]
+    weights = dict.fromkeys(features, 1 / len(features))
+    for _ in range(passes):
+        error = F.abs(F.col(label) - _weighted_sum(features, weights))
+        sums = examples.withColumn("_weight", 1 / F.greatest(error, F.lit(_NEGLIGIBLE))).selectExpr(*products).first()
+        if sums[0] is None:
+            break
+        equations = np.reshape(sums, (len(features), -1))
+        weights = dict(zip(features, np.linalg.lstsq(equations[:, :-1], equations[:, -1])[0].tolist(), strict=True))
+    return weights
 
 
 def with_forecast(histories: DataFrame) -> DataFrame:
     """Learn across partners how a month follows from those before it, and apply that to the next.
 
-    The loss is close to the absolute error, so that a few very large partners or one-off payments don't
-    decide the weights. Without two months of history the last amount is repeated.
+    The fit is by absolute error, so that a few very large partners or one-off payments don't decide it.
     """
     back = F.col("months_back")
     examples = (
         histories.withColumn("months_back", F.explode(F.sequence(F.lit(1), F.lit(TRAINING_MONTHS))))
         .where(back < F.col("age"))
-        .select(F.element_at("earlier", back).alias("label"), _features(back).alias("features"))
+        .select(F.element_at("earlier", back).alias("amount"), *[x.alias(name) for name, x in _features(back).items()])
     )
-    if examples.isEmpty():
-        return histories.withColumn("forecast", F.col("last_amount").cast("double"))
-    regression = LinearRegression(loss="huber", epsilon=1.1, fitIntercept=False, tol=1e-4, predictionCol="forecast")
-    return regression.fit(examples).transform(histories.withColumn("features", _features(F.lit(0))))
+    with Scratch(histories.sparkSession) as scratch:
+        weights = least_absolute_deviations(scratch.keep(examples), "amount")
+    return histories.withColumn("forecast", _weighted_sum(_features(F.lit(0)), weights))
 
 
 def commission_forecast(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

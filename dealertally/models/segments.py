@@ -41,7 +41,9 @@ def business_mix(sales: DataFrame) -> DataFrame:
     )
 
 
-def partner_segments(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, segments: int = 4) -> DataFrame:
+def partner_segments(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, segments: int = 4
+) -> DataFrame:
     """Cluster partners by their shares of connections, clawbacks, top-ups and shipments."""
     mix = cut_lineage(business_mix(Run.open(spark, source_dir, settings).exports["sales_activity"]))
     if mix.select(*SHARES).distinct().count() < 2:

@@ -27,13 +27,16 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node its lowest neighbour only, and attach its other lower neighbours there."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return lookup_join(edges, _lowest_neighbours(edges), "high").select(moved.alias("high"), F.col("lowest").alias("low"))
+    return lookup_join(edges, _lowest_neighbours(edges), "high").select(
+        moved.alias("high"), F.col("lowest").alias("low")
+    )
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node that has a lower neighbour has any second edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    return ends.groupBy("node").agg(((F.max("is_high") == 1) & (F.count("*") > 1)).alias("open")).where("open").isEmpty()
+    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("edges"))
+    return nodes.where("is_high = 1 AND edges > 1").isEmpty()
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:

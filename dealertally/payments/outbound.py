@@ -51,7 +51,9 @@ def _monthly_periods(run: Run) -> DataFrame:
 
 def _deposit_lines(run: Run) -> DataFrame:
     """What each partner is paid for in a period, with the credit type behind each earning group."""
-    credit_types = tree_lookup(run.exports, CREDIT_MAPPINGS).selectExpr("lookup_key AS earning_groups", "name AS credit_type")
+    credit_types = tree_lookup(run.exports, CREDIT_MAPPINGS).selectExpr(
+        "lookup_key AS earning_groups", "name AS credit_type"
+    )
     payee = ["partner_id", "lastname", "payable_ref", "receivable_ref", "vat_location", "vat_number"]
     return (
         run.in_scope(run.exports["deposits"])
@@ -69,7 +71,9 @@ def _credits_by_payment_period(run: Run) -> DataFrame:
     periods out by day makes this an equi-join, and it drops other months' sales before they are shuffled.
     """
     days = F.when(F.col("startdate") <= F.col("enddate"), F.sequence("startdate", "enddate"))
-    period_days = _monthly_periods(run).select(F.col("period").alias("paid_in"), F.explode(days).alias("compensation_date"))
+    period_days = _monthly_periods(run).select(
+        F.col("period").alias("paid_in"), F.explode(days).alias("compensation_date")
+    )
     sales = (
         run.exports["sales_activity"]
         .where(is_paid_here(code("data_source")))

@@ -52,7 +52,9 @@ class RunLedger:
         """
         runs = self.runs()
         with_rows = due_dates.join(rows.select("period").distinct(), "period", "left_semi")
-        runs = self._register.commit(runs.unionByName(self._numbered(with_rows.join(runs, "period", "left_anti"), runs)))
+        runs = self._register.commit(
+            runs.unionByName(self._numbered(with_rows.join(runs, "period", "left_anti"), runs))
+        )
         self._warehouse.append_partitions(self._table, lookup_join(rows, runs, "period", "inner"))
 
     def _numbered(self, waiting: DataFrame, runs: DataFrame) -> DataFrame:

@@ -29,4 +29,6 @@ def reserve_file_numbers(run: Run, triggers: DataFrame) -> DataFrame:
         month_number(month.otherwise(F.lit(shift_month(run.settings.run_date, -1)))).alias("extract_month"),
     )
     numbered = Counters(run.warehouse).draw(requests, trigger_order())
-    return numbered.select("run_id", "extract_name", "extract_month", "seq_num", numbered_file_name().alias("file_name"))
+    return numbered.select(
+        "run_id", "extract_name", "extract_month", "seq_num", numbered_file_name().alias("file_name")
+    )

@@ -9,6 +9,7 @@ WITH runs AS (
     FROM runs WHERE period IN (SELECT period FROM invoice_totals)
 )
 SELECT run_id, invoice_no, period, account_no, file_sequence,
-       'MID_MONTHLY_INVOICE_PDF_' || account_no || '_' || document_code || '_' || file_sequence || '.pdf' AS document_name,
+       'MID_MONTHLY_INVOICE_PDF_' || account_no || '_' || document_code || '_' || file_sequence || '.pdf'
+           AS document_name,
        gross_total
 FROM numbered JOIN invoice_totals USING (period)

@@ -14,7 +14,8 @@ WITH chosen AS (
     UNION ALL SELECT 'contract_economics', period, commission FROM contract_economics
     UNION ALL SELECT 'dealer_extract_paym', period, total_payment FROM dealer_extract_paym
     UNION ALL SELECT 'dealer_extract_payg', period, total_payment FROM dealer_extract_payg
-    UNION ALL SELECT 'commission_summary_' || lower(bus_service_type), period, total_payment FROM all_commission_summaries
+    UNION ALL SELECT 'commission_summary_' || lower(bus_service_type), period, total_payment
+              FROM all_commission_summaries
     UNION ALL SELECT 'commission_exceptions', period, NULL FROM commission_exceptions
     UNION ALL SELECT 'payg_itu_commission', period, commission_amount FROM payg_itu_commission
     UNION ALL SELECT 'payg_nonitu_commission', period, commission_amount FROM payg_nonitu_commission

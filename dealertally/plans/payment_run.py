@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealertally.approvals.ledger import ApprovalLedger
-from dealertally.approvals.mails import parse_mails, quarantine_corrupt
+from dealertally.approvals.mails import quarantine_corrupt, read_mails
 from dealertally.approvals.subjects import read_subjects
 from dealertally.functions.money import PAYABLE, TOTAL
 from dealertally.functions.periods import MONTHLY, with_period_parts
@@ -68,13 +68,15 @@ def approved_payment_run(spark: SparkSession, source_dir: str, settings: Setting
     approval pays it again.
     """
     run = Run.open(spark, source_dir, settings)
-    files = landed_files(run)
-    if files.isEmpty():
+    if landed_files(run).isEmpty():
         return _RESULT.empty(spark)
-    mails, ledger = parse_mails(files), ApprovalLedger(run)
+    mails, ledger = read_mails(run), ApprovalLedger(run)
     run_together(
         spark,
-        [lambda: quarantine_corrupt(run, mails), lambda: ledger.take_in(read_subjects(mails, settings.approval_subject))],
+        [
+            lambda: quarantine_corrupt(run, mails),
+            lambda: ledger.take_in(read_subjects(mails, settings.approval_subject)),
+        ],
     )
 
     approval = with_period_parts(ledger.next_approval(), "period").withColumn("period", F.col("period_name"))
@@ -86,5 +88,7 @@ def approved_payment_run(spark: SparkSession, source_dir: str, settings: Setting
     run = run.for_periods([chosen.period])
     paid = _pay_period(run, approval, MONTHLY_INVOICE if chosen.kind == MONTHLY else MID_MONTHLY_INVOICE)
     flags = ledger.close(approval).select("source_file", "landed_ts", "processed")
-    closed = approval.select("period", "source_file", "landed_ts", "file_sequence").join(flags, ["source_file", "landed_ts"])
+    closed = approval.select("period", "source_file", "landed_ts", "file_sequence").join(
+        flags, ["source_file", "landed_ts"]
+    )
     return _RESULT.conform(lookup_join(paid, closed, "period"))

@@ -82,7 +82,9 @@ def aggregate_details(
         credits_where: Keeps only the details whose credit or mapping meets it.
         sales_where: Keeps only the details whose sale meets it.
     """
-    combined = [(F.sum, *entry) for entry in (sums or {}).items()] + [(F.max, *entry) for entry in (maxima or {}).items()]
+    combined = [(F.sum, *entry) for entry in (sums or {}).items()] + [
+        (F.max, *entry) for entry in (maxima or {}).items()
+    ]
     credits = _payable_credits(run, named="partner_name" in grain).where(credits_where)
     needed = {*TRANSACTION_KEY, *grain, *("date_kind" for column in grain if column in _DATES_BY_KIND)}
     folded = credits.groupBy(*[column for column in credits.columns if column in needed]).agg(
@@ -92,14 +94,25 @@ def aggregate_details(
     return _join_sales(run, folded).where(sales_where).groupBy(*grain).agg(*totals, *others)
 
 
-def _payable_credits(run: Run, named: bool) -> DataFrame:
-    """The credit's half of a detail row."""
-    mapping = credit_mapping(run.exports).select("event_type", "credit_type", "lob", "bus_service_type", "business_type")
+def reported_mapping(run: Run) -> DataFrame:
+    """The mapping entries under which credits are reported."""
+    mapping = credit_mapping(run.exports)
     if run.settings.event_type_table:
         known_events = run.exports[run.settings.event_type_table].selectExpr("eventtypeid AS event_type")
         mapping = mapping.join(known_events, "event_type", "left_semi")
+    return mapping.select("event_type", "credit_type", "lob", "bus_service_type", "business_type")
+
+
+def reported_periods(run: Run) -> DataFrame:
+    """The period versions by which credits are dated."""
+    versions = run.exports["pay_periods"]
+    return period_dates(latest_periods(versions) if run.settings.latest_period_only else versions)
+
+
+def _payable_credits(run: Run, named: bool) -> DataFrame:
+    """The credit's half of a detail row."""
     credits = run.in_scope(run.exports["credits"]).where(~is_unreported_credit())
-    credits = lookup_join(credits, mapping, ["event_type", "credit_type"], "inner")
+    credits = lookup_join(credits, reported_mapping(run), ["event_type", "credit_type"], "inner")
     if named:
         credits = with_partner(credits, run.exports["participants"], "partner_name")
     type_code = F.col("type_code")
@@ -117,8 +130,7 @@ def _payable_credits(run: Run, named: bool) -> DataFrame:
 
 def _join_sales(run: Run, credits: DataFrame) -> DataFrame:
     """Add period and sale. The sales come last, so that their layout by key serves a following groupBy."""
-    periods = run.exports["pay_periods"]
-    periods = period_dates(latest_periods(periods) if run.settings.latest_period_only else periods)
+    dated = lookup_join(credits, reported_periods(run), "period")
     sales = (
         run.in_scope(run.exports["sales_activity"])
         .where(~is_legacy_sale())
@@ -133,7 +145,7 @@ def _join_sales(run: Run, credits: DataFrame) -> DataFrame:
     if "date_kind" in credits.columns:
         derived |= {kind: F.when(F.col("date_kind") == kind, F.col(day)) for kind, day in _DATES_BY_KIND.items()}
     # Both sides grow with the business, so neither is broadcast, however well its files compress.
-    return lookup_join(credits, periods, "period").join(sales.hint("merge"), TRANSACTION_KEY).withColumns(derived)
+    return dated.join(sales.hint("merge"), TRANSACTION_KEY).withColumns(derived)
 
 
 def _connections(sub_brand: str | None) -> Column:

@@ -49,8 +49,6 @@ class Run:
 
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace this run's periods of a report with ``rows`` and return them as stored."""
-        if self.settings.periods is None:
-            return self.warehouse.replace(table, rows)
         self.warehouse.replace_partitions(table, self.in_scope(rows), self.settings.periods)
         return self.stored(table)
 

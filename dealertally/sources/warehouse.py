@@ -85,24 +85,30 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return it as stored."""
-        self._write(table, rows, "static", rebalance=True)
+        if table.partition_by:
+            self.replace_partitions(table, rows, None)
+        else:
+            self._write(table, rows)
         return self.read(table)
 
-    def replace_partitions(
-        self, table: Table, rows: DataFrame, partitions: Collection[Partition] = ()
-    ) -> None:
-        """Replace the partitions that ``rows`` fall in, and clear those of ``partitions`` that get none."""
+    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Collection[Partition] | None) -> None:
+        """Replace the partitions that ``rows`` fall in, then clear those of ``partitions`` that got none.
+
+        ``None`` stands for all stored partitions.
+        """
         folders = self._folders(table, partitions)
         files_before = {value: self.storage.names(folder) for value, folder in folders.items()}
-        self._write(table, rows, "dynamic", rebalance=len(partitions) != 1)
-        untouched = [value for value in folders if self.storage.names(folders[value]) == files_before[value]]
-        self.clear_partitions(table, untouched)
+        self._write(table, rows, rebalance=partitions is None or len(partitions) > 1)
+        stale = [
+            value for value, files in files_before.items() if files and files == self.storage.names(folders[value])
+        ]
+        self.clear_partitions(table, stale)
 
     def append_partitions(self, table: Table, rows: DataFrame, rebalance: bool = True) -> None:
         """Add the partitions of ``rows`` that the table lacks, and leave the stored ones as they are."""
         stored = [_NULL_FOLDER if value is None else value for value in self.partitions(table)]
         value = F.coalesce(F.col(table.partition_by).cast("string"), F.lit(_NULL_FOLDER))
-        self._write(table, rows.where(~value.isin(stored)), "dynamic", rebalance)
+        self._write(table, rows.where(~value.isin(stored)), rebalance)
 
     def clear_partitions(self, table: Table, partitions: Collection[Partition]) -> None:
         """Overwrite the given partitions with no rows, which leaves no data file in them."""
@@ -115,12 +121,12 @@ class Warehouse:
         folders = self._folders(table, partitions).values()
         run_together(self.spark, [partial(clear, folder) for folder in folders])
 
-    def _write(self, table: Table, rows: DataFrame, overwrite_mode: str, rebalance: bool) -> None:
+    def _write(self, table: Table, rows: DataFrame, rebalance: bool = False) -> None:
         rows = _respell_partition(table, table.conform(rows), "", _EMPTY_FOLDER)
-        if table.partition_by and rebalance:
+        if rebalance:
             # Gathers a small partition into one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", table.partition_by)
-        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(table), mode="overwrite", partitionBy=table.partition_by)
 
     def _folders(self, table: Table, wanted: Collection[Partition] | None = None) -> dict[Partition, str]:

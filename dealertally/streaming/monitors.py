@@ -13,9 +13,8 @@ from dealertally import rules
 from dealertally.approvals.ledger import APPROVAL_KEY
 from dealertally.approvals.mails import message_text, parse_mails
 from dealertally.approvals.subjects import read_subjects
-from dealertally.conditions import has_transaction_key, is_event, is_unreported_credit
+from dealertally.conditions import has_transaction_key, is_event, only_tracks
 from dealertally.functions.money import TOTAL, add_up, earned_and_clawed_back
-from dealertally.functions.text import code, is_true
 from dealertally.reports.exceptions import commissionable
 from dealertally.reports.pricebook import FLAGS, lookup_name, price_cover, with_missing_flags
 from dealertally.run import Run
@@ -39,9 +38,8 @@ def _first_sightings(rows: DataFrame) -> DataFrame:
 
 
 def _accruals(run: Run, arrivals: Exports) -> DataFrame:
-    only_tracks = is_unreported_credit() | is_true(code("credit_type").isin(rules.TRACKING_CREDIT_TYPES))
     return (
-        _first_sightings(arrivals["credits"].where(~only_tracks).drop("feed"))
+        _first_sightings(arrivals["credits"].where(~only_tracks()).drop("feed"))
         .groupBy("period", "partner_code")
         .agg(
             F.count("*").alias("credit_count"),

@@ -81,7 +81,9 @@ class Tables:
         return self.add("credits", {**_TRANSACTION, "credit_type": credit_type, "credit_amount": amount}, given)
 
     def deposit(self, amount, **given):
-        return self.add("deposits", {**_FACT, "deposit_amount": amount, "earning_groups": "EG", "line_desc": "Voice"}, given)
+        return self.add(
+            "deposits", {**_FACT, "deposit_amount": amount, "earning_groups": "EG", "line_desc": "Voice"}, given
+        )
 
     def incentive(self, amount, **given):
         return self.add("incentives", {**_FACT, "incentive_amount": amount, "incentive_name": "IR_MCAL_IP_CVSA"}, given)
@@ -118,7 +120,9 @@ class Tables:
         return self
 
     def ledger_code(self, group="EG", code="GL1", vat_code=1, **given):
-        return self.entry("GL STRINGS", genericattribute1=group, genericattribute4=code, genericnumber2=vat_code, **given)
+        return self.entry(
+            "GL STRINGS", genericattribute1=group, genericattribute4=code, genericnumber2=vat_code, **given
+        )
 
     def file(self, name, content, landed="2026-05-06 09:00"):
         return self.add("approval_emails", {"source_file": name, "landed_ts": landed, "content": content}, {})
@@ -137,5 +141,7 @@ class Tables:
 
 
 def mail_json(subject, received="2026-05-06T08:30:00Z", body="<p>Approved</p>"):
-    mail = {"mail_from": "payables@finance.example", "mail_subject": subject, "mail_body": body, "mail_received": received}
+    mail = {
+        "mail_from": "payables@finance.example", "mail_subject": subject, "mail_body": body, "mail_received": received
+    }
     return json.dumps(mail, indent=2)

@@ -10,7 +10,22 @@ from tests.tables import APRIL, SUBJECT, mail_json, values
 
 def test_only_one_whole_json_object_is_a_mail(tables, warehouse, run_job):
     good = ["{}", ' \n{"mail_subject": null, "other": [1, {"a": 2}]}\n', '{"mail_from": 5}']
-    bad = [None, "", " ", "null", "[]", "[{}]", '{"a": "cut', '{"a": 1', "{}{}", "{},{}", "{} x", "{}]", "{'a': 1}", '{"a": NaN}']
+    bad = [
+        None,
+        "",
+        " ",
+        "null",
+        "[]",
+        "[{}]",
+        '{"a": "cut',
+        '{"a": 1',
+        "{}{}",
+        "{},{}",
+        "{} x",
+        "{}]",
+        "{'a': 1}",
+        '{"a": NaN}',
+    ]
     for number, content in enumerate(good + bad):
         tables.file(f"{number:02}", content)
     statuses = [status for _, status in values(run_job(approval_inbox_read), "source_file", "status")]
@@ -62,13 +77,17 @@ def test_subjects(tables, run_job):
 def test_banners_go_before_the_sign_off_is_looked_for(tables, run_job):
     bodies = {
         "<p>CAUTION</p><p>Approved</p><p>Regards</p><p>A</p>": ("Approved", 1),
-        "This message is an External Email<br>Thanksgiving<br>Regardsé<br>thanks!<br>gone": ("Thanksgiving\nRegardsé", 2),
+        "This message is an External Email<br>Thanksgiving<br>Regardsé<br>thanks!<br>gone": (
+            "Thanksgiving\nRegardsé", 2
+        ),
         "Kind regards": ("", 0),
         None: ("", 0),
     }
     for number, body in enumerate(bodies):
         tables.mail(str(number), "any", body=body)
-    assert [row[1:] for row in values(run_job(clean_email_bodies), "source_file", "clean_body", "line_count")] == list(bodies.values())
+    assert [row[1:] for row in values(run_job(clean_email_bodies), "source_file", "clean_body", "line_count")] == list(
+        bodies.values()
+    )
 
 
 def test_a_very_long_body_is_cleaned_to_its_end(tables, run_job):
@@ -101,9 +120,13 @@ def test_the_last_approval_sets_the_sequence_even_if_lower(spark, tables, settin
 
 def test_turnaround_counts_working_days_since_the_last_calculation(tables, run_job):
     tables.days("N", "2026-05-01", "2026-05-05", "2026-05-05")
-    for run_id, time in ((1, "2026-04-30 08:00"), (2, "2026-05-01 08:00"), (3, "2026-05-01 08:00"), (4, "2026-05-07 08:00")):
+    for run_id, time in (
+        (1, "2026-04-30 08:00"), (2, "2026-05-01 08:00"), (3, "2026-05-01 08:00"), (4, "2026-05-07 08:00")
+    ):
         tables.trigger(run_id, f"{APRIL} ", time)
-    tables.mail("after", f"{SUBJECT} 1 {APRIL} 1").mail("before", f"{SUBJECT} 1 {APRIL} 1", received="2026-04-01T00:00:00Z")
+    tables.mail("after", f"{SUBJECT} 1 {APRIL} 1").mail(
+        "before", f"{SUBJECT} 1 {APRIL} 1", received="2026-04-01T00:00:00Z"
+    )
     assert values(run_job(approval_turnaround), "source_file", "run_id", "elapsed_seconds", "working_days") == [
         ("after", 3, 5 * 86_400 + 1800, 1), ("before", None, None, None),
     ]

@@ -2,12 +2,22 @@
 
 from dealertally.analytics.earnings import commission_rollup, partner_league, period_hierarchy_rollup
 from dealertally.analytics.sims import topup_retention
-from dealertally.audits.credits import clawback_matching, dropped_credit_audit, unpaid_transactions
+from dealertally.audits.credits import (
+    clawback_matching,
+    dropped_credit_audit,
+    late_credits,
+    repeated_credit_audit,
+    unpaid_transactions,
+)
 from dealertally.audits.identities import repeated_device_claims, subscriber_identity_groups
 from dealertally.audits.partners import participant_changes
-from dealertally.audits.reconciliation import deposit_credit_reconciliation, deposit_vat_as_of, invoice_payment_reconciliation
+from dealertally.audits.reconciliation import (
+    deposit_credit_reconciliation,
+    deposit_vat_as_of,
+    invoice_payment_reconciliation,
+)
 from dealertally.audits.validation import source_validation
-from tests.tables import APRIL, MARCH, values
+from tests.tables import APRIL, MARCH, SUBJECT, values
 
 TARIFF = "CT_CVSA_TARIFF"
 IMEI = "123456789012345"
@@ -39,12 +49,28 @@ def test_every_credit_has_one_outcome(tables, run_job):
     ]
 
 
+def test_repetition_is_split_by_cause_and_adds_up_to_the_reported_amount(tables, run_job):
+    tables.period(APRIL, "2026-04-01", "2026-04-30", removedate="2026-03-01").mapping(TARIFF)
+    tables.sale().sale().sale().credit(amount=1).credit(amount=1, feed="PAYG").sale(period=MARCH).credit(period=MARCH)
+    assert values(run_job(repeated_credit_audit)) == [(APRIL, "IP_1", 1, 1, 1, 4, 0, 6, 12)]
+
+
+def test_a_credit_is_late_after_the_first_approval_of_its_period(tables, run_job):
+    for day in ("06", "09"):
+        tables.mail(day, f"{SUBJECT} 1 {APRIL} 1", received=f"2026-05-{day}T08:00:00Z")
+    for amount, period, day in ((1, APRIL, "05"), (2, APRIL, "07"), (4, MARCH, "07")):
+        tables.credit(amount=amount, period=period, credit_generated_date=f"2026-05-{day}")
+    assert values(run_job(late_credits), "period", "credit_count", "credit_total") == [(APRIL, 1, 2)]
+
+
 def test_unpaid_sales(tables, run_job):
     for order, amounts in {"paid": (5, -9), "none": (), "zero": (0, None)}.items():
         tables.sale(order_id=order).sale(order_id=order).credit("CT_PAYG_ITU", 7, order_id=order)
         for amount in amounts:
             tables.credit(amount=amount, order_id=order)
-    assert values(run_job(unpaid_transactions), "order_id", "reason", "credit_count") == [("none", "NO_CREDIT", 0), ("zero", "NOT_POSITIVE", 2)]
+    assert values(run_job(unpaid_transactions), "order_id", "reason", "credit_count") == [
+        ("none", "NO_CREDIT", 0), ("zero", "NOT_POSITIVE", 2)
+    ]
 
 
 def test_a_clawback_reverses_the_last_connection_before_it(tables, run_job):
@@ -68,21 +94,29 @@ def test_deposits_agree_with_credits_to_within_a_penny(tables, run_job):
 
 def test_an_uncoded_deposit_is_paid_but_not_invoiced(tables, run_job):
     tables.deposit(10).deposit(4, earning_groups="uncoded")
-    assert values(run_job(invoice_payment_reconciliation), "invoiced", "paid", "uncoded_amount", "status") == [(10, 14, 4, "DIFFERENT")]
+    assert values(run_job(invoice_payment_reconciliation), "invoiced", "paid", "uncoded_amount", "status") == [
+        (10, 14, 4, "DIFFERENT")
+    ]
 
 
 def test_vat_is_compared_with_the_rate_at_the_start_of_the_period(bare_tables, run_job):
     bare_tables.period(MARCH, "2026-03-01", "2026-04-01").period(APRIL, "2026-04-01", "2026-05-01")
     bare_tables.partner(vat_fraction=None, effectivestartdate="2026-03-02", effectiveenddate="2026-04-02")
     bare_tables.partner(effectivestartdate="2026-04-02").deposit(100).deposit(100, period=MARCH)
-    assert values(run_job(deposit_vat_as_of), "period", "period_rate", "vat_difference") == [(APRIL, 0, 20), (MARCH, None, None)]
+    assert values(run_job(deposit_vat_as_of), "period", "period_rate", "vat_difference") == [
+        (APRIL, 0, 20), (MARCH, None, None)
+    ]
 
 
 def test_partner_changes(tables, run_job):
     tables.partner("2", removedate="2026-01-01").partner("3", createdate="2026-01-01", lastname=None)
-    tables.partner("4", removedate="2026-01-01").partner("4", createdate="2026-01-01", vat_number="GB1", contact="ignored")
+    tables.partner("4", removedate="2026-01-01").partner(
+        "4", createdate="2026-01-01", vat_number="GB1", contact="ignored"
+    )
     assert values(run_job(participant_changes)) == [
-        ("2", "partner", "REMOVED", "Shop 2", None), ("3", "partner", "ADDED", None, None), ("4", "vat_number", "CHANGED", None, "GB1"),
+        ("2", "partner", "REMOVED", "Shop 2", None), ("3", "partner", "ADDED", None, None), (
+            "4", "vat_number", "CHANGED", None, "GB1"
+        ),
     ]
 
 
@@ -103,18 +137,23 @@ def test_the_league_shares_are_of_all_partners(spark, tables):
     tables.mapping(TARIFF)
     for partner, amount in {"IP_3": 6, "IP_2": 6, "IP_1": -4}.items():
         tables.sale(order_id=partner, partner_code=partner).credit(amount=amount, order_id=partner)
-    assert values(partner_league(spark, tables.write(), places=1), "place", "partner_code", "share") == [(1, "IP_2", 0.75)]
+    assert values(partner_league(spark, tables.write(), places=1), "place", "partner_code", "share") == [
+        (1, "IP_2", 0.75)
+    ]
 
 
 def test_a_transaction_in_two_lines_of_business_is_one_in_the_total(tables, run_job):
     tables.mapping(TARIFF).mapping("CT_OTHER", lob=None).sale().credit(amount=5).credit("CT_OTHER", -2)
-    assert values(run_job(commission_rollup).where("grain IN ('ALL', 'L')"), "grain", "lob", "earned", "net", "transactions") == [
+    result = run_job(commission_rollup).where("grain IN ('ALL', 'L')")
+    assert values(result, "grain", "lob", "earned", "net", "transactions") == [
         ("ALL", None, 5, 3, 1), ("L", None, 0, -2, 1), ("L", "CVSA", 5, 5, 1),
     ]
 
 
 def test_deposits_climb_the_period_tree(bare_tables, run_job):
-    bare_tables.period("year", None, None).period("month", None, None, parentseq=0).period("week", None, None, parentseq=1)
+    bare_tables.period("year", None, None).period("month", None, None, parentseq=0).period(
+        "week", None, None, parentseq=1
+    )
     bare_tables.deposit(1, period="week").deposit(10, period="month")
     assert values(run_job(period_hierarchy_rollup), "period_name", "levels_below", "own_amount", "amount") == [
         ("month", 1, 10, 11), ("week", 0, 1, 1), ("year", 2, 0, 11),
@@ -122,6 +161,16 @@ def test_deposits_climb_the_period_tree(bare_tables, run_job):
 
 
 def test_retention_follows_each_sim_from_its_first_month(tables, run_job):
-    for sim, acquired, recharged in (("1", "01-31", "01-31"), ("1", "02-05", "03-01"), ("1", "01-31", "03-09"), ("2", "01-02", "01-03")):
-        tables.sale(event_type="ET_PAYG_NONITU", iccid=sim, value=5, accounting_date=f"2026-{acquired}", disconnection_dt=f"2026-{recharged}")
-    assert values(run_job(topup_retention)) == [("2026-01-01", 0, 2, 2, 1.0, 10, 10), ("2026-01-01", 2, 2, 1, 0.5, 10, 20)]
+    for sim, acquired, recharged in (
+        ("1", "01-31", "01-31"), ("1", "02-05", "03-01"), ("1", "01-31", "03-09"), ("2", "01-02", "01-03")
+    ):
+        tables.sale(
+            event_type="ET_PAYG_NONITU",
+            iccid=sim,
+            value=5,
+            accounting_date=f"2026-{acquired}",
+            disconnection_dt=f"2026-{recharged}",
+        )
+    assert values(run_job(topup_retention)) == [
+        ("2026-01-01", 0, 2, 2, 1.0, 10, 10), ("2026-01-01", 2, 2, 1, 0.5, 10, 20)
+    ]

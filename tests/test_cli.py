@@ -16,7 +16,9 @@ def test_list_describes_every_job(capsys):
 def test_run_takes_settings_from_a_file_and_from_the_command_line(spark, tables, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     (tmp_path / "site.toml").write_text('currency = "EUR"\nperiods = ["March 2026 M"]\n')
-    folders = ["--source", tables.deposit(1).deposit(2, period=MARCH).write(), "--warehouse", str(tmp_path / "warehouse")]
+    folders = [
+        "--source", tables.deposit(1).deposit(2, period=MARCH).write(), "--warehouse", str(tmp_path / "warehouse")
+    ]
     options = ["--period", APRIL, "--run-time", "2026-06-01", "--settings", str(tmp_path / "site.toml")]
     cli.main(["run", "ap_payment_file", *folders, *options, "--output", str(tmp_path / "result")])
     [record] = values(spark.read.parquet(str(tmp_path / "result")), "record")
@@ -26,7 +28,9 @@ def test_run_takes_settings_from_a_file_and_from_the_command_line(spark, tables,
 def test_an_unknown_setting_is_refused(tmp_path, capsys):
     (tmp_path / "site.toml").write_text('curency = "EUR"')
     with pytest.raises(SystemExit):
-        cli.main(["run", "lob_mapping", "--source", "in", "--warehouse", "out", "--settings", str(tmp_path / "site.toml")])
+        cli.main(
+            ["run", "lob_mapping", "--source", "in", "--warehouse", "out", "--settings", str(tmp_path / "site.toml")]
+        )
     assert "curency" in capsys.readouterr().err
 
 

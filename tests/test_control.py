@@ -8,7 +8,9 @@ from tests.tables import APRIL, MARCH, WEEK, values
 
 
 def test_the_trigger_ledger_works_off_the_oldest_run_and_never_reopens_it(spark, tables, settings):
-    tables.trigger(3, APRIL, "2026-05-01").trigger(3, APRIL, "2026-05-09").trigger(1, MARCH, None).trigger(2, WEEK, "2026-05-02")
+    tables.trigger(3, APRIL, "2026-05-01").trigger(3, APRIL, "2026-05-09").trigger(1, MARCH, None).trigger(
+        2, WEEK, "2026-05-02"
+    )
     run = Run.open(spark, tables.write(), settings)
     ledger = TriggerLedger(run)
     ledger.take_in(run.exports["run_triggers"])
@@ -36,7 +38,9 @@ def test_numbers_continue_from_the_stored_counter_and_start_anew_each_month(spar
 
 
 def test_a_run_starts_at_once_only_on_a_working_day_before_the_cut_off(tables, run_job):
-    tables.days("N", "2026-05-01", "2026-05-01", "2026-05-05").days("Y", "2026-05-01", "2026-05-04").days("n", "2026-05-03")
+    tables.days("N", "2026-05-01", "2026-05-01", "2026-05-05").days("Y", "2026-05-01", "2026-05-04").days(
+        "n", "2026-05-03"
+    )
     starts = {
         "2025-12-25 09:00:00": "2026-04-30 23:01:00",
         "2026-04-30 09:00:00": "2026-04-30 23:01:00",

@@ -28,7 +28,9 @@ def test_details_need_a_payable_mapped_credit_and_a_sale_that_is_not_legacy(tabl
 
 
 def test_a_credit_is_dated_by_its_type(tables, run_job):
-    tables.mapping(TARIFF, "CT_CVSA_ADDON", "CT_MANUAL_ADJ").sale().credit().credit("CT_CVSA_ADDON").credit("CT_MANUAL_ADJ")
+    tables.mapping(TARIFF, "CT_CVSA_ADDON", "CT_MANUAL_ADJ").sale().credit().credit("CT_CVSA_ADDON").credit(
+        "CT_MANUAL_ADJ"
+    )
     assert values(run_job(dealer_details), "credit_type", "connection_dt", "addon_date", "adjustment_date") == [
         ("CT_CVSA_ADDON", None, "2026-04-10", None),
         (TARIFF, "2026-04-10", None, None),
@@ -84,7 +86,9 @@ def test_a_summary_total_is_null_only_if_all_credits_fit_it_and_lack_an_amount(t
 
 def test_a_credit_can_fill_two_bonus_columns(tables, run_job):
     tables.mapping("CT_VOLUME_ADJ_BP").sale(addon_value=2.5).credit("CT_VOLUME_ADJ_BP", 7)
-    assert values(run_job(dealer_statement), "misc_bonus", "volume_bonus", "total_payment", "addon_name") == [(7, 7, 7, "2.5000")]
+    assert values(run_job(dealer_statement), "misc_bonus", "volume_bonus", "total_payment", "addon_name") == [
+        (7, 7, 7, "2.5000")
+    ]
 
 
 def test_a_sub_brand_counts_once_it_is_named(tables, run_job):
@@ -100,7 +104,8 @@ def test_contract_economics_spread_the_subsidy_over_the_term(tables, run_job):
     for order, term, charge in (("A", 24, " 30.00 "), ("B", 24, "1e2"), ("C", 0, "30")):
         tables.sale(order_id=order, tenure=term, mrc_less_vat=charge)
         tables.credit("CT_CVHA_SUBSIDY", 240, order_id=order).credit("CT_CVHA_MRCSHARE", 48, order_id=order)
-    assert values(run_job(contract_economics), "order_id", "partner_code", "commission", "nmrc", "nmrc_inc_revshare") == [
+    result = run_job(contract_economics)
+    assert values(result, "order_id", "partner_code", "commission", "nmrc", "nmrc_inc_revshare") == [
         ("A", "IP_IP_1", 288, pytest.approx(19.1), pytest.approx(17.1)),
         ("B", "IP_IP_1", 288, pytest.approx(-10.9), pytest.approx(-12.9)),
         ("C", "IP_IP_1", None, None, None),
@@ -116,12 +121,16 @@ def test_extract_files_are_numbered_per_month_and_a_retry_keeps_its_number(table
     assert [file.name for file in files] == [f"DEALER_DETAILED_STATEMENT_PAYM_042026_000{n}.csv" for n in (1, 2)]
     with files[0].open(newline="", encoding="utf-8") as file:
         [line] = csv.DictReader(file)
-    assert (line["Partner Code"], line["Tariff Bonus"], line["Comments"], line["IMEI1"]) == ("IP_1", "15.0000", 'a, "b"\nc', "")
+    assert (line["Partner Code"], line["Tariff Bonus"], line["Comments"], line["IMEI1"]) == (
+        "IP_1", "15.0000", 'a, "b"\nc', ""
+    )
 
 
 def test_commission_is_labelled_by_line_of_business_or_by_reason(tables, run_job):
     ended = {"disconnection_dt": "2026-04-20", "reason_code": "FRAUD"}
-    for event, lob, sale in (("Addon", "CVHU", {}), ("Trueup", "CMSA", ended), ("ET_Back", "CVSA", ended), ("ET_X", None, {})):
+    for event, lob, sale in (
+        ("Addon", "CVHU", {}), ("Trueup", "CMSA", ended), ("ET_Back", "CVSA", ended), ("ET_X", None, {})
+    ):
         tables.mapping(TARIFF, event=event, lob=lob).sale(event_type=event, **sale).credit(event_type=event)
     summary = run_job(commission_summary_paym)
     assert values(summary, "lob_label") == ["CMSA - Trueup", "CVHU - Upgrade", "ET_X", "FRAUD"]
@@ -139,4 +148,6 @@ def test_a_volume_bonus_deposit_counts_once_per_adjustment(tables, run_job):
     for amount, period in ((1, MARCH), (2, "any period"), (0, APRIL)):
         tables.incentive(amount, period=period, feed="PAYG", incentive_output_name="x_Volume_Adjustment_BP")
     assert values(run_job(volume_bonus_rows), "payment_month", "matches", "amount") == [("June 2026", 2, 100)]
-    assert values(run_job(commission_summary_paym), "vb_flag", "volume", "total_payment") == [("Volume Bonus", None, 100)]
+    assert values(run_job(commission_summary_paym), "vb_flag", "volume", "total_payment") == [
+        ("Volume Bonus", None, 100)
+    ]

@@ -11,7 +11,8 @@ from tests.tables import utc, values
 def test_a_partner_keeps_its_last_version_even_if_removed(bare_tables, run_job):
     bare_tables.partner("1", lastname="Old", vat_location="UK", removedate="2021-01-01").partner("1", lastname="New")
     bare_tables.partner("2", removedate="2020-06-01").partner(None)
-    assert values(run_job(latest_participants), "partner_code", "partner_name", "vat_location", "is_live", "versions") == [
+    result = run_job(latest_participants)
+    assert values(result, "partner_code", "partner_name", "vat_location", "is_live", "versions") == [
         ("IP_1", "New", None, True, 2),
         ("IP_2", "Shop 2", None, False, 1),
     ]
@@ -20,7 +21,9 @@ def test_a_partner_keeps_its_last_version_even_if_removed(bare_tables, run_job):
 def test_a_retired_entry_can_win_and_another_tree_can_hide_a_key(bare_tables, run_job):
     bare_tables.ledger_code("RETIRED", removedate="2021-01-01").ledger_code("HIDDEN")
     bare_tables.entry("REGIONS", genericattribute1="HIDDEN").entry(" location ", genericattribute1="UK")
-    assert values(run_job(classifier_lookups), "lookup", "lookup_key") == [("GL STRINGS", "RETIRED"), ("LOCATION", "UK")]
+    assert values(run_job(classifier_lookups), "lookup", "lookup_key") == [
+        ("GL STRINGS", "RETIRED"), ("LOCATION", "UK")
+    ]
 
 
 def test_the_mapping_holds_only_live_entries(bare_tables, run_job):
@@ -31,7 +34,9 @@ def test_the_mapping_holds_only_live_entries(bare_tables, run_job):
 def test_a_day_shows_what_was_on_record_at_its_midnight(spark, bare_tables):
     bare_tables.mapping("CT_A", createdate="2026-01-02 00:00:01", removedate="2026-01-05 00:00")
     exports = Exports.in_folder(spark, bare_tables.write())
-    assert values(daily_mappings(exports, date(2026, 1, 1), date(2026, 1, 9)), "snapshot_date") == ["2026-01-03", "2026-01-04"]
+    assert values(daily_mappings(exports, date(2026, 1, 1), date(2026, 1, 9)), "snapshot_date") == [
+        "2026-01-03", "2026-01-04"
+    ]
     assert [credit_mapping(exports, date(2026, 1, day)).count() for day in (2, 3, 4, 5)] == [0, 1, 1, 0]
 
 

@@ -93,7 +93,9 @@ def test_the_forecast_is_finite_on_thin_history_and_does_not_see_its_month(table
     [forecast] = values(run_job(commission_forecast), "forecast")
     tables.deposit(500, period=APRIL).deposit(900, period="May 2026 M").deposit(1, partner_code="IP_new")
     assert np.isfinite(forecast)
-    assert values(run_job(commission_forecast)) == [("IP_1", len(history), history[MARCH], 500, pytest.approx(forecast))]
+    assert values(run_job(commission_forecast)) == [
+        ("IP_1", len(history), history[MARCH], 500, pytest.approx(forecast))
+    ]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
@@ -113,6 +115,8 @@ def test_partners_with_equal_shares_share_a_segment(tables, run_job):
     assert values(run_job(partner_segments)) == [("IP_1", 10, 0, 0, 0, 0.5, 0), ("IP_2", 20, 0, 0, 0, 0.5, 0)]
 
 
-@pytest.mark.parametrize("job", [approx_active_sims, approx_credit_quantiles, clawback_risk_model, commission_forecast, partner_segments])
+@pytest.mark.parametrize(
+    "job", [approx_active_sims, approx_credit_quantiles, clawback_risk_model, commission_forecast, partner_segments]
+)
 def test_no_facts_give_no_estimates(tables, run_job, job):
     assert run_job(job).isEmpty()

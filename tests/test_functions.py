@@ -29,7 +29,14 @@ def check(spark):
 def test_patterns_take_star_as_any_text_and_underscore_literally(check):
     check(
         lambda x: fits(x, ["CT*TARIFF*", "CT_MANUAL*", "CT_ONE"]),
-        {"CT_X_TARIFF_BACK": True, "CTARIFF": False, "CT_MANUAL_ADJ": True, "CTXMANUAL": False, "CT_ONE": True, None: None},
+        {
+            "CT_X_TARIFF_BACK": True,
+            "CTARIFF": False,
+            "CT_MANUAL_ADJ": True,
+            "CTXMANUAL": False,
+            "CT_ONE": True,
+            None: None,
+        },
     )
 
 
@@ -43,11 +50,16 @@ def test_amounts_are_printed_with_halves_away_from_zero(check):
 
 
 def test_percentages_lose_only_decimal_zeros(check):
-    check(percent_text, {Decimal("20.0000"): "20%", Decimal("17.5"): "17.5%", Decimal(0): "0%", Decimal("100.05"): "100.05%"})
+    check(
+        percent_text,
+        {Decimal("20.0000"): "20%", Decimal("17.5"): "17.5%", Decimal(0): "0%", Decimal("100.05"): "100.05%"},
+    )
 
 
 def test_labels_must_be_spelled_exactly(check):
-    check(periods.is_monthly, {"April 2026 M": True, "APRIL 2026 M": False, "April 2026 M\n": False, "Apr 2026 M": False})
+    check(
+        periods.is_monthly, {"April 2026 M": True, "APRIL 2026 M": False, "April 2026 M\n": False, "Apr 2026 M": False}
+    )
     check(periods.is_mid_monthly, {"APR26D": True, "APR26F": False, "apr26d": False, "APR2026D": False})
 
 
@@ -70,17 +82,34 @@ def test_month_ranges_cross_the_end_of_the_year():
 
 def test_london_time_follows_daylight_saving(check):
     zone = "Europe/London"
-    check(lambda x: date_in(x, zone), {utc("2026-01-05 23:30"): date(2026, 1, 5), utc("2026-07-05 23:30"): date(2026, 7, 6)})
-    check(lambda x: is_before(x, time(13, 30), zone), {utc("2026-01-05 13:29:59"): True, utc("2026-07-06 12:30"): False})
+    check(
+        lambda x: date_in(x, zone),
+        {utc("2026-01-05 23:30"): date(2026, 1, 5), utc("2026-07-05 23:30"): date(2026, 7, 6)},
+    )
+    check(
+        lambda x: is_before(x, time(13, 30), zone), {utc("2026-01-05 13:29:59"): True, utc("2026-07-06 12:30"): False}
+    )
     check(lambda x: instant_at(x, time(0, 1), zone), {date(2026, 7, 6): utc("2026-07-05 23:01"), None: None})
 
 
 def test_midnight_itself_is_the_first_midnight(check):
-    check(first_midnight_from, {utc("2026-01-05"): date(2026, 1, 5), utc("2026-01-05 00:00:00.000001"): date(2026, 1, 6)})
+    check(
+        first_midnight_from, {utc("2026-01-05"): date(2026, 1, 5), utc("2026-01-05 00:00:00.000001"): date(2026, 1, 6)}
+    )
 
 
 def test_entities_decode_as_in_the_standard_library(check):
-    texts = ["&amp;lt;", "a &#39;b&#x2713;", "&#128512;", "&#146;", "&#0;", "&#xD800;", "&#99999999;", "&zzz; R&D &", "&Eacute;&rarr;;"]
+    texts = [
+        "&amp;lt;",
+        "a &#39;b&#x2713;",
+        "&#128512;",
+        "&#146;",
+        "&#0;",
+        "&#xD800;",
+        "&#99999999;",
+        "&zzz; R&D &",
+        "&Eacute;&rarr;;",
+    ]
     check(decode_entities, {text: html.unescape(text) for text in texts})
 
 

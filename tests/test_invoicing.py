@@ -2,6 +2,7 @@ import pytest
 
 from dealertally.control.counters import LATEST_SEQUENCES
 from dealertally.invoicing import manifest
+from dealertally.invoicing.balances import partner_balances
 from dealertally.invoicing.documents import invoice_documents
 from dealertally.invoicing.lines import invoice_lines_monthly
 from dealertally.invoicing.manifest import MANIFEST, approved_invoice_manifest, issue_monthly_invoices
@@ -44,7 +45,9 @@ def test_sections_are_numbered_without_gaps_and_rounded_on_their_own(tables, run
 def test_documents_print_lines_by_section_only_on_monthly_invoices(tables, run_job, monkeypatch, window_rows):
     monkeypatch.setattr(numbering, "MAX_WINDOW_ROWS", window_rows)
     for period in (APRIL, WEEK):
-        tables.deposit(-1234.5, line_desc="HBB", period=period).deposit(1, period=period).deposit(2, line_desc=None, period=period)
+        tables.deposit(-1234.5, line_desc="HBB", period=period).deposit(1, period=period).deposit(
+            2, line_desc=None, period=period
+        )
     text = run_job(invoice_documents)
     assert values(text, "period", "line_no", "line_text") == [
         (WEEK, 1, "HBB"), (WEEK, 2, "Voice"), (WEEK, 3, ""), (APRIL, 1, "Voice"), (APRIL, 2, ""), (APRIL, 3, "HBB"),
@@ -72,7 +75,17 @@ def test_a_stopped_issue_shows_in_the_manifest_and_finishes_under_its_number(tab
 
 def test_approved_documents_carry_the_number_of_the_newest_approval(tables, run_job):
     tables.deposit(5, period=WEEK).deposit(5)
-    tables.mail("new", f"{SUBJECT} 06/05/2026 APR2026D 02").mail("undated", f"{SUBJECT} 06/05/2026 APR26D 09", received=None)
+    tables.mail("new", f"{SUBJECT} 06/05/2026 APR2026D 02").mail(
+        "undated", f"{SUBJECT} 06/05/2026 APR26D 09", received=None
+    )
     assert values(run_job(approved_invoice_manifest), "document_name") == [
         "MID_MONTHLY_INVOICE_PDF_IP_1_APR2026D_02_APPROVED_20260520.pdf"
     ]
+
+
+def test_a_self_credit_is_set_off_against_later_invoices_only(tables, run_job):
+    tables.deposit(100, period="February 2026 M").deposit(-50, period=MARCH).deposit(20, period=WEEK).deposit(40)
+    assert values(run_job(partner_balances), "gross_total", "payable", "owed_by_partner") == [
+        (-60, 0, 60), (24, 0, 36), (48, 12, 0), (120, 120, 0),
+    ]
+    assert values(run_job(partner_balances, periods=(APRIL,)), "payable") == [12]

@@ -53,8 +53,12 @@ def test_coverage_counts_the_ranges_over_each_day(frame):
 @pytest.mark.parametrize("largest_group", [500, MAX_WINDOW_ROWS + 1], ids=["one window", "sorted slices"])
 def test_numbering_is_the_same_either_way(frame, largest_group):
     dice = random.Random(2)
-    rows = [(dice.choice(["hot", "hot", "cold", None]), place, dice.randrange(9)) for place in dice.sample(range(9000), 500)]
-    numbered = number_and_total(frame("k place v", rows), ["k"], [F.desc("place")], "n", {"sum": F.col("v")}, largest_group)
+    rows = [
+        (dice.choice(["hot", "hot", "cold", None]), place, dice.randrange(9)) for place in dice.sample(range(9000), 500)
+    ]
+    numbered = number_and_total(
+        frame("k place v", rows), ["k"], [F.desc("place")], "n", {"sum": F.col("v")}, largest_group
+    )
     assert Counter(values(numbered)) == Counter(
         (key, place, v, sum(k == key and p >= place for k, p, _ in rows), sum(w for k, _, w in rows if k == key))
         for key, place, v in rows

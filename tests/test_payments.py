@@ -17,7 +17,8 @@ def test_a_partner_with_and_without_a_vat_location_is_paid_under_both(tables, ru
     tables.partner("1", vat_location="UK", removedate="2025-01-01")
     tables.entry("LOCATION", genericattribute1="UK", genericnumber1=0.2, genericnumber2=1)
     tables.deposit(10).deposit(5, earning_groups="A uncoded").deposit(1, earning_groups=None)
-    assert values(run_job(ap_payment_lines), "vat_location", "line_number", "line_amount", "invoice_amount", "gl_code", "vat_rate") == [
+    result = run_job(ap_payment_lines)
+    assert values(result, "vat_location", "line_number", "line_amount", "invoice_amount", "gl_code", "vat_rate") == [
         (None, 1, 5, 16, None, None),
         (None, 2, 10, 16, "GL1", None),
         (None, 3, 1, 16, None, None),
@@ -43,7 +44,9 @@ def test_runs_are_numbered_by_period_end_after_the_highest_number(spark, tables,
     expected = [("000010", WEEK, "Credit"), ("000011", APRIL, "Standard")]
     assert values(run_job(ap_payment_file), "payment_run_number", "period", "invoice_type") == expected
     tables.deposit(7, line_desc="too late").deposit(-1, period=MARCH)
-    assert values(run_job(ap_payment_file), "payment_run_number", "period", "invoice_type") == [*expected, ("000012", MARCH, "Credit")]
+    assert values(run_job(ap_payment_file), "payment_run_number", "period", "invoice_type") == [
+        *expected, ("000012", MARCH, "Credit")
+    ]
 
 
 def test_run_numbers_are_never_cut_to_six_digits(spark, tables, warehouse, run_job):
@@ -54,7 +57,9 @@ def test_run_numbers_are_never_cut_to_six_digits(spark, tables, warehouse, run_j
 
 
 def test_a_sale_on_the_first_is_covered_by_two_months_of_its_own_partner(tables, run_job):
-    tables.partner("2").mapping("CT_CVSA_TARIFF").deposit(1).deposit(2).deposit(1, period=MARCH).deposit(1, partner_code="IP_2")
+    tables.partner("2").mapping("CT_CVSA_TARIFF").deposit(1).deposit(2).deposit(1, period=MARCH).deposit(
+        1, partner_code="IP_2"
+    )
     tables.sale(event_type="ET_Back", compensation_date="2026-04-01").credit(amount=-3, event_type="ET_Back")
     assert values(run_job(outbound_credits), "payment_run_no", "period", "partner_id", "doc_type", "payment_type") == [
         ("000001", MARCH, "1", "Credit Note", "CLAWBACK"), ("000002", APRIL, "1", "Credit Note", "CLAWBACK"),

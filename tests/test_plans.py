@@ -41,8 +41,12 @@ def _outbound_files(warehouse):
 
 
 def test_a_restarted_close_repeats_no_rows_and_no_file_numbers(spark, tables, warehouse, run_job, stopped_at):
-    tables.mapping("CT_CVSA_TARIFF").sale().credit(amount=10).sale(period=MARCH).credit(amount=7, period=MARCH).deposit(10)
-    tables.trigger(1, MARCH, "2026-04-02").trigger(2, WEEK, "2026-05-01", "Mid Monthly").trigger(3, f"{APRIL} ", "2026-05-02")
+    tables.mapping("CT_CVSA_TARIFF").sale().credit(amount=10).sale(period=MARCH).credit(
+        amount=7, period=MARCH
+    ).deposit(10)
+    tables.trigger(1, MARCH, "2026-04-02").trigger(2, WEEK, "2026-05-01", "Mid Monthly").trigger(
+        3, f"{APRIL} ", "2026-05-02"
+    )
     with stopped_at("control.triggers.TriggerLedger.complete"):
         run_job(monthly_close_run)
     assert values(Ledger(warehouse, TRIGGERS).read(), "run_id", "run_flag") == [(1, "Y"), (2, "N"), (3, "N")]
@@ -52,14 +56,18 @@ def test_a_restarted_close_repeats_no_rows_and_no_file_numbers(spark, tables, wa
     assert totals["dealer_extract_payg"] == (3, APRIL, 0, 0, "Completed")
     assert [file.name for file in _outbound_files(warehouse)] == ["DEALER_DETAILED_STATEMENT_PAYM_042026_0001.csv"]
     assert spark.read.parquet(f"{warehouse.root}/staging/credits").count() == 2
-    assert values(spark.read.parquet(f"{warehouse.root}/dashboards/commission_summary_paym"), "total_payment") == [7, 10]
+    assert values(
+        spark.read.parquet(f"{warehouse.root}/dashboards/commission_summary_paym"), "total_payment"
+    ) == [7, 10]
     assert warehouse.read(CLOSE_LOG).count() == 15
     assert run_job(monthly_close_run).isEmpty()
 
 
 def test_a_restarted_mid_monthly_run_draws_no_second_number(tables, warehouse, run_job, stopped_at):
     tables.deposit(10, period=WEEK).deposit(5, period="APR26A")
-    for run_id, (name, time) in enumerate([(WEEK, None), ("APR26B", "2026-04-15"), (WEEK, "2026-04-29"), ("APR26A", "2026-04-08")]):
+    for run_id, (name, time) in enumerate(
+        [(WEEK, None), ("APR26B", "2026-04-15"), (WEEK, "2026-04-29"), ("APR26A", "2026-04-08")]
+    ):
         tables.trigger(run_id, name, time, "Mid Monthly")
     with stopped_at("control.triggers.TriggerLedger.complete"):
         run_job(midmonthly_close_run)
@@ -91,7 +99,9 @@ def test_a_period_is_paid_once_through_stops_and_a_second_approval(tables, wareh
 
     tables.deposit(99, line_desc="after the payment")
     again = run_job(approved_payment_run)
-    assert values(again, "source_file", "payment_run_number", "paid_amount", "invoice_gross") == [("older", "000001", 10, 12)]
+    assert values(again, "source_file", "payment_run_number", "paid_amount", "invoice_gross") == [
+        ("older", "000001", 10, 12)
+    ]
     assert values(warehouse.read(PAYMENT_LEDGER), "line_amount") == [10]
     assert [len(file.read_text().splitlines()) for file in _outbound_files(warehouse)] == [1]
 

@@ -1,7 +1,13 @@
 """Cases worked out by hand for the prepaid reports and the incentive trends."""
 
 from dealertally.reports.incentives import incentive_trend, proposed_commission
-from dealertally.reports.prepaid import ENHANCED_REBATE, FIRST_TOPUP_CREDIT, payg_itu_commission, payg_rebates, topup_cohort
+from dealertally.reports.prepaid import (
+    ENHANCED_REBATE,
+    FIRST_TOPUP_CREDIT,
+    payg_itu_commission,
+    payg_rebates,
+    topup_cohort,
+)
 from dealertally.rules import PROPOSED_INCENTIVES
 from tests.tables import APRIL, MARCH, values
 
@@ -20,7 +26,8 @@ def test_rebates_count_every_credit_with_every_sale(tables, run_job):
         tables.credit(amount=2, order_id=order, feed="PAYG", credit_output_name=ENHANCED_REBATE)
     for units in (10, 30):
         tables.sale(feed="PAYG", number_of_units=units, unit_value=5)
-    assert values(run_job(payg_rebates), "order_id", "enhanced_flag", "shipment_qty", "gross_rrp_value", "rebate_value") == [
+    result = run_job(payg_rebates)
+    assert values(result, "order_id", "enhanced_flag", "shipment_qty", "gross_rrp_value", "rebate_value") == [
         (None, "Y", None, None, 2), ("O1", "Y", 120, 30, 12),
     ]
 
@@ -28,9 +35,9 @@ def test_rebates_count_every_credit_with_every_sale(tables, run_job):
 def test_a_topup_has_its_age_and_its_value_without_vat(tables, run_job):
     topup, (name, credit_type) = {"feed": "PAYG", "event_type": "ET_PAYG_NONITU"}, FIRST_TOPUP_CREDIT
     tables.sale(value=10, accounting_date="2026-02-15", **topup).credit(credit_type, 3, credit_name=name, **topup)
-    assert values(run_job(topup_cohort), "cohort_month", "duration_months", "topup_less_vat", "revshare_commission", "payout_total") == [
-        ("Feb-2026", 2.548387, 8.33, None, 3)
-    ]
+    result = run_job(topup_cohort)
+    assert values(result, "cohort_month", "duration_months", "topup_less_vat") == [("Feb-2026", 2.548387, 8.33)]
+    assert values(result, "revshare_commission", "payout_total") == [(None, 3)]
 
 
 def test_a_skipped_month_is_null_and_earlier_months_count_unlisted_incentives(tables, run_job):

@@ -26,9 +26,17 @@ def test_a_broadband_device_needs_a_device_price_and_a_tariff_price(tables, run_
 
 def test_a_handset_reward_depends_on_who_supplied_it(tables, run_job):
     for source in ("Network", "Dealer"):
-        tables.price(*YEAR, mdlt_name="LT_MCAL_CVHA_HandsetBonus_NEW", reward_type="o_source", product_code="P1", source_attr=source)
+        tables.price(
+            *YEAR,
+            mdlt_name="LT_MCAL_CVHA_HandsetBonus_NEW",
+            reward_type="o_source",
+            product_code="P1",
+            source_attr=source,
+        )
         tables.sale(**{**SIM_ONLY, "contract_type": "Device"}, product_code="P1", equipment_source=source)
-    assert values(run_job(commission_exceptions), "equipment_source", "product_missing") == [("Dealer", "N"), ("Network", "Y")]
+    assert values(run_job(commission_exceptions), "equipment_source", "product_missing") == [
+        ("Dealer", "N"), ("Network", "Y")
+    ]
 
 
 def test_a_pack_must_be_listed_for_the_scheme_of_its_event(tables, run_job):
@@ -50,9 +58,13 @@ def test_credited_sales_are_checked_too_but_credited_clawbacks_are_not(tables, r
 
 
 def test_a_bonus_is_held_against_the_price_that_started_last(tables, run_job):
-    tables.price(*YEAR, value=99).price("2026-04-01", "2026-05-01", value=12).price("2026-04-01", "2026-06-01", value=None)
+    tables.price(*YEAR, value=99).price("2026-04-01", "2026-05-01", value=12).price(
+        "2026-04-01", "2026-06-01", value=None
+    )
     tables.sale(**SIM_ONLY).credit(amount=10).credit("CT_CVSA_ADDON", 5)
-    assert values(run_job(price_variance_audit), "price_rows", "book_value", "variance", "status") == [(3, 12, -2, "UNDERPAID")]
+    assert values(run_job(price_variance_audit), "price_rows", "book_value", "variance", "status") == [
+        (3, 12, -2, "UNDERPAID")
+    ]
 
 
 def test_gaps_and_overlaps_are_whole_runs_of_days(tables, run_job):

@@ -85,7 +85,11 @@ def test_plans_need_no_broadcast_no_cross_join_and_no_python(spark, april, plan_
 
 
 def test_the_summary_reads_only_its_period_and_its_columns(april, plan_of):
-    scans = [block for block in plan_of(summary_rows(april)).split("\n\n") if re.search("/(credits|sales_activity).parq", block)]
+    scans = [
+        block
+        for block in plan_of(summary_rows(april)).split("\n\n")
+        if re.search("/(credits|sales_activity).parq", block)
+    ]
     assert len(scans) == 2
     assert all(f"EqualTo(period,{APRIL})" in scan and "extended_attribute" not in scan for scan in scans)
 
@@ -111,7 +115,9 @@ def test_a_large_partition_or_delivery_is_written_by_many_tasks(spark, skewed, w
     with configured(spark, SMALL_TASKS):
         warehouse.replace(table, rows)
         outbox.write_records(rows)
-    assert len(warehouse.read(table, ["small.dat"]).inputFiles()) == 1 < len(warehouse.read(table, ["large.dat"]).inputFiles())
+    assert len(warehouse.read(table, ["small.dat"]).inputFiles()) == 1 < len(
+        warehouse.read(table, ["large.dat"]).inputFiles()
+    )
     assert len(warehouse.storage.names(f"{outbox.folder}/large.dat")) > 1
     assert values(outbox.count_records()) == [("large.dat", 299_999), ("small.dat", 1)]
 

@@ -56,10 +56,11 @@ def test_any_text_can_be_a_period(warehouse, rows):
     assert values(warehouse.read(REPORT).where("amount = 9")) == [("new", 9)]
 
 
-def test_a_failed_rerun_leaves_the_period_as_it_was(warehouse, rows):
+@pytest.mark.parametrize("periods", [["May"], None], ids=["one period", "all periods"])
+def test_a_failed_rerun_leaves_the_report_as_it_was(warehouse, rows, periods):
     warehouse.replace(REPORT, rows(("May", 1)))
     with pytest.raises(Exception, match="stopped by the test"):
-        warehouse.replace_partitions(REPORT, _failing(rows(("May", 2))), ["May"])
+        warehouse.replace_partitions(REPORT, _failing(rows(("May", 2))), periods)
     assert values(warehouse.read(REPORT)) == [("May", 1)]
 
 
@@ -74,7 +75,9 @@ def test_a_ledger_survives_a_failed_update(warehouse, rows):
 
 
 def test_csv_text_survives_another_reader(warehouse, rows):
-    texts = ['say "hi", twice', "two\nlines", "cr\ronly", "crlf\r\nend", " padded ", "back\\slash\\", "Zoë", "#hash", None]
+    texts = [
+        'say "hi", twice', "two\nlines", "cr\ronly", "crlf\r\nend", " padded ", "back\\slash\\", "Zoë", "#hash", None
+    ]
     outbox = Outbox(warehouse, "files")
     outbox.write_csv(
         rows(*[(text, number) for number, text in enumerate(texts)]).withColumn("file_name", F.lit("A <1>.csv")),
@@ -117,7 +120,9 @@ def test_a_load_writes_nothing_if_an_export_lacks_a_column(spark, tables, settin
 
 def test_a_load_matches_columns_by_name_and_takes_further_dimensions(spark, tables, warehouse):
     folder, deposits = tables.deposit(7).write(), tables.arrow("deposits")
-    pq.write_table(deposits.select(deposits.column_names[::-1]).append_column("extra", [[1]]), f"{folder}/deposits.parquet")
+    pq.write_table(
+        deposits.select(deposits.column_names[::-1]).append_column("extra", [[1]]), f"{folder}/deposits.parquet"
+    )
     pq.write_table(pa.table({"name": ["each", "minute"]}), f"{folder}/unit_types.parquet")
     totals = load_sources(spark, folder, Settings(warehouse=warehouse.root, further_dimensions=("unit_types",)))
     found = values(totals, "table_name", "row_count", "amount")

@@ -38,7 +38,9 @@ def test_accruals_count_a_credit_once_across_feeds_and_deliveries(deliver):
     deliver(monitors.PARTNER_ACCRUALS, lambda rows: rows.credit(credit_generated_date=early).credit("CT_PAYG_ITU", 99))
     accruals = deliver(
         monitors.PARTNER_ACCRUALS,
-        lambda rows: rows.credit(credit_generated_date=early, feed="PAYG").credit(credit_generated_date=late).credit(None, -3),
+        lambda rows: rows.credit(credit_generated_date=early, feed="PAYG").credit(
+            credit_generated_date=late
+        ).credit(None, -3),
     )
     assert values(accruals, "credit_count", "earned", "clawed_back", "accrued") == [(3, 20, -3, 17)]
 
@@ -61,7 +63,8 @@ def test_a_late_sale_leaves_no_unmatched_row_and_compaction_loses_none(deliver,
     match = replace(monitors.CREDIT_SALE_MATCH, compact_every=2)
     assert values(deliver(match, lambda rows: rows.credit().credit().credit(order_id=None)), "status") == ["NO_SALE"]
     deliver(match, lambda rows: rows.sale().sale(order_id="O2"))
-    assert values(deliver(match, lambda rows: rows.sale()), "order_id", "sale_rows", "credit_rows", "credit_total", "status") == [
+    result = deliver(match, lambda rows: rows.sale())
+    assert values(result, "order_id", "sale_rows", "credit_rows", "credit_total", "status") == [
         ("O1", 2, 2, 20, "MATCHED"), ("O2", 1, 0, None, "NO_CREDIT"),
     ]
     assert len({file.parent for file in Path(warehouse.root, "live", match.name).rglob("*.parquet")}) == 2
@@ -71,7 +74,9 @@ def test_a_restated_sale_counts_once_in_its_week(deliver):
     deliver(monitors.WEEKLY_CONNECTIONS, lambda rows: rows.sale().sale(event_type="ET_PAYG_NONITU", line_number=2))
     weeks = deliver(
         monitors.WEEKLY_CONNECTIONS,
-        lambda rows: rows.sale(compensation_date="2026-04-12").sale(event_type="ET_Conn_Upfr_Back", compensation_date="2020-01-06"),
+        lambda rows: rows.sale(compensation_date="2026-04-12").sale(
+            event_type="ET_Conn_Upfr_Back", compensation_date="2020-01-06"
+        ),
     )
     assert values(weeks) == [("2020-01-06", "IP_1", 0, 1, 0, -1), ("2026-04-06", "IP_1", 1, 0, 0, 1)]
 
@@ -80,14 +85,18 @@ def test_an_alert_is_raised_once(tables, deliver):
     sale = {"service_type": "Voice", "contract_type": "SIMO", "commitment_type": "New Contract"}
     tables.price("2026-01-01", "2027-01-01")
     for _ in range(2):
-        alerts = deliver(monitors.PRICEBOOK_ALERTS, lambda rows: rows.sale(tariff_code="T1", **sale).sale(tariff_code="T2", **sale))
+        alerts = deliver(
+            monitors.PRICEBOOK_ALERTS, lambda rows: rows.sale(tariff_code="T1", **sale).sale(tariff_code="T2", **sale)
+        )
     assert values(alerts, "tariff_code", "missing") == [("T2", "tariff,tariff_partner")]
 
 
 def test_the_first_landing_of_a_mail_wins_even_if_it_is_read_last(deliver):
     for sequence, landed in ((2, "2026-05-02"), (1, "2026-05-01"), (3, "2026-05-03")):
         mail = {"subject": f"{SUBJECT} 1 {APRIL} {sequence}", "received": None, "landed": landed}
-        ledger = deliver(monitors.APPROVAL_INBOX, lambda rows, mail=mail: rows.mail("a.json", **mail).file("cut.json", "{"))
+        ledger = deliver(
+            monitors.APPROVAL_INBOX, lambda rows, mail=mail: rows.mail("a.json", **mail).file("cut.json", "{")
+        )
     assert values(ledger, "source_file", "file_sequence", "mail_body") == [("a.json", "1", "Approved")]
 
 
