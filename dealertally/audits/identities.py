@@ -53,9 +53,8 @@ def _links(connections: DataFrame) -> DataFrame:
 def subscriber_identity_groups(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Group the contracts that chains of shared SIMs, devices or numbers connect, named by their first."""
     sales = Run.open(spark, source_dir, settings).exports["sales_activity"]
-    connections = sales.where(is_event(CONNECTION)).dropna(subset=CONTRACT_KEY).withColumn(
-        "contract", F.struct(*CONTRACT_KEY)
-    )
+    connections = sales.where(is_event(CONNECTION)).dropna(subset=CONTRACT_KEY)
+    connections = connections.withColumn("contract", F.struct(*CONTRACT_KEY))
     with Scratch(spark) as scratch:
         components = connected_components(_links(connections), scratch).withColumnRenamed("node", "contract")
         members = cut_lineage(

@@ -101,11 +101,12 @@ def deposit_vat_as_of(spark: SparkSession, source_dir: str, settings: Settings =
         "effectiveenddate",
         "payeeseq",
     )
+    rates = latest_version(rates, ["partner_code", "effectivestartdate", "effectiveenddate"], ["payeeseq"])
     in_force = F.expr("effectivestartdate <= period_start_date AND period_start_date < effectiveenddate")
     # Narrowing the amount keeps the product within the digits that Spark multiplies exactly.
     difference = F.col("net_amount").cast("decimal(26,4)") * (F.col("latest_rate") - F.col("period_rate"))
     return (
-        match_join(billed, rates.distinct(), ["partner_code"], where=in_force)
+        match_join(billed, rates, ["partner_code"], where=in_force)
         .transform(latest_version, key, ["effectivestartdate", "payeeseq"])
         .select(*key, "net_amount", "latest_rate", "period_rate", to_pence(difference).alias("vat_difference"))
     )

@@ -79,6 +79,5 @@ def _validate(run: Run, table: str) -> DataFrame:
 def source_validation(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Check the fact exports' schemas and rows, quarantine the bad rows and count them per rule."""
     run = Run.open(spark, source_dir, settings)
-    return reduce(
-        DataFrame.unionByName, run_together(spark, [partial(_validate, run, table) for table in FACT_AMOUNTS])
-    )
+    findings = run_together(spark, [partial(_validate, run, table) for table in FACT_AMOUNTS])
+    return reduce(DataFrame.unionByName, findings)

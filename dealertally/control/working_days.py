@@ -18,8 +18,11 @@ CUT_OFF = time(13, 30)
 DAY_START = time(0, 1)
 
 
-def _day_index(working_days: DataFrame) -> DataFrame:
-    """Every date from the eve of the first working day to the last, with its place among them."""
+def _day_index(working_days: DataFrame, name: str) -> DataFrame:
+    """Every date from the eve of the first working day to the last, with its place among them.
+
+    The distinct dates are sorted in one array, which is a few hundred values per year of calendar.
+    """
     in_order = working_days.agg(F.sort_array(F.collect_set("calendar_date")).alias("days"))
     eve = F.date_sub(F.array_min("days"), 1)
     spans = F.arrays_zip(F.array_prepend("days", eve).alias("start"), F.col("days").alias("next_working_day"))
@@ -27,12 +30,8 @@ def _day_index(working_days: DataFrame) -> DataFrame:
     return (
         in_order.select(F.posexplode(spans).alias("working_days", "span"))
         .withColumn("_day", F.explode(F.sequence(start, F.coalesce(F.date_sub(following, 1), start))))
-        .select(
-            "_day",
-            F.struct(
-                "working_days", following, F.when(F.col("working_days") > 0, start).alias("last_working_day")
-            ).alias("_position"),
-        )
+        .withColumn("last_working_day", F.when(F.col("working_days") > 0, start))
+        .select("_day", F.struct("working_days", "last_working_day", following).alias(name))
     )
 
 
@@ -46,9 +45,7 @@ def with_calendar_position(rows: DataFrame, calendar: DataFrame, day: Column, na
     eve = working_days.select(F.date_sub(F.min("calendar_date"), 1)).scalar()
     last = working_days.select(F.max("calendar_date")).scalar()
     within_calendar = rows.withColumn("_day", F.when(day.isNotNull(), F.least(F.greatest(day, eve), last)))
-    return lookup_join(within_calendar, _day_index(working_days), "_day").drop("_day").withColumnRenamed(
-        "_position", name
-    )
+    return lookup_join(within_calendar, _day_index(working_days, name), "_day").drop("_day")
 
 
 def start_times(arrivals: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -56,9 +56,8 @@ def line_rows(run: Run, of_type: str | None = None) -> DataFrame:
     """
     exports, day = run.exports, run.settings.run_date
     ledger_codes = tree_lookup(exports, GL_STRINGS).selectExpr("lookup_key AS earning_groups")
-    deposits = run.in_scope(exports["deposits"]).where(
-        invoice_type().isin([of_type] if of_type else list(INVOICE_LINES))
-    )
+    is_invoiced = invoice_type() == of_type if of_type else invoice_type().isNotNull()
+    deposits = run.in_scope(exports["deposits"]).where(is_invoiced)
     known_partner = F.when(F.col("partner_id").isNotNull(), F.col("partner_code"))
     lines = (
         lookup_join(deposits, ledger_codes, "earning_groups", "left_semi")

@@ -84,9 +84,8 @@ def issue_invoices(warehouse: Warehouse, lines: DataFrame, requests: DataFrame)
     warehouse.replace_partitions(MANIFEST, manifest, bundles)
 
     by_month = issues.groupBy(invoice_type().alias("extract_name"), "extract_month")
-    record_latest_sequences(
-        warehouse, by_month.agg(F.max("seq_num").alias("seq_num"), F.lit(None).alias("source_file"))
-    )
+    latest = by_month.agg(F.max("seq_num").alias("seq_num"), F.lit(None).alias("source_file"))
+    record_latest_sequences(warehouse, latest)
     return warehouse.read(MANIFEST, bundles)
 
 

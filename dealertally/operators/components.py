@@ -27,9 +27,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node its lowest neighbour only, and attach its other lower neighbours there."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return lookup_join(edges, _lowest_neighbours(edges), "high").select(
-        moved.alias("high"), F.col("lowest").alias("low")
-    )
+    return lookup_join(edges, _lowest_neighbours(edges), "high").select(moved, "lowest").toDF("high", "low")
 
 
 def _are_stars(edges: DataFrame) -> bool:

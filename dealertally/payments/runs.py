@@ -52,12 +52,12 @@ class RunLedger:
         """
         runs = self.runs()
         with_rows = due_dates.join(rows.select("period").distinct(), "period", "left_semi")
-        runs = self._register.commit(
-            runs.unionByName(self._numbered(with_rows.join(runs, "period", "left_anti"), runs))
-        )
+        waiting = with_rows.join(runs, "period", "left_anti")
+        runs = self._register.commit(runs.unionByName(self._numbered(waiting, runs)))
         self._warehouse.append_partitions(self._table, lookup_join(rows, runs, "period", "inner"))
 
     def _numbered(self, waiting: DataFrame, runs: DataFrame) -> DataFrame:
+        """Number the waiting periods, one row each, after the highest all-digit number in use."""
         used = F.col(self._number)
         highest = runs.select(F.max(F.when(used.rlike(r"^\d+\z"), used.try_cast("decimal(38,0)")))).scalar()
         queue = F.sort_array(F.collect_list(F.struct(F.isnull("due"), "due", "period")))

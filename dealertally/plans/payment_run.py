@@ -87,8 +87,7 @@ def approved_payment_run(spark: SparkSession, source_dir: str, settings: Setting
 
     run = run.for_periods([chosen.period])
     paid = _pay_period(run, approval, MONTHLY_INVOICE if chosen.kind == MONTHLY else MID_MONTHLY_INVOICE)
-    flags = ledger.close(approval).select("source_file", "landed_ts", "processed")
-    closed = approval.select("period", "source_file", "landed_ts", "file_sequence").join(
-        flags, ["source_file", "landed_ts"]
-    )
+    mail = ["source_file", "landed_ts"]
+    entries = ledger.close(approval).select(*mail, "file_sequence", "processed")
+    closed = approval.select("period", *mail).join(entries, mail)
     return _RESULT.conform(lookup_join(paid, closed, "period"))

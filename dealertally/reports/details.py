@@ -82,15 +82,13 @@ def aggregate_details(
         credits_where: Keeps only the details whose credit or mapping meets it.
         sales_where: Keeps only the details whose sale meets it.
     """
-    combined = [(F.sum, *entry) for entry in (sums or {}).items()] + [
-        (F.max, *entry) for entry in (maxima or {}).items()
-    ]
+    sums, maxima = sums or {}, maxima or {}
+    totals = [*[F.sum(name).alias(name) for name in sums], *[F.max(name).alias(name) for name in maxima]]
     credits = _payable_credits(run, named="partner_name" in grain).where(credits_where)
-    needed = {*TRANSACTION_KEY, *grain, *("date_kind" for column in grain if column in _DATES_BY_KIND)}
-    folded = credits.groupBy(*[column for column in credits.columns if column in needed]).agg(
-        *[combine(value).alias(name) for combine, name, value in combined]
-    )
-    totals = [combine(name).alias(name) for combine, name, _ in combined]
+    credit_grain = [column for column in credits.columns if column in (*TRANSACTION_KEY, *grain)]
+    if any(column in grain for column in _DATES_BY_KIND):
+        credit_grain.append("date_kind")
+    folded = credits.withColumns({**sums, **maxima}).groupBy(*credit_grain).agg(*totals)
     return _join_sales(run, folded).where(sales_where).groupBy(*grain).agg(*totals, *others)
 
 

@@ -22,13 +22,14 @@ TUNING = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
-# These can only be set when a session starts.
+# For sessions that this library starts itself.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # A close compiles far more than the 100 classes that Spark would keep.
+    # A close compiles far more than the 100 classes that Spark would keep, and its reports share many.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Noting the Python line of every column expression doubles the time it takes to build a wide plan.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Noting the Python line of every column expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

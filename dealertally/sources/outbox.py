@@ -33,7 +33,7 @@ def escaped_record(fields: Sequence[Column], separator: str) -> Column:
 
 
 class Outbox:
-    """A folder of deliveries, each holding the rows that carry its name in ``file_name``.
+    """A folder of deliveries, each holding the rows that carry its name in ``file_name``, sorted.
 
     A delivery is one plain file. Only when it is too large for one task to write (more than
     ``spark.sql.adaptive.advisoryPartitionSizeInBytes``) is it a folder of that name with several parts.
@@ -68,10 +68,11 @@ class Outbox:
         )
 
     def _deliver(self, rows: DataFrame, file_format: str, options: Mapping[str, str]) -> None:
-        missing = rows.where(~F.col("file_name").isin(self.delivered())).hint("rebalance", "file_name")
+        missing = rows.where(~F.col("file_name").isin(self.delivered()))
+        in_order = missing.hint("rebalance", "file_name").sortWithinPartitions(*[f"`{name}`" for name in rows.columns])
         with Scratch(self._spark, self.folder) as scratch:
             drafts = f"{scratch.folder}/drafts"
-            missing.write.save(drafts, file_format, partitionBy="file_name", **options)
+            in_order.write.save(drafts, file_format, partitionBy="file_name", **options)
             for draft in scratch.names(drafts):
                 parts = scratch.names(f"{drafts}/{draft}")
                 source = f"{drafts}/{draft}/{parts[0]}" if len(parts) == 1 else f"{drafts}/{draft}"

@@ -51,7 +51,7 @@ class Warehouse:
     """Reads and writes the tables under ``root``. Each table has one writer at a time.
 
     Every write can be repeated without doubling rows. A partition is written aside and then renamed
-    into place, so one that exists is complete.
+    into place, so one that exists is complete. Only tables that were created here are ever overwritten.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -97,11 +97,9 @@ class Warehouse:
         ``None`` stands for all stored partitions.
         """
         folders = self._folders(table, partitions)
-        files_before = {value: self.storage.names(folder) for value, folder in folders.items()}
+        before = {value: self.storage.names(folder) for value, folder in folders.items()}
         self._write(table, rows, rebalance=partitions is None or len(partitions) > 1)
-        stale = [
-            value for value, files in files_before.items() if files and files == self.storage.names(folders[value])
-        ]
+        stale = [value for value, files in before.items() if files and files == self.storage.names(folders[value])]
         self.clear_partitions(table, stale)
 
     def append_partitions(self, table: Table, rows: DataFrame, rebalance: bool = True) -> None:
@@ -118,10 +116,21 @@ class Warehouse:
             writer = no_rows.write.option("partitionOverwriteMode", "static")
             writer.parquet(folder, mode="overwrite", partitionBy="part")
 
+        self._claim(table)
         folders = self._folders(table, partitions).values()
         run_together(self.spark, [partial(clear, folder) for folder in folders])
 
+    def _claim(self, table: Table) -> None:
+        """Note a new table's folder as this library's, and refuse one that holds somebody else's files."""
+        marker = f"{self.root}/_tables/{table.name}"
+        if self.storage.exists(marker):
+            return
+        if self.storage.names(self.path(table)):
+            raise FileExistsError(f"{self.path(table)} holds files that dealertally did not write")
+        self.storage.make_folder(marker)
+
     def _write(self, table: Table, rows: DataFrame, rebalance: bool = False) -> None:
+        self._claim(table)
         rows = _respell_partition(table, table.conform(rows), "", _EMPTY_FOLDER)
         if rebalance:
             # Gathers a small partition into one file and splits a large one over many tasks.

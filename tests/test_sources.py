@@ -64,6 +64,17 @@ def test_a_failed_rerun_leaves_the_report_as_it_was(warehouse, rows, periods):
     assert values(warehouse.read(REPORT)) == [("May", 1)]
 
 
+def test_a_folder_with_somebody_elses_files_is_never_overwritten(warehouse, rows):
+    theirs = Path(warehouse.path(REPORT), "period=May", "notes.txt")
+    theirs.parent.mkdir(parents=True)
+    theirs.write_text("keep")
+    with pytest.raises(FileExistsError):
+        warehouse.replace(REPORT, rows(("May", 1)))
+    with pytest.raises(FileExistsError):
+        warehouse.clear_partitions(REPORT, ["May"])
+    assert theirs.read_text() == "keep"
+
+
 def test_a_ledger_survives_a_failed_update(warehouse, rows):
     ledger = Ledger(warehouse, Table("ledger", REPORT.ddl))
     first = ledger.commit(rows(("May", 1)))
