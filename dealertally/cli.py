@@ -1,4 +1,4 @@
-"""Command line: list the jobs, run one, or follow a stream."""
+"""Command line: list the jobs, run one, follow a stream, or see what is pending."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pathlib import Path
 
 from dealertally.functions.periods import is_label
 from dealertally.jobs import JOBS
+from dealertally.plans.status import ledger_status
 from dealertally.run import Run
 from dealertally.session import build_session
 from dealertally.settings import Settings
@@ -41,6 +42,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dealertally", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="say what each job does")
+    status = commands.add_parser("status", help="show pending triggers and approvals, and the payment runs")
+    status.add_argument("--warehouse", required=True, help="folder of the ledgers")
     run = commands.add_parser("run", parents=[common], help="run a batch job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--period", action="append", dest="periods", help="a label to rebuild; default all")
@@ -68,6 +71,13 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:32}{job.__doc__.splitlines()[0]}")
         return
 
+    if arguments.command == "status":
+        run = Run.open(build_session(), source_dir="", settings=Settings(warehouse=arguments.warehouse))
+        for heading, rows in ledger_status(run).items():
+            print(heading)
+            rows.show(truncate=False)
+        return
+
     try:
         settings = _settings(arguments)
     except (OSError, TypeError, ValueError) as error:

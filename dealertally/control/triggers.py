@@ -15,11 +15,8 @@ from dealertally.sources.ledger import Ledger
 from dealertally.sources.schemas import SCHEMAS
 from dealertally.sources.warehouse import Table
 
-TRIGGERS = Table(
-    "control/triggers",
-    f"{SCHEMAS['run_triggers']}, run_flag string, status string, insert_ts timestamp, update_ts timestamp",
-)
-CURRENT_RUN = Table("control/current_run", SCHEMAS["run_triggers"])
+_TRIGGER = SCHEMAS["run_triggers"]
+_ENTRY = f"{_TRIGGER}, run_flag string, status string, insert_ts timestamp, update_ts timestamp"
 
 
 def trigger_order() -> list[Column]:
@@ -39,11 +36,16 @@ def of_kind(triggers: DataFrame, kind: str) -> DataFrame:
 
 
 class TriggerLedger:
-    """Tracks which triggers still wait for their run. Changed rows are stamped with the run time."""
+    """Tracks which triggers still wait for their run. Changed rows are stamped with the run time.
 
-    def __init__(self, run: Run):
-        self._ledger = Ledger(run.warehouse, TRIGGERS)
-        self._current_run = Ledger(run.warehouse, CURRENT_RUN)
+    Each ``kind`` of close keeps a ledger of its own triggers; one without a kind takes them all.
+    """
+
+    def __init__(self, run: Run, kind: str | None = None):
+        prefix = f"{kind.lower().replace(' ', '')}_" if kind else ""
+        self._kind = kind
+        self._ledger = Ledger(run.warehouse, Table(f"control/{prefix}triggers", _ENTRY))
+        self._current_run = Ledger(run.warehouse, Table(f"control/{prefix}current_run", _TRIGGER))
         self._stamp = F.lit(run.settings.run_time)
 
     def take_in(self, offered: DataFrame, history_before: datetime | None = None) -> None:
@@ -53,18 +55,18 @@ class TriggerLedger:
         were worked off before this ledger was kept.
         """
         pending = {"run_flag": F.lit("N"), "status": F.lit("Pending")}
-        rows = offered.withColumns({**pending, "insert_ts": self._stamp, "update_ts": self._stamp})
+        rows = of_kind(offered, self._kind) if self._kind else offered
+        rows = rows.withColumns({**pending, "insert_ts": self._stamp, "update_ts": self._stamp})
         if history_before and not self._ledger.exists():
             rows = self._completed(rows, offered.where(F.col("run_timestamp") < F.lit(history_before)))
         self._ledger.commit(insert_missing(self._ledger.read(), rows, ["run_id"]))
 
-    def pending(self, kind: str | None = None) -> DataFrame:
-        waiting = self._ledger.read().where(F.col("run_flag") == "N")
-        return of_kind(waiting, kind) if kind else waiting
+    def pending(self) -> DataFrame:
+        return self._ledger.read().where(F.col("run_flag") == "N")
 
-    def start_next(self, kind: str | None = None) -> DataFrame:
+    def start_next(self) -> DataFrame:
         """Store the oldest pending trigger as the current run and return it: one row, or none."""
-        return self._current_run.commit(self._oldest_pending(kind))
+        return self._current_run.commit(self._oldest_pending())
 
     def complete(self, runs: DataFrame) -> DataFrame:
         """Mark all triggers of the given ``run_id`` values as completed and return the ledger."""
@@ -74,8 +76,8 @@ class TriggerLedger:
         """The ledger, with ``is_next`` set on the triggers of the oldest pending run."""
         return flag_matched(self._ledger.read(), self._oldest_pending(), ["run_id"], "is_next")
 
-    def _oldest_pending(self, kind: str | None = None) -> DataFrame:
-        return self.pending(kind).orderBy(*trigger_order()).limit(1)
+    def _oldest_pending(self) -> DataFrame:
+        return self.pending().orderBy(*trigger_order()).limit(1)
 
     def _completed(self, triggers: DataFrame, runs: DataFrame) -> DataFrame:
         done = {"run_flag": F.lit("Y"), "status": F.lit("Completed"), "update_ts": self._stamp}

@@ -57,20 +57,23 @@ def credit_mapping(exports: Exports, day: date | None = None) -> DataFrame:
 
 
 def daily_mappings(exports: Exports, first_day: date, last_day: date) -> DataFrame:
-    """``credit_mapping`` of every day in a range at once, to fill a history that starts late."""
+    """``credit_mapping`` of every day in a range at once, dated by ``snapshot_date``."""
     first = F.greatest(first_midnight_from(F.greatest("createdate", "joined")), F.lit(first_day))
     last = F.least(F.date_sub(first_midnight_from(F.least("removedate", "departed")), 1), F.lit(last_day))
     days = F.explode(F.when(first <= last, F.sequence(first, last)))
     return MAPPING_HISTORY.conform(_entries(exports, F.lit(True)).withColumn("snapshot_date", days))
 
 
+def _oldest_kept(day: date) -> date:
+    month = shift_month(day, -HISTORY_MONTHS)
+    return month.replace(day=min(day.day, calendar.monthrange(month.year, month.month)[1]))
+
+
 def publish_mapping(warehouse: Warehouse, mapping: DataFrame, day: date) -> DataFrame:
     """Publish the mapping, keep it as that day's copy and drop copies older than five months."""
     published = warehouse.replace(MAPPING, mapping)
     warehouse.replace_partitions(MAPPING_HISTORY, published.withColumn("snapshot_date", F.lit(day)), [str(day)])
-    month = shift_month(day, -HISTORY_MONTHS)
-    oldest_kept = month.replace(day=min(day.day, calendar.monthrange(month.year, month.month)[1]))
-    expired = [copy for copy in warehouse.partitions(MAPPING_HISTORY) if date.fromisoformat(copy) < oldest_kept]
+    expired = [copy for copy in warehouse.partitions(MAPPING_HISTORY) if date.fromisoformat(copy) < _oldest_kept(day)]
     warehouse.clear_partitions(MAPPING_HISTORY, expired)
     return published
 
@@ -79,3 +82,10 @@ def lob_mapping(spark: SparkSession, source_dir: str, settings: Settings = DEFAU
     """Publish the live mapping from event and credit type to line of business, and keep a daily copy."""
     run = Run.open(spark, source_dir, settings)
     return publish_mapping(run.warehouse, credit_mapping(run.exports), settings.run_date)
+
+
+def fill_mapping_history(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Reconstruct the mapping's daily copies of the last five months for the days on which no run took one."""
+    run, day = Run.open(spark, source_dir, settings), settings.run_date
+    run.warehouse.append_partitions(MAPPING_HISTORY, daily_mappings(run.exports, _oldest_kept(day), day))
+    return run.warehouse.read(MAPPING_HISTORY)

@@ -27,6 +27,7 @@ from dealertally.dashboards.publish import (
     bi_commission_deviation,
     bi_contracts,
     bi_dealer_summary,
+    bi_dimensions,
     bi_exceptions,
     bi_invoice_lines,
     bi_payg_commission,
@@ -36,7 +37,7 @@ from dealertally.dashboards.publish import (
 )
 from dealertally.dimensions.classifiers import classifier_lookups
 from dealertally.dimensions.labels import period_calendar
-from dealertally.dimensions.mapping import lob_mapping
+from dealertally.dimensions.mapping import fill_mapping_history, lob_mapping
 from dealertally.dimensions.partners import latest_participants
 from dealertally.invoicing.balances import partner_balances
 from dealertally.invoicing.documents import invoice_documents
@@ -49,6 +50,7 @@ from dealertally.models.segments import partner_segments
 from dealertally.payments.files import ap_payment_file
 from dealertally.payments.lines import ap_payment_lines
 from dealertally.payments.outbound import finance_feed, outbound_credits
+from dealertally.plans.file_numbers import file_numbers
 from dealertally.plans.midmonthly_close import midmonthly_close_run
 from dealertally.plans.monthly_close import monthly_close_run
 from dealertally.plans.payment_run import approved_payment_run
@@ -66,13 +68,15 @@ from dealertally.sources.staging import load_sources
 JOBS = {
     job.__name__: job
     for job in (
-        midmonthly_close_run,
         monthly_close_run,
+        midmonthly_close_run,
         approved_payment_run,
+        file_numbers,
         load_sources,
         classifier_lookups,
         period_calendar,
         lob_mapping,
+        fill_mapping_history,
         latest_participants,
         next_working_time,
         approval_inbox_read,
@@ -117,6 +121,7 @@ JOBS = {
         bi_topup_cohort,
         bi_commission_deviation,
         bi_invoice_lines,
+        bi_dimensions,
         dropped_credit_audit,
         repeated_credit_audit,
         late_credits,

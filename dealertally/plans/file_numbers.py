@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealertally.control.counters import Counters, numbered_file_name
@@ -11,6 +11,7 @@ from dealertally.functions.periods import is_mid_monthly, is_monthly, month_numb
 from dealertally.invoicing.manifest import INVOICE_COUNTER
 from dealertally.reports.extracts import PAYG_EXTRACT, PAYM_EXTRACT
 from dealertally.run import Run
+from dealertally.settings import DEFAULTS, Settings
 
 
 def reserve_file_numbers(run: Run, triggers: DataFrame) -> DataFrame:
@@ -32,3 +33,9 @@ def reserve_file_numbers(run: Run, triggers: DataFrame) -> DataFrame:
     return numbered.select(
         "run_id", "extract_name", "extract_month", "seq_num", numbered_file_name().alias("file_name")
     )
+
+
+def file_numbers(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Reserve the file numbers of all triggered runs ahead of them, so that receivers can be told the names."""
+    run = Run.open(spark, source_dir, settings)
+    return reserve_file_numbers(run, run.exports["run_triggers"])

@@ -31,9 +31,9 @@ def midmonthly_close_run(spark: SparkSession, source_dir: str, settings: Setting
     They are held under the run id, so a restart draws none twice.
     """
     run = Run.open(spark, source_dir, settings)
-    triggers = TriggerLedger(run)
+    triggers = TriggerLedger(run, MID_MONTHLY)
     triggers.take_in(run.exports["run_triggers"])
-    pending = once_per_run(triggers.pending(MID_MONTHLY)).withColumns(
+    pending = once_per_run(triggers.pending()).withColumns(
         {"period": F.col("period_name"), "request_id": F.col("run_id").cast("string")}
     )
     periods, run_ids = pending.agg(F.collect_set("period"), F.collect_set("request_id")).first()

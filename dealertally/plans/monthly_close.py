@@ -125,10 +125,10 @@ def monthly_close_run(spark: SparkSession, source_dir: str, settings: Settings =
     simply run again. A new ledger takes the triggers of earlier months as already completed.
     """
     run = Run.open(spark, source_dir, settings)
-    triggers = TriggerLedger(run)
+    triggers = TriggerLedger(run, MONTHLY)
     this_month = datetime.combine(settings.run_date.replace(day=1), time(), UTC)
     triggers.take_in(run.exports["run_triggers"], history_before=this_month)
-    current = triggers.start_next(MONTHLY)
+    current = triggers.start_next()
     trigger = current.first()
     if trigger is None:
         return CLOSE_LOG.empty(spark).withColumn("status", F.lit(None).cast("string"))

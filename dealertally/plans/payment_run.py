@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealertally.approvals.ledger import ApprovalLedger
+from dealertally.approvals.ledger import ApprovalLedger, record_approved_sequences
 from dealertally.approvals.mails import quarantine_corrupt, read_mails
 from dealertally.approvals.subjects import read_subjects
 from dealertally.functions.money import PAYABLE, TOTAL
@@ -45,11 +45,12 @@ def _pay_period(run: Run, approval: DataFrame, of_type: str) -> DataFrame:
     payments = PaymentRuns(run)
     _rebuild_unless_booked(run, payments, of_type)
     invoice_lines, lines = run.stored(INVOICE_LINES[of_type]), run.stored(PAYMENT_LINES)
-    documents, _ = run_together(
+    documents, *_ = run_together(
         run.spark,
         [
             lambda: run.store(APPROVED_MANIFEST, approved_documents(run, invoice_lines, approval)),
             lambda: payments.pay(entry_rows(lines), approval.selectExpr("period", "month_start AS due")),
+            lambda: record_approved_sequences(run.warehouse, approval),
         ],
     )
     return (

@@ -66,7 +66,14 @@ FACT_AMOUNTS = {
     "incentives": "incentive_amount",
     "deposits": "deposit_amount",
 }
-VERSIONED_DIMENSIONS = ("participants", "pay_periods", "classifiers", "category_classifiers")
+
+# The versioned dimensions, each with its key and the column that names a row.
+VERSIONED_DIMENSIONS = {
+    "participants": ("payeeseq", "lastname"),
+    "pay_periods": ("periodseq", "name"),
+    "classifiers": ("classifierseq", "name"),
+    "category_classifiers": ("categoryclassifiersseq", "tree_name"),
+}
 
 # Identifies a sale, and the sale a credit belongs to, once columns carry their business names.
 TRANSACTION_KEY = ["order_id", "line_number", "subline_number", "event_type", "period"]

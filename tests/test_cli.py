@@ -25,6 +25,13 @@ def test_run_takes_settings_from_a_file_and_from_the_command_line(spark, tables,
     assert record.startswith("1010626~Standard~2026-06-01~") and f"~EUR~Commissions_{APRIL}~" in record
 
 
+def test_status_of_a_new_warehouse_writes_nothing(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    cli.main(["status", "--warehouse", str(tmp_path)])
+    assert "Pending approvals" in capsys.readouterr().out
+    assert not list(tmp_path.iterdir())
+
+
 def test_an_unknown_setting_is_refused(tmp_path, capsys):
     (tmp_path / "site.toml").write_text('curency = "EUR"')
     with pytest.raises(SystemExit):

@@ -5,13 +5,14 @@ from pathlib import Path
 
 import pytest
 
+from dealertally import Run, Settings
 from dealertally.approvals.ledger import APPROVALS
-from dealertally.control.counters import COUNTERS
-from dealertally.control.triggers import TRIGGERS
+from dealertally.control.counters import COUNTERS, LATEST_SEQUENCES
 from dealertally.payments.files import PAYMENT_LEDGER
 from dealertally.plans.midmonthly_close import midmonthly_close_run
 from dealertally.plans.monthly_close import CLOSE_LOG, monthly_close_run
 from dealertally.plans.payment_run import approved_payment_run
+from dealertally.plans.status import ledger_status
 from dealertally.sources.ledger import Ledger
 from tests.tables import APRIL, MARCH, SUBJECT, WEEK, mail_json, utc, values
 
@@ -36,6 +37,10 @@ def stopped_at(monkeypatch):
     return stop
 
 
+def _status(warehouse, heading):
+    return ledger_status(Run.open(warehouse.spark, "", Settings(warehouse=warehouse.root)))[heading]
+
+
 def _outbound_files(warehouse):
     return sorted(file for file in Path(warehouse.root, "outbox").glob("*/*") if not file.name.startswith("."))
 
@@ -47,9 +52,10 @@ def test_a_restarted_close_repeats_no_rows_and_no_file_numbers(spark, tables, wa
     tables.trigger(1, MARCH, "2026-04-02").trigger(2, WEEK, "2026-05-01", "Mid Monthly").trigger(
         3, f"{APRIL} ", "2026-05-02"
     )
+    run_job(midmonthly_close_run)
     with stopped_at("control.triggers.TriggerLedger.complete"):
         run_job(monthly_close_run)
-    assert values(Ledger(warehouse, TRIGGERS).read(), "run_id", "run_flag") == [(1, "Y"), (2, "N"), (3, "N")]
+    assert values(_status(warehouse, "Pending monthly triggers"), "run_id", "is_next") == [(3, True)]
 
     totals = {row[0]: row[1:] for row in values(run_job(monthly_close_run))}
     assert totals["dealer_statement"] == totals["invoice_lines_monthly"] == (3, APRIL, 1, 10, "Completed")
@@ -91,11 +97,13 @@ def test_a_period_is_paid_once_through_stops_and_a_second_approval(tables, wareh
     ):
         with stopped_at(step):
             run_job(approved_payment_run)
+    assert values(_status(warehouse, "Payment runs"), "period", "ledger_rows", "file_records") == [(APRIL, 1, 1)]
 
     assert values(run_job(approved_payment_run, run_time=utc("2026-05-21 08:00"))) == [
         ("1200526", APRIL, "newer", "0005", "000001", "AP_COMMISSION_PAYMENTS_000001.dat", 1, 10, 12, "Y")
     ]
     assert values(Ledger(warehouse, APPROVALS).read(), "source_file", "processed") == [("newer", "Y"), ("older", "N")]
+    assert values(Ledger(warehouse, LATEST_SEQUENCES).read()) == [("MONTHLY", "042026", 5, "newer")]
 
     tables.deposit(99, line_desc="after the payment")
     again = run_job(approved_payment_run)
