@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from dealertally.functions.money import TOTAL, or_zero
 from dealertally.functions.text import any_of, code
-from dealertally.operators.intervals import coverage, join_in_force, merge_stretches
-from dealertally.operators.joins import lookup_join, match_join
+from dealertally.operators.intervals import coverage, join_in_force, merge_stretches, with_newest_value
+from dealertally.operators.joins import lookup_join
 from dealertally.reports.exceptions import candidate_rows
 from dealertally.reports.pricebook import BROADBAND_DEVICE, CHECKS, OFFER_KEY, VOICE_DEVICE, offers, with_offer
 from dealertally.rules import CONNECTION
@@ -28,15 +28,9 @@ def _bonus_prices(pricebook: DataFrame) -> DataFrame:
     is_bonus = F.when(F.col("lookup_name").isin(BROADBAND_DEVICE), F.col("device_prices")).otherwise(
         any_of(map(F.col, CHECKS))
     )
-    prices = offers(pricebook).where(is_bonus)
+    prices = offers(pricebook).where(is_bonus).withColumnRenamed("value", "book_value")
     stretches = coverage(prices, OFFER_KEY, _START, _END, {"price_rows": F.lit(True)})
-    ranges = prices.groupBy(*OFFER_KEY, _START, _END).agg(F.max("value").alias("value"))
-    covers = (F.col(_START) <= F.col("from_date")) & (F.col("from_date") < F.col(_END))
-    return (
-        match_join(stretches, ranges, OFFER_KEY, "inner", where=covers)
-        .groupBy(*stretches.columns)
-        .agg(F.max(F.struct(_START, "value"))["value"].alias("book_value"))
-    )
+    return with_newest_value(stretches, prices, OFFER_KEY, _START, _END, "book_value")
 
 
 def price_variance_audit(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

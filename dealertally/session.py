@@ -48,10 +48,10 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 def tune(spark: SparkSession) -> None:
     """Apply each ``TUNING`` value that the session's owner has left unset. None changes a result."""
-    context, values = spark.sparkContext, dict(TUNING)
-    if context.master.startswith("local"):
-        values["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    for key, value in values.items():
+    cores = spark.sparkContext.defaultParallelism
+    # Adaptive execution merges shuffle partitions that are too small, so a cluster errs towards many.
+    partitions = cores if spark.sparkContext.master.startswith("local") else max(200, 4 * cores)
+    for key, value in {**TUNING, "spark.sql.shuffle.partitions": str(partitions)}.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 

@@ -23,11 +23,12 @@ Partition = str | None
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table's path under the warehouse root, its columns as DDL and its partition column."""
+    """A stored table's path under the warehouse root, its columns as DDL, and how its rows are laid out."""
 
     name: str
     ddl: str
     partition_by: str | None = None
+    sort_by: tuple[str, ...] = ()
 
     @classmethod
     def like(cls, name: str, rows: DataFrame, partition_by: str | None = None) -> Table:
@@ -135,6 +136,8 @@ class Warehouse:
         if rebalance:
             # Gathers a small partition into one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", table.partition_by)
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*filter(None, [table.partition_by]), *table.sort_by)
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(table), mode="overwrite", partitionBy=table.partition_by)
 

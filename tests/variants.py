@@ -8,7 +8,7 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from dealertally.sources.schemas import SCHEMAS
+from dealertally.sources.schemas import SCHEMAS, VERSIONED_DIMENSIONS
 
 # Columns that the source system always fills, or that identify a version.
 _SOUND = {
@@ -28,28 +28,38 @@ def _damaged(value, arrow_type, others, dice):
     return dice.choice(options)
 
 
+def _damaged_rows(name, table, share, dice):
+    sound = _SOUND | ({"order_id"} if name == "sales_activity" else set())
+    columns = {column: table[column].to_pylist() for column in table.column_names if column not in sound}
+
+    def spoil(row, column):
+        row[column] = _damaged(row[column], table.schema.field(column).type, columns[column], dice)
+
+    rows = table.to_pylist()
+    for row in rows:
+        for column in columns:
+            if dice.random() < share:
+                spoil(row, column)
+    for original in dice.sample(rows, 0 if name == "approval_emails" else len(rows) // 10):
+        rows.append(dict(original))
+        if name not in VERSIONED_DIMENSIONS and dice.random() < 0.5:
+            spoil(rows[-1], dice.choice(list(columns)))
+    dice.shuffle(rows)
+    if name not in VERSIONED_DIMENSIONS:
+        return rows
+
+    # The source system never exports two different rows for one version.
+    identity, versions = (VERSIONED_DIMENSIONS[name][0], "effectivestartdate", "removedate"), {}
+    return [versions.setdefault(tuple(map(row.get, identity)), row) for row in rows]
+
+
 def write_damaged(source, target, seed=0, share=0.03):
     """Spoil a share of all values, then repeat a tenth of the rows, half of them with another flaw."""
     dice = random.Random(seed)
     for name in SCHEMAS:
         table = pq.read_table(source / f"{name}.parquet")
-        sound = _SOUND | ({"order_id"} if name == "sales_activity" else set())
-        columns = {field.name: table[field.name].to_pylist() for field in table.schema if field.name not in sound}
-
-        def spoil(row, column, table=table, columns=columns):
-            row[column] = _damaged(row[column], table.schema.field(column).type, columns[column], dice)
-
-        rows = table.to_pylist()
-        for row in rows:
-            for column in columns:
-                if dice.random() < share:
-                    spoil(row, column)
-        for original in dice.sample(rows, 0 if name == "approval_emails" else len(rows) // 10):
-            rows.append(dict(original))
-            if "removedate" not in original and dice.random() < 0.5:
-                spoil(rows[-1], dice.choice(list(columns)))
-        dice.shuffle(rows)
-        pq.write_table(pa.Table.from_pylist(rows, table.schema), target / f"{name}.parquet")
+        damaged = pa.Table.from_pylist(_damaged_rows(name, table, share, dice), table.schema)
+        pq.write_table(damaged, target / f"{name}.parquet")
     return target
 
 
