@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Sequence
 from urllib.parse import unquote
@@ -15,6 +16,10 @@ from dealertally.sources.storage import Storage
 _EXPANSION = 8
 _NO_PARTITION_LIMIT = 2**31 - 1
 
+# What one task can be left with: the rows of one key, or an input of this size whatever its keys.
+MAX_ROWS_PER_KEY = 1_000_000
+MAX_TASK_BYTES = 128 * 2**20
+
 
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
@@ -22,15 +27,25 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
+def _files_within(rows: DataFrame, limit: float) -> bool:
+    """Whether ``rows`` is made from files, and those hold no more than ``limit`` bytes together."""
+    files = [unquote(uri) for uri in rows.inputFiles()]
+    sizes = (Storage(rows.sparkSession, file).size(file) for file in files)
+    return bool(files) and all(so_far <= limit for so_far in itertools.accumulate(sizes))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether all the files that ``table`` is made from would fit the session's broadcast limit."""
-    files = [unquote(uri) for uri in table.inputFiles()]
-    room = _broadcast_limit(table.sparkSession)
-    for file in files:
-        room -= Storage(table.sparkSession, file).size(file) * _EXPANSION
-        if room < 0:
-            return False
-    return bool(files)
+    return _files_within(table, _broadcast_limit(table.sparkSession) / _EXPANSION)
+
+
+def _to_be_shuffled(rows: DataFrame) -> DataFrame:
+    """Keep a join from reusing the layout that an aggregate, window or earlier join left ``rows`` in.
+
+    Adaptive execution splits a hot key only in a join that shuffles both sides itself. This ``coalesce``
+    moves no rows; it just hides their layout.
+    """
+    return rows.coalesce(_NO_PARTITION_LIMIT)
 
 
 def lookup_join(
@@ -39,11 +54,9 @@ def lookup_join(
     """Join any number of rows per key to a table that has few rows per key.
 
     The table is broadcast only if its measured size allows. Otherwise both sides are shuffled and
-    adaptive execution splits the partitions of hot keys. It can only do so when the join shuffles both
-    sides itself, and not when it reuses the layout that an aggregate or window left the table in; the
-    ``coalesce``, which moves no rows, rules that reuse out.
+    adaptive execution splits the partitions of hot keys.
     """
-    side = F.broadcast(table) if fits_broadcast(table) else table.coalesce(_NO_PARTITION_LIMIT)
+    side = F.broadcast(table) if fits_broadcast(table) else _to_be_shuffled(table)
     return rows.join(side, on if isinstance(on, (str, Column)) else list(on), how)
 
 
@@ -62,3 +75,16 @@ def match_join(
     on = F.expr(" AND ".join(f"`{key}` {equals} `{their}`" for key, their in theirs.items()))
     joined = lookup_join(rows, table.withColumnsRenamed(theirs), on if where is None else on & where, how)
     return joined.drop(*theirs.values())
+
+
+def pairing_join(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join of two large tables, either of which may have a hot key.
+
+    Adaptive execution never splits the right side of a left join. If that side turns out to have a hot
+    key, the result is put together from an inner join, which it splits on both sides, and an anti join.
+    """
+    counts = others.groupBy(*keys).count()
+    if _files_within(others, MAX_TASK_BYTES) or counts.where(F.col("count") > MAX_ROWS_PER_KEY).isEmpty():
+        return rows.join(others, list(keys), "left")
+    unmatched = lookup_join(rows, counts, keys, "left_anti")
+    return _to_be_shuffled(rows).join(others, list(keys)).unionByName(unmatched, allowMissingColumns=True)

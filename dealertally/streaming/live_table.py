@@ -17,10 +17,11 @@ from dealertally.sources.schemas import SCHEMAS
 from dealertally.sources.warehouse import Table, Warehouse
 
 
-def arriving_exports(spark: SparkSession, folder: str, batch_bytes: int = 32 * 2**30) -> Exports:
+def arriving_exports(spark: SparkSession, folder: str, batch_bytes: int = 8 * 2**30) -> Exports:
     """Each table as a stream of the Parquet files that land under ``<folder>/<name>.parquet/``.
 
-    A backlog is worked off in batches of about ``batch_bytes``.
+    A backlog is worked off in batches of about ``batch_bytes``, which also bounds what a hot key can
+    put on one task.
     """
 
     def read(name: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tests.tables import APRIL, MARCH, WEEK, Tables
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[*]",
+        "local[*,2]",  # a failed task gets a second attempt, as on a cluster
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from dealertally import Run, Settings
@@ -15,7 +16,8 @@ from dealertally.audits.identities import subscriber_identity_groups
 from dealertally.audits.pricing import price_variance_audit
 from dealertally.control.working_days import start_times
 from dealertally.invoicing.lines import line_rows
-from dealertally.operators.joins import fits_broadcast, lookup_join
+from dealertally.operators import joins
+from dealertally.operators.joins import fits_broadcast, lookup_join, pairing_join
 from dealertally.payments.lines import payment_line_rows
 from dealertally.payments.outbound import outbound_rows
 from dealertally.reports.details import detail_rows
@@ -109,6 +111,37 @@ def test_a_hot_key_is_split_even_against_an_aggregate(spark, skewed, plan_of):
         assert "skew=true" in plan_of(largest)
 
 
+def test_a_hot_key_on_the_right_of_a_left_join_is_split(spark, skewed, plan_of, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_ROWS_PER_KEY", 50_000)
+    rows = spark.sql("VALUES (0L), (0L), (1L), (3L), (NULL) AS rows (key)")
+    with configured(spark, NO_BROADCAST | SMALL_TASKS):
+        pairs = pairing_join(rows, skewed, ["key"]).groupBy("key").agg(F.count("*"), F.max("id"))
+        assert set(map(tuple, pairs.collect())) == {(0, 200_000, 299_997), (1, 1, 1), (3, 1, None), (None, 1, None)}
+        assert "skew=true" in plan_of(pairs)
+
+
+def test_topups_are_the_same_when_their_credits_count_as_hot(april, monkeypatch):
+    plain = values(topup_rows(april))
+    monkeypatch.setattr(joins, "MAX_ROWS_PER_KEY", 0)
+    monkeypatch.setattr(joins, "MAX_TASK_BYTES", 0)
+    assert plain and values(topup_rows(april)) == plain
+
+
+def test_a_task_that_fails_while_writing_leaves_no_rows_behind(spark, warehouse):
+    def fail_after_the_last_row(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost by the test")
+
+    rows = spark.range(0, 100_000, numPartitions=2).mapInArrow(fail_after_the_last_row, "id bigint")
+    rows = rows.withColumn("period", F.lit(APRIL))
+    table = Table.like("report", rows, "period")
+    warehouse.replace_partitions(table, rows, [APRIL])
+    assert values(warehouse.read(table).agg(F.count("*").alias("rows"), F.count_distinct("id").alias("ids"))) == [
+        (100_000, 100_000)
+    ]
+
+
 def test_a_large_partition_or_delivery_is_written_by_many_tasks(spark, skewed, warehouse):
     rows = skewed.selectExpr("if(id = 1, 'small.dat', 'large.dat') AS file_name", "string(id) AS record")
     outbox, table = Outbox(warehouse, "files"), Table.like("report", rows, "file_name")
