@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealertally.functions.money import MONEY
 from dealertally.functions.text import code
 from dealertally.run import Run
 from dealertally.settings import DEFAULTS, Settings
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# An estimate's rank is off by at most a thousandth of its group.
-_ACCURACY = 1000
+# A KLL sketch of this size is exact up to that many amounts, and within about 0.1% of rank beyond.
+_SKETCH_SIZE = 4000
+
+# Amounts are sketched as whole multiples of this; ``percentile_approx`` would turn them into doubles.
+_UNIT = Decimal("0.0001")
 
 
 def approx_credit_quantiles(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate the median and upper percentiles of the amounts per period and credit type."""
     run = Run.open(spark, source_dir, settings)
+    units = (F.col("credit_amount") * int(1 / _UNIT)).cast("bigint")
     estimates = [
-        F.greatest("min_amount", F.least("max_amount", F.get("estimates", place))).alias(name)
-        for place, name in enumerate(QUANTILES)
+        (F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)) * _UNIT).cast(MONEY).alias(name)
+        for name, rank in QUANTILES.items()
     ]
     return (
         run.in_scope(run.exports["credits"])
@@ -30,7 +37,7 @@ def approx_credit_quantiles(spark: SparkSession, source_dir: str, settings: Sett
             F.count("*").alias("credit_count"),
             F.min("credit_amount").alias("min_amount"),
             F.max("credit_amount").alias("max_amount"),
-            F.percentile_approx("credit_amount", list(QUANTILES.values()), _ACCURACY).alias("estimates"),
+            F.kll_sketch_agg_bigint(units, _SKETCH_SIZE).alias("sketch"),
         )
         .select("period", "credit_type", "credit_count", "min_amount", *estimates, "max_amount")
     )

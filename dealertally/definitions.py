@@ -1,7 +1,8 @@
 """Plain SQL definitions of the jobs' results, for checking them with DuckDB.
 
-Each ``<name>.sql`` lies beside the code it describes and is a single SELECT over the source tables.
-A line ``-- uses: a, b`` lets it read other definitions as if they were tables.
+Each ``<name>.sql`` lies beside the code it describes and is a single SELECT over the source tables that
+states the result under the default settings. A line ``-- uses: a, b`` lets it read other definitions as
+if they were tables.
 """
 
 from __future__ import annotations

@@ -67,40 +67,39 @@ CONTROL_AMOUNTS = {
 }
 
 
-def store_statement_reports(run: Run, request_id: str) -> None:
-    """Store the statement, and build both commission summaries and both dealer files from it.
-
-    The summaries reach back to January, so months of the year without a statement get one too.
-    """
-    year = through_year_to_date(run)
+def _store_statement(run: Run) -> None:
+    """The commission summaries reach back to January, so months of the year without a statement get one too."""
     closed = set(run.warehouse.partitions(DEALER_STATEMENT)).difference(run.settings.periods)
-    unclosed = run.for_periods(period for period in year.settings.periods if period not in closed)
+    unclosed = run.for_periods(period for period in through_year_to_date(run).settings.periods if period not in closed)
     unclosed.store(DEALER_STATEMENT, statement_rows(unclosed))
 
-    def export_statement() -> None:
-        """One after the other, since both draw their number from the same ledger."""
-        for extract in (PAYM_EXTRACT, PAYG_EXTRACT):
-            run.store(extract.table, extract.rows(run.stored(DEALER_STATEMENT), run.settings.sender))
-            extract.deliver(run, request_id)
 
-    def summarise_year(service: str) -> None:
-        year.store(COMMISSION_SUMMARIES[service], commission_rows(year, year.stored(DEALER_STATEMENT), service))
+def _export_statement(run: Run, request_id: str) -> None:
+    """One file after the other, since both draw their number from the same ledger."""
+    for extract in (PAYM_EXTRACT, PAYG_EXTRACT):
+        run.store(extract.table, extract.rows(run.stored(DEALER_STATEMENT), run.settings.sender))
+        extract.deliver(run, request_id)
 
-    run_together(run.spark, [export_statement, *[partial(summarise_year, service) for service in COMMISSION_SUMMARIES]])
 
+def _summarise_year(run: Run, service: str) -> None:
+    year = through_year_to_date(run)
+    year.store(COMMISSION_SUMMARIES[service], commission_rows(year, year.stored(DEALER_STATEMENT), service))
 
-def store_reports(run: Run, request_id: str) -> None:
-    """Refresh the mapping, replace the run's period in every report and write the dealer files."""
 
-    def rebuild(report: Table) -> None:
-        run.store(report, _BUILT_FROM_EXPORTS[report](run))
+def _rebuild(run: Run, report: Table) -> None:
+    run.store(report, _BUILT_FROM_EXPORTS[report](run))
+
 
+def store_reports(run: Run, request_id: str) -> None:
+    """Refresh the mapping, replace the run's period in every report and write the dealer files."""
+    refresh_mapping = partial(publish_mapping, run.warehouse, credit_mapping(run.exports), run.settings.run_date)
+    run_together(run.spark, [partial(_store_statement, run), refresh_mapping])
     run_together(
         run.spark,
         [
-            partial(store_statement_reports, run, request_id),
-            partial(publish_mapping, run.warehouse, credit_mapping(run.exports), run.settings.run_date),
-            *[partial(rebuild, report) for report in _BUILT_FROM_EXPORTS],
+            partial(_export_statement, run, request_id),
+            *[partial(_summarise_year, run, service) for service in COMMISSION_SUMMARIES],
+            *[partial(_rebuild, run, report) for report in _BUILT_FROM_EXPORTS],
         ],
     )
 

@@ -26,6 +26,8 @@ TUNING = {
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Other tools read Spark's default INT96 timestamps as having no time zone.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A close compiles far more than the 100 classes that Spark would keep, and its reports share many.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -44,8 +44,9 @@ class Table:
         return rows.selectExpr(*casts)
 
     def empty(self, spark: SparkSession) -> DataFrame:
-        nulls = [f"NULL AS `{name}`" for name in self.schema.names]
-        return self.conform(spark.range(0).selectExpr(*nulls)).limit(0)
+        """No rows, in a form that lets the optimizer drop any join or union with them."""
+        nulls = spark.sql(f"VALUES ({', '.join(['NULL'] * len(self.schema))})")
+        return self.conform(nulls.toDF(*self.schema.names)).limit(0)
 
 
 class Warehouse:

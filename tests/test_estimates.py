@@ -44,6 +44,24 @@ def test_sim_counts_are_close_to_the_exact_ones(spark, sample):
         assert abs(estimate.sims - row["sims"]) <= max(2, 0.05 * row["sims"])
 
 
+def test_a_sim_counts_once_across_months_partners_and_padding(tables, run_job):
+    tables.sale(iccid="1").sale(iccid="1").sale(iccid=" 1 ", compensation_date="2026-03-31", partner_code="IP_2")
+    tables.sale(iccid="2").sale(iccid=" ").sale(iccid=None).sale(iccid="3", partner_code=None)
+    tables.sale(iccid="4", compensation_date=None)
+    assert values(run_job(approx_active_sims).where("partner_code IS NULL")) == [
+        ("ALL", None, None, 4, 2), ("MONTH", None, "2026-03-01", 1, 1), ("MONTH", None, "2026-04-01", 3, 2),
+    ]
+
+
+def test_quantiles_of_a_few_odd_amounts_are_exact(tables, run_job):
+    for amount in (-5, 0, 0.0001, 0.0001, "99999999999999.9999", None):
+        tables.credit(" ct_a", amount)
+    tables.credit(None, 7).credit("CT_A", 7, period=None)
+    [row] = run_job(approx_credit_quantiles).collect()
+    assert (row.credit_type, row.credit_count, row.min_amount, str(row.p50)) == ("CT_A", 5, -5, "0.0001")
+    assert str(row.p90) == str(row.p99) == str(row.max_amount) == "99999999999999.9999"
+
+
 def test_quantiles_are_amounts_near_the_right_rank(spark, sample):
     groups = defaultdict(list)
     amounts = run_sql("SELECT period, upper(trim(credit_type)), credit_amount FROM credits ORDER BY 3", sample)

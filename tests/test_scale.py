@@ -18,6 +18,7 @@ from dealertally.control.working_days import start_times
 from dealertally.invoicing.lines import line_rows
 from dealertally.operators import joins
 from dealertally.operators.joins import fits_broadcast, lookup_join, pairing_join
+from dealertally.operators.merge import insert_missing
 from dealertally.payments.lines import payment_line_rows
 from dealertally.payments.outbound import outbound_rows
 from dealertally.reports.details import detail_rows
@@ -86,6 +87,11 @@ def test_plans_need_no_broadcast_no_cross_join_and_no_python(spark, april, plan_
         assert not re.search("Broadcast|Cartesian|EvalPython|InPandas", plan_of(build(april)))
 
 
+def test_the_first_intake_of_a_ledger_joins_nothing(spark, april, plan_of):
+    triggers = april.exports["run_triggers"]
+    assert "Join" not in plan_of(insert_missing(Table.like("ledger", triggers).empty(spark), triggers, ["run_id"]))
+
+
 def test_the_summary_reads_only_its_period_and_its_columns(april, plan_of):
     scans = [
         block
