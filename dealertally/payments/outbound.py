@@ -74,14 +74,14 @@ def _credits_by_payment_period(run: Run) -> DataFrame:
     period_days = _monthly_periods(run).select(
         F.col("period").alias("paid_in"), F.explode(days).alias("compensation_date")
     )
-    sales = (
-        run.exports["sales_activity"]
-        .where(is_paid_here(code("data_source")))
-        .transform(lookup_join, period_days, "compensation_date", "inner")
-        .transform(once_across_feeds)
-        .select(*TRANSACTION_KEY, "compensation_date", "paid_in")
-    )
-    credits = once_across_feeds(run.exports["credits"].where(~is_unreported_credit())).drop("compensation_date")
+    sales = run.exports["sales_activity"].where(is_paid_here(code("data_source")))
+    sales = lookup_join(sales, period_days, "compensation_date", "inner")
+    credits = run.exports["credits"].where(~is_unreported_credit())
+    if run.settings.periods is not None:
+        # A month's sales are booked in only a few periods, and the credits of all others need not be read.
+        credits = run.for_periods(sales.agg(F.collect_set("period")).first()[0]).in_scope(credits)
+    sales = once_across_feeds(sales).select(*TRANSACTION_KEY, "compensation_date", "paid_in")
+    credits = once_across_feeds(credits).drop("compensation_date")
     return lookup_join(credits, sales, TRANSACTION_KEY, "inner").drop("period").withColumnRenamed("paid_in", "period")
 
 

@@ -66,6 +66,11 @@ def test_a_sale_on_the_first_is_covered_by_two_months_of_its_own_partner(tables,
     ]
 
 
+def test_a_single_month_covers_its_sales_that_were_booked_later(tables, run_job):
+    tables.mapping("CT_CVSA_TARIFF").deposit(1, period=MARCH).sale(compensation_date="2026-03-30").credit(amount=4)
+    assert values(run_job(outbound_credits, periods=(MARCH,)), "period", "credit_amount") == [(MARCH, 4)]
+
+
 def test_finance_gets_each_run_once(tables, run_job):
     tables.mapping("CT_CVSA_TARIFF").deposit(1).sale().credit()
     tables.deposit(1, period=MARCH).sale(period=MARCH, compensation_date="2026-03-09").credit(period=MARCH)
