@@ -73,43 +73,43 @@ JOBS = {
         approved_payment_run,
         file_numbers,
         load_sources,
-        classifier_lookups,
+        latest_participants,
         period_calendar,
+        classifier_lookups,
         lob_mapping,
         fill_mapping_history,
-        latest_participants,
-        next_working_time,
         approval_inbox_read,
-        clean_email_bodies,
         approval_subjects,
+        clean_email_bodies,
+        next_working_time,
         approval_turnaround,
+        dealer_details,
+        dealer_statement,
+        dealer_summary,
+        contract_economics,
+        dealer_extract_paym,
+        dealer_extract_payg,
         commission_summary_paym,
         commission_summary_payg,
         volume_bonus_rows,
-        dealer_details,
-        contract_economics,
         exception_candidates,
         commission_exceptions,
-        dealer_extract_paym,
-        dealer_extract_payg,
-        incentive_trend,
-        proposed_commission,
         payg_itu_commission,
         payg_nonitu_commission,
         payg_rebates,
         topup_cohort,
-        dealer_statement,
-        dealer_summary,
-        invoice_documents,
+        incentive_trend,
+        proposed_commission,
         invoice_lines_monthly,
         invoice_lines_midmonthly,
-        issue_monthly_invoices,
-        approved_invoice_manifest,
         invoice_totals,
         invoice_sections,
+        invoice_documents,
+        issue_monthly_invoices,
+        approved_invoice_manifest,
         partner_balances,
-        ap_payment_file,
         ap_payment_lines,
+        ap_payment_file,
         outbound_credits,
         finance_feed,
         bi_contracts,
@@ -122,6 +122,7 @@ JOBS = {
         bi_commission_deviation,
         bi_invoice_lines,
         bi_dimensions,
+        source_validation,
         dropped_credit_audit,
         repeated_credit_audit,
         late_credits,
@@ -135,7 +136,6 @@ JOBS = {
         deposit_credit_reconciliation,
         invoice_payment_reconciliation,
         deposit_vat_as_of,
-        source_validation,
         partner_league,
         commission_rollup,
         period_hierarchy_rollup,
