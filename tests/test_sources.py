@@ -163,10 +163,9 @@ def test_scratch_removes_its_own_folder_and_nothing_else(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["neighbour"]
 
 
-def test_a_cluster_must_name_a_shared_folder():
+def test_intermediate_tables_go_to_the_sessions_shared_storage():
     def cluster(conf):
         return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster({}))
+    assert shared_folder(cluster({"spark.sql.warehouse.dir": "hdfs:///tables/"})) == "hdfs:///tables/checkpoints"
