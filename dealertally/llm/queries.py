@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealertally.llm.decontamination import find_contamination
 from dealertally.llm.exact_dedup import DigestIndex
 from dealertally.llm.language_id import fit_languages, identify_languages
+from dealertally.llm.line_dedup import dedup_lines
+from dealertally.llm.minhash import near_duplicate_groups
 from dealertally.llm.mixing import Level, mix_sources
 from dealertally.llm.secret_scan import RULES, scan_secrets
 from dealertally.llm.token_counts import length_histogram
+from dealertally.llm.url_filter import Rule, filter_urls
 from dealertally.sources.scratch import new_folder
 
 # The training recipe: the sources of each curated domain (all others are web), and the weights of the tree.
@@ -20,6 +24,14 @@ RECIPE = (
     Level("source"),
 )
 
+URL_RULES = (
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
@@ -38,6 +50,11 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return mix_to_recipe(read_table(spark, source_dir, "documents"))
 
 
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, the group of those that chains of 85 % shared three-word shingles link it to."""
+    return near_duplicate_groups(read_table(spark, source_dir, "documents"), width=3, threshold=0.85)
+
+
 def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: counts and a digest of the secrets in plain sight, and the spans of all, encoded ones too."""
 
@@ -56,11 +73,41 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def benchmark_hits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: the words that lie in a ten-word passage of the benchmark, and a digest of the items."""
+    docs, benchmark = (read_table(spark, source_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark, window=10).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "contaminated",
+    )
+
+
 def token_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per encoded length: its documents, its quantile, and the tokens left with it as the context limit."""
     return length_histogram(read_table(spark, source_dir, "documents"))
 
 
+def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the lines that share 80 % of their words with an earlier line."""
+    return dedup_lines(read_table(spark, source_dir, "documents"), threshold=0.8).selectExpr(
+        "doc_id",
+        "n_lines",
+        "size(removed_lines) AS n_removed",
+        "array_join(CAST(removed_lines AS array<string>), ',') AS removed_lines",
+        "text",
+    )
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by the longest rule that fits or else by the character models."""
+    judged = filter_urls(read_table(spark, source_dir, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score", "allow_probability")
+
+
 def exact_duplicates(spark: SparkSession, source_dir: str, index_dir: str | None = None) -> DataFrame:
     """Add all documents to a digest index, by default a new one, and say for each who keeps its text."""
     return DigestIndex(spark, index_dir or new_folder(spark)).add(read_table(spark, source_dir, "documents"))
