@@ -29,11 +29,12 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that loses all its words goes; one that never had any stays. Repeated rows are cut alike.
     """
-    cleaned = dedup_lines(docs.select(F.struct("*").alias("row"), "doc_id", "text"), threshold=0.8)
+    others = F.struct("*").dropFields("text").alias("others")
+    cleaned = dedup_lines(docs.select("doc_id", "text", others), threshold=0.8)
     cut = F.size("removed_lines") > 0
-    n_chars = F.when(cut, F.length("text")).otherwise(F.col("row.n_chars"))
-    row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return cleaned.where(~cut | F.col("text").rlike(WORD)).select(row.alias("row")).select("row.*")
+    changed = {"text": F.col("text"), "n_chars": F.when(cut, F.length("text")).otherwise(F.col("others.n_chars"))}
+    columns = [changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns]
+    return cleaned.where(~cut | F.col("text").rlike(WORD)).select(*columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
