@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealertally.run import Run
 from dealertally.sources.schemas import SCHEMAS
+from dealertally.sources.scratch import new_folder
 from dealertally.sources.storage import Storage
 from dealertally.sources.warehouse import Table
 
+FILE_KEY = ["source_file", "landed_ts"]
+
 _FILES = Table("approval_emails", SCHEMAS["approval_emails"])
 
 
@@ -27,16 +29,28 @@ def _as_landed(texts: DataFrame) -> DataFrame:
     )
 
 
+def _hidden_files(spark: SparkSession, storage: Storage, folder: str) -> DataFrame:
+    """The files whose names make Spark skip them, read from copies under other names."""
+    names, copies = storage.hidden_files(folder), new_folder(spark)
+    if not names:
+        return _FILES.empty(spark)
+    for name in names:
+        storage.copy([f"{folder}/{name}"], f"{copies}/x{name}")
+    landed = _as_landed(spark.read.text(copies, wholetext=True))
+    return landed.withColumn("source_file", F.substr("source_file", F.lit(2)))
+
+
 def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file; none for an empty or absent folder.
+    """One row per file, with the name and time that the folder lists; none for an empty or absent folder.
 
-    Spark lists a zero-byte file but never scans it, so such a file has a name and nothing else.
+    An empty file has a null ``content``. One that Hadoop is still copying has not landed yet.
     """
-    if not Storage(spark, folder).exists(folder):
+    storage = Storage(spark, folder)
+    if not storage.exists(folder):
         return _FILES.empty(spark)
-    texts = spark.read.text(folder, wholetext=True)
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(texts.inputFiles(), pa.string())}))
-    return listed.select(_plain_name(F.col("uri")).alias("source_file")).join(_as_landed(texts), "source_file", "left")
+    listed = storage.listing(folder).toDF(*FILE_KEY).where(~F.col("source_file").endswith("._COPYING_"))
+    texts = _as_landed(spark.read.text(folder, wholetext=True)).union(_hidden_files(spark, storage, folder))
+    return listed.join(texts.drop("landed_ts"), "source_file", "left")
 
 
 def stream_inbox(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import re
 from collections.abc import Mapping, Sequence
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealertally.session import run_together
 from dealertally.sources.scratch import Scratch
 from dealertally.sources.warehouse import Warehouse
 
@@ -32,12 +37,16 @@ def escaped_record(fields: Sequence[Column], separator: str) -> Column:
     return F.concat_ws(separator, *map(escaped, fields))
 
 
+def _part_order(name: str) -> tuple[int, ...]:
+    """The task that wrote a part, and the part's place among that task's."""
+    return tuple(map(int, re.match(r"part-(\d+)-.*\.c(\d+)\.", name).groups()))
+
+
 class Outbox:
     """A folder of deliveries, each holding the rows that carry its name in ``file_name``, sorted.
 
-    A delivery is one plain file. Only when it is too large for one task to write (more than
-    ``spark.sql.adaptive.advisoryPartitionSizeInBytes``) is it a folder of that name with several parts.
-    It appears complete or not at all, and one that exists is never written again.
+    A delivery is exactly one plain file at every size: tasks write its sorted parts side by side, and those
+    are then joined behind one header. It appears complete or not at all, and is never written again.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
@@ -51,29 +60,33 @@ class Outbox:
     def write_csv(self, rows: DataFrame, headers: Mapping[str, str]) -> None:
         """Deliver the columns that ``headers`` lists, under their display names."""
         columns = [F.col(column).alias(header) for column, header in headers.items()]
-        self._deliver(rows.select("file_name", *columns), "csv", CSV_OPTIONS)
+        header = io.StringIO()
+        csv.writer(header, lineterminator="\n").writerow(headers.values())
+        self._deliver(rows.select("file_name", *columns), "csv", {**CSV_OPTIONS, "header": "false"}, header.getvalue())
 
     def write_records(self, rows: DataFrame) -> None:
         """Deliver the ``record`` column, one line each, without a header."""
-        self._deliver(rows.select("file_name", "record"), "text", {"lineSep": "\n"})
+        self._deliver(rows.select("file_name", "record"), "text", {})
 
     def count_records(self) -> DataFrame:
         """Read the deliveries back and count the ``escaped_record`` lines in each."""
         paths = [f"{self.folder}/{name}" for name in self.delivered()]
         lines = self._spark.read.text(paths, lineSep="\n")
-        file_name = F.regexp_extract("_metadata.file_path", r"/([^/]+?)(?:/part-[^/]+)?$", 1)
         trailing_backslashes = F.length("value") - F.length(F.rtrim("value", F.lit("\\")))
-        return lines.groupBy(file_name.alias("file_name")).agg(
+        return lines.select("_metadata.file_name", "value").groupBy("file_name").agg(
             F.count_if(trailing_backslashes % 2 == 0).alias("file_records")
         )
 
-    def _deliver(self, rows: DataFrame, file_format: str, options: Mapping[str, str]) -> None:
+    def _deliver(self, rows: DataFrame, file_format: str, options: Mapping[str, str], header: str = "") -> None:
         missing = rows.where(~F.col("file_name").isin(self.delivered()))
-        in_order = missing.hint("rebalance", "file_name").sortWithinPartitions(*[f"`{name}`" for name in rows.columns])
+        in_order = missing.orderBy(*[f"`{name}`" for name in rows.columns])
         with Scratch(self._spark, self.folder) as scratch:
             drafts = f"{scratch.folder}/drafts"
-            in_order.write.save(drafts, file_format, partitionBy="file_name", **options)
-            for draft in scratch.names(drafts):
-                parts = scratch.names(f"{drafts}/{draft}")
-                source = f"{drafts}/{draft}/{parts[0]}" if len(parts) == 1 else f"{drafts}/{draft}"
-                scratch.move(source, f"{self.folder}/{unquote(draft.removeprefix('file_name='))}")
+            in_order.write.save(drafts, file_format, partitionBy="file_name", lineSep="\n", **options)
+            run_together(self._spark, [partial(self._finish, drafts, draft, header) for draft in scratch.names(drafts)])
+
+    def _finish(self, drafts: str, draft: str, header: str) -> None:
+        folder = f"{drafts}/{draft}"
+        parts = [f"{folder}/{name}" for name in sorted(self._storage.names(folder), key=_part_order)]
+        self._storage.concatenate(header.encode(), parts, f"{folder}/whole")
+        self._storage.move(f"{folder}/whole", f"{self.folder}/{unquote(draft.removeprefix('file_name='))}")

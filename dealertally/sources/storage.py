@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+from contextlib import closing, suppress
+
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# How Hadoop prints the status of a file; the groups are its name and the time of its last change.
+_FILE_STATUS = r"(?s)^[^{]*\{path=.*/([^/]+); isDirectory=false; length=.*?; modification_time=(\d+);"
 
 
 class Storage:
-    """The file system that holds ``location``. Only names and sizes pass through here, never rows."""
+    """The file system that holds ``location``. No file's content ever enters Python."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._spark = spark
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._path = self._hadoop.fs.Path
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self, path: str) -> str:
@@ -26,6 +36,24 @@ class Storage:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def hidden_files(self, folder: str) -> list[str]:
+        """The files that ``names`` and Spark's readers leave out."""
+        statuses = self._files.listStatus(self._path(folder), self._hadoop.fs.GlobFilter("[_.]*"))
+        return sorted(status.getPath().getName() for status in statuses if status.isFile())
+
+    def listing(self, folder: str) -> DataFrame:
+        """The ``name`` and ``modified`` time of all files in a folder. The list never leaves the JVM."""
+        jvm, statuses = self._spark._jvm, self._files.listStatus(self._path(folder))
+        objects = self._spark.sparkContext._gateway.new_array(jvm.java.lang.Object, len(statuses))
+        jvm.java.lang.System.arraycopy(statuses, 0, objects, 0, len(statuses))
+        collections = jvm.org.apache.commons.collections4
+        to_string = collections.TransformerUtils.stringValueTransformer()
+        printed = collections.CollectionUtils.collect(jvm.java.util.Arrays.asList(objects), to_string)
+        lines = self._spark._jsparkSession.createDataset(printed, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+        name, millis = (F.regexp_extract("value", _FILE_STATUS, group) for group in (1, 2))
+        files = DataFrame(lines, self._spark).where(name != "")
+        return files.select(name.alias("name"), F.timestamp_millis(millis.cast("long")).alias("modified"))
+
     def size(self, path: str) -> int:
         """Bytes in a file, or in all files under a folder."""
         return self._files.getContentSummary(self._path(path)).getLength()
@@ -37,3 +65,28 @@ class Storage:
         """Rename in one step; an existing target is never replaced."""
         if self.exists(target) or not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
+
+    def concatenate(self, head: bytes, parts: Sequence[str], target: str) -> None:
+        """Make a file of ``head`` and all ``parts``, which it may use up. All lie in one folder of drafts.
+
+        HDFS only relinks the parts' blocks, except in an encryption zone. Otherwise their bytes are streamed.
+        """
+        if head:
+            with closing(self._files.create(self._path(f"{target}.head"))) as output:
+                output.write(head)
+            parts = [f"{target}.head", *parts]
+        if self._files.hasPathCapability(self._path(target), "fs.capability.paths.concat"):
+            sources = self._spark.sparkContext._gateway.new_array(self._path, len(parts))
+            sources[:] = [self._path(part) for part in parts]
+            self.copy([], target)
+            with suppress(IllegalArgumentException):
+                self._files.concat(self._path(target), sources)
+                return
+        self.copy(parts, target)
+
+    def copy(self, sources: Sequence[str], target: str) -> None:
+        """Stream the bytes of the sources, one after the other, into one file."""
+        with closing(self._files.create(self._path(target))) as output:
+            for source in sources:
+                with closing(self._files.open(self._path(source))) as content:
+                    self._hadoop.io.IOUtils.copyBytes(content, output, 2**20)
