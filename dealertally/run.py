@@ -39,19 +39,28 @@ class Run:
     def with_settings(self, **changes) -> Run:
         return replace(self, settings=replace(self.settings, **changes))
 
-    def for_periods(self, periods: Iterable[str]) -> Run:
+    def for_periods(self, periods: Iterable[str | None]) -> Run:
         return self.with_settings(periods=tuple(periods))
 
     def in_scope(self, rows: DataFrame) -> DataFrame:
         """The rows of this run's periods."""
         periods = self.settings.periods
-        return rows if periods is None else rows.where(F.col("period").isin(list(periods)))
+        if periods is None:
+            return rows
+        named = F.col("period").isin([period for period in periods if period is not None])
+        return rows.where(named | F.col("period").isNull() if None in periods else named)
 
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace this run's periods of a report with ``rows`` and return them as stored."""
         self.warehouse.replace_partitions(table, self.in_scope(rows), self.settings.periods)
+        self.warehouse.mark_built(table, self.settings.periods or ())
         return self.stored(table)
 
+    def unbuilt(self, table: Table, periods: Iterable[str | None]) -> list[str | None]:
+        """Those of the periods for which a report has never been built."""
+        built = set(self.warehouse.built_partitions(table))
+        return [period for period in periods if period not in built]
+
     def stored(self, table: Table) -> DataFrame:
         """This run's periods of a stored report."""
         return self.warehouse.read(table, self.settings.periods)

@@ -17,7 +17,7 @@ class Settings:
         source_format: Spark data source of the exports, which is also their file extension. With
             ``table``, a job's ``source_dir`` names a catalog database.
         further_dimensions: Other exports to stage, publish and copy for BI, with the columns they have.
-        event_type_table: One of those whose ``eventtypeid`` column lists the events that may be reported.
+        registered_events_only: Report only events that ``event_types`` lists. The two extract jobs always do.
         inbox: Folder of JSON approval e-mails; ``None`` reads the ``approval_emails`` export.
         sender: Names the sending system in the dealer extracts.
         currency: Currency code in the payment file.
@@ -37,7 +37,7 @@ class Settings:
     warehouse: str | None = None
     source_format: str = "parquet"
     further_dimensions: tuple[str, ...] = ()
-    event_type_table: str | None = None
+    registered_events_only: bool = False
     inbox: str | None = None
     sender: str = "DEALERTALLY"
     currency: str = "GBP"
@@ -60,8 +60,6 @@ class Settings:
             raise ValueError("run_time needs a time zone")
         if isinstance(self.periods, str):
             raise TypeError("periods is a tuple of labels, not a single label")
-        if self.event_type_table and self.event_type_table not in self.further_dimensions:
-            raise ValueError("event_type_table must be one of further_dimensions")
 
     @property
     def run_date(self) -> date:

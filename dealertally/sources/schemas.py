@@ -51,6 +51,7 @@ SCHEMAS = {
         {_text_slots("genericattribute", *range(1, 8))}, genericnumber1 {RATE}, genericnumber2 int""",
     "category_classifiers": f"""
         categoryclassifiersseq bigint, classifierseq bigint, tree_name string, {_RECORDED}""",
+    "event_types": f"datatypeseq bigint, eventtypeid string, description string, {_RECORDED}",
     "approval_emails": "source_file string, landed_ts timestamp, content string",
     "run_triggers": "run_id bigint, period_name string, period_type string, run_timestamp timestamp",
     "holiday_calendar": "calendar_date date, holidayflag string",

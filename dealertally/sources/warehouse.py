@@ -17,18 +17,18 @@ from dealertally.sources.storage import Storage
 # Spark files null and empty text under one folder name; empty text gets its own to stay apart.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _EMPTY_FOLDER = "__EMPTY__"
+_WHOLE_COLUMN, _WHOLE_FOLDER = "table_copy", "current"
 
 Partition = str | None
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table's path under the warehouse root, its columns as DDL, and how its rows are laid out."""
+    """A stored table's path under the warehouse root, its columns as DDL, and its partition column."""
 
     name: str
     ddl: str
     partition_by: str | None = None
-    sort_by: tuple[str, ...] = ()
 
     @classmethod
     def like(cls, name: str, rows: DataFrame, partition_by: str | None = None) -> Table:
@@ -53,7 +53,9 @@ class Warehouse:
     """Reads and writes the tables under ``root``. Each table has one writer at a time.
 
     Every write can be repeated without doubling rows. A partition is written aside and then renamed
-    into place, so one that exists is complete. Only tables that were created here are ever overwritten.
+    into place, so one that exists is complete and a failed write leaves the old rows. For that reason a
+    table without partitions of its own is stored as a single one. Only tables that were created here are
+    ever overwritten.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -68,6 +70,17 @@ class Warehouse:
         """The partition values that have rows, as text. No file is opened to find them."""
         return [value for value, folder in self._folders(table).items() if self.storage.size(folder)]
 
+    def built_partitions(self, table: Table) -> list[Partition]:
+        """Like ``partitions``, with those that were cleared or marked as built although they have no rows."""
+        return list(self._folders(table))
+
+    def mark_built(self, table: Table, partitions: Collection[Partition]) -> None:
+        """Give each of the partitions a folder, so that one without rows differs from one never built."""
+        escape = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+        for value in set(partitions).difference(self.built_partitions(table)):
+            name = {None: _NULL_FOLDER, "": _EMPTY_FOLDER}.get(value, value)
+            self.storage.make_folder(f"{self.path(table)}/{table.partition_by}={escape(name)}")
+
     def partition_rows(self, table: Table) -> DataFrame:
         """``partitions`` as a one-column DataFrame."""
         values = F.lit(self.partitions(table)).cast("array<string>")
@@ -75,7 +88,7 @@ class Warehouse:
 
     def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The whole table or some partitions of it; a table that was never written has no rows."""
-        path = self.path(table)
+        path = self.path(table) if table.partition_by else f"{self.path(table)}/{_WHOLE_COLUMN}={_WHOLE_FOLDER}"
         if partitions is not None:
             folders = list(self._folders(table, partitions).values())
         else:
@@ -90,7 +103,8 @@ class Warehouse:
         if table.partition_by:
             self.replace_partitions(table, rows, None)
         else:
-            self._write(table, rows)
+            whole = Table(table.name, f"{table.ddl}, {_WHOLE_COLUMN} string", _WHOLE_COLUMN)
+            self.replace_partitions(whole, rows.withColumn(_WHOLE_COLUMN, F.lit(_WHOLE_FOLDER)), [_WHOLE_FOLDER])
         return self.read(table)
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Collection[Partition] | None) -> None:
@@ -137,8 +151,6 @@ class Warehouse:
         if rebalance:
             # Gathers a small partition into one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", table.partition_by)
-        if table.sort_by:
-            rows = rows.sortWithinPartitions(*filter(None, [table.partition_by]), *table.sort_by)
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(table), mode="overwrite", partitionBy=table.partition_by)
 

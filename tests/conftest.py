@@ -56,13 +56,14 @@ def bare_tables(spark, tmp_path):
 
 @pytest.fixture
 def tables(bare_tables):
-    """Partner IP_1, two months, one week and one ledger code, but no facts yet."""
+    """Partner IP_1, two months, one week, one ledger code and one event, but no facts yet."""
     return (
         bare_tables.partner()
         .period(MARCH, "2026-03-01", "2026-04-01")
         .period(APRIL, "2026-04-01", "2026-05-01")
         .period(WEEK, "2026-04-22", "2026-04-29")
         .ledger_code()
+        .event_type("ET_CONN_UPFR")
     )
 
 

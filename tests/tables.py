@@ -119,6 +119,10 @@ class Tables:
             self.entry("CREDIT MAPPINGS", name=credit_type, genericattribute5=service, **slots, **given)
         return self
 
+    def event_type(self, name, **given):
+        row = {"datatypeseq": len(self.rows["event_types"]), "eventtypeid": name}
+        return self.add("event_types", {**_LIVE, **row}, given)
+
     def ledger_code(self, group="EG", code="GL1", vat_code=1, **given):
         return self.entry(
             "GL STRINGS", genericattribute1=group, genericattribute4=code, genericnumber2=vat_code, **given

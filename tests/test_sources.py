@@ -64,6 +64,15 @@ def test_a_failed_rerun_leaves_the_report_as_it_was(warehouse, rows, periods):
     assert values(warehouse.read(REPORT)) == [("May", 1)]
 
 
+def test_a_failed_full_refresh_leaves_the_old_rows_and_an_empty_one_none(warehouse, rows):
+    table = Table("whole", REPORT.ddl)
+    warehouse.replace(table, rows(("May", 1)))
+    with pytest.raises(Exception, match="stopped by the test"):
+        warehouse.replace(table, _failing(rows(("May", 2))))
+    assert values(warehouse.read(table)) == [("May", 1)]
+    assert warehouse.replace(table, rows(("May", 2)).limit(0)).isEmpty()
+
+
 def test_a_folder_with_somebody_elses_files_is_never_overwritten(warehouse, rows):
     theirs = Path(warehouse.path(REPORT), "period=May", "notes.txt")
     theirs.parent.mkdir(parents=True)
