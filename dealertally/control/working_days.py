@@ -12,6 +12,7 @@ from dealertally.operators.joins import lookup_join
 from dealertally.run import Run
 from dealertally.settings import DEFAULTS, Settings
 from dealertally.sources.inbox import landed_files
+from dealertally.sources.scratch import cut_lineage
 
 OFFICE_ZONE = "Europe/London"
 CUT_OFF = time(13, 30)
@@ -45,7 +46,8 @@ def with_calendar_position(rows: DataFrame, calendar: DataFrame, day: Column, na
     eve = working_days.select(F.date_sub(F.min("calendar_date"), 1)).scalar()
     last = working_days.select(F.max("calendar_date")).scalar()
     within_calendar = rows.withColumn("_day", F.when(day.isNotNull(), F.least(F.greatest(day, eve), last)))
-    return lookup_join(within_calendar, _day_index(working_days, name), "_day").drop("_day")
+    # The days are stored first, so that their real size decides whether they are broadcast.
+    return lookup_join(within_calendar, cut_lineage(_day_index(working_days, name)), "_day").drop("_day")
 
 
 def start_times(arrivals: DataFrame, calendar: DataFrame) -> DataFrame:

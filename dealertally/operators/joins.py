@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import itertools
 import re
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealertally.sources.storage import Storage
-
 # Rows take about this many times more room in memory than in compressed columnar files.
 _EXPANSION = 8
 _NO_PARTITION_LIMIT = 2**31 - 1
@@ -28,10 +24,14 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def _files_within(rows: DataFrame, limit: float) -> bool:
-    """Whether ``rows`` is made from files, and those hold no more than ``limit`` bytes together."""
-    files = [unquote(uri) for uri in rows.inputFiles()]
-    sizes = (Storage(rows.sparkSession, file).size(file) for file in files)
-    return bool(files) and all(so_far <= limit for so_far in itertools.accumulate(sizes))
+    """Whether ``rows`` is made from files, and its inputs hold no more than ``limit`` bytes together.
+
+    Spark added up the sizes when it listed the inputs, so no file is looked at again.
+    """
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    inputs = [leaves.apply(number) for number in range(leaves.size())]
+    from_files = any(source.nodeName() == "LogicalRelation" for source in inputs)
+    return from_files and sum(source.stats().sizeInBytes() for source in inputs) <= limit
 
 
 def fits_broadcast(table: DataFrame) -> bool:
