@@ -26,5 +26,6 @@ WITH lines AS (
     FROM typed_details
     GROUP BY ALL
 )
-SELECT * REPLACE (coalesce(addon_name, addon_value::VARCHAR) AS addon_name), 0 AS is_posted, 0 AS is_finalized
+SELECT * REPLACE (coalesce(addon_name, addon_value::VARCHAR) AS addon_name), 0 AS is_posted, 0 AS is_finalized,
+       TIMESTAMPTZ '2026-05-20 08:00:00+00' AS modified_ts
 FROM lines

@@ -14,7 +14,7 @@ from dealertally.dimensions.partners import with_partner
 from dealertally.dimensions.periods import latest_periods, period_dates
 from dealertally.functions.money import MONEY
 from dealertally.functions.text import code, fits
-from dealertally.operators.joins import lookup_join
+from dealertally.operators.joins import fits_broadcast, lookup_join
 from dealertally.run import Run
 from dealertally.settings import DEFAULTS, Settings
 from dealertally.sources.schemas import TRANSACTION_KEY
@@ -57,46 +57,64 @@ def detail_rows(run: Run) -> DataFrame:
     """
     settings = run.settings
     stamps = {"week_in_year": F.lit(settings.run_date.isocalendar().week), "modified_ts": F.lit(settings.run_time)}
-    return DEALER_DETAILS.conform(_join_sales(run, _payable_credits(run, named=True)).withColumns(stamps))
+    return DEALER_DETAILS.conform(_paired(run, _named(run, _payable_credits(run)), _sales(run)).withColumns(stamps))
 
 
 def aggregate_details(
     run: Run,
     grain: Sequence[str],
+    details: DataFrame | None = None,
     *,
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
+    sale_maxima: Sequence[str] = (),
     others: Sequence[Column] = (),
     credits_where: Column | str = "true",
     sales_where: Column | str = "true",
 ) -> DataFrame:
-    """What grouping ``detail_rows`` by ``grain`` would give, without forming those rows.
+    """Group stored ``details`` by ``grain`` or, without any, give the same straight from the exports.
 
-    The credits of a transaction are folded before they meet its sales. That halves the join, and a key
-    that is repeated many times on both sides costs the sum of its rows, not their product.
+    In that case the credits and the sales of a transaction are each folded to the columns of ``grain``
+    before they meet, and sums are multiplied by the number of sales. Rows that the result does not tell
+    apart are therefore never paired, however often a key is repeated on both sides.
 
     Args:
         sums: Expressions over a credit's columns, including its ``type_code``, to add up.
         maxima: Likewise, to take the greatest of.
-        others: Aggregates over the sale's columns that repeated rows don't change.
+        sale_maxima: Columns of the sale to take the greatest of.
+        others: Aggregates over the transaction key that repeated rows don't change.
         credits_where: Keeps only the details whose credit or mapping meets it.
         sales_where: Keeps only the details whose sale meets it.
     """
     sums, maxima = sums or {}, maxima or {}
     totals = [*[F.sum(name).alias(name) for name in sums], *[F.max(name).alias(name) for name in maxima]]
-    credits = _payable_credits(run, named="partner_name" in grain).where(credits_where)
-    credit_grain = [column for column in credits.columns if column in (*TRANSACTION_KEY, *grain)]
-    if any(column in grain for column in _DATES_BY_KIND):
-        credit_grain.append("date_kind")
-    folded = credits.withColumns({**sums, **maxima}).groupBy(*credit_grain).agg(*totals)
-    return _join_sales(run, folded).where(sales_where).groupBy(*grain).agg(*totals, *others)
+    sale_totals = [F.max(name).alias(name) for name in sale_maxima]
+    if details is not None:
+        rows = details.where(credits_where).where(sales_where).withColumn("type_code", code("credit_type"))
+        return rows.withColumns({**sums, **maxima}).groupBy(*grain).agg(*totals, *sale_totals, *others)
+
+    needed = {*TRANSACTION_KEY, *grain}
+    needed |= {column for kind, day in _DATES_BY_KIND.items() if kind in grain for column in ("date_kind", day)}
+
+    def folded(rows: DataFrame, *aggregates: Column) -> DataFrame:
+        kept = [column for column in rows.columns if column in needed or column == "partner_code"]
+        return rows.groupBy(*kept).agg(*aggregates)
+
+    credits = _payable_credits(run).where(credits_where).withColumns({**sums, **maxima})
+    if not fits_broadcast(run.exports["participants"]):
+        # The names then come by a shuffle on the partner, which should move folded rows only.
+        credits = folded(credits, *totals)
+    sales = folded(_sales(run).where(sales_where), F.count("*").alias("sales"), *sale_totals)
+    rows = _paired(run, folded(_named(run, credits), *totals), sales)
+    rows = rows.withColumns({name: F.col(name) * F.col("sales") for name in sums})
+    return rows.groupBy(*grain).agg(*totals, *sale_totals, *others)
 
 
 def reported_mapping(run: Run) -> DataFrame:
     """The mapping entries under which credits are reported."""
     mapping = credit_mapping(run.exports)
-    if run.settings.event_type_table:
-        known_events = run.exports[run.settings.event_type_table].selectExpr("eventtypeid AS event_type")
+    if run.settings.registered_events_only:
+        known_events = run.exports["event_types"].selectExpr("eventtypeid AS event_type")
         mapping = mapping.join(known_events, "event_type", "left_semi")
     return mapping.select("event_type", "credit_type", "lob", "bus_service_type", "business_type")
 
@@ -107,12 +125,10 @@ def reported_periods(run: Run) -> DataFrame:
     return period_dates(latest_periods(versions) if run.settings.latest_period_only else versions)
 
 
-def _payable_credits(run: Run, named: bool) -> DataFrame:
+def _payable_credits(run: Run) -> DataFrame:
     """The credit's half of a detail row."""
     credits = run.in_scope(run.exports["credits"]).where(~is_unreported_credit())
     credits = lookup_join(credits, reported_mapping(run), ["event_type", "credit_type"], "inner")
-    if named:
-        credits = with_partner(credits, run.exports["participants"], "partner_name")
     type_code = F.col("type_code")
     date_kind = (
         F.when(type_code.isin(rules.ADJUSTMENT_TYPES), "adjustment_date")
@@ -120,30 +136,39 @@ def _payable_credits(run: Run, named: bool) -> DataFrame:
         .otherwise("connection_dt")
     )
     return (
-        credits.drop("partner_code", "feed")
+        credits.drop("feed")
         .withColumn("type_code", code("credit_type"))
         .withColumns({"date_kind": date_kind, "connections": _connections(run.settings.sub_brand)})
     )
 
 
-def _join_sales(run: Run, credits: DataFrame) -> DataFrame:
-    """Add period and sale. The sales come last, so that their layout by key serves a following groupBy."""
-    dated = lookup_join(credits, reported_periods(run), "period")
-    sales = (
-        run.in_scope(run.exports["sales_activity"])
-        .where(~is_legacy_sale())
-        .withColumnsRenamed({"compensation_date": "event_date", "value": "sale_value"})
-    )
+def _named(run: Run, credits: DataFrame) -> DataFrame:
+    """Replace the credited partner's code by its name."""
+    return with_partner(credits, run.exports["participants"], "partner_name").drop("partner_code")
+
+
+def _sales(run: Run) -> DataFrame:
+    """The sale's half of a detail row."""
     derived = {
         "connection_id": F.concat("order_id", F.lit("/"), "line_number"),
         "topup_date": F.when(is_event(rules.TOPUP), F.col("event_date")),
         "first_name": F.trim("first_name"),
         "last_name": F.trim("last_name"),
     }
-    if "date_kind" in credits.columns:
-        derived |= {kind: F.when(F.col("date_kind") == kind, F.col(day)) for kind, day in _DATES_BY_KIND.items()}
+    return (
+        run.in_scope(run.exports["sales_activity"])
+        .where(~is_legacy_sale())
+        .withColumnsRenamed({"compensation_date": "event_date", "value": "sale_value"})
+        .withColumns(derived)
+    )
+
+
+def _paired(run: Run, credits: DataFrame, sales: DataFrame) -> DataFrame:
+    """Add period and sale. The sales come last, so that their layout by key serves a following groupBy."""
     # Both sides grow with the business, so neither is broadcast, however well its files compress.
-    return dated.join(sales.hint("merge"), TRANSACTION_KEY).withColumns(derived)
+    rows = lookup_join(credits, reported_periods(run), "period").join(sales.hint("merge"), TRANSACTION_KEY)
+    dated = {kind: day for kind, day in _DATES_BY_KIND.items() if {"date_kind", day} <= set(rows.columns)}
+    return rows.withColumns({kind: F.when(F.col("date_kind") == kind, F.col(day)) for kind, day in dated.items()})
 
 
 def _connections(sub_brand: str | None) -> Column:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from dealertally.functions.periods import is_monthly, month_number, month_start
 from dealertally.operators.joins import lookup_join
 from dealertally.reports.statement import of_service, statement_rows
 from dealertally.run import Run
+from dealertally.session import run_together
 from dealertally.settings import DEFAULTS, Settings
 from dealertally.sources.outbox import Outbox
 from dealertally.sources.warehouse import Table
@@ -31,6 +33,7 @@ _LAYOUT = [
     ("addon_date", "date", "Add-On Date"),
     ("imei1", "string", "IMEI1"),
     ("imei2", "string", "IMEI2"),
+    ("topup_date", "date", "PrePay TopUp Date"),
     ("txn_ref_no", "string", "PrePay Topup Ref"),
     ("event_type", "string", "Event Type"),
     ("iccid", "string", "ICCID"),
@@ -96,20 +99,18 @@ class DealerExtract:
         }
         return self.table.conform(of_service(statement, self.service).where(due).withColumns(merged))
 
-    def deliver(self, run: Run, request_id: str) -> DataFrame:
-        """Write a file for each of the run's stored periods and return their rows with its name.
-
-        Asking again under the same ``request_id`` draws no new number and writes only missing files.
-        """
-        stored = run.stored(self.table)
-        requests = run.in_scope(run.warehouse.partition_rows(self.table)).select(
+    def requests(self, run: Run) -> DataFrame:
+        """A request for a file number for each of the run's stored periods."""
+        return run.in_scope(run.warehouse.partition_rows(self.table)).select(
             "period",
-            F.lit(request_id).alias("request_id"),
             F.lit(self.file_pattern).alias("extract_name"),
             month_number(month_start(F.col("period"))).alias("extract_month"),
         )
-        numbered = Counters(run.warehouse).draw(requests, [F.col("period")])
-        named = lookup_join(stored, numbered.select("period", numbered_file_name().alias("file_name")), "period")
+
+    def write(self, run: Run, numbered: DataFrame) -> DataFrame:
+        """Write the missing files of the ``numbered`` requests, and return the rows with their file's name."""
+        own = numbered.where(F.col("extract_name") == self.file_pattern).withColumn("file_name", numbered_file_name())
+        named = lookup_join(run.stored(self.table), own.select("period", "file_name"), "period")
         Outbox(run.warehouse, self.name).write_csv(named, self.headers)
         return named.select("period", "file_name", *self.headers)
 
@@ -118,16 +119,27 @@ PAYM_EXTRACT = DealerExtract("PAYM", without=("topup_bonus", "revshare_bonus", "
 PAYG_EXTRACT = DealerExtract("PAYG")
 
 
+def deliver_extracts(run: Run, extracts: Sequence[DealerExtract], request_id: str) -> list[DataFrame]:
+    """Write a file for each extract and stored period of the run, and return each extract's rows.
+
+    Asking again under the same ``request_id`` draws no new number and writes only missing files.
+    """
+    requests = reduce(DataFrame.unionByName, [extract.requests(run) for extract in extracts])
+    numbered = Counters(run.warehouse).draw(requests.withColumn("request_id", F.lit(request_id)), [F.col("period")])
+    return run_together(run.spark, [partial(extract.write, run, numbered) for extract in extracts])
+
+
 def _export(run: Run, extract: DealerExtract) -> DataFrame:
-    run.store(extract.table, extract.rows(statement_rows(run), run.settings.sender))
-    return extract.deliver(run, request_id=run.settings.run_time.isoformat())
+    statement = statement_rows(run.with_settings(registered_events_only=True))
+    run.store(extract.table, extract.rows(statement, run.settings.sender))
+    return deliver_extracts(run, [extract], request_id=run.settings.run_time.isoformat())[0]
 
 
 def dealer_extract_paym(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Export the pay-monthly statement as one numbered CSV file per month."""
+    """Export the pay-monthly statement of registered events as one numbered CSV file per month."""
     return _export(Run.open(spark, source_dir, settings), PAYM_EXTRACT)
 
 
 def dealer_extract_payg(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Export the prepaid statement as one numbered CSV file per month."""
+    """Export the prepaid statement of registered events as one numbered CSV file per month."""
     return _export(Run.open(spark, source_dir, settings), PAYG_EXTRACT)

@@ -3,14 +3,12 @@
 import csv
 from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
-from dealertally.reports.commission import commission_summary_paym, volume_bonus_rows
+from dealertally.reports.commission import commission_summary_payg, commission_summary_paym, volume_bonus_rows
 from dealertally.reports.details import DEALER_DETAILS, dealer_details
 from dealertally.reports.economics import contract_economics
-from dealertally.reports.extracts import dealer_extract_paym
+from dealertally.reports.extracts import dealer_extract_payg, dealer_extract_paym
 from dealertally.reports.statement import dealer_statement
 from dealertally.reports.summary import dealer_summary
 from tests.tables import APRIL, MARCH, utc, values
@@ -49,12 +47,14 @@ def test_a_second_version_of_a_period_doubles_its_rows_unless_told_otherwise(tab
     assert values(run_job(dealer_details, latest_period_only=True), "period_end_date") == ["2026-04-30"]
 
 
-def test_an_event_type_table_limits_the_reported_events(tables, run_job):
-    for event in ("ET_CONN_UPFR", "ET_RETIRED"):
+def test_the_extracts_and_on_request_all_dealer_reports_leave_out_unregistered_events(tables, run_job):
+    events = ["ET_CONN_UPFR", "ET_REMOVED", "ET_UNKNOWN"]
+    for event in events:
         tables.mapping(TARIFF, event=event).sale(event_type=event).credit(event_type=event)
-    pq.write_table(pa.table({"eventtypeid": ["ET_CONN_UPFR"] * 2}), f"{tables.write()}/event_types.parquet")
-    details = run_job(dealer_details, further_dimensions=("event_types",), event_type_table="event_types")
-    assert values(details, "event_type") == ["ET_CONN_UPFR"]
+    tables.event_type("ET_CONN_UPFR").event_type("ET_REMOVED", removedate="2021-01-01").event_type("et_unknown")
+    assert values(run_job(dealer_details), "event_type") == events
+    assert values(run_job(dealer_details, registered_events_only=True), "event_type") == events[:2]
+    assert values(run_job(dealer_extract_paym), "event_type") == events[:2]
 
 
 def test_a_rerun_takes_in_late_credits_of_its_own_period_only(tables, warehouse, run_job):
@@ -126,6 +126,35 @@ def test_extract_files_are_numbered_per_month_and_a_retry_keeps_its_number(table
     )
 
 
+def test_the_prepaid_file_adds_topup_revenue_share_and_rebate(tables, warehouse, run_job):
+    topup = {"event_type": "ET_PAYG_NONITU", "feed": "PAYG"}
+    amounts = {"CT_PAYG_NONITU_TOPUP1": 4, "CT_PAYG_NONITU_REVSHARE": 0.5, "CT_PAYG_ITU_REBATE": 2}
+    tables.event_type("ET_PAYG_NONITU").mapping(*amounts, event="ET_PAYG_NONITU", service="PAYG").sale(**topup)
+    for credit_type, amount in amounts.items():
+        tables.credit(credit_type, amount, **topup)
+    tables.mapping(TARIFF).sale().credit()
+    assert values(run_job(dealer_extract_payg), "file_name", "topup_date", "total_payment") == [
+        ("DEALER_DETAILED_STATEMENT_PAYG_042026_0001.csv", "2026-04-11", 6.5)
+    ]
+    [path] = Path(warehouse.root, "outbox").rglob("*.csv")
+    header, line = csv.reader(path.read_text().splitlines())
+    assert list(zip(header, line, strict=True))[-5:-2] == [
+        ("Topup Bonus", "4.0000"), ("Revshare", "0.5000"), ("Rebate", "2.0000")
+    ]
+    assert (header[10:12], line[11]) == (["IMEI2", "PrePay TopUp Date"], "2026-04-11")
+
+
+def test_the_prepaid_summary_counts_statement_lines_that_are_paid_here(tables, run_job):
+    tables.mapping(TARIFF).sale().credit(amount=99).mapping(TARIFF, event="ET_PAYG_ADJ", lob="ITU", service="PAYG")
+    for order, amount, source in (("A", 3, "Till"), ("B", 4, "Till"), ("C", 50, "Business Paid")):
+        adjustment = {"order_id": order, "event_type": "ET_PAYG_ADJ"}
+        tables.sale(data_source=source, **adjustment).credit(amount=amount, **adjustment)
+    summary = run_job(commission_summary_payg)
+    assert values(summary, "bus_service_type", "lob_label", "volume", "tariff_bonus", "total_payment", "vb_flag") == [
+        ("PAYG", "ITU - ET_PAYG_ADJ", 2, 7, 7, None)
+    ]
+
+
 def test_commission_is_labelled_by_line_of_business_or_by_reason(tables, run_job):
     ended = {"disconnection_dt": "2026-04-20", "reason_code": "FRAUD"}
     for event, lob, sale in (

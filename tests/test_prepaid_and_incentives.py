@@ -5,6 +5,7 @@ from dealertally.reports.prepaid import (
     ENHANCED_REBATE,
     FIRST_TOPUP_CREDIT,
     payg_itu_commission,
+    payg_nonitu_commission,
     payg_rebates,
     topup_cohort,
 )
@@ -21,6 +22,13 @@ def test_scheme_commission_keeps_unknown_partners_and_drops_padded_codes(tables,
     ]
 
 
+def test_non_itu_commission_takes_its_own_deposits_of_the_prepaid_feed(tables, run_job):
+    share = {"deposit_name": "DR_MCAL_IP_PAYG_NonITU_RevShare", "earning_codes": "EC_PAYG_REVSHARE"}
+    tables.deposit(1.5, feed="PAYG", **share).deposit(-0.25, feed="PAYG", **share).deposit(70, feed="PAYM", **share)
+    tables.deposit(80, feed="PAYG", deposit_name="DR_MCAL_IP_PAYG_ITU_Total_Rebate", earning_codes="EC_IP_PAYG_REBATE")
+    assert values(run_job(payg_nonitu_commission)) == [(APRIL, "IP_1", "PAYG_NonITU_RevShare", "Shop 1", 1.25)]
+
+
 def test_rebates_count_every_credit_with_every_sale(tables, run_job):
     for order in ("O1", "O1", "O1", "no sale"):
         tables.credit(amount=2, order_id=order, feed="PAYG", credit_output_name=ENHANCED_REBATE)
