@@ -18,7 +18,7 @@ _MARKUP = "(?is)" + "|".join(
         r"<[!?][^<>]*+>",
     ]
 )
-_ENTITY = r"^&(#[0-9]{1,12}|#[xX][0-9a-fA-F]{1,12}|[a-zA-Z][a-zA-Z0-9]*);"
+_ENTITY = r"^&(#[0-9]+|#[xX][0-9a-fA-F]+|[a-zA-Z][a-zA-Z0-9]*);"
 
 
 @functools.cache
@@ -34,9 +34,9 @@ def _entity_table() -> str:
 
 def _character(entity: Column) -> Column:
     """What ``amp``, ``#39`` or ``#x27`` stands for; null for an unknown name."""
-    hexadecimal = F.conv(F.substr(entity, F.lit(3)), 16, 10)
-    digits = F.when(entity.ilike("#x%"), hexadecimal).when(entity.like("#%"), F.substr(entity, F.lit(2)))
-    number = digits.try_cast("bigint")
+    # Eight digits are already beyond the last code point, so further ones change nothing.
+    digits = F.regexp_extract(entity, r"^#[xX]?0*(\w{1,8})", 1)
+    number = F.when(entity.ilike("#x%"), F.conv(digits, 16, 10)).otherwise(digits).try_cast("bigint")
     table = F.from_json(F.lit(_entity_table()), "map<string,string>")
     is_code_point = number.between(1, 0x10FFFF) & ~number.between(0xD800, 0xDFFF)
     by_number = F.when(is_code_point, F.decode(F.unhex(F.lpad(F.hex(number), 8, "0")), "UTF-32"))

@@ -9,28 +9,29 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealertally.functions.money import total_or_zero
+from dealertally.functions.money import or_zero, total_or_zero
 from dealertally.functions.periods import is_monthly, month_start, shift_month
 from dealertally.run import Run
 from dealertally.settings import DEFAULTS, Settings
 from dealertally.sources.exports import once_across_feeds
 from dealertally.sources.scratch import Scratch, cut_lineage
 
+# How many earlier months describe a month. Every month of the history is an example, however old.
 LOOKBACK_MONTHS = 6
-TRAINING_MONTHS = 9
 
 # Errors below this many pounds are weighted alike, or a perfect fit would get an infinite weight.
 _NEGLIGIBLE = 1.0
 
 
 def partner_histories(deposits: DataFrame, month: date) -> DataFrame:
-    """Per partner with deposits before ``month``: its ``earlier`` monthly amounts, newest first."""
+    """Per partner with deposits before ``month``: all its ``earlier`` monthly amounts, newest first."""
     back = F.col("months_back")
 
     def amount(months_back: int) -> Column:
         return total_or_zero(F.when(back == months_back, F.col("amount")))
 
-    earlier = [amount(months_back).cast("double") for months_back in range(1, LOOKBACK_MONTHS + TRAINING_MONTHS + 1)]
+    months = F.sequence(F.lit(1), F.col("age") + LOOKBACK_MONTHS)
+    earlier = F.transform(months, lambda months_back: or_zero(F.try_element_at("earlier", months_back)))
     return (
         once_across_feeds(deposits.where(is_monthly(F.col("period")) & F.col("partner_code").isNotNull()))
         .groupBy("partner_code", "period")
@@ -42,9 +43,10 @@ def partner_histories(deposits: DataFrame, month: date) -> DataFrame:
             amount(1).alias("last_amount"),
             amount(0).alias("actual_amount"),
             F.max(back).alias("age"),
-            F.array(*earlier).alias("earlier"),
+            F.map_from_entries(F.collect_list(F.struct(back, F.col("amount").cast("double")))).alias("earlier"),
         )
         .where("history_months > 0")
+        .withColumn("earlier", earlier)
     )
 
 
@@ -67,23 +69,31 @@ def _weighted_sum(features: Mapping[str, Column], weights: Mapping[str, float])
     return sum(features[name] * weight for name, weight in weights.items())
 
 
-def least_absolute_deviations(examples: DataFrame, label: str, passes: int = 8) -> dict[str, float]:
+def least_absolute_deviations(examples: DataFrame, label: str, tolerance: float = 1e-4) -> dict[str, float]:
     """Weights of the other columns whose sum comes closest to ``label`` in absolute error.
 
     Spark ML has no such loss, so this is iteratively reweighted least squares. Each pass is one
     aggregate that reduces the examples to the normal equations, a matrix as small as the feature list.
+    The fit ends with the first pass that lowers the error by less than the share ``tolerance``.
     """
     features = {name: F.col(name) for name in examples.columns if name != label}
-    products = [f"sum(_weight * {row} * {column})" for row in features for column in (*features, label)]
-    weights = dict.fromkeys(features, 1 / len(features))
-    for _ in range(passes):
-        error = F.abs(F.col(label) - _weighted_sum(features, weights))
-        sums = examples.withColumn("_weight", 1 / F.greatest(error, F.lit(_NEGLIGIBLE))).selectExpr(*products).first()
-        if sums[0] is None:
-            break
-        equations = np.reshape(sums, (len(features), -1))
+    products = [f"sum({row} * {column} / _error)" for row in features for column in (*features, label)]
+    weights, error_before = dict.fromkeys(features, 1 / len(features)), np.inf
+    while True:
+        errors = F.greatest(F.abs(F.col(label) - _weighted_sum(features, weights)), F.lit(_NEGLIGIBLE))
+        error, *sums = examples.withColumn("_error", errors).selectExpr("sum(_error)", *products).first()
+        if error is None or error >= (1 - tolerance) * error_before:
+            return weights
+        equations, error_before = np.reshape(sums, (len(features), -1)), error
         weights = dict(zip(features, np.linalg.lstsq(equations[:, :-1], equations[:, -1])[0].tolist(), strict=True))
-    return weights
+
+
+def training_examples(histories: DataFrame) -> DataFrame:
+    """Every month of every partner that has a month before it: its ``amount`` and its features."""
+    back = F.col("months_back")
+    months = histories.where("age > 1").withColumn("months_back", F.explode(F.sequence(F.lit(1), F.col("age") - 1)))
+    features = [feature.alias(name) for name, feature in _features(back).items()]
+    return months.select(F.element_at("earlier", back).alias("amount"), *features)
 
 
 def with_forecast(histories: DataFrame) -> DataFrame:
@@ -91,14 +101,8 @@ def with_forecast(histories: DataFrame) -> DataFrame:
 
     The fit is by absolute error, so that a few very large partners or one-off payments don't decide it.
     """
-    back = F.col("months_back")
-    examples = (
-        histories.withColumn("months_back", F.explode(F.sequence(F.lit(1), F.lit(TRAINING_MONTHS))))
-        .where(back < F.col("age"))
-        .select(F.element_at("earlier", back).alias("amount"), *[x.alias(name) for name, x in _features(back).items()])
-    )
     with Scratch(histories.sparkSession) as scratch:
-        weights = least_absolute_deviations(scratch.keep(examples), "amount")
+        weights = least_absolute_deviations(scratch.keep(training_examples(histories)), "amount")
     return histories.withColumn("forecast", _weighted_sum(_features(F.lit(0)), weights))
 
 

@@ -1,14 +1,17 @@
 """Sketches against exact answers, and models against outcomes that they have not seen."""
 
 from collections import defaultdict
+from datetime import date
 
 import numpy as np
 import pytest
 
+from dealertally import Run
 from dealertally.analytics.quantiles import QUANTILES, approx_credit_quantiles
 from dealertally.analytics.sims import approx_active_sims
+from dealertally.functions.periods import months_before
 from dealertally.models.clawback_risk import clawback_risk_model
-from dealertally.models.forecast import commission_forecast
+from dealertally.models.forecast import commission_forecast, partner_histories, training_examples
 from dealertally.models.segments import SHARES, partner_segments
 from tests.sql_check import run_sql
 from tests.tables import APRIL, MARCH, values
@@ -116,6 +119,18 @@ def test_the_forecast_is_finite_on_thin_history_and_does_not_see_its_month(table
     ]
 
 
+def test_every_month_with_a_past_teaches_the_forecast_however_old_it_is(spark, tables, run_job):
+    april = date(2026, 4, 1)
+    for number, period in enumerate(months_before(april, 24)):
+        tables.deposit(100 + number * 37 % 50, period=period)
+    histories = partner_histories(Run.open(spark, tables.write()).exports["deposits"], april)
+    assert training_examples(histories).count() == 23
+
+    [forecast] = values(run_job(commission_forecast), "forecast")
+    tables.deposit(900, period="August 2024 M")
+    assert values(run_job(commission_forecast), "forecast") != [pytest.approx(forecast, rel=0.01)]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_segments_are_tight(spark, data_dir, scale):
     segment, *shares = _arrays(partner_segments(spark, str(data_dir / scale)), "segment", *SHARES)

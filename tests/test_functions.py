@@ -107,6 +107,7 @@ def test_entities_decode_as_in_the_standard_library(check):
         "&#0;",
         "&#xD800;",
         "&#99999999;",
+        f"&#{'0' * 30}65; &#x{'0' * 30}42; &#{'9' * 30}; &#x{'F' * 30};",
         "&zzz; R&D &",
         "&Eacute;&rarr;;",
     ]
