@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 from dealertally.functions.money import TOTAL, or_zero
 from dealertally.functions.text import any_of, code
-from dealertally.operators.intervals import coverage, join_in_force, merge_stretches, with_newest_value
+from dealertally.operators.intervals import coverage, merge_stretches, ranges_in_force
 from dealertally.operators.joins import lookup_join
 from dealertally.reports.exceptions import candidate_rows
-from dealertally.reports.pricebook import BROADBAND_DEVICE, CHECKS, OFFER_KEY, VOICE_DEVICE, offers, with_offer
+from dealertally.reports.pricebook import (
+    BROADBAND_DEVICE,
+    CHECKS,
+    OFFER_KEY,
+    VOICE_DEVICE,
+    lookup_name,
+    offers,
+    with_offer,
+)
 from dealertally.rules import CONNECTION
 from dealertally.run import Run
 from dealertally.settings import DEFAULTS, Settings
@@ -23,14 +31,14 @@ _OFFER_TERMS = [
 _START, _END = "effective_start_dt", "effective_end_dt"
 
 
-def _bonus_prices(pricebook: DataFrame) -> DataFrame:
-    """Per offer and stretch of days: how many rows price its connection bonus, and the newest one's value."""
+def _bonus_prices(pricebook: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per offer and day of the sales: how many rows price its connection bonus, and the newest one's value."""
     is_bonus = F.when(F.col("lookup_name").isin(BROADBAND_DEVICE), F.col("device_prices")).otherwise(
         any_of(map(F.col, CHECKS))
     )
     prices = offers(pricebook).where(is_bonus).withColumnRenamed("value", "book_value")
-    stretches = coverage(prices, OFFER_KEY, _START, _END, {"price_rows": F.lit(True)})
-    return with_newest_value(stretches, prices, OFFER_KEY, _START, _END, "book_value")
+    days = with_offer(sales.withColumn("lookup_name", lookup_name()))
+    return ranges_in_force(days, prices, OFFER_KEY, "price_date", _START, _END, "book_value")
 
 
 def price_variance_audit(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -52,16 +60,17 @@ def price_variance_audit(spark: SparkSession, source_dir: str, settings: Setting
         .where(is_connection & lookup.isNotNull())
         .withColumn("bonus", bonus_due.otherwise("TARIFF"))
     )
+    prices = _bonus_prices(run.exports["pricebook"], run.in_scope(run.exports["sales_activity"]).where(is_connection))
     variance = (or_zero("paid") - F.col("book_value")).cast(TOTAL)
     status = F.when(variance > 0, "OVERPAID").when(variance < 0, "UNDERPAID").when(variance == 0, "AGREED")
     return (
         lookup_join(connections, bonuses, [*TRANSACTION_KEY, "bonus"])
         .transform(with_offer)
-        .transform(join_in_force, _bonus_prices(run.exports["pricebook"]), OFFER_KEY, "price_date")
+        .transform(lookup_join, prices, [*OFFER_KEY, "price_date"])
         .select(
             "period", "order_id", "line_number", "subline_number", "partner_code", "lookup_name", "tariff_code",
             "accounting_date",
-            or_zero("price_rows").alias("price_rows"),
+            or_zero("ranges").alias("price_rows"),
             "book_value",
             or_zero("paid").cast(TOTAL).alias("paid"),
             variance.alias("variance"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dealertally.operators.components import connected_components
 from dealertally.operators.hierarchy import ancestors
-from dealertally.operators.intervals import coverage, join_in_force, with_newest_value
+from dealertally.operators.intervals import coverage, join_in_force, ranges_in_force
 from dealertally.operators.merge import insert_missing, update_matched, upsert
 from dealertally.operators.numbering import MAX_WINDOW_ROWS, number_and_total
 from dealertally.sources.scratch import Scratch
@@ -51,15 +51,14 @@ def test_coverage_counts_the_ranges_over_each_day(frame):
 
 
 def test_the_range_that_started_last_gives_a_day_its_value(frame):
-    dice, days = random.Random(4), [date(2026, 1, 1) + timedelta(n) for n in range(12)]
-    ranges = [("a", dice.choice(days), dice.choice(days), dice.randrange(99)) for _ in range(60)]
-    table = frame("k start end v", ranges)
-    stretches = coverage(table, ["k"], "start", "end", {"n": F.lit(True)})
-    valued = with_newest_value(stretches, table, ["k"], "start", "end", "v")
-    found = join_in_force(frame("k day", [("a", day) for day in days]), valued, ["k"], "day")
-    assert values(found, "day", "v") == [
-        (str(day), max(((start, v) for _, start, end, v in ranges if start <= day < end), default=(None, None))[1])
-        for day in days
+    dice, days = random.Random(4), [date(2026, 1, 1) + timedelta(n) for n in range(40)]
+    days = [date(1900, 1, 1), *days, date(2200, 1, 1), date(9999, 12, 31)]
+    ranges = [("a", dice.choice(days), dice.choice([*days, None]), dice.randrange(99)) for _ in range(90)]
+    probes = frame("k day", [("a", day) for day in days] * 2 + [("a", None), ("b", days[3])])
+    found = ranges_in_force(probes, frame("k start end v", ranges), ["k"], "day", "start", "end", "v")
+    covering = {day: [(start, v) for _, start, end, v in ranges if end and start <= day < end] for day in days}
+    assert values(found.dropna(), "day", "ranges", "v") == [
+        (str(day), len(over), max(over)[1]) for day, over in covering.items() if over
     ]
 
 

@@ -2,6 +2,8 @@
 
 import re
 from contextlib import contextmanager
+from datetime import date, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -22,14 +24,16 @@ from dealertally.operators.merge import insert_missing
 from dealertally.payments.lines import payment_line_rows
 from dealertally.payments.outbound import outbound_rows
 from dealertally.reports.details import detail_rows
+from dealertally.reports.economics import contract_economics
 from dealertally.reports.exceptions import exception_rows
 from dealertally.reports.incentives import proposed_rows
 from dealertally.reports.prepaid import STANDARD_REBATE, payg_rebates, rebate_rows, topup_rows
 from dealertally.reports.statement import dealer_statement, statement_rows
 from dealertally.reports.summary import dealer_summary, summary_rows
 from dealertally.sources.outbox import Outbox
+from dealertally.sources.staging import publish_exports, stage_exports
 from dealertally.sources.warehouse import Table
-from tests.tables import APRIL, values
+from tests.tables import APRIL, MARCH, values
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_TASKS = {
@@ -126,11 +130,28 @@ def test_a_hot_key_on_the_right_of_a_left_join_is_split(spark, skewed, plan_of,
         assert "skew=true" in plan_of(pairs)
 
 
-def test_topups_are_the_same_when_their_credits_count_as_hot(april, monkeypatch):
-    plain = values(topup_rows(april))
+@pytest.mark.parametrize("build", [topup_rows, rebate_rows])
+def test_prepaid_reports_are_the_same_when_their_right_side_counts_as_hot(april, monkeypatch, plan_of, build):
+    run = april.with_settings(periods=None)
+    plain = values(build(run))
     monkeypatch.setattr(joins, "MAX_ROWS_PER_KEY", 0)
     monkeypatch.setattr(joins, "MAX_TASK_BYTES", 0)
-    assert plain and values(topup_rows(april)) == plain
+    assert plain and values(build(run)) == plain
+    assert "LeftAnti" in plan_of(build(run))
+
+
+def test_the_statement_is_the_same_when_the_partners_are_too_many_to_broadcast(spark, april):
+    plain = values(statement_rows(april))
+    with configured(spark, NO_BROADCAST):
+        assert plain and values(statement_rows(april)) == plain
+
+
+def test_a_close_opens_only_its_own_period_of_the_current_facts(spark, tables, settings, plan_of):
+    tables.mapping("CT_CVSA_TARIFF").sale().credit().sale(period=MARCH).credit(period=MARCH)
+    run = Run.open(spark, tables.write(), settings)
+    plan = plan_of(detail_rows(publish_exports(run, stage_exports(run)).for_periods([APRIL])))
+    pruned = re.findall(rf"/(\w+)\]\nPartitionFilters: .*period#\d+ = {APRIL}", plan)
+    assert set(pruned) == {"credits", "sales_activity"}
 
 
 def test_a_task_that_fails_while_writing_leaves_no_rows_behind(spark, warehouse):
@@ -148,17 +169,35 @@ def test_a_task_that_fails_while_writing_leaves_no_rows_behind(spark, warehouse)
     ]
 
 
-def test_a_large_partition_or_delivery_is_written_by_many_tasks(spark, skewed, warehouse):
-    rows = skewed.selectExpr("if(id = 1, 'small.dat', 'large.dat') AS file_name", "string(id) AS record")
-    outbox, table = Outbox(warehouse, "files"), Table.like("report", rows, "file_name")
+def test_a_large_partition_is_written_by_many_tasks(spark, skewed, warehouse):
+    rows = skewed.selectExpr("if(id = 1, 'small', 'large') AS period", "string(id) AS record")
+    table = Table.like("report", rows, "period")
     with configured(spark, SMALL_TASKS):
         warehouse.replace(table, rows)
-        outbox.write_records(rows)
-    assert len(warehouse.read(table, ["small.dat"]).inputFiles()) == 1 < len(
-        warehouse.read(table, ["large.dat"]).inputFiles()
-    )
-    assert len(warehouse.storage.names(f"{outbox.folder}/large.dat")) > 1
-    assert values(outbox.count_records()) == [("large.dat", 299_999), ("small.dat", 1)]
+    assert len(warehouse.read(table, ["small"]).inputFiles()) == 1 < len(warehouse.read(table, ["large"]).inputFiles())
+
+
+@pytest.mark.parametrize("relinks", [False, True], ids=["by a byte stream", "by the file system"])
+def test_a_delivery_of_many_tasks_is_joined_into_one_sorted_file(spark, skewed, warehouse, monkeypatch, relinks):
+    def concatenate(head, parts, target, join=warehouse.storage.concatenate):
+        part_counts.append(len(parts))
+        join(head, parts, target)
+
+    part_counts = []
+    monkeypatch.setattr(warehouse.storage, "concatenate", concatenate)
+    if relinks:
+        monkeypatch.setattr(warehouse.storage, "_files", warehouse.storage._files.getRawFileSystem())
+    rows = skewed.selectExpr("if(id = 1, 'small', 'large') AS file_name", "string(id) AS record")
+    records, tables = Outbox(warehouse, "records"), Outbox(warehouse, "tables")
+    with configured(spark, SMALL_TASKS):
+        records.write_records(rows)
+        tables.write_csv(rows, {"record": "The Record"})
+
+    lines = sorted(str(number) for number in range(300_000) if number != 1)
+    assert sorted(part_counts)[1] == 1 < sorted(part_counts)[2]
+    assert Path(records.folder, "large").read_text().splitlines() == lines
+    assert Path(tables.folder, "large").read_text().splitlines() == ["The Record", *lines]
+    assert values(records.count_records()) == [("large", 299_999), ("small", 1)]
 
 
 @pytest.mark.parametrize(
@@ -184,6 +223,34 @@ def test_a_key_repeated_in_every_table_is_not_paired_up(spark, tables, job, colu
     assert values(job(spark, folder), column) == expected
 
 
+@pytest.mark.parametrize(
+    ("job", "column", "total"),
+    [
+        (contract_economics, "tariff_mrc", 5_000),
+        (dealer_summary, "subtotal_total", 5 * 10**8),
+        (dealer_statement, "total_payment", 5 * 10**8),
+    ],
+)
+def test_equal_sales_are_not_paired_with_many_different_credits(spark, tables, job, column, total):
+    """100,000 sales and 5,000 credits would be 500 million pairs."""
+    tables.mapping("CT_CVSA_TARIFF").sale()
+    for number in range(5_000):
+        tables.partner(f"p{number}").credit(amount=1, partner_margin=number, partner_code=f"IP_p{number}")
+    folder = tables.write()
+    pq.write_table(tables.arrow("sales_activity").take([0] * 10**5), f"{folder}/sales_activity.parquet")
+    assert tuple(job(spark, folder).agg(F.count("*"), F.sum(column)).first()) == (5_000, total)
+
+
+def test_an_offer_with_a_new_price_every_day_is_not_paired_with_its_days(tables, run_job):
+    """20,000 days would meet 200 million prices."""
+    offer = {"service_type": "Voice", "contract_type": "SIMO", "commitment_type": "New Contract", "tariff_code": "T1"}
+    for number in range(20_000):
+        day = str(date(2000, 1, 1) + timedelta(number))
+        tables.price(day, "2200-01-01", value=number).sale(line_number=number, accounting_date=day, **offer)
+    audit = run_job(price_variance_audit)
+    assert audit.where("book_value = line_number AND price_rows = line_number + 1").count() == 20_000
+
+
 def test_an_identifier_shared_by_very_many_contracts_is_not_paired_up(tables, run_job):
     for number in range(50_000):
         tables.sale(line_number=number, imei1="123")
