@@ -45,7 +45,8 @@ class TriggerLedger:
         prefix = f"{kind.lower().replace(' ', '')}_" if kind else ""
         self._kind = kind
         self._ledger = Ledger(run.warehouse, Table(f"control/{prefix}triggers", _ENTRY))
-        self._current_run = Ledger(run.warehouse, Table(f"control/{prefix}current_run", _TRIGGER))
+        self._started = Ledger(run.warehouse, Table(f"control/{prefix}started_runs", f"{_TRIGGER}, started string"))
+        self._run_time = run.settings.run_time
         self._stamp = F.lit(run.settings.run_time)
 
     def take_in(self, offered: DataFrame, history_before: datetime | None = None) -> None:
@@ -65,8 +66,13 @@ class TriggerLedger:
         return self._ledger.read().where(F.col("run_flag") == "N")
 
     def start_next(self) -> DataFrame:
-        """Store the oldest pending trigger as the current run and return it: one row, or none."""
-        return self._current_run.commit(self._oldest_pending())
+        """Store the oldest pending trigger as a started run and return it: one row, or none.
+
+        ``started`` is the run time, in ISO 8601, at which it was first started; a restart does not move it.
+        """
+        oldest = self._oldest_pending().withColumn("started", F.lit(self._run_time.isoformat()))
+        started = self._started.commit(insert_missing(self._started.read(), oldest, ["run_id"]))
+        return started.join(oldest, "run_id", "left_semi")
 
     def complete(self, runs: DataFrame) -> DataFrame:
         """Mark all triggers of the given ``run_id`` values as completed and return the ledger."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime, time
 from functools import partial, reduce
 
@@ -9,17 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealertally.control.triggers import TriggerLedger
-from dealertally.dashboards.publish import refresh_dashboards
+from dealertally.dashboards.publish import copy_dimensions, dashboards_of
 from dealertally.dimensions.mapping import credit_mapping, publish_mapping
 from dealertally.functions.money import TOTAL, total_or_zero
 from dealertally.functions.periods import MONTHLY
-from dealertally.invoicing.lines import INVOICE_LINES, MONTHLY_INVOICE, line_rows
+from dealertally.invoicing.lines import INVOICE_LINES, MID_MONTHLY_INVOICE, MONTHLY_INVOICE, line_rows
 from dealertally.reports import prepaid
 from dealertally.reports.commission import COMMISSION_SUMMARIES, commission_rows, through_year_to_date
 from dealertally.reports.details import DEALER_DETAILS, detail_rows
 from dealertally.reports.economics import CONTRACT_ECONOMICS, economics_rows
 from dealertally.reports.exceptions import COMMISSION_EXCEPTIONS, exception_rows
-from dealertally.reports.extracts import PAYG_EXTRACT, PAYM_EXTRACT
+from dealertally.reports.extracts import PAYG_EXTRACT, PAYM_EXTRACT, deliver_extracts
 from dealertally.reports.incentives import PROPOSED_COMMISSION, proposed_rows
 from dealertally.reports.statement import DEALER_STATEMENT, statement_rows
 from dealertally.reports.summary import DEALER_SUMMARY, summary_rows
@@ -35,10 +36,7 @@ CLOSE_LOG = Table(
 
 # The reports that depend on no other, the slowest first.
 _BUILT_FROM_EXPORTS = {
-    DEALER_DETAILS: detail_rows,
-    DEALER_SUMMARY: summary_rows,
     COMMISSION_EXCEPTIONS: exception_rows,
-    CONTRACT_ECONOMICS: economics_rows,
     INVOICE_LINES[MONTHLY_INVOICE]: line_rows,
     PROPOSED_COMMISSION: proposed_rows,
     prepaid.TOPUP_COHORT: prepaid.topup_rows,
@@ -46,6 +44,7 @@ _BUILT_FROM_EXPORTS = {
     prepaid.ITU_COMMISSION: prepaid.itu_rows,
     prepaid.NONITU_COMMISSION: prepaid.nonitu_rows,
 }
+_BUILT_FROM_DETAILS = {DEALER_SUMMARY: summary_rows, CONTRACT_ECONOMICS: economics_rows}
 
 # Every report of a close, with the column whose sum is its control total.
 CONTROL_AMOUNTS = {
@@ -67,39 +66,71 @@ CONTROL_AMOUNTS = {
 }
 
 
-def _store_statement(run: Run) -> None:
-    """The commission summaries reach back to January, so months of the year without a statement get one too."""
-    closed = set(run.warehouse.partitions(DEALER_STATEMENT)).difference(run.settings.periods)
-    unclosed = run.for_periods(period for period in through_year_to_date(run).settings.periods if period not in closed)
-    unclosed.store(DEALER_STATEMENT, statement_rows(unclosed))
+def _also(run: Run, periods: Iterable[str | None]) -> Run:
+    return run.for_periods(dict.fromkeys([*run.settings.periods, *periods]))
+
+
+def _lacking(run: Run, report: Table) -> list[str | None]:
+    """The periods that a report's dashboards show but no close has built, as on a first close."""
+    return [period for dashboard in dashboards_of(run, report)[:1] for period in dashboard.lacking(run)]
+
+
+def _rebuild(run: Run, report: Table, build: Callable[[Run], DataFrame]) -> None:
+    """Store the run's period and the lacking ones in one pass, and refresh the report's dashboards."""
+    widened = _also(run, _lacking(run, report))
+    widened.store(report, build(widened))
+    run_together(run.spark, [partial(dashboard.refresh, run) for dashboard in dashboards_of(run, report)])
+
+
+def _publish(run: Run, report: Table) -> None:
+    for dashboard in dashboards_of(run, report):
+        dashboard.backfill(run)
+        dashboard.refresh(run)
 
 
 def _export_statement(run: Run, request_id: str) -> None:
-    """One file after the other, since both draw their number from the same ledger."""
-    for extract in (PAYM_EXTRACT, PAYG_EXTRACT):
-        run.store(extract.table, extract.rows(run.stored(DEALER_STATEMENT), run.settings.sender))
-        extract.deliver(run, request_id)
+    statement, extracts = run.stored(DEALER_STATEMENT), (PAYM_EXTRACT, PAYG_EXTRACT)
+    stores = [partial(run.store, extract.table, extract.rows(statement, run.settings.sender)) for extract in extracts]
+    run_together(run.spark, stores)
+    deliver_extracts(run, extracts, request_id)
 
 
 def _summarise_year(run: Run, service: str) -> None:
     year = through_year_to_date(run)
     year.store(COMMISSION_SUMMARIES[service], commission_rows(year, year.stored(DEALER_STATEMENT), service))
+    _publish(run, COMMISSION_SUMMARIES[service])
+
+
+def _store_dealer_reports(run: Run, request_id: str) -> None:
+    """Join credits and sales once, as the details, and build the other dealer reports from those."""
+    # The commission summaries reach back to January, so months of the year without a statement get one too.
+    unstated = run.unbuilt(DEALER_STATEMENT, through_year_to_date(run).settings.periods)
+    shown = [period for report in _BUILT_FROM_DETAILS for period in _lacking(run, report)]
+    detailed, stated = _also(run, run.unbuilt(DEALER_DETAILS, [*unstated, *shown])), _also(run, unstated)
+    detailed.store(DEALER_DETAILS, detail_rows(detailed))
+
+    def from_details(build: Callable[[Run, DataFrame], DataFrame], periods: Run) -> DataFrame:
+        return build(periods, periods.stored(DEALER_DETAILS))
 
+    def store_statement() -> None:
+        stated.store(DEALER_STATEMENT, from_details(statement_rows, stated))
+        summaries = [partial(_summarise_year, run, service) for service in COMMISSION_SUMMARIES]
+        run_together(run.spark, [partial(_export_statement, run, request_id), *summaries])
 
-def _rebuild(run: Run, report: Table) -> None:
-    run.store(report, _BUILT_FROM_EXPORTS[report](run))
+    others = [partial(_rebuild, run, name, partial(from_details, build)) for name, build in _BUILT_FROM_DETAILS.items()]
+    run_together(run.spark, [store_statement, *others])
 
 
 def store_reports(run: Run, request_id: str) -> None:
-    """Refresh the mapping, replace the run's period in every report and write the dealer files."""
-    refresh_mapping = partial(publish_mapping, run.warehouse, credit_mapping(run.exports), run.settings.run_date)
-    run_together(run.spark, [partial(_store_statement, run), refresh_mapping])
+    """Refresh the mapping, replace the run's period in every report, and write dealer files and dashboards."""
     run_together(
         run.spark,
         [
-            partial(_export_statement, run, request_id),
-            *[partial(_summarise_year, run, service) for service in COMMISSION_SUMMARIES],
-            *[partial(_rebuild, run, report) for report in _BUILT_FROM_EXPORTS],
+            partial(_store_dealer_reports, run, request_id),
+            *[partial(_rebuild, run, report, build) for report, build in _BUILT_FROM_EXPORTS.items()],
+            partial(_publish, run, INVOICE_LINES[MID_MONTHLY_INVOICE]),
+            partial(publish_mapping, run.warehouse, credit_mapping(run.exports), run.settings.run_date),
+            partial(copy_dimensions, run),
         ],
     )
 
@@ -121,7 +152,8 @@ def monthly_close_run(spark: SparkSession, source_dir: str, settings: Settings =
     """Close the month of the oldest pending trigger and give the control totals of its reports.
 
     The trigger is completed last and every earlier step can be repeated, so a close that stopped is
-    simply run again. A new ledger takes the triggers of earlier months as already completed.
+    simply run again, at any time: it goes on under the run time of its first start. A new ledger takes the
+    triggers of earlier months as already completed.
     """
     run = Run.open(spark, source_dir, settings)
     triggers = TriggerLedger(run, MONTHLY)
@@ -132,12 +164,12 @@ def monthly_close_run(spark: SparkSession, source_dir: str, settings: Settings =
     if trigger is None:
         return CLOSE_LOG.empty(spark).withColumn("status", F.lit(None).cast("string"))
 
+    run = run.with_settings(run_time=datetime.fromisoformat(trigger.started))
     run = publish_exports(run, stage_exports(run)).for_periods([trigger.period_name])
     run_id = str(trigger.run_id)
     store_reports(run, request_id=run_id)
-    refresh_dashboards(run)
     totals = control_totals(run).withColumns({"run_id": F.lit(trigger.run_id), "period": F.lit(trigger.period_name)})
     run.warehouse.replace_partitions(CLOSE_LOG, totals, [run_id])
 
-    statuses = triggers.complete(current).select("run_id", "status").distinct()
+    statuses = TriggerLedger(run, MONTHLY).complete(current).select("run_id", "status").distinct()
     return run.warehouse.read(CLOSE_LOG, [run_id]).join(statuses, "run_id").select(*CLOSE_LOG.schema.names, "status")

@@ -1,5 +1,5 @@
 -- uses: monthly_labels, dealer_details, dealer_statement, dealer_summary, contract_economics
--- uses: dealer_extract_paym, dealer_extract_payg, all_commission_summaries, commission_exceptions
+-- uses: dealer_extracts, all_commission_summaries, commission_exceptions
 -- uses: payg_itu_commission, payg_nonitu_commission, payg_rebates, topup_cohort, proposed_commission
 -- uses: invoice_lines_monthly
 WITH chosen AS (
@@ -12,8 +12,8 @@ WITH chosen AS (
     UNION ALL SELECT 'dealer_statement', period, total_payment FROM dealer_statement
     UNION ALL SELECT 'dealer_summary', period, subtotal_total FROM dealer_summary
     UNION ALL SELECT 'contract_economics', period, commission FROM contract_economics
-    UNION ALL SELECT 'dealer_extract_paym', period, total_payment FROM dealer_extract_paym
-    UNION ALL SELECT 'dealer_extract_payg', period, total_payment FROM dealer_extract_payg
+    UNION ALL SELECT 'dealer_extract_' || lower(bus_service_type), period, total_payment
+              FROM dealer_extracts WHERE bus_service_type IN ('PAYM', 'PAYG')
     UNION ALL SELECT 'commission_summary_' || lower(bus_service_type), period, total_payment
               FROM all_commission_summaries
     UNION ALL SELECT 'commission_exceptions', period, NULL FROM commission_exceptions
