@@ -18,13 +18,6 @@ from dealertally.settings import Settings
 from dealertally.streaming.live_table import arriving_exports
 from dealertally.streaming.monitors import LIVE_TABLES
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def _instant(text: str) -> datetime:
     parsed = datetime.fromisoformat(text)
@@ -88,7 +81,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"warning: {period!r} is spelled neither like 'April 2026 M' nor like 'APR26D'", file=sys.stderr)
 
     if arguments.command == "follow":
-        run = Run.open(build_session(conf=_STATE_ON_DISK), arguments.source, settings)
+        run = Run.open(build_session(), arguments.source, settings)
         table = LIVE_TABLES[arguments.table]
         table.start(run, arriving_exports(run.spark, arguments.source), arguments.every).awaitTermination()
         result = table.read(run.warehouse)

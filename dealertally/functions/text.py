@@ -1,4 +1,4 @@
-"""Comparing and padding codes."""
+"""Comparing, padding and digesting values as text."""
 
 from __future__ import annotations
 
@@ -50,3 +50,9 @@ def zero_padded(number: Column, width: int) -> Column:
     """The number with at least ``width`` digits; a plain ``lpad`` would cut a longer one."""
     digits = number.cast("string")
     return F.lpad(digits, F.greatest(F.length(digits), F.lit(width)), F.lit("0"))
+
+
+def row_digest(columns: Iterable[str]) -> Column:
+    """32 bytes that stand for the exact values of the columns, nulls included."""
+    exact_times = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns), exact_times), 256))

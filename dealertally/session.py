@@ -53,7 +53,11 @@ def tune(spark: SparkSession) -> None:
     cores = spark.sparkContext.defaultParallelism
     # Adaptive execution merges shuffle partitions that are too small, so a cluster errs towards many.
     partitions = cores if spark.sparkContext.master.startswith("local") else max(200, 4 * cores)
-    for key, value in {**TUNING, "spark.sql.shuffle.partitions": str(partitions)}.items():
+    set_where_unset(spark, {**TUNING, "spark.sql.shuffle.partitions": str(partitions)})
+
+
+def set_where_unset(spark: SparkSession, conf: Mapping[str, str]) -> None:
+    for key, value in conf.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 

@@ -10,18 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dealertally.operators.versions import latest_version
+from dealertally.operators.versions import first_per_key
 from dealertally.run import Run
+from dealertally.session import set_where_unset
 from dealertally.sources.exports import Exports
 from dealertally.sources.schemas import SCHEMAS
 from dealertally.sources.warehouse import Table, Warehouse
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def arriving_exports(spark: SparkSession, folder: str, batch_bytes: int = 8 * 2**30) -> Exports:
     """Each table as a stream of the Parquet files that land under ``<folder>/<name>.parquet/``.
 
-    A backlog is worked off in batches of about ``batch_bytes``, which also bounds what a hot key can
-    put on one task.
+    A backlog is worked off in batches of about ``batch_bytes``.
     """
 
     def read(name: str) -> DataFrame:
@@ -37,12 +44,14 @@ class LiveTable:
 
     Each batch stores only the rows it changed, in a partition of its own, and a reader takes the newest
     row of each key. A batch therefore costs as much as its changes, not as much as the table, and one
-    that is replayed after a stop just overwrites its partition.
+    that is replayed after a stop just overwrites its partition. Partitions are reused in turn, so their
+    number does not grow with the table's age.
 
     Attributes:
         keys: The columns by which a newer row replaces an older one.
         query: Builds the stream of changed rows from the run and the arriving tables.
         compact_every: After this many batches, the finished ones are folded into one partition.
+        earliest_by: A column whose smallest value decides among the rows of a key, instead of the newest batch.
     """
 
     name: str
@@ -50,13 +59,15 @@ class LiveTable:
     keys: Sequence[str]
     query: Callable[[Run, Exports], DataFrame]
     compact_every: int = 50
+    earliest_by: str | None = None
 
     @cached_property
     def _changes(self) -> Table:
-        return Table(f"live/{self.name}", f"{self.ddl}, position bigint", "position")
+        return Table(f"live/{self.name}", f"{self.ddl}, batch bigint, slot string", "slot")
 
     def start(self, run: Run, arrivals: Exports, interval: str | None = None) -> StreamingQuery:
-        """Follow the stream every ``interval``, or without one until it has caught up."""
+        """Follow the stream every ``interval``, or without one until it has caught up. State goes to RocksDB."""
+        set_where_unset(run.spark, _STATE_ON_DISK)
         return (
             self.query(run, arrivals)
             .writeStream.outputMode("update")
@@ -72,21 +83,21 @@ class LiveTable:
         return self.read(run.warehouse)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        return self._newest(warehouse.read(self._changes))
+        return self._per_key(warehouse.read(self._changes)).drop("batch", "slot")
 
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        return latest_version(changes, self.keys, ["position"]).drop("position")
+    def _per_key(self, changes: DataFrame) -> DataFrame:
+        return first_per_key(changes, self.keys, [F.asc(self.earliest_by) if self.earliest_by else F.desc("batch")])
 
     def _store_batch(self, warehouse: Warehouse, rows: DataFrame, batch_id: int) -> None:
-        """Batches take the even positions, which leaves the odd ones free for compacted copies."""
-        position = 2 * batch_id
-        warehouse.replace_partitions(self._changes, rows.withColumn("position", F.lit(position)), [str(position)])
+        slot = str(batch_id % (self.compact_every + 1))
+        placed = rows.withColumns({"batch": F.lit(batch_id), "slot": F.lit(slot)})
+        warehouse.replace_partitions(self._changes, placed, [slot])
         if batch_id and batch_id % self.compact_every == 0:
-            self._compact(warehouse, position - 1)
+            self._compact(warehouse, f"folded{batch_id // self.compact_every % 2}", unfinished=slot)
 
-    def _compact(self, warehouse: Warehouse, position: int) -> None:
-        """Fold all earlier partitions into a new one. They are cleared only once that is complete."""
-        earlier = [stored for stored in warehouse.partitions(self._changes) if int(stored) < position]
-        folded = self._newest(warehouse.read(self._changes, earlier)).withColumn("position", F.lit(position))
+    def _compact(self, warehouse: Warehouse, slot: str, unfinished: str) -> None:
+        """Fold all earlier partitions into ``slot``. They are cleared only once that is complete."""
+        earlier = set(warehouse.partitions(self._changes)) - {slot, unfinished}
+        folded = self._per_key(warehouse.read(self._changes, earlier)).withColumn("slot", F.lit(slot))
         warehouse.append_partitions(self._changes, folded, rebalance=False)
         warehouse.clear_partitions(self._changes, earlier)

@@ -1,7 +1,7 @@
 """What is followed between closes.
 
 A credit or sale may arrive any time after its period and must still count, so these streams have no
-watermark and their state only grows. On a cluster, keep it in RocksDB.
+watermark and their state only grows. It holds keys, digests and totals, and is kept on disk.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from dealertally.approvals.mails import message_text, parse_mails
 from dealertally.approvals.subjects import read_subjects
 from dealertally.conditions import has_transaction_key, is_event, only_tracks
 from dealertally.functions.money import TOTAL, add_up, earned_and_clawed_back
+from dealertally.functions.text import row_digest
 from dealertally.reports.exceptions import commissionable
 from dealertally.reports.pricebook import FLAGS, lookup_name, price_cover, with_missing_flags
 from dealertally.run import Run
@@ -24,6 +25,7 @@ from dealertally.sources.schemas import TRANSACTION_KEY
 from dealertally.sources.warehouse import Table
 from dealertally.streaming.live_table import LiveTable
 
+_SALTS = 64
 _ALERT_COLUMNS = [
     "period", "order_id", "line_number", "subline_number", "event_type_id", "partner_code", "tariff_code",
     "product_code", "lookup_name", "missing",
@@ -31,10 +33,12 @@ _ALERT_COLUMNS = [
 
 
 def _first_sightings(rows: DataFrame) -> DataFrame:
-    """Drop rows that were seen before. The state holds a SHA-256 digest of each row, not the row."""
-    exact_times = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*rows.columns), exact_times), 256))
-    return rows.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
+    """Drop rows that were seen before. The state holds a digest of each row, not the row.
+
+    The copies of a row are first thinned out in several places, so that no task gets all of them.
+    """
+    marks = {"_digest": row_digest(rows.columns), "_salt": F.spark_partition_id() % _SALTS}
+    return rows.withColumns(marks).dropDuplicates(list(marks)).dropDuplicates(["_digest"]).drop(*marks)
 
 
 def _accruals(run: Run, arrivals: Exports) -> DataFrame:
@@ -75,7 +79,7 @@ def _weekly_counts(run: Run, arrivals: Exports) -> DataFrame:
         arrivals["sales_activity"]
         .where((is_event(rules.CONNECTION, rules.CLAWBACK) | is_first_topup) & F.col("compensation_date").isNotNull())
         .select(F.trunc("compensation_date", "week").alias("week_start"), "partner_code", *TRANSACTION_KEY)
-        .dropDuplicates()
+        .transform(_first_sightings)
         .groupBy("week_start", "partner_code")
         .agg(
             F.count_if(is_event(rules.CONNECTION)).alias("connections"),
@@ -96,28 +100,18 @@ def _alerts(run: Run, arrivals: Exports) -> DataFrame:
         .withColumns({"event_type_id": F.col("event_type"), "missing": missing})
         .where(F.col("missing") != "")
         .select(*_ALERT_COLUMNS)
-        .dropDuplicates()
+        .transform(_first_sightings)
     )
 
 
-def _first_landings(run: Run, arrivals: Exports) -> DataFrame:
-    """Of the files that hold one e-mail the earliest counts, even if it is read last."""
+def _landings(run: Run, arrivals: Exports) -> DataFrame:
+    """The table itself picks among the landings of an e-mail, so this stream has no state."""
     inbox = run.settings.inbox
     files = stream_inbox(run.spark, inbox) if inbox else arrivals["approval_emails"]
-    entry = F.struct(
-        F.col("landed_ts").alias("first_landed_ts"),
-        "mail_subject",
-        "period",
-        "file_sequence",
-        "run_period",
-        "mail_body",
-    )
     return (
         read_subjects(parse_mails(files), run.settings.approval_subject)
-        .withColumn("mail_body", message_text("mail_body", run.settings))
-        .groupBy(*APPROVAL_KEY)
-        .agg(F.min(entry).alias("entry"))
-        .select(*APPROVAL_KEY, "entry.*", F.lit("N").alias("processed"))
+        .withColumns({"mail_body": message_text("mail_body", run.settings), "processed": F.lit("N")})
+        .withColumnRenamed("landed_ts", "first_landed_ts")
     )
 
 
@@ -157,13 +151,14 @@ PRICEBOOK_ALERTS = LiveTable(
     _alerts,
 )
 
-# Every approval e-mail exactly once, however often its file lands.
+# Every approval e-mail exactly once: of the files that hold it the earliest counts, even if it is read last.
 APPROVAL_INBOX = LiveTable(
     "approval_inbox",
     """source_file string, mail_received_time timestamp, first_landed_ts timestamp, mail_subject string,
     period string, file_sequence string, run_period string, mail_body string, processed string""",
     APPROVAL_KEY,
-    _first_landings,
+    _landings,
+    earliest_by="first_landed_ts",
 )
 
 LIVE_TABLES = {

@@ -33,7 +33,7 @@ def deliver(spark, tables, settings, tmp_path):
     return catch_up
 
 
-def test_accruals_count_a_credit_once_across_feeds_and_deliveries(deliver):
+def test_accruals_count_a_credit_once_across_feeds_and_deliveries(deliver, warehouse):
     early, late = "2026-05-01 00:00:00.000001", "2026-05-01 00:00:00.000002"
     deliver(monitors.PARTNER_ACCRUALS, lambda rows: rows.credit(credit_generated_date=early).credit("CT_PAYG_ITU", 99))
     accruals = deliver(
@@ -43,6 +43,7 @@ def test_accruals_count_a_credit_once_across_feeds_and_deliveries(deliver):
         ).credit(None, -3),
     )
     assert values(accruals, "credit_count", "earned", "clawed_back", "accrued") == [(3, 20, -3, 17)]
+    assert "RocksDB" in Path(warehouse.root, "live/_progress/partner_accruals/offsets/0").read_text()
 
 
 def test_a_batch_that_is_replayed_after_a_crash_changes_nothing(deliver, monkeypatch):
@@ -70,6 +71,15 @@ def test_a_late_sale_leaves_no_unmatched_row_and_compaction_loses_none(deliver,
     assert len({file.parent for file in Path(warehouse.root, "live", match.name).rglob("*.parquet")}) == 2
 
 
+def test_a_live_table_reuses_its_partitions_also_when_batches_are_replayed(spark, warehouse):
+    table = LiveTable("counts", "key bigint, value bigint", ["key"], query=None, compact_every=2)
+    for batch in (0, 1, 2, 2, 3, 4, 4, 5, 6):
+        changes = spark.sql(f"VALUES ({batch + 1}, 0), (0, {batch}) AS changes (key, value)")
+        table._store_batch(warehouse, changes, batch)
+    assert values(table.read(warehouse)) == [(0, 6), *[(key, 0) for key in range(1, 8)]]
+    assert len(list(Path(warehouse.root, "live", "counts").glob("slot=*"))) == 5
+
+
 def test_a_restated_sale_counts_once_in_its_week(deliver):
     deliver(monitors.WEEKLY_CONNECTIONS, lambda rows: rows.sale().sale(event_type="ET_PAYG_NONITU", line_number=2))
     weeks = deliver(
