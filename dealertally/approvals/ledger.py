@@ -2,60 +2,114 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from dealertally.approvals.mails import message_text
-from dealertally.approvals.subjects import naming_a_period, newest_first
+from dealertally.approvals.mails import message_text, parse_evenly, quarantine_corrupt
+from dealertally.approvals.subjects import naming_a_period, newest_first, read_subjects
 from dealertally.control.counters import COUNTER_KEY, record_latest_sequences
-from dealertally.operators.merge import flag_matched, insert_missing, update_matched
+from dealertally.functions.periods import with_period_parts
+from dealertally.operators.joins import lookup_join
+from dealertally.operators.merge import flag_matched, upsert
 from dealertally.operators.versions import latest_version
 from dealertally.run import Run
-from dealertally.sources.ledger import Ledger
+from dealertally.session import run_together
+from dealertally.sources.inbox import FILE_KEY, landed_files
+from dealertally.sources.ledger import Journal, Ledger
+from dealertally.sources.scratch import Scratch
 from dealertally.sources.warehouse import Table, Warehouse
 
+logger = logging.getLogger(__name__)
+
 # A file can land again and a file name can be reused, so an e-mail is known by both of these.
 APPROVAL_KEY = ["source_file", "mail_received_time"]
 
+# What an approval sets off. Each step closes it for itself only.
+PAYMENT, FINANCE = "payment", "finance"
+
 APPROVALS = Table(
     "control/approvals",
     """source_file string, landed_ts timestamp, mail_received_time timestamp, mail_from string,
     mail_subject string, period string, file_sequence string, run_period string, mail_body string,
-    processed string, insert_ts timestamp""",
+    insert_ts timestamp, intake bigint""",
+    "intake",
 )
+_READ_FILES = Table("control/read_files", "source_file string, landed_ts timestamp, intake bigint", "intake")
+_CLOSING = "source_file string, through_intake bigint"
+_CURRENT = "source_file string, landed_ts timestamp, file_sequence string, period string, kind string, month_start date"
 
 
 class ApprovalLedger:
-    """Tracks which approvals have been paid. New rows are stamped with the run time."""
+    """Tracks which approvals one ``step`` has worked off. New rows are stamped with the run time.
 
-    def __init__(self, run: Run):
-        self._ledger = Ledger(run.warehouse, APPROVALS)
-        self._settings = run.settings
+    E-mails are only ever appended, and the closings are a small table beside them, so no change costs more
+    as the inbox grows old.
+    """
+
+    def __init__(self, run: Run, step: str = PAYMENT):
+        self._run = run
+        self._step = step
+        self._mails = Journal(run.warehouse, APPROVALS, APPROVAL_KEY)
+        self._closings = Ledger(run.warehouse, Table(f"control/{step}_closings", _CLOSING))
+        self._current = Ledger(run.warehouse, Table(f"control/{step}_current_approval", _CURRENT))
 
     def take_in(self, approvals: DataFrame) -> None:
         """Add unseen e-mails as unprocessed. Known ones stay as they are, so none is ever reopened."""
-        entries = approvals.withColumns(
-            {
-                "mail_body": message_text("mail_body", self._settings),
-                "processed": F.lit("N"),
-                "insert_ts": F.lit(self._settings.run_time),
-            }
-        )
-        self._ledger.commit(insert_missing(self._ledger.read(), entries, APPROVAL_KEY))
+        settings = self._run.settings
+        entry = {"mail_body": message_text("mail_body", settings), "insert_ts": F.lit(settings.run_time)}
+        self._mails.add_unknown(approvals.withColumns(entry))
+
+    def take_in_files(self, files: DataFrame) -> None:
+        """Parse, once, the files that no intake has read; enter the approvals and set the corrupt ones aside."""
+        run, read = self._run, Journal(self._run.warehouse, _READ_FILES, FILE_KEY)
+        with Scratch(run.spark) as scratch:
+            mails = scratch.keep(parse_evenly(read.unknown(files)))
+            approvals = read_subjects(mails, run.settings.approval_subject)
+            run_together(run.spark, [lambda: self.take_in(approvals), lambda: quarantine_corrupt(run, mails)])
+            read.add_unknown(mails)
+
+    def entries(self) -> DataFrame:
+        """Every e-mail, with ``processed`` as Y or N."""
+        processed = F.when(F.col("intake") <= F.col("through_intake"), "Y").otherwise("N")
+        closed = lookup_join(self._mails.read(), self._closings.read(), "source_file")
+        return closed.withColumn("processed", processed).drop("intake", "through_intake")
 
     def next_approval(self) -> DataFrame:
         """The newest unprocessed e-mail whose subject could be read: one row, or none."""
-        waiting = self._ledger.read().where((F.col("processed") == "N") & F.col("run_period").isNotNull())
+        waiting = self.entries().where((F.col("processed") == "N") & F.col("run_period").isNotNull())
         return waiting.orderBy(*newest_first()).limit(1)
 
+    def start_next(self) -> Row | None:
+        """Take in the inbox, store the next approval as ``current`` and return it if it names a period.
+
+        With an empty inbox nothing is written.
+        """
+        files = landed_files(self._run)
+        if files.isEmpty():
+            return None
+        self.take_in_files(files)
+        approval = with_period_parts(self.next_approval(), "period").withColumn("period", F.col("period_name"))
+        chosen = self._current.commit(approval).first()
+        if chosen is None or chosen.period is None:
+            reason = f"{chosen.source_file} names no period" if chosen else "no approval waits"
+            logger.warning("no %s run: %s", self._step, reason)
+            return None
+        return chosen
+
+    def current(self) -> DataFrame:
+        return self._current.read()
+
     def close(self, approvals: DataFrame) -> DataFrame:
-        """Mark every entry with one of the given file names as processed and return the ledger."""
-        closed = update_matched(self._ledger.read(), approvals, ["source_file"], {"processed": F.lit("Y")})
-        return self._ledger.commit(closed)
+        """Mark every entry that now has one of the given file names as processed and return the ``entries``."""
+        closed = approvals.select("source_file", F.lit(self._mails.last_batch()).alias("through_intake")).distinct()
+        self._closings.commit(upsert(self._closings.read(), closed, ["source_file"]))
+        return self.entries()
 
     def overview(self) -> DataFrame:
-        """The ledger, with ``is_next`` set on the approval that the next payment run will take."""
-        return flag_matched(self._ledger.read(), self.next_approval(), ["source_file", "landed_ts"], "is_next")
+        """The ``entries``, with ``is_next`` set on the approval that the next run will take."""
+        return flag_matched(self.entries(), self.next_approval(), FILE_KEY, "is_next")
 
 
 def record_approved_sequences(warehouse: Warehouse, approvals: DataFrame) -> DataFrame:

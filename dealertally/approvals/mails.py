@@ -12,11 +12,12 @@ from dealertally.functions.html import text_lines
 from dealertally.functions.text import or_empty
 from dealertally.run import Run
 from dealertally.settings import DEFAULTS, Settings
-from dealertally.sources.inbox import landed_files
+from dealertally.sources.inbox import FILE_KEY, landed_files
+from dealertally.sources.ledger import Journal
 from dealertally.sources.schemas import SCHEMAS
 from dealertally.sources.warehouse import Table
 
-CORRUPT_FILES = Table("quarantine/approval_files", SCHEMAS["approval_emails"])
+CORRUPT_FILES = Table("quarantine/approval_files", f"{SCHEMAS['approval_emails']}, intake bigint", "intake")
 
 _JSON_FIELDS = "mail_from string, mail_subject string, mail_body string, mail_received string, _end string"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -32,10 +33,12 @@ def _instant(text: Column) -> Column:
 def parse_mails(files: DataFrame) -> DataFrame:
     """Add ``status`` and the mail's fields to each file; it is ``corrupt`` unless it is one JSON object."""
     # from_json stops after the first value it finds. Reading the file as the first element of a list
-    # that must end in a marker also catches anything that follows the object.
-    framed = F.concat(F.lit("["), "content", F.lit(',{"_end":"reached"}]'))
+    # that must end in a marker also catches anything that follows the object. The marker is the file's
+    # own digest, which no file can contain.
+    marker = F.sha2("content", 256)
+    framed = F.concat(F.lit("["), "content", F.lit(',{"_end":"'), marker, F.lit('"}]'))
     values = F.from_json(framed, f"array<struct<{_JSON_FIELDS}>>", _STRICT_JSON)
-    is_whole = (F.size("_values") == 2) & (F.get("_values", 1)["_end"] == "reached")
+    is_whole = (F.size("_values") == 2) & (F.get("_values", 1)["_end"] == marker)
     return (
         # As a generator's output the text is parsed once, not again for each filter pushed down to it.
         files.withColumn("_values", F.explode(F.array(F.when(F.col("content").rlike(r"^\s*\{"), values))))
@@ -51,9 +54,14 @@ def parse_mails(files: DataFrame) -> DataFrame:
     )
 
 
+def parse_evenly(files: DataFrame) -> DataFrame:
+    """``parse_mails`` after a shuffle. E-mails compress so well that a scan would leave few tasks all the work."""
+    return parse_mails(files.hint("rebalance", *FILE_KEY))
+
+
 def read_mails(run: Run) -> DataFrame:
-    """The run's parsed e-mails. They compress so well that a scan alone would leave few tasks all the work."""
-    return parse_mails(landed_files(run).hint("rebalance", "source_file", "landed_ts"))
+    """All of the run's e-mails, parsed."""
+    return parse_evenly(landed_files(run))
 
 
 def _one_of(phrases: Sequence[str]) -> str:
@@ -69,8 +77,8 @@ def message_text(body: Column | str, settings: Settings) -> Column:
 
 
 def quarantine_corrupt(run: Run, mails: DataFrame) -> None:
-    """Keep the inbox's corrupt files, with their text, for someone to look at."""
-    run.warehouse.replace(CORRUPT_FILES, mails.where(F.col("status") == "corrupt"))
+    """Keep each corrupt file once, with its text, for someone to look at."""
+    Journal(run.warehouse, CORRUPT_FILES, FILE_KEY).add_unknown(mails.where(F.col("status") == "corrupt"))
 
 
 def approval_inbox_read(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 from dealertally.operators.joins import match_join
 
 
-def _without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key ``others`` does not hold."""
     return match_join(rows, others.select(*keys).distinct(), keys, "left_anti", nulls_equal=True)
 
 
 def insert_missing(target: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the offered rows whose key the target lacks; repeats among them are all added."""
-    return target.unionByName(_without_keys(offered, target, keys).select(*target.columns))
+    return target.unionByName(without_keys(offered, target, keys).select(*target.columns))
 
 
 def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace the rows of the changed keys and add those that are new."""
-    return _without_keys(target, changes, keys).unionByName(changes.select(*target.columns))
+    return without_keys(target, changes, keys).unionByName(changes.select(*target.columns))
 
 
 def flag_matched(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealertally.approvals.ledger import ApprovalLedger, record_approved_sequences
-from dealertally.approvals.mails import quarantine_corrupt, read_mails
-from dealertally.approvals.subjects import read_subjects
 from dealertally.functions.money import PAYABLE, TOTAL
-from dealertally.functions.periods import MONTHLY, with_period_parts
+from dealertally.functions.periods import MONTHLY
 from dealertally.invoicing.lines import INVOICE_LINES, MID_MONTHLY_INVOICE, MONTHLY_INVOICE, rebuild_lines
 from dealertally.invoicing.manifest import APPROVED_MANIFEST, approved_documents
 from dealertally.invoicing.totals import INVOICE_KEY
@@ -21,11 +17,9 @@ from dealertally.payments.lines import PAYMENT_LINES, payment_line_rows
 from dealertally.run import Run
 from dealertally.session import run_together
 from dealertally.settings import DEFAULTS, Settings
-from dealertally.sources.inbox import landed_files
+from dealertally.sources.inbox import FILE_KEY
 from dealertally.sources.warehouse import Table
 
-logger = logging.getLogger(__name__)
-
 _RESULT = Table(
     "approved_payment_run",
     f"""invoice_no string, period string, source_file string, file_sequence string, payment_run_number string,
@@ -69,26 +63,12 @@ def approved_payment_run(spark: SparkSession, source_dir: str, settings: Setting
     approval pays it again.
     """
     run = Run.open(spark, source_dir, settings)
-    if landed_files(run).isEmpty():
-        return _RESULT.empty(spark)
-    mails, ledger = read_mails(run), ApprovalLedger(run)
-    run_together(
-        spark,
-        [
-            lambda: quarantine_corrupt(run, mails),
-            lambda: ledger.take_in(read_subjects(mails, settings.approval_subject)),
-        ],
-    )
-
-    approval = with_period_parts(ledger.next_approval(), "period").withColumn("period", F.col("period_name"))
-    chosen = approval.first()
-    if chosen is None or chosen.period is None:
-        logger.warning("nothing paid: %s", f"{chosen.source_file} names no period" if chosen else "no approval waits")
+    ledger = ApprovalLedger(run)
+    chosen = ledger.start_next()
+    if chosen is None:
         return _RESULT.empty(spark)
 
-    run = run.for_periods([chosen.period])
+    run, approval = run.for_periods([chosen.period]), ledger.current()
     paid = _pay_period(run, approval, MONTHLY_INVOICE if chosen.kind == MONTHLY else MID_MONTHLY_INVOICE)
-    mail = ["source_file", "landed_ts"]
-    entries = ledger.close(approval).select(*mail, "file_sequence", "processed")
-    closed = approval.select("period", *mail).join(entries, mail)
+    closed = approval.join(ledger.close(approval).select(*FILE_KEY, "processed"), FILE_KEY)
     return _RESULT.conform(lookup_join(paid, closed, "period"))

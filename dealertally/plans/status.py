@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealertally.approvals.ledger import ApprovalLedger
+from dealertally.approvals.ledger import FINANCE, PAYMENT, ApprovalLedger
 from dealertally.approvals.subjects import newest_first
 from dealertally.control.triggers import TriggerLedger, trigger_order
 from dealertally.functions.periods import MID_MONTHLY, MONTHLY
@@ -20,10 +20,14 @@ def ledger_status(run: Run) -> dict[str, DataFrame]:
         waiting = TriggerLedger(run, kind).overview().where("run_flag = 'N'").orderBy(*trigger_order())
         return waiting.select("run_id", "period_name", "run_timestamp", "is_next")
 
-    approvals = ApprovalLedger(run).overview().where("processed = 'N'").orderBy(*newest_first())
+    def pending_approvals(step: str) -> DataFrame:
+        waiting = ApprovalLedger(run, step).overview().where("processed = 'N'").orderBy(*newest_first())
+        return waiting.select("source_file", "mail_received_time", "period", "is_next")
+
     return {
         "Pending monthly triggers": pending_triggers(MONTHLY),
         "Pending mid-monthly triggers": pending_triggers(MID_MONTHLY),
-        "Pending approvals": approvals.select("source_file", "mail_received_time", "period", "is_next"),
+        "Pending approvals": pending_approvals(PAYMENT),
+        "Approvals not yet handed to finance": pending_approvals(FINANCE),
         "Payment runs": PaymentRuns(run).control_totals().orderBy(F.desc("payment_run_number")),
     }

@@ -1,9 +1,13 @@
-"""Small control tables that are updated in place, safely, on plain Parquet."""
+"""Control tables that are updated safely on plain Parquet: small ones by copy, growing ones by appending."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from dealertally.operators.merge import without_keys
 from dealertally.sources.warehouse import Table, Warehouse
 
 
@@ -40,3 +44,28 @@ class Ledger:
     def _current(self) -> str | None:
         folders = (f"{self._path}/{number}" for number in sorted(self._copies(), reverse=True))
         return next((path for path in folders if self._warehouse.storage.exists(f"{path}/_SUCCESS")), None)
+
+
+class Journal:
+    """A table that only grows. Each batch is a numbered partition that is never written again."""
+
+    def __init__(self, warehouse: Warehouse, table: Table, keys: Sequence[str]):
+        self._warehouse = warehouse
+        self._table = table
+        self._keys = keys
+
+    def read(self) -> DataFrame:
+        return self._warehouse.read(self._table)
+
+    def last_batch(self) -> int:
+        return max(map(int, self._warehouse.built_partitions(self._table)), default=0)
+
+    def unknown(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key no batch holds; null keys are equal."""
+        return without_keys(rows, self.read(), self._keys)
+
+    def add_unknown(self, rows: DataFrame) -> None:
+        """Append the ``unknown`` rows, with any repeats among them, as the next batch."""
+        batch = self.last_batch() + 1
+        new = self.unknown(rows).withColumn(self._table.partition_by, F.lit(batch))
+        self._warehouse.replace_partitions(self._table, new, [str(batch)])

@@ -1,11 +1,13 @@
 """The e-mails here, the broken ones included, are made up for the tests."""
 
+import os
+
 from dealertally import Run
 from dealertally.approvals.ledger import ApprovalLedger, record_approved_sequences
 from dealertally.approvals.mails import CORRUPT_FILES, approval_inbox_read, clean_email_bodies
 from dealertally.approvals.subjects import approval_subjects, approvals
 from dealertally.approvals.turnaround import approval_turnaround
-from tests.tables import APRIL, SUBJECT, mail_json, values
+from tests.tables import APRIL, SUBJECT, mail_json, utc, values
 
 
 def test_only_one_whole_json_object_is_a_mail(tables, warehouse, run_job):
@@ -25,6 +27,7 @@ def test_only_one_whole_json_object_is_a_mail(tables, warehouse, run_job):
         "{}]",
         "{'a': 1}",
         '{"a": NaN}',
+        '{"mail_subject":"x"},{"_end":"reached"}] junk',
     ]
     for number, content in enumerate(good + bad):
         tables.file(f"{number:02}", content)
@@ -52,10 +55,16 @@ def test_the_inbox_may_be_a_folder_of_files(tmp_path, run_job):
     assert run_job(approval_inbox_read, inbox=str(inbox)).isEmpty()
     inbox.mkdir()
     assert run_job(approval_inbox_read, inbox=str(inbox)).isEmpty()
-    for name, content in {"a b+c%.json": mail_json("Hello"), "cut.json": "{", "empty.json": ""}.items():
+    files = {"_under.json": mail_json("Hidden"), "a b+c%.json": mail_json("Hello"), "cut.json": "{", "empty.json": ""}
+    for day, (name, content) in enumerate({**files, "half.json._COPYING_": "{"}.items(), start=1):
         (inbox / name).write_text(content)
-    assert values(run_job(approval_inbox_read, inbox=str(inbox)), "source_file", "status", "mail_subject") == [
-        ("a b+c%.json", "ok", "Hello"), ("cut.json", "corrupt", None), ("empty.json", "corrupt", None),
+        os.utime(inbox / name, (0, utc(f"2026-05-0{day}").timestamp()))
+    mails = run_job(approval_inbox_read, inbox=str(inbox))
+    assert values(mails, "source_file", "landed_ts", "status", "mail_subject") == [
+        ("_under.json", "2026-05-01 00:00:00", "ok", "Hidden"),
+        ("a b+c%.json", "2026-05-02 00:00:00", "ok", "Hello"),
+        ("cut.json", "2026-05-03 00:00:00", "corrupt", None),
+        ("empty.json", "2026-05-04 00:00:00", "corrupt", None),
     ]
 
 
@@ -109,6 +118,15 @@ def test_the_ledger_skips_unread_subjects_and_never_reopens_an_approval(spark, t
     ]
 
 
+def test_a_file_name_that_is_used_again_after_its_closing_is_a_new_approval(spark, tables, settings):
+    for day, expected in (("06", ["N"]), ("07", ["N", "Y"])):
+        tables.mail("reused", f"{SUBJECT} 1 {APRIL} {day}", f"2026-05-{day}T08:00:00Z", f"2026-05-{day}")
+        ledger = ApprovalLedger(Run.open(spark, tables.write(), settings))
+        assert ledger.start_next().file_sequence == day
+        assert values(ledger.entries(), "processed") == expected
+        ledger.close(ledger.current())
+
+
 def test_the_last_approval_sets_the_sequence_even_if_lower(spark, tables, settings):
     tables.mail("a", f"{SUBJECT} 1 {APRIL} 7").mail("b", f"{SUBJECT} 1 APR2026D 4")
     tables.mail("c", f"{SUBJECT} 1 {APRIL} 3").mail("d", f"{SUBJECT} 1 {APRIL} 1234567890")
