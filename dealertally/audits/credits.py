@@ -18,6 +18,7 @@ from dealertally.functions.money import TOTAL, or_zero, total, total_or_zero
 from dealertally.functions.text import is_true
 from dealertally.operators.joins import lookup_join
 from dealertally.operators.merge import flag_matched
+from dealertally.payments.files import PaymentRuns
 from dealertally.reports.details import reported_mapping, reported_periods
 from dealertally.reports.exceptions import commissionable
 from dealertally.rules import CLAWBACK, CONNECTION
@@ -25,6 +26,7 @@ from dealertally.run import Run
 from dealertally.settings import DEFAULTS, Settings
 from dealertally.sources.exports import once_across_feeds
 from dealertally.sources.schemas import CONTRACT_KEY, TRANSACTION_KEY
+from dealertally.sources.scratch import cut_lineage
 
 
 def dropped_credit_audit(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -90,16 +92,21 @@ def repeated_credit_audit(spark: SparkSession, source_dir: str, settings: Settin
 
 
 def late_credits(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per period and partner: payable credits calculated after the first approval, which its payment missed."""
+    """Per period and partner: payable credits that were calculated too late for the period's payment.
+
+    For a period that is paid, those are the credits after ``paid_at``, when its run was booked, so none that
+    the run paid is listed. Until then, they are the credits after ``approved_at``, its newest approval.
+    """
     run = Run.open(spark, source_dir, settings)
-    approved = naming_a_period(approvals(run)).groupBy("period").agg(F.min("mail_received_time").alias("approved_at"))
+    approved = naming_a_period(approvals(run)).groupBy("period").agg(F.max("mail_received_time").alias("approved_at"))
+    paid = PaymentRuns(run).ledger.read(settings.periods).groupBy("period").agg(F.max("booked_ts").alias("paid_at"))
     return (
         run.in_scope(run.exports["credits"])
         .where(~only_tracks())
-        .transform(lookup_join, approved, "period", "inner")
-        .where("credit_generated_date > approved_at")
+        .transform(lookup_join, cut_lineage(approved.join(paid, "period", "full")), "period", "inner")
+        .where("credit_generated_date > coalesce(paid_at, approved_at)")
         .transform(once_across_feeds)
-        .groupBy("period", "partner_code", "approved_at")
+        .groupBy("period", "partner_code", "approved_at", "paid_at")
         .agg(
             F.count("*").alias("credit_count"),
             total_or_zero("credit_amount").alias("credit_total"),

@@ -19,7 +19,7 @@ PAYMENT_LEDGER = Table(
     "payments/payment_ledger",
     f"""payment_run_number string, period string, partner_code string, invoice_no string, invoice_type string,
     invoice_date date, payable_ref string, vendor_name string, invoice_amount {PAYABLE}, line_number int,
-    line_amount {TOTAL}, line_desc string, gl_code string, vat_code int, vat_rate {RATE}""",
+    line_amount {TOTAL}, line_desc string, gl_code string, vat_code int, vat_rate {RATE}, booked_ts timestamp""",
     "payment_run_number",
 )
 
@@ -71,9 +71,13 @@ class PaymentRuns:
         self.ledger = RunLedger(run.warehouse, PAYMENT_LEDGER)
         self.outbox = Outbox(run.warehouse, "ap_payments")
 
+    def book(self, entries: DataFrame, due_dates: DataFrame) -> None:
+        """Add a run, stamped with the run time, for each period that is not in the ledger yet."""
+        self.ledger.append(entries.withColumn("booked_ts", F.lit(self._settings.run_time)), due_dates)
+
     def pay(self, entries: DataFrame, due_dates: DataFrame) -> DataFrame:
-        """Book the periods that are not in the ledger yet, write the missing files and return ``records``."""
-        self.ledger.append(entries, due_dates)
+        """``book`` the entries, write the missing files and return ``records``."""
+        self.book(entries, due_dates)
         records = self.records()
         self.outbox.write_records(records)
         return records

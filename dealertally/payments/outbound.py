@@ -21,7 +21,7 @@ from dealertally.run import Run
 from dealertally.settings import DEFAULTS, Settings
 from dealertally.sources.exports import once_across_feeds
 from dealertally.sources.schemas import TRANSACTION_KEY
-from dealertally.sources.scratch import Scratch
+from dealertally.sources.scratch import Scratch, cut_lineage
 from dealertally.sources.warehouse import Table, Warehouse
 
 OUTBOUND_LEDGER = Table(
@@ -69,20 +69,19 @@ def _credits_by_payment_period(run: Run) -> DataFrame:
 
     The day after a period still counts towards it, so a sale on the 1st falls in two. Spelling the
     periods out by day makes this an equi-join, and it drops other months' sales before they are shuffled.
+    The days are stored first, so that their real size decides whether they are broadcast.
     """
     days = F.when(F.col("startdate") <= F.col("enddate"), F.sequence("startdate", "enddate"))
-    period_days = _monthly_periods(run).select(
-        F.col("period").alias("paid_in"), F.explode(days).alias("compensation_date")
-    )
+    period_days = _monthly_periods(run).select("period", F.explode(days)).toDF("paid_in", "compensation_date")
     sales = run.exports["sales_activity"].where(is_paid_here(code("data_source")))
-    sales = lookup_join(sales, period_days, "compensation_date", "inner")
+    sales = lookup_join(sales, cut_lineage(period_days), "compensation_date", "inner")
     credits = run.exports["credits"].where(~is_unreported_credit())
     if run.settings.periods is not None:
         # A month's sales are booked in only a few periods, and the credits of all others need not be read.
         credits = run.for_periods(sales.agg(F.collect_set("period")).first()[0]).in_scope(credits)
     sales = once_across_feeds(sales).select(*TRANSACTION_KEY, "compensation_date", "paid_in")
     credits = once_across_feeds(credits).drop("compensation_date")
-    return lookup_join(credits, sales, TRANSACTION_KEY, "inner").drop("period").withColumnRenamed("paid_in", "period")
+    return credits.join(sales.hint("merge"), TRANSACTION_KEY).drop("period").withColumnRenamed("paid_in", "period")
 
 
 def outbound_rows(run: Run) -> DataFrame:
@@ -104,11 +103,15 @@ def outbound_rows(run: Run) -> DataFrame:
 
 
 def book_outbound(run: Run) -> DataFrame:
-    """Append the run's periods to the outbound ledger, oldest first, and return their rows from it."""
+    """Append the run's periods that the outbound ledger lacks, oldest first, and return all their rows from it."""
     ledger = RunLedger(run.warehouse, OUTBOUND_LEDGER)
     months = _monthly_periods(run).select("period", month_start(F.col("period")).alias("due"))
-    with Scratch(run.spark) as scratch:
-        ledger.append(scratch.keep(outbound_rows(run)), months)
+    unbooked = run
+    if booked := ledger.booked_periods():
+        unbooked = run.for_periods(set(months.agg(F.collect_set("period")).first()[0]).difference(booked))
+    if unbooked.settings.periods != ():
+        with Scratch(run.spark) as scratch:
+            ledger.append(scratch.keep(outbound_rows(unbooked)), months)
     return ledger.read(run.settings.periods)
 
 

@@ -35,6 +35,11 @@ class RunLedger:
             return self._register.read()
         return self._warehouse.read(self._table).select(self._number, "period").distinct()
 
+    def booked_periods(self) -> list[str]:
+        """The periods whose run is stored, not only registered."""
+        stored = self._warehouse.partitions(self._table)
+        return stored and self.runs().where(F.col(self._number).isin(stored)).agg(F.collect_set("period")).first()[0]
+
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of the given periods' runs."""
         if periods is None:
