@@ -56,12 +56,18 @@ def credit_mapping(exports: Exports, day: date | None = None) -> DataFrame:
     return MAPPING.conform(_entries(exports, counts))
 
 
+def recorded_mappings(exports: Exports) -> DataFrame:
+    """Every row that the mapping ever had, on record from ``recorded_from`` until before ``recorded_to``."""
+    times = {"recorded_from": F.greatest("createdate", "joined"), "recorded_to": F.least("removedate", "departed")}
+    return _entries(exports, F.lit(True)).withColumns(times)
+
+
 def daily_mappings(exports: Exports, first_day: date, last_day: date) -> DataFrame:
     """``credit_mapping`` of every day in a range at once, dated by ``snapshot_date``."""
-    first = F.greatest(first_midnight_from(F.greatest("createdate", "joined")), F.lit(first_day))
-    last = F.least(F.date_sub(first_midnight_from(F.least("removedate", "departed")), 1), F.lit(last_day))
+    first = F.greatest(first_midnight_from(F.col("recorded_from")), F.lit(first_day))
+    last = F.least(F.date_sub(first_midnight_from(F.col("recorded_to")), 1), F.lit(last_day))
     days = F.explode(F.when(first <= last, F.sequence(first, last)))
-    return MAPPING_HISTORY.conform(_entries(exports, F.lit(True)).withColumn("snapshot_date", days))
+    return MAPPING_HISTORY.conform(recorded_mappings(exports).withColumn("snapshot_date", days))
 
 
 def _oldest_kept(day: date) -> date:

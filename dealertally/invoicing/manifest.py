@@ -15,7 +15,14 @@ from dealertally.control.counters import Counters, file_sequence, record_latest_
 from dealertally.functions.money import PAYABLE
 from dealertally.functions.periods import document_code, month_number, month_start
 from dealertally.invoicing.documents import document_rows
-from dealertally.invoicing.lines import INVOICE_LINES, MONTHLY_INVOICE, invoice_type, line_rows, rebuild_lines
+from dealertally.invoicing.lines import (
+    INVOICE_LINES,
+    MONTHLY_INVOICE,
+    PARTNER_FIELDS,
+    invoice_type,
+    line_rows,
+    rebuild_lines,
+)
 from dealertally.invoicing.totals import INVOICE_KEY, total_rows
 from dealertally.operators.joins import lookup_join
 from dealertally.operators.merge import update_matched
@@ -32,7 +39,14 @@ MANIFEST = Table(
     bundle_name string, status string""",
     "bundle_name",
 )
-DOCUMENT_TEXT = "invoicing/document_text"
+DOCUMENT_TEXT = Table(
+    "invoicing/document_text",
+    f"""document_name string, file_sequence string, period string, invoice_no string, line_no int,
+    account_no string, title string, date_text string, sales_period string,
+    {", ".join(f"{field} string" for field in PARTNER_FIELDS)},
+    line_text string, amount_text string, vat_text string, gross_text string, bundle_name string""",
+    "bundle_name",
+)
 APPROVED_MANIFEST = Table(
     "invoicing/approved_manifest",
     f"""period string, invoice_no string, invoice_type string, account_no string, source_file string,
@@ -41,12 +55,12 @@ APPROVED_MANIFEST = Table(
 )
 
 
-def document_names(suffix: str = "") -> dict[str, Column]:
+def document_names(suffix: Column | str = "") -> dict[str, Column]:
     """``document_name`` and ``bundle_name`` from ``period``, ``account_no`` and ``file_sequence``."""
 
     def name(*account: str) -> Column:
         parts = [invoice_type(), F.lit("INVOICE_PDF"), *account, document_code(F.col("period")), "file_sequence"]
-        return F.concat(F.concat_ws("_", *parts), F.lit(f"{suffix}.pdf"))
+        return F.concat(F.concat_ws("_", *parts), F.lit(suffix), F.lit(".pdf"))
 
     return {"document_name": name("account_no"), "bundle_name": name()}
 
@@ -59,41 +73,62 @@ def number_issues(warehouse: Warehouse, requests: DataFrame, lines: DataFrame, o
     return numbered.withColumn("file_sequence", file_sequence())
 
 
-def issue_invoices(warehouse: Warehouse, lines: DataFrame, requests: DataFrame) -> DataFrame:
-    """Issue the invoices of each requested period, in the order of ``request_id``; return their manifest.
+def _bundles(issues: DataFrame) -> list[str]:
+    return issues.agg(F.collect_set(document_names(F.col("suffix"))["bundle_name"])).first()[0]
 
-    A document is listed with status N and turns Y once its text is stored, so the manifest of a
-    stopped run shows what is missing. Repeating a request finishes it under the same number.
-    """
-    issues = number_issues(warehouse, requests, lines, [F.col("request_id")])
-    bundles = issues.agg(F.collect_set(document_names()["bundle_name"])).first()[0]
+
+def store_documents(warehouse: Warehouse, lines: DataFrame, issues: DataFrame) -> None:
+    """List the documents of each issue (``period``, ``file_sequence``, name ``suffix``) as N, and store their text."""
 
     def named(rows: DataFrame) -> DataFrame:
-        numbers = issues.select("period", "file_sequence")
-        return lookup_join(rows, numbers, "period", "inner").withColumns(document_names())
+        numbers = issues.select("period", "file_sequence", "suffix")
+        return lookup_join(rows, numbers, "period", "inner").withColumns(document_names(F.col("suffix")))
 
-    listed = named(lines.select(*INVOICE_KEY, "account_no").dropna().distinct())
-    warehouse.append_partitions(MANIFEST, listed.withColumn("status", F.lit("N")))
+    if bundles := _bundles(issues):
+        listed = named(lines.select(*INVOICE_KEY, "account_no").dropna().distinct())
+        warehouse.replace_partitions(MANIFEST, listed.withColumn("status", F.lit("N")), bundles)
+        warehouse.replace_partitions(DOCUMENT_TEXT, named(document_rows(lines)), bundles)
 
-    text = named(document_rows(lines))
-    text_table = Table.like(DOCUMENT_TEXT, text, "bundle_name")
-    warehouse.replace_partitions(text_table, text, bundles)
 
-    done = warehouse.read(text_table, bundles)
+def confirm_documents(warehouse: Warehouse, issues: DataFrame) -> list[str]:
+    """Turn the status of the issues' documents to Y where their text is stored, and return their bundles."""
+    bundles = _bundles(issues)
+    done = warehouse.read(DOCUMENT_TEXT, bundles)
     manifest = update_matched(warehouse.read(MANIFEST, bundles), done, ["document_name"], {"status": F.lit("Y")})
     warehouse.replace_partitions(MANIFEST, manifest, bundles)
+    return bundles
+
+
+def record_latest_issues(warehouse: Warehouse, issues: DataFrame) -> DataFrame:
+    """Make the highest number among the issues of each invoice type and month its valid one."""
+    month = month_number(month_start(F.col("period")))
+    by_month = issues.groupBy(invoice_type().alias("extract_name"), month.alias("extract_month"))
+    latest = by_month.agg(F.max(F.col("file_sequence").cast("int")).alias("seq_num"), F.lit(None).alias("source_file"))
+    return record_latest_sequences(warehouse, latest)
 
-    by_month = issues.groupBy(invoice_type().alias("extract_name"), "extract_month")
-    latest = by_month.agg(F.max("seq_num").alias("seq_num"), F.lit(None).alias("source_file"))
-    record_latest_sequences(warehouse, latest)
+
+def issue_invoices(warehouse: Warehouse, lines: DataFrame, requests: DataFrame) -> DataFrame:
+    """Issue the invoices of each requested period, in the order of ``request_id``; return their manifest.
+
+    A document is listed with status N and turns Y once its text is stored, so the manifest of a
+    stopped run shows what is missing. Repeating a request finishes it under the same number.
+    """
+    issues = number_issues(warehouse, requests, lines, [F.col("request_id")]).withColumn("suffix", F.lit(""))
+    store_documents(warehouse, lines, issues)
+    bundles = confirm_documents(warehouse, issues)
+    record_latest_issues(warehouse, issues)
     return warehouse.read(MANIFEST, bundles)
 
 
+def approved_suffix(run: Run) -> str:
+    return f"_APPROVED_{run.settings.run_date:%Y%m%d}"
+
+
 def approved_documents(run: Run, lines: DataFrame, approved: DataFrame) -> DataFrame:
     """Name the invoices of each ``period`` of ``approved`` after that approval's sequence number."""
     signed_off = approved.select("period", "source_file", "file_sequence")
     invoices = lookup_join(total_rows(lines), signed_off, "period", "inner")
-    return APPROVED_MANIFEST.conform(invoices.withColumns(document_names(f"_APPROVED_{run.settings.run_date:%Y%m%d}")))
+    return APPROVED_MANIFEST.conform(invoices.withColumns(document_names(approved_suffix(run))))
 
 
 def issue_monthly_invoices(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -104,8 +139,11 @@ def issue_monthly_invoices(spark: SparkSession, source_dir: str, settings: Setti
     return issue_invoices(run.warehouse, lines, periods.withColumn("request_id", F.lit(settings.run_time.isoformat())))
 
 
-def approved_invoice_manifest(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the document names of every approved period, under the number of its newest approval."""
-    run = Run.open(spark, source_dir, settings)
+def store_approved_manifest(run: Run) -> DataFrame:
     newest = first_per_key(naming_a_period(approvals(run)), ["period"], newest_first())
     return run.store(APPROVED_MANIFEST, approved_documents(run, line_rows(run), newest))
+
+
+def approved_invoice_manifest(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store the document names of every approved period, under the number of its newest approval."""
+    return store_approved_manifest(Run.open(spark, source_dir, settings))

@@ -14,6 +14,8 @@ from dealertally.audits.credits import (
     unpaid_transactions,
 )
 from dealertally.audits.identities import repeated_device_claims, subscriber_identity_groups
+from dealertally.audits.loads import load_changes
+from dealertally.audits.mappings import mapping_change_impact
 from dealertally.audits.partners import participant_changes
 from dealertally.audits.pricing import price_variance_audit, pricebook_overlaps_gaps
 from dealertally.audits.reconciliation import (
@@ -51,6 +53,8 @@ from dealertally.payments.files import ap_payment_file
 from dealertally.payments.lines import ap_payment_lines
 from dealertally.payments.outbound import finance_feed, outbound_credits
 from dealertally.plans.file_numbers import file_numbers
+from dealertally.plans.finance_run import approved_finance_run
+from dealertally.plans.invoice_issue import invoice_issue_run
 from dealertally.plans.midmonthly_close import midmonthly_close_run
 from dealertally.plans.monthly_close import monthly_close_run
 from dealertally.plans.payment_run import approved_payment_run
@@ -71,6 +75,8 @@ JOBS = {
         monthly_close_run,
         midmonthly_close_run,
         approved_payment_run,
+        approved_finance_run,
+        invoice_issue_run,
         file_numbers,
         load_sources,
         latest_participants,
@@ -123,6 +129,8 @@ JOBS = {
         bi_invoice_lines,
         bi_dimensions,
         source_validation,
+        load_changes,
+        mapping_change_impact,
         dropped_credit_audit,
         repeated_credit_audit,
         late_credits,

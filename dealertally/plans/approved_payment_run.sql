@@ -1,12 +1,6 @@
--- uses: approval_subjects, period_calendar, ap_payment_lines, invoice_totals
-WITH approval AS (
-    SELECT period_name AS period, source_file, file_sequence
-    FROM approval_subjects JOIN period_calendar ON label = period
-    WHERE run_period IS NOT NULL
-    ORDER BY mail_received_time DESC NULLS LAST, source_file DESC, landed_ts DESC LIMIT 1
-)
+-- uses: next_approval, ap_payment_lines, invoice_totals
 SELECT invoice_no, period, source_file, file_sequence, '000001' AS payment_run_number,
        'AP_COMMISSION_PAYMENTS_000001.dat' AS file_name, count(*) AS payment_lines,
        sum(line_amount)::DECIMAL(28, 4) AS paid_amount, gross_total AS invoice_gross, 'Y' AS processed
-FROM ap_payment_lines JOIN approval USING (period) LEFT JOIN invoice_totals USING (period, invoice_no)
+FROM ap_payment_lines JOIN next_approval USING (period) LEFT JOIN invoice_totals USING (period, invoice_no)
 GROUP BY ALL

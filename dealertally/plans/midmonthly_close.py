@@ -30,7 +30,10 @@ def midmonthly_close_run(spark: SparkSession, source_dir: str, settings: Setting
     The deposits are read once however many triggers wait; numbers still follow the triggers' order.
     They are held under the run id, so a restart draws none twice.
     """
-    run = Run.open(spark, source_dir, settings)
+    return close_pending_weeks(Run.open(spark, source_dir, settings))
+
+
+def close_pending_weeks(run: Run) -> DataFrame:
     triggers = TriggerLedger(run, MID_MONTHLY)
     triggers.take_in(run.exports["run_triggers"])
     pending = once_per_run(triggers.pending()).withColumns(
@@ -38,7 +41,7 @@ def midmonthly_close_run(spark: SparkSession, source_dir: str, settings: Setting
     )
     periods, run_ids = pending.agg(F.collect_set("period"), F.collect_set("request_id")).first()
     if not periods:
-        return MID_MONTHLY_DOCUMENTS.empty(spark)
+        return MID_MONTHLY_DOCUMENTS.empty(run.spark)
 
     lines = rebuild_lines(run.for_periods(periods), MID_MONTHLY_INVOICE)
     issues = number_issues(run.warehouse, pending, lines, trigger_order()).select("run_id", "period", "file_sequence")

@@ -10,6 +10,8 @@ from dealertally.audits.credits import (
     unpaid_transactions,
 )
 from dealertally.audits.identities import repeated_device_claims, subscriber_identity_groups
+from dealertally.audits.loads import load_changes
+from dealertally.audits.mappings import mapping_change_impact
 from dealertally.audits.partners import participant_changes
 from dealertally.audits.reconciliation import (
     deposit_credit_reconciliation,
@@ -17,7 +19,8 @@ from dealertally.audits.reconciliation import (
     invoice_payment_reconciliation,
 )
 from dealertally.audits.validation import source_validation
-from tests.tables import APRIL, MARCH, SUBJECT, values
+from dealertally.plans.payment_run import approved_payment_run
+from tests.tables import APRIL, MARCH, SUBJECT, utc, values
 
 TARIFF = "CT_CVSA_TARIFF"
 IMEI = "123456789012345"
@@ -55,12 +58,42 @@ def test_repetition_is_split_by_cause_and_adds_up_to_the_reported_amount(tables,
     assert values(run_job(repeated_credit_audit)) == [(APRIL, "IP_1", 1, 1, 1, 4, 0, 6, 12)]
 
 
-def test_a_credit_is_late_after_the_first_approval_of_its_period(tables, run_job):
+def test_a_credit_is_late_after_the_newest_approval_and_never_once_it_was_paid(tables, run_job):
     for day in ("06", "09"):
         tables.mail(day, f"{SUBJECT} 1 {APRIL} 1", received=f"2026-05-{day}T08:00:00Z")
-    for amount, period, day in ((1, APRIL, "05"), (2, APRIL, "07"), (4, MARCH, "07")):
+    for amount, period, day in ((1, APRIL, "05"), (2, APRIL, "07"), (4, APRIL, "10"), (8, MARCH, "10")):
         tables.credit(amount=amount, period=period, credit_generated_date=f"2026-05-{day}")
-    assert values(run_job(late_credits), "period", "credit_count", "credit_total") == [(APRIL, 1, 2)]
+        tables.deposit(amount, period=period)
+    assert values(run_job(late_credits), "period", "paid_at", "credit_total") == [(APRIL, None, 4)]
+
+    assert values(run_job(approved_payment_run, run_time=utc("2026-05-11")), "paid_amount") == [7]
+    tables.credit(amount=16, credit_generated_date="2026-05-12")
+    tables.mail("13", f"{SUBJECT} 1 {APRIL} 2", received="2026-05-13T08:00:00Z")
+    assert values(run_job(late_credits), "period", "paid_at", "credit_total") == [(APRIL, "2026-05-11 00:00:00", 16)]
+
+
+def test_a_load_is_compared_with_the_one_before_row_by_row(tables, run_job):
+    tables.deposit(1).deposit(1).deposit(1).deposit(2, partner_code=None).deposit(None, period=None)
+    run_job(load_changes, run_time=utc("2026-05-01"))
+    del tables.rows["deposits"][1:4]
+    tables.deposit(2, partner_code=None, feed="PAYG").deposit(5, partner_code="IP_2")
+    assert values(run_job(load_changes)) == [
+        ("deposits", None, 1, 0, 0, 0, 0, False), ("deposits", APRIL, 1, 2, 3, 3, 2, True),
+    ]
+
+
+def test_credits_are_held_against_the_mapping_of_their_own_moment(tables, run_job):
+    before, since = {"removedate": "2026-03-01"}, {"createdate": "2026-03-01"}
+    tables.mapping("CT_MOVED", "CT_GONE", "CT_SAME", lob="B", **before).mapping("CT_MOVED", lob="C", **before)
+    tables.mapping("CT_MOVED", "CT_NEW", lob=None, **since).mapping("CT_SAME", lob="B", **since)
+    for credit_type in ("CT_MOVED", "CT_MOVED", "CT_GONE", "CT_NEW", "CT_SAME", "CT_NEVER"):
+        for moment in ("2026-02-28 23:59:59", "2026-03-01", None):
+            tables.credit(credit_type, 5, credit_generated_date=moment)
+    assert values(run_job(mapping_change_impact).drop("period", "partner_code")) == [
+        ("CT_GONE", "UNMAPPED", "B", None, 1, 5),
+        ("CT_MOVED", "MOVED", "B", None, 2, 10),
+        ("CT_NEW", "MAPPED", None, None, 1, 5),
+    ]
 
 
 def test_unpaid_sales(tables, run_job):

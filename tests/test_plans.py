@@ -6,9 +6,13 @@ from pathlib import Path
 import pytest
 
 from dealertally import Run, Settings
-from dealertally.approvals.ledger import APPROVALS
+from dealertally.approvals.ledger import APPROVALS, ApprovalLedger
 from dealertally.control.counters import COUNTERS, LATEST_SEQUENCES
+from dealertally.invoicing.manifest import DOCUMENT_TEXT, MANIFEST
 from dealertally.payments.files import PAYMENT_LEDGER
+from dealertally.payments.outbound import FINANCE_TABLE, OUTBOUND_LEDGER
+from dealertally.plans.finance_run import approved_finance_run
+from dealertally.plans.invoice_issue import invoice_issue_run
 from dealertally.plans.midmonthly_close import midmonthly_close_run
 from dealertally.plans.monthly_close import CLOSE_LOG, monthly_close_run
 from dealertally.plans.payment_run import approved_payment_run
@@ -37,8 +41,12 @@ def stopped_at(monkeypatch):
     return stop
 
 
+def _run_on(warehouse):
+    return Run.open(warehouse.spark, "", Settings(warehouse=warehouse.root))
+
+
 def _status(warehouse, heading):
-    return ledger_status(Run.open(warehouse.spark, "", Settings(warehouse=warehouse.root)))[heading]
+    return ledger_status(_run_on(warehouse))[heading]
 
 
 def _outbound_files(warehouse):
@@ -48,7 +56,7 @@ def _outbound_files(warehouse):
 def test_a_restarted_close_repeats_no_rows_and_no_file_numbers(spark, tables, warehouse, run_job, stopped_at):
     tables.mapping("CT_CVSA_TARIFF").sale().credit(amount=10).sale(period=MARCH).credit(
         amount=7, period=MARCH
-    ).deposit(10)
+    ).deposit(10).deposit(7, period=MARCH)
     tables.trigger(1, MARCH, "2026-04-02").trigger(2, WEEK, "2026-05-01", "Mid Monthly").trigger(
         3, f"{APRIL} ", "2026-05-02"
     )
@@ -57,7 +65,7 @@ def test_a_restarted_close_repeats_no_rows_and_no_file_numbers(spark, tables, wa
         run_job(monthly_close_run)
     assert values(_status(warehouse, "Pending monthly triggers"), "run_id", "is_next") == [(3, True)]
 
-    totals = {row[0]: row[1:] for row in values(run_job(monthly_close_run))}
+    totals = {row[0]: row[1:] for row in values(run_job(monthly_close_run, run_time=utc("2026-06-02 09:00")))}
     assert totals["dealer_statement"] == totals["invoice_lines_monthly"] == (3, APRIL, 1, 10, "Completed")
     assert totals["dealer_extract_payg"] == (3, APRIL, 0, 0, "Completed")
     assert [file.name for file in _outbound_files(warehouse)] == ["DEALER_DETAILED_STATEMENT_PAYM_042026_0001.csv"]
@@ -65,6 +73,10 @@ def test_a_restarted_close_repeats_no_rows_and_no_file_numbers(spark, tables, wa
     assert values(
         spark.read.parquet(f"{warehouse.root}/dashboards/commission_summary_paym"), "total_payment"
     ) == [7, 10]
+    for dashboard in ("contracts", "dealer_summary_paym", "exceptions", "invoice_lines_monthly"):
+        shown = spark.read.parquet(f"{warehouse.root}/dashboards/{dashboard}")
+        assert values(shown, "period") == [APRIL, MARCH], dashboard
+    assert set(values(shown, "invoice_date")) == {"2026-05-20"}
     assert warehouse.read(CLOSE_LOG).count() == 15
     assert run_job(monthly_close_run).isEmpty()
 
@@ -102,7 +114,9 @@ def test_a_period_is_paid_once_through_stops_and_a_second_approval(tables, wareh
     assert values(run_job(approved_payment_run, run_time=utc("2026-05-21 08:00"))) == [
         ("1200526", APRIL, "newer", "0005", "000001", "AP_COMMISSION_PAYMENTS_000001.dat", 1, 10, 12, "Y")
     ]
-    assert values(Ledger(warehouse, APPROVALS).read(), "source_file", "processed") == [("newer", "Y"), ("older", "N")]
+    entries = ApprovalLedger(_run_on(warehouse)).entries()
+    assert values(entries, "source_file", "processed") == [("newer", "Y"), ("older", "N")]
+    stored_mails = set(Path(warehouse.path(APPROVALS)).rglob("*.parquet"))
     assert values(Ledger(warehouse, LATEST_SEQUENCES).read()) == [("MONTHLY", "042026", 5, "newer")]
 
     tables.deposit(99, line_desc="after the payment")
@@ -112,6 +126,48 @@ def test_a_period_is_paid_once_through_stops_and_a_second_approval(tables, wareh
     ]
     assert values(warehouse.read(PAYMENT_LEDGER), "line_amount") == [10]
     assert [len(file.read_text().splitlines()) for file in _outbound_files(warehouse)] == [1]
+    assert stored_mails and set(Path(warehouse.path(APPROVALS)).rglob("*.parquet")) == stored_mails
+
+
+def test_finance_gets_the_approved_period_once_through_a_stop_and_a_second_approval(
+    tables, warehouse, run_job, stopped_at
+):
+    tables.mapping("CT_CVSA_TARIFF").deposit(1).sale().credit(amount=6)
+    tables.deposit(1, period=MARCH).sale(period=MARCH, compensation_date="2026-03-09").credit(period=MARCH)
+    tables.mail("week", f"{SUBJECT} 1 APR2026D 1", received="2026-05-07T08:00:00Z")
+    tables.mail("new", f"{SUBJECT} 1 {APRIL} 2")
+    tables.mail("old", f"{SUBJECT} 1 {APRIL} 1", received="2026-05-05T08:00:00Z")
+    assert run_job(approved_finance_run).isEmpty()
+    with stopped_at("plans.finance_run.publish_feed"):
+        run_job(approved_finance_run)
+    assert values(_status(warehouse, "Approvals not yet handed to finance"), "source_file") == ["new", "old"]
+
+    tables.credit(amount=99)
+    for approval in ("new", "old"):
+        found = values(run_job(approved_finance_run), "period", "source_file", "payment_run_no", "payment_value_exvat")
+        assert found == [(APRIL, approval, "000001", 6)]
+    assert warehouse.read(OUTBOUND_LEDGER).count() == warehouse.read(FINANCE_TABLE).count() == 1
+    assert values(_status(warehouse, "Pending approvals"), "source_file") == ["new", "old", "week"]
+
+
+def test_invoices_are_issued_once_under_their_first_names_through_a_stop(tables, warehouse, run_job, stopped_at):
+    tables.deposit(10, period=WEEK).deposit(1234.5)
+    tables.trigger(1, WEEK, "2026-04-29", "Mid Monthly").trigger(2, WEEK, "2026-04-30", "Mid Monthly")
+    tables.mail("week", f"{SUBJECT} 1 APR2026D 0007").mail("month", f"{SUBJECT} 1 {APRIL} 0003")
+    with stopped_at("invoicing.manifest.confirm_documents"):
+        run_job(invoice_issue_run)
+    assert values(warehouse.read(MANIFEST), "status") == ["N"] * 4
+
+    issued = run_job(invoice_issue_run, run_time=utc("2026-05-21"))
+    assert values(issued, "document_name", "origin", "amount_text", "gross_text", "status", "latest_seq") == [
+        ("MID_MONTHLY_INVOICE_PDF_IP_1_APR2026D_0001.pdf", "TRIGGER", "10.00", "12.00", "Y", 2),
+        ("MID_MONTHLY_INVOICE_PDF_IP_1_APR2026D_0002.pdf", "TRIGGER", "10.00", "12.00", "Y", 2),
+        ("MID_MONTHLY_INVOICE_PDF_IP_1_APR2026D_0007_APPROVED_20260520.pdf", "APPROVAL", "10.00", "12.00", "Y", 2),
+        ("MONTHLY_INVOICE_PDF_IP_1_APR2026_0003_APPROVED_20260520.pdf", "APPROVAL", "1,234.50", "1,481.40", "Y", None),
+    ]
+    assert run_job(invoice_issue_run, run_time=utc("2026-05-22")).isEmpty()
+    assert warehouse.read(DOCUMENT_TEXT).count() == 4
+    assert values(Ledger(warehouse, COUNTERS).read()) == [("INVOICE", "042026", 2)]
 
 
 def test_an_empty_inbox_ends_the_run_without_writes_and_a_file_starts_it(tables, tmp_path, warehouse, run_job):
