@@ -23,12 +23,11 @@ from pyspark.sql import functions as F
 
 from dealertally.llm.batches import Tokens, as_lists, as_sets, shingles
 from dealertally.llm.corpus import broadcast, document_key, whole_text, with_facts, with_fields, workspace
+from dealertally.llm.screening import suspect_postings
 from dealertally.llm.setjoin import BITMAP_WORDS, as_others, bitmaps, exact_threshold, may_match, set_digests, verify
 from dealertally.operators.joins import lookup_join
 from dealertally.sources.scratch import Scratch, cut_lineage
 
-# The most postings of one word that the screening join holds in a task.
-CROWDED = 2_000
 # A line tries about so many partners per word at first, and so many times more in each further pass.
 _FIRST_PARTNERS, _GROWTH = 8, 64
 # A bitmap gets one more word for so many tokens, which keeps unrelated lines well apart.
@@ -90,15 +89,10 @@ def _first_lines(texts: DataFrame, counts: Broadcast, threshold: Fraction) -> Da
     return lines.groupBy("digest").agg(first).select("first.*", F.monotonically_increasing_id().alias("node"))
 
 
-def _screen(lines: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
-    """The postings that may have a match, found without listing any pair. Their ``node`` is the line's place."""
-    postings = lines.select("node", "size", "bitmap", F.posexplode("prefix").alias("position", "token"))
-    crowded = scratch.keep(postings.groupBy("token").count().where(F.col("count") > CROWDED).select("token"))
-    spread = lookup_join(postings, crowded, "token", "left_anti")
-    others = as_others(spread).withColumnRenamed("token", "other_token")
-    partner = F.expr("token = other_token") & may_match(threshold) & F.expr("node <> other_node")
-    suspects = spread.join(others, partner, "left_semi").union(lookup_join(postings, crowded, "token", "left_semi"))
-    placed = lookup_join(scratch.keep(suspects), lines.select("node", "place"), "node", "inner")
+def _suspects(lines: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+    """The postings that may have a match. From here on a line's ``node`` is its place."""
+    postings = scratch.keep(suspect_postings(lines, threshold, scratch))
+    placed = lookup_join(postings, lines.select("node", "place"), "node", "inner")
     return scratch.keep(placed.drop("node").withColumnRenamed("place", "node"))
 
 
@@ -157,7 +151,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, counters: int = 2**20)
     texts = docs.select(document_key(), whole_text().alias("text"))
     with workspace(docs.sparkSession) as scratch:
         lines = scratch.keep(_first_lines(texts, _word_counts(texts, counters), exact))
-        suspects = _screen(lines, exact, scratch)
+        suspects = _suspects(lines, exact, scratch)
         matched = _later_matches(suspects, scratch.keep(_line_texts(texts, suspects)), exact, scratch)
         staying = lookup_join(lines.select("place.*"), matched.select("node.*"), ["doc", "line_no"], "left_anti")
         kept = cut_lineage(staying.groupBy("doc").agg(F.collect_list("line_no").alias("numbers")))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from dealertally.operators.joins import lookup_join
 
 BITMAP_WORDS = 8
 
+Numbers = TypeVar("Numbers", Column, np.ndarray)
+
 
 def exact_threshold(threshold: float) -> Fraction:
     """A similarity as the fraction that it is written as, so that a pair exactly on it is never lost."""
@@ -56,21 +59,24 @@ def as_others(postings: DataFrame) -> DataFrame:
     return postings.withColumnsRenamed({name: f"other_{name}" for name in postings.columns if name != "token"})
 
 
+def overlap_suffices(twice_overlap: Numbers, both_sizes: Numbers, threshold: Fraction) -> Numbers:
+    """Whether two sets of so many tokens together are similar if they overlap that much."""
+    return twice_overlap * (threshold.denominator + threshold.numerator) >= both_sizes * (2 * threshold.numerator)
+
+
 def may_match(threshold: Fraction) -> Column:
     """The length, positional and bitmap filters for a posting and an other with the same token."""
-    part, whole = threshold.numerator, threshold.denominator
     size, other_size = F.col("size"), F.col("other_size")
-    lengths_fit = (size * whole >= other_size * part) & (other_size * whole >= size * part)
-
-    def suffices(overlap_twice: Column) -> Column:
-        return overlap_twice * (whole + part) >= (size + other_size) * (2 * part)
-
-    # Holds at a pair's first common token, before which nothing overlaps.
+    both = size + other_size
+    # Bounds the overlap at a pair's first common token, before which nothing overlaps.
     tail = F.least(size - F.col("position"), other_size - F.col("other_position"))
     flips = [F.get("bitmap", word).bitwiseXOR(F.get("other_bitmap", word)) for word in range(BITMAP_WORDS)]
     flips = [F.coalesce(word, F.lit(0)) for word in flips]
     unshared = sum(F.bit_count(word) for word in [reduce(lambda one, other: one.bitwiseXOR(other), flips), *flips[1:]])
-    return lengths_fit & suffices(tail * 2) & suffices(size + other_size - unshared)
+    by_length, by_position, by_bitmap = (
+        overlap_suffices(bound, both, threshold) for bound in (2 * F.least(size, other_size), 2 * tail, both - unshared)
+    )
+    return by_length & by_position & by_bitmap
 
 
 def verify(pairs: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:

@@ -2,7 +2,7 @@ from fractions import Fraction
 
 import pytest
 
-from dealertally.llm import line_dedup
+from dealertally.llm import screening
 from dealertally.llm.line_dedup import dedup_lines
 from tests.llm.rows import Writer, documents, in_order, tuples, words_of
 
@@ -39,9 +39,11 @@ def hard_cases():
     return [*rows, *rows[:3], *enumerate(odd, start=200), (None, f"{originals[4]}\nhas no id")]
 
 
-@pytest.mark.parametrize(("threshold", "counters", "crowded"), [(0.8, 2**20, 2_000), (0.6, 64, 5)])
+@pytest.mark.parametrize(("threshold", "counters", "crowded"), [(0.8, 2**20, False), (0.6, 64, True)])
 def test_removed_lines_are_those_of_comparing_all_pairs(spark, monkeypatch, threshold, counters, crowded):
-    monkeypatch.setattr(line_dedup, "CROWDED", crowded)
+    if crowded:
+        monkeypatch.setattr(screening, "CROWDED", 20)
+        monkeypatch.setattr(screening, "POSTINGS_PER_BUCKET", 30)
     rows = hard_cases()
     found = dedup_lines(documents(spark, rows), threshold, counters)
     assert tuples(found, *RESULT) == brute_force(rows, threshold)
