@@ -1,10 +1,12 @@
-"""The jobs whose results SQL can state, against DuckDB on the sample tables."""
+"""The jobs against DuckDB where SQL can state their results, and the command line."""
 
 import duckdb
 import pytest
 
 from dealertally.definitions import sql_definition
 from dealertally.llm import queries
+from dealertally.llm.__main__ import main
+from tests.llm.rows import documents, tuples
 from tests.sql_check import assert_same_rows
 
 
@@ -16,3 +18,11 @@ def test_job_gives_the_rows_of_its_definition(spark, data_dir, job):
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder / name}.parquet'")
         expected = connection.sql(sql_definition(job.__name__)).to_arrow_table()
     assert_same_rows(job(spark, str(folder)).toArrow(), expected)
+
+
+def test_the_command_line_deduplicates_deliveries_against_one_index(spark, tmp_path):
+    for doc_id in (1, 2):
+        folder = f"{tmp_path}/{doc_id}"
+        documents(spark, [(doc_id, "same")]).write.parquet(f"{folder}/documents.parquet")
+        main(["exact_duplicates", "--source", folder, "--output", f"{folder}/result", "--index", f"{tmp_path}/index"])
+    assert tuples(spark.read.parquet(f"{folder}/result"), "doc_id", "keep_id") == [(2, 1)]
