@@ -130,7 +130,7 @@ def fit_languages(
         before, gain = -np.inf, np.inf
         while gain > tolerance:
             counts, likelihood = _expected_counts(word_counts, shared_pieces, log_probabilities)
-            smoothed = (1 - _SMOOTHING) * counts / counts.sum(axis=0) + _SMOOTHING / len(pieces)
+            smoothed = (1 - _SMOOTHING) * counts / np.maximum(counts.sum(axis=0), 1) + _SMOOTHING / len(pieces)
             log_probabilities = np.log(smoothed).astype(np.float32)
             before, gain = likelihood, (likelihood - before) / (1 - likelihood)
     return LanguageModel(languages, np.log(rows / rows.sum()), pieces, log_probabilities)

@@ -17,9 +17,9 @@ from dealertally.llm.url_filter import Rule, filter_urls
 from dealertally.sources.scratch import new_folder
 
 # The training recipe: the sources of each curated domain (all others are web), and the weights of the tree.
-DOMAINS = {"reference": ("src1", "src2"), "news": ("src3", "src4", "src5", "src6"), "forums": ("src7", "src8", "src9")}
+DOMAINS = {"books": ("src1", "src2"), "news": ("src3", "src4", "src5", "src6"), "forums": ("src7", "src8", "src9")}
 RECIPE = (
-    Level("domain", {"web": 0.45, "reference": 0.2, "news": 0.2, "forums": 0.15}),
+    Level("domain", {"web": 0.45, "books": 0.2, "news": 0.2, "forums": 0.15}),
     Level("lang", {"en": 0.46, "de": 0.18, "es": 0.18, "fr": 0.18}, default=0.02),
     Level("source"),
 )

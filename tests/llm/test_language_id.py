@@ -61,7 +61,8 @@ def test_unseen_and_odd_texts_get_their_language(spark, model):
     docs = with_clashes(table(spark, COLUMNS, [(None, text, lang) for text, lang in cases]))
     found = tuples(identify_languages(docs, model), "lang", "lang_pred", "score")
     assert model.languages == ("aa", "bb", "cc") and len(found) == len(cases)
-    assert all(lang == predicted and (score == 0 if lang == "und" else 0.9 < score <= 1) for lang, predicted, score in found)
+    for lang, predicted, score in found:
+        assert predicted == lang and (score == 0 if lang == "und" else 0.9 < score <= 1)
 
 
 def test_the_filter_relabels_what_it_keeps(spark, model):

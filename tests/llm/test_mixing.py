@@ -28,7 +28,8 @@ def shared_out(capacities, budget, node=()):
     for path, capacity in capacities.items():
         if path[: len(node)] == node:
             children[path[: len(node) + 1]] += capacity
-    weights = {one: Fraction(str(level.weights.get(one, level.weights.get(one[-1], level.default)))) for one in children}
+    named = level.weights
+    weights = {child: Fraction(str(named.get(child, named.get(child[-1], level.default)))) for child in children}
     while waiting := [child for child in children if child not in budgets]:
         unit = (budget - sum(budgets.values())) / sum(weights[child] for child in waiting)
         short = {child: children[child] for child in waiting if children[child] <= unit * weights[child]}

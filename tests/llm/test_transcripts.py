@@ -57,7 +57,7 @@ def test_held_out_transcripts_give_back_their_turns(model, styles, lost, accurac
     assert sum(map(list.__eq__, parsed, cases)) >= accuracy * len(cases)
 
 
-@pytest.mark.parametrize("lines", [["<sam> ka?"], ["<kim> ka", "to", "", "<sam> mi."], ["a", "Note: b", "User: c", "d"]])
+@pytest.mark.parametrize("lines", [["<sam> ka?"], ["<kim> ka", "to", "", "<sam> m"], ["a", "Note: b", "User: c", "d"]])
 def test_viterbi_finds_the_most_probable_of_all_paths(model, lines):
     scores = model.line_scores(lines)
 
