@@ -27,7 +27,7 @@ from dealertally.reports.summary import DEALER_SUMMARY, summary_rows
 from dealertally.run import Run
 from dealertally.session import run_together
 from dealertally.settings import DEFAULTS, Settings
-from dealertally.sources.staging import publish_exports, stage_exports
+from dealertally.sources.staging import on_current_tables
 from dealertally.sources.warehouse import Table
 
 CLOSE_LOG = Table(
@@ -137,15 +137,18 @@ def store_reports(run: Run, request_id: str) -> None:
 
 def control_totals(run: Run) -> DataFrame:
     """Row count and amount of the run's period in each stored report."""
-    totals = [
-        run.stored(report).agg(
-            F.lit(report.name.rpartition("/")[2]).alias("report"),
-            F.count("*").alias("row_count"),
-            (total_or_zero(amount) if amount else F.lit(None)).alias("amount"),
-        )
+    names = {report: report.name.rpartition("/")[2] for report in CONTROL_AMOUNTS}
+    every_report = run.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names.values()))).alias("report"))
+    rows = [
+        run.stored(report).selectExpr(f"'{names[report]}'", "1", amount or "NULL")
         for report, amount in CONTROL_AMOUNTS.items()
     ]
-    return reduce(DataFrame.unionByName, totals)
+    has_amount = F.col("report").isin([names[report] for report, amount in CONTROL_AMOUNTS.items() if amount])
+    return (
+        reduce(DataFrame.union, rows, every_report.selectExpr("report", "0 AS rows", "NULL AS amount"))
+        .groupBy("report")
+        .agg(F.sum("rows").alias("row_count"), F.when(has_amount, total_or_zero("amount")).alias("amount"))
+    )
 
 
 def monthly_close_run(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -165,7 +168,7 @@ def monthly_close_run(spark: SparkSession, source_dir: str, settings: Settings =
         return CLOSE_LOG.empty(spark).withColumn("status", F.lit(None).cast("string"))
 
     run = run.with_settings(run_time=datetime.fromisoformat(trigger.started))
-    run = publish_exports(run, stage_exports(run)).for_periods([trigger.period_name])
+    run = on_current_tables(run).for_periods([trigger.period_name])
     run_id = str(trigger.run_id)
     store_reports(run, request_id=run_id)
     totals = control_totals(run).withColumns({"run_id": F.lit(trigger.run_id), "period": F.lit(trigger.period_name)})

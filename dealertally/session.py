@@ -31,6 +31,12 @@ SESSION_DEFAULTS = {
     # A close compiles far more than the 100 classes that Spark would keep, and its reports share many.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # No job adds jars to its session, and a class loader per session would compile every class again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Every sort and aggregate of every task starts with one page, by default of up to 64 MB.
+    "spark.buffer.pageSize": "4m",
+    # Adaptive execution prints a plan anew after each stage, which is slow for wide ones.
+    "spark.sql.ui.explainMode": "simple",
     # Noting the Python line of every column expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -20,9 +20,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # The tables are tiny, so start-up costs more than throughput.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.buffer.pageSize": "2m",
-            "spark.sql.ui.explainMode": "simple",
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # Far from both UTC and London, so that a result which depends on the session's zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",

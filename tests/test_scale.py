@@ -31,7 +31,7 @@ from dealertally.reports.prepaid import STANDARD_REBATE, payg_rebates, rebate_ro
 from dealertally.reports.statement import dealer_statement, statement_rows
 from dealertally.reports.summary import dealer_summary, summary_rows
 from dealertally.sources.outbox import Outbox
-from dealertally.sources.staging import publish_exports, stage_exports
+from dealertally.sources.staging import on_current_tables
 from dealertally.sources.warehouse import Table
 from tests.tables import APRIL, MARCH, values
 
@@ -149,7 +149,7 @@ def test_the_statement_is_the_same_when_the_partners_are_too_many_to_broadcast(s
 def test_a_close_opens_only_its_own_period_of_the_current_facts(spark, tables, settings, plan_of):
     tables.mapping("CT_CVSA_TARIFF").sale().credit().sale(period=MARCH).credit(period=MARCH)
     run = Run.open(spark, tables.write(), settings)
-    plan = plan_of(detail_rows(publish_exports(run, stage_exports(run)).for_periods([APRIL])))
+    plan = plan_of(detail_rows(on_current_tables(run).for_periods([APRIL])))
     pruned = re.findall(rf"/(\w+)\]\nPartitionFilters: .*period#\d+ = {APRIL}", plan)
     assert set(pruned) == {"credits", "sales_activity"}
 
