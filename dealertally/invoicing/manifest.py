@@ -78,13 +78,17 @@ def _bundles(issues: DataFrame) -> list[str]:
 
 
 def store_documents(warehouse: Warehouse, lines: DataFrame, issues: DataFrame) -> None:
-    """List the documents of each issue (``period``, ``file_sequence``, name ``suffix``) as N, and store their text."""
+    """List the documents of each issue (``period``, ``file_sequence``, name ``suffix``) as N, and store their text.
+
+    An issue whose text is already stored is left as it is.
+    """
+    bundles = list(set(_bundles(issues)).difference(warehouse.built_partitions(DOCUMENT_TEXT)))
 
     def named(rows: DataFrame) -> DataFrame:
-        numbers = issues.select("period", "file_sequence", "suffix")
-        return lookup_join(rows, numbers, "period", "inner").withColumns(document_names(F.col("suffix")))
+        numbered = lookup_join(rows, issues.select("period", "file_sequence", "suffix"), "period", "inner")
+        return numbered.withColumns(document_names(F.col("suffix"))).where(F.col("bundle_name").isin(bundles))
 
-    if bundles := _bundles(issues):
+    if bundles:
         listed = named(lines.select(*INVOICE_KEY, "account_no").dropna().distinct())
         warehouse.replace_partitions(MANIFEST, listed.withColumn("status", F.lit("N")), bundles)
         warehouse.replace_partitions(DOCUMENT_TEXT, named(document_rows(lines)), bundles)
