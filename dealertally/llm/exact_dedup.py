@@ -73,6 +73,8 @@ class DigestIndex:
         digest = F.unhex(F.sha2(lower_ascii(whole_text()), 256))
         digests = cut_lineage(docs.select(document_key(), digest.alias("digest")))
         groups = digests.groupBy("digest").agg(F.max("doc.doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        # Stored, or the optimizer would move the anti-join in front of the folding while the index is small.
+        groups = cut_lineage(groups)
         # One task per bucket, so that a batch adds at most one sorted file to each.
         self.unseen(groups.drop("group_size")).repartition(self.buckets, "digest").write.insertInto(self._table)
         keepers = groups.drop("keep_id").join(self.entries().hint("merge"), "digest")
