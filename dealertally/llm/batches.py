@@ -5,9 +5,9 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 
 class Tokens(NamedTuple):
@@ -34,21 +34,40 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the 64-bit hash of every word, with A to Z lower-cased. Words are read eight bytes at a time."""
+    padded = pc.binary_join_element_wise(pc.ascii_lower(pc.fill_null(texts, "").cast(pa.string())), "", " " * 8)
+    offsets = np.frombuffer(padded.buffers()[1], np.int32, len(texts) + 1)
+    data = np.frombuffer(padded.buffers()[2], np.uint8, offsets[-1])
+    edges = np.flatnonzero(np.diff((data != 0x20) & ((data < 0x09) | (data > 0x0D)), prepend=False))
+    starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
+    eights = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=1)
+
+    def piece(start: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """The hash of up to eight bytes, which also depends on how many are ``left`` of their word."""
+        left = left.view(np.uint64)
+        return scramble((eights[start] << 64 - 8 * np.minimum(left, 8)) + left * 0x9E3779B97F4A7C15)
+
+    hashes, long = piece(starts, lengths), np.flatnonzero(lengths > 8)
+    more = (lengths[long] - 1) // 8
+    owners, firsts = np.repeat(long, more), np.cumsum(more) - more
+    skipped = 8 * (np.arange(1, len(owners) + 1) - np.repeat(firsts, more))
+    rests = np.add.reduceat(piece(starts[owners] + skipped, lengths[owners] - skipped), firsts)
+    hashes[long] = scramble(hashes[long] + rests)
+    return np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets))), hashes
+
+
 def shingles(texts: pa.Array, width: int) -> Tokens:
-    """The runs of ``width`` words with A to Z lower-cased, as 64-bit hashes. A shorter text is one run."""
-    rows, ids, spellings = words(pc.ascii_lower(texts))
-    encoded = spellings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
-    if width == 1:
-        return Tokens(rows, ids, hashes)
-    hashes = hashes[ids]
-    runs = hashes.copy()
-    for step in range(1, width):
-        np.copyto(runs[:-step], scramble(runs[:-step]) + hashes[step:], where=rows[step:] == rows[:-step])
-    wanted = np.diff(rows, prepend=-1) > 0
-    wanted[: 1 - width] |= rows[width - 1 :] == rows[: 1 - width]
-    numbered = pc.dictionary_encode(pa.array(runs[wanted]))
-    return Tokens(rows[wanted], numbered.indices.to_numpy(), numbered.dictionary.to_numpy())
+    """The runs of ``width`` of the ``word_hashes``, as 64-bit hashes. A shorter text is one run."""
+    rows, runs = word_hashes(texts)
+    if width > 1:
+        hashes, wanted = runs.copy(), np.diff(rows, prepend=-1) > 0
+        for step in range(1, width):
+            np.copyto(runs[:-step], scramble(runs[:-step]) + hashes[step:], where=rows[step:] == rows[:-step])
+        wanted[: 1 - width] |= rows[width - 1 :] == rows[: 1 - width]
+        rows, runs = rows[wanted], runs[wanted]
+    ids, values = pd.factorize(runs)
+    return Tokens(rows, ids, values)
 
 
 def as_sets(tokens: Tokens) -> Tokens:

@@ -21,10 +21,19 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealertally.llm.batches import Tokens, as_lists, as_sets, shingles
+from dealertally.llm.batches import Tokens, as_lists, as_sets, shingles, word_hashes
 from dealertally.llm.corpus import broadcast, document_key, whole_text, with_facts, with_fields, workspace
 from dealertally.llm.screening import suspect_postings
-from dealertally.llm.setjoin import BITMAP_WORDS, as_others, bitmaps, exact_threshold, may_match, set_digests, verify
+from dealertally.llm.setjoin import (
+    BITMAP_WORDS,
+    as_others,
+    bitmaps,
+    exact_threshold,
+    may_match,
+    set_digests,
+    turn,
+    verify,
+)
 from dealertally.operators.joins import lookup_join
 from dealertally.sources.scratch import Scratch, cut_lineage
 
@@ -42,8 +51,7 @@ def _word_counts(texts: DataFrame, counters: int) -> Broadcast:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(counters, np.int64)
         for batch in batches:
-            _, ids, hashes = shingles(batch["text"], 1)
-            np.add.at(counts, hashes % counters, np.bincount(ids, minlength=len(hashes)))
+            counts += np.bincount((word_hashes(batch["text"])[1] % counters).view(np.int64), minlength=counters)
         used = np.flatnonzero(counts)
         yield pa.record_batch({"counter": used, "count": counts[used]})
 
@@ -89,32 +97,26 @@ def _first_lines(texts: DataFrame, counts: Broadcast, threshold: Fraction) -> Da
     return lines.groupBy("digest").agg(first).select("first.*", F.monotonically_increasing_id().alias("node"))
 
 
-def _suspects(lines: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
-    """The postings that may have a match. From here on a line's ``node`` is its place."""
-    postings = scratch.keep(suspect_postings(lines, threshold, scratch))
-    placed = lookup_join(postings, lines.select("node", "place"), "node", "inner")
-    return scratch.keep(placed.drop("node").withColumnRenamed("place", "node"))
-
-
-def _line_texts(texts: DataFrame, places: DataFrame) -> DataFrame:
-    wanted = places.groupBy("node.doc").agg(F.collect_set("node.line_no").alias("numbers"))
-    lines = texts.join(wanted, "doc").select("doc", "numbers", F.split("text", "\n").alias("lines"))
-    lines = lines.select("doc", "lines", F.explode("numbers").alias("line_no"))
-    return lines.select(F.struct("doc", "line_no").alias("node"), F.get("lines", "line_no").alias("text")).distinct()
+def _line_texts(texts: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``text`` of each of the ``lines``."""
+    wanted = lines.groupBy("place.doc").agg(F.collect_list(F.struct("node", "place")).alias("wanted"))
+    found = texts.join(wanted, "doc").select("wanted", F.split("text", "\n").alias("lines"))
+    found = found.select("lines", F.inline("wanted"))
+    return found.select("node", "place", F.get("lines", "place.line_no").alias("text")).distinct()
 
 
 def _later_matches(postings: DataFrame, texts: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
     """The nodes that match an earlier one. The passes together offer each node every posting of its words."""
     counted = lookup_join(postings, postings.groupBy("token").count(), "token")
-    rank = F.pmod(F.xxhash64("node"), F.lit(2**40)) / 2**40 * F.col("count")
-    turn = F.ceil(F.log(float(_GROWTH), F.greatest(rank / _FIRST_PARTNERS, F.lit(1))))
-    partners = scratch.keep(counted.select(*postings.columns, turn.alias("turn")))
+    partners = counted.withColumn("turn", turn(F.col("count"), _FIRST_PARTNERS, _GROWTH)).drop("count")
+    partners = scratch.keep(lookup_join(partners, texts.select("node", "place"), "node"))
 
-    matched = postings.select("node").limit(0)
+    matched, undecided = partners.select("node").limit(0), partners
     for number in range((partners.agg(F.max("turn")).first()[0] or 0) + 1):
-        undecided = lookup_join(postings, matched, "node", "left_anti")
+        if number:
+            undecided = scratch.keep(lookup_join(undecided, matched, "node", "left_anti"))
         pairs = undecided.join(as_others(partners.where(F.col("turn") == number)), "token")
-        pairs = verify(pairs.where(may_match(threshold) & F.expr("other_node < node")), texts, 1, threshold)
+        pairs = verify(pairs.where(F.expr("other_place < place") & may_match(threshold)), texts, 1, threshold)
         matched = matched.union(scratch.keep(pairs.where("similar").select("node").distinct()))
     return matched
 
@@ -151,10 +153,11 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, counters: int = 2**20)
     texts = docs.select(document_key(), whole_text().alias("text"))
     with workspace(docs.sparkSession) as scratch:
         lines = scratch.keep(_first_lines(texts, _word_counts(texts, counters), exact))
-        suspects = _suspects(lines, exact, scratch)
-        matched = _later_matches(suspects, scratch.keep(_line_texts(texts, suspects)), exact, scratch)
-        staying = lookup_join(lines.select("place.*"), matched.select("node.*"), ["doc", "line_no"], "left_anti")
-        kept = cut_lineage(staying.groupBy("doc").agg(F.collect_list("line_no").alias("numbers")))
+        postings = scratch.keep(suspect_postings(lines, exact, scratch))
+        suspects = lookup_join(lines, postings.select("node").distinct(), "node", "left_semi")
+        matched = _later_matches(postings, scratch.keep(_line_texts(texts, suspects)), exact, scratch)
+        staying = lookup_join(lines, matched, "node", "left_anti")
+        kept = cut_lineage(staying.groupBy("place.doc").agg(F.collect_list("place.line_no").alias("numbers")))
 
     # The numbers of the kept lines wait in the column that the numbers of the removed ones then replace.
     marked = with_facts(docs, kept, document_key(), lambda row: {"removed_lines": F.coalesce(row.numbers, F.array())})

@@ -79,6 +79,16 @@ def may_match(threshold: Fraction) -> Column:
     return by_length & by_position & by_bitmap
 
 
+def turn(crowd: Column, first: int, growth: int) -> Column:
+    """The pass, from 0, in which a posting is offered as a partner to the ``crowd`` that asks for its token.
+
+    The first pass offers a share ``first / crowd`` of the postings, and each further one ``growth`` times as
+    many. Those who have found a partner stop asking, so a large group of similar sets is never paired up.
+    """
+    rank = F.pmod(F.xxhash64("node"), F.lit(2**40)) / 2**40 * crowd
+    return F.ceil(F.log(float(growth), F.greatest(rank / first, F.lit(1))))
+
+
 def verify(pairs: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Add ``similar`` to distinct pairs of ``node`` and ``other_node``, from the full shingle sets of their texts."""
 
