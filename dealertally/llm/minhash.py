@@ -6,11 +6,13 @@ Locality-Sensitive Hashing Frameworks for Approximate Near Neighbor Search, 2019
 
 A bucket is never expanded into its pairs. Its members are verified against one leader, which settles it if
 all of them match. The documents of the other buckets go through an exact prefix-filtered join that looks only
-for links between different groups. Every link is confirmed on the full sets of shingles.
+for links between different groups, and merges groups between its passes. Every link is confirmed on the full
+sets of shingles.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from dataclasses import dataclass
 from fractions import Fraction
@@ -22,11 +24,25 @@ from pyspark.sql import functions as F
 
 from dealertally.llm.batches import as_lists, as_sets, reduce_rows, scramble, shingles
 from dealertally.llm.corpus import document_key, pick_documents, whole_text, with_fields, workspace
-from dealertally.llm.setjoin import BITMAP_WORDS, as_others, bitmaps, exact_threshold, may_match, set_digests, verify
+from dealertally.llm.setjoin import (
+    BITMAP_WORDS,
+    as_others,
+    bitmaps,
+    exact_threshold,
+    may_match,
+    overlap_suffices,
+    set_digests,
+    turn,
+    verify,
+)
 from dealertally.operators.components import connected_components
 from dealertally.operators.joins import lookup_join
 from dealertally.sources.scratch import Scratch, cut_lineage
 
+# In the exact join a posting meets about so many others at first, and so many times more in each further pass.
+FIRST_PARTNERS, _GROWTH = 512, 8
+_ASKERS_PER_SHARE = 256
+
 _SKETCH = "size long, digest binary, bitmap array<long>, halves array<long>"
 
 
@@ -118,6 +134,27 @@ def _in_groups(rows: DataFrame, components: DataFrame) -> DataFrame:
     return lookup_join(rows, components, "node").withColumn("component", F.coalesce("component", "node"))
 
 
+def _contested(grouped: DataFrame, threshold: Fraction) -> DataFrame:
+    """The postings that may still link groups, with their token's ``largest`` group and how many are in and out."""
+    shares = grouped.groupBy("token", "component").agg(F.count("*").alias("count"), F.min("size").alias("size"))
+    tokens = shares.groupBy("token").agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"),
+        F.max("count").alias("insiders"),
+        (F.sum("count") - F.max("count")).alias("outsiders"),
+        F.min("size").alias("least_size"),
+    )
+    has_a_chance = overlap_suffices(F.expr("2 * (size - position)"), F.expr("size + least_size"), threshold)
+    return lookup_join(grouped, tokens.where("outsiders > 0"), "token", "inner").where(has_a_chance).drop("least_size")
+
+
+def _meet(askers: DataFrame, partners: DataFrame, crowd: str) -> DataFrame:
+    """Join on the token. Its ``crowd`` of askers is split up, since few rows can mean many comparisons here."""
+    shares = F.ceil(F.col(crowd) / _ASKERS_PER_SHARE)
+    askers = askers.withColumn("share", F.pmod(F.hash("node"), shares))
+    partners = as_others(partners.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1))))
+    return askers.join(partners.withColumnRenamed("other_share", "share").hint("merge"), ["token", "share"])
+
+
 def _settle(
     links: DataFrame, postings: DataFrame, texts: DataFrame, width: int, threshold: Fraction, scratch: Scratch
 ) -> DataFrame:
@@ -132,14 +169,22 @@ def _settle(
     links = links.unionByName(linked(lookup_join(postings, originals, "token", "inner").where("node <> other_node")))
     components = connected_components(links, scratch)
 
-    # Of two different groups at least one is not a token's largest, so that one need not ask for partners.
-    grouped = scratch.keep(_in_groups(postings, components))
-    shares = grouped.groupBy("token", "component").count()
-    largest = shares.groupBy("token").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    outsiders = lookup_join(grouped, largest, "token", "inner").where("component <> largest")
-    outsiders = scratch.keep(outsiders.drop("largest"))
-    bridges = scratch.keep(linked(outsiders.join(as_others(grouped), "token").where("component <> other_component")))
-    return components if bridges.isEmpty() else connected_components(components.union(bridges), scratch)
+    for number in itertools.count():
+        contested = _contested(scratch.keep(_in_groups(postings, components)), threshold)
+        if number == 0:
+            contested = contested.withColumn("turn", turn(F.col("outsiders"), FIRST_PARTNERS, _GROWTH))
+        contested = scratch.keep(contested)
+        # A pair is tried at the earlier of its two turns, unless both are in the token's largest group.
+        inside, due = F.expr("component = largest"), F.col("turn") == number
+        pairs = _meet(contested.where(~inside), contested.where(due), "outsiders")
+        postings = contested.where(~due).drop("component", "largest", "insiders", "outsiders")
+        if more := not postings.isEmpty():
+            pairs = pairs.union(_meet(contested.where(inside & ~due), contested.where(~inside & due), "insiders"))
+        bridges = scratch.keep(linked(pairs.where("component <> other_component")))
+        if not bridges.isEmpty():
+            components = connected_components(components.union(bridges), scratch)
+        if not more:
+            return components
 
 
 def _groups(docs: DataFrame, width: int, threshold: float, max_miss: float) -> DataFrame:

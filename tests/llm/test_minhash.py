@@ -4,6 +4,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from dealertally.llm import minhash
 from dealertally.llm.minhash import Banding, drop_near_duplicates, near_duplicate_groups
 from tests.llm.rows import Writer, documents, in_order, tuples, words_of
 
@@ -47,9 +48,21 @@ def test_groups_are_those_of_comparing_all_pairs(spark, width, threshold):
     assert tuples(found, "*") == brute_force(rows, width, threshold)
 
 
+def test_sparse_links_in_a_crowd_without_an_original_are_all_found_in_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "FIRST_PARTNERS", 8)
+    writer, rows = Writer(11), []
+    original = writer.text(100).split()
+    for doc_id in range(400):
+        edited = writer.dice.sample(range(100), writer.dice.choice([2, 2, 3]))
+        rows.append((doc_id, " ".join(f"x{doc_id}" if at in edited else word for at, word in enumerate(original))))
+    expected = brute_force(rows, 3, 0.85)
+    assert 20 < sum(kept for *_, kept in expected) < 380
+    assert tuples(near_duplicate_groups(documents(spark, rows), 3, 0.85), "*") == expected
+
+
 def test_one_row_of_each_group_stays_even_if_ids_are_null_or_repeated(spark):
     text, other = Writer(1).text(50), Writer(2).text(50)
-    docs = documents(spark, [(None, text), (4, text), (4, text), (9, text + " more"), (None, other), (5, None), (6, "")])
+    docs = documents(spark, [(None, text), (4, text), (4, text), (9, f"{text} x"), (None, other), (5, None), (6, "")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert tuples(kept, "doc_id", "text") == in_order([(4, text), (None, other), (5, None), (6, "")])
