@@ -44,6 +44,9 @@ DEALER_DETAILS = Table(
     "period",
 )
 
+# Up to so many sales of one key are paired as they are, since folding costs a shuffle of all their columns.
+MAX_UNFOLDED_SALES = 32
+
 # A credit fills one of these three columns, by its type, from this date of its sale.
 _DATES_BY_KIND = {"adjustment_date": "event_date", "addon_date": "accounting_date", "connection_dt": "accounting_date"}
 
@@ -74,9 +77,9 @@ def aggregate_details(
 ) -> DataFrame:
     """Group stored ``details`` by ``grain`` or, without any, give the same straight from the exports.
 
-    In that case the credits and the sales of a transaction are each folded to the columns of ``grain``
-    before they meet, and sums are multiplied by the number of sales. Rows that the result does not tell
-    apart are therefore never paired, however often a key is repeated on both sides.
+    In that case the credits of a transaction are folded to the columns of ``grain`` before they meet its
+    sales. If any key has many sales, the sales are folded too and sums are multiplied by their number, so
+    a key that is repeated on both sides costs the sum of its rows and not their product.
 
     Args:
         sums: Expressions over a credit's columns, including its ``type_code``, to add up.
@@ -104,9 +107,12 @@ def aggregate_details(
     if not fits_broadcast(run.exports["participants"]):
         # The names then come by a shuffle on the partner, which should move folded rows only.
         credits = folded(credits, *totals)
-    sales = folded(_sales(run).where(sales_where), F.count("*").alias("sales"), *sale_totals)
-    rows = _paired(run, folded(_named(run, credits), *totals), sales)
-    rows = rows.withColumns({name: F.col(name) * F.col("sales") for name in sums})
+    credits, sales = folded(_named(run, credits), *totals), _sales(run).where(sales_where)
+    if sales.groupBy(F.xxhash64(*TRANSACTION_KEY)).count().where(F.col("count") > MAX_UNFOLDED_SALES).isEmpty():
+        rows = _paired(run, credits, sales)
+    else:
+        rows = _paired(run, credits, folded(sales, F.count("*").alias("sales"), *sale_totals))
+        rows = rows.withColumns({name: F.col(name) * F.col("sales") for name in sums})
     return rows.groupBy(*grain).agg(*totals, *sale_totals, *others)
 
 
