@@ -21,6 +21,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +45,7 @@ _UNICODE_FORM = re.compile(
     r"(?=[\\&%]|[^\x01-\x7f])(?:"
     r"(?P<escape>\\x[0-9A-Fa-f]{2}|[\\%]u[0-9A-Fa-f]{4}|\\U000[0-9A-Fa-f]{5}|\\u\{[0-9A-Fa-f]{1,5}\})"
     r"|(?P<quoted>\\[\\\"'/])"
+    r"|(?P<spacing>\\[nrt])"
     r"|(?P<entity>&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[a-z]{2,8});)"
     r"|(?P<utf8>[\xc2-\xdf][\x80-\xbf]|[\xe0-\xef][\x80-\xbf]{2}|[\xf0-\xf4][\x80-\xbf]{3})"
     r"|(?P<invisible>[\x00\xad\u200b-\u200f\u2060\ufeff]+)"
@@ -52,7 +54,18 @@ _UNICODE_FORM = re.compile(
 _BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:(?<=[A-Za-z0-9+/_-]{60})\r?\n[A-Za-z0-9+/_-]+)*")
 _PLAIN_WORD = re.compile(r"[A-Z]?[a-z_/-]+")
 _LINE_BREAK = re.compile(r"\r?\n")
-_STREAM_START = re.compile(r"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>x[\x01\x5e\x9c\xda])|(?P<bzip2>BZh\d1AY)|(?P<xz>\xfd7zXZ)")
+_STREAM_START = re.compile(
+    r"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>x[\x01\x5e\x9c\xda])|(?P<bzip2>BZh\d1AY)|(?P<xz>\xfd7zXZ)|(?P<zstd>\(\xb5/\xfd)"
+)
+_DECOMPRESSORS = {
+    "gzip": lambda: zlib.decompressobj(16 + zlib.MAX_WBITS),
+    "zlib": zlib.decompressobj,
+    "bzip2": bz2.BZ2Decompressor,
+    "xz": lzma.LZMADecompressor,
+    "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
+}
+# A decompressor gets so many bytes at a time. That of zstd takes no limit, but makes at most 8 MB of them.
+_FEED_BYTES = 256
 
 # From the index of a decoded character to the span that it was decoded from.
 Origin = Callable[[int], tuple[int, int]]
@@ -102,6 +115,8 @@ def _unicode_character(match: re.Match) -> str:
             return chr(int(match[0][2:].strip("{}"), 16))
         case "quoted":
             return match[0][1]
+        case "spacing":
+            return match[0].encode().decode("unicode_escape")
         case "entity":
             return html.unescape(match[0])
         case "utf8":
@@ -134,17 +149,31 @@ def _from_base64(layer: Layer) -> Iterator[Layer]:
             )
 
 
+def _read_stream(kind: str, data: memoryview, most: int, sound: int) -> tuple[bytes, int]:
+    """Up to ``most`` plain bytes of the stream that opens ``data``, and its length; all ``data`` if it has no end.
+
+    An error loses the output of its call, so beyond the first ``sound`` bytes they are fed one by one.
+    """
+    stream, plain, used = _DECOMPRESSORS[kind](), bytearray(), 0
+    while used < len(data) and len(plain) < most and not stream.eof:
+        piece = data[used : used + (_FEED_BYTES if used < sound else 1)]
+        try:
+            plain += stream.decompress(piece) if kind == "zstd" else stream.decompress(piece, most)
+        except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
+            # Random bytes often hold the short mark of zlib, and then fail at once.
+            if len(piece) > 1 and (kind != "zlib" or used):
+                return _read_stream(kind, data, most, used)
+            break
+        used += len(piece)
+    return bytes(plain[:most]), used - len(stream.unused_data) if stream.eof else len(data)
+
+
 def _decompressed(layer: Layer, most: int) -> Iterator[Layer]:
-    """Up to ``most`` bytes of every compressed stream; one that is cut off gives what it has."""
+    """Up to ``most`` bytes of every compressed stream; one that is cut off or damaged gives what it has."""
     data = memoryview(layer.text.encode("latin-1", "replace"))
     for match in _STREAM_START.finditer(layer.text):
-        other = {"bzip2": bz2.BZ2Decompressor, "xz": lzma.LZMADecompressor}.get(match.lastgroup)
-        stream = other() if other else zlib.decompressobj(32 + zlib.MAX_WBITS)
-        try:
-            plain = stream.decompress(data[match.start() :], most)
-        except (zlib.error, lzma.LZMAError, OSError):
-            continue
-        span = match.start(), len(data) - len(stream.unused_data)
+        plain, length = _read_stream(match.lastgroup, data[match.start() :], most, len(data))
+        span = match.start(), match.start() + length
         yield layer.decoded(match.lastgroup, plain.decode("latin-1"), lambda _, span=span: span)
 
 
