@@ -17,7 +17,10 @@ JOBS = (
     queries.secret_spans,
     queries.url_verdicts,
     queries.token_histogram,
+    queries.source_divergence,
     queries.source_mix,
+    queries.infilling_examples,
+    queries.archived_pages,
 )
 
 
@@ -30,6 +33,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.add_argument("--output", required=True, help="new folder for the result")
         if job is queries.exact_duplicates:
             command.add_argument("--index", dest="index_dir", help="folder of a lasting digest index")
+        if job is queries.archived_pages:
+            command.add_argument("--archives", dest="archive_dir", required=True, help="new folder for the archives")
         command.set_defaults(job=job)
     options = vars(parser.parse_args(argv))
     job, source, output = (options.pop(name) for name in ("job", "source", "output"))

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealertally.llm.decontamination import find_contamination
+from dealertally.llm.divergence import audit_sources
 from dealertally.llm.exact_dedup import DigestIndex
+from dealertally.llm.infilling import Infilling, make_examples, restore_texts
 from dealertally.llm.language_id import fit_languages, identify_languages
 from dealertally.llm.line_dedup import dedup_lines
 from dealertally.llm.minhash import near_duplicate_groups
@@ -14,7 +16,8 @@ from dealertally.llm.mixing import Level, mix_sources
 from dealertally.llm.secret_scan import RULES, scan_secrets
 from dealertally.llm.token_counts import length_histogram
 from dealertally.llm.url_filter import Rule, filter_urls
-from dealertally.sources.scratch import new_folder
+from dealertally.llm.warc import Archiving, read_archives, resolve_revisits, write_archives
+from dealertally.sources.scratch import cut_lineage, new_folder
 
 # The training recipe: the sources of each curated domain (all others are web), and the weights of the tree.
 DOMAINS = {"books": ("src1", "src2"), "news": ("src3", "src4", "src5", "src6"), "forums": ("src7", "src8", "src9")}
@@ -119,3 +122,33 @@ def predicted_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_table(spark, source_dir, "documents").withColumn("held_out", held_out)
     model = fit_languages(docs.where("NOT held_out"))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def infilling_examples(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: how it is cut between lines and rearranged, and digests of its example and of the way back."""
+    infilling = Infilling(seed=7, percent=100, spm_percent=50, unit="line")
+    return restore_texts(make_examples(read_table(spark, source_dir, "documents"), infilling), infilling).selectExpr(
+        "doc_id",
+        "n_units AS n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        "sha2(example, 256) AS output_sha256",
+        "sha2(restored, 256) AS restored_sha256",
+    )
+
+
+def source_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per language and source: its distance from each other source, and the 50 common terms that it overuses most."""
+    return audit_sources(read_table(spark, source_dir, "documents"), min_docs=30, smoothing=5, top_terms=50)
+
+
+def archived_pages(spark: SparkSession, source_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Write all pages as WARC archives, by default to a new folder, and say what reading those back gives for each."""
+    folder = archive_dir or new_folder(spark)
+    write_archives(read_table(spark, source_dir, "pages"), folder, Archiving(min_revisit_bytes=1000))
+    measures = "bigint(length(payload)) AS payload_bytes", "sha1(payload) AS payload_digest"
+    index = read_archives(spark, folder).selectExpr("page_id", "record_type", "record_id", "refers_to", *measures)
+    return resolve_revisits(cut_lineage(index), "payload_bytes", "payload_digest").selectExpr(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "original_id AS refers_to"
+    )

@@ -3,18 +3,18 @@
 import duckdb
 import pytest
 
-from dealertally.definitions import sql_definition
+from dealertally.definitions import definition_names, sql_definition
 from dealertally.llm import queries
-from dealertally.llm.__main__ import main
+from dealertally.llm.__main__ import JOBS, main
 from tests.llm.rows import documents, tuples
 from tests.sql_check import assert_same_rows
 
 
-@pytest.mark.parametrize("job", [queries.near_duplicates, queries.benchmark_hits, queries.exact_duplicates])
+@pytest.mark.parametrize("job", [job for job in JOBS if job.__name__ in definition_names()])
 def test_job_gives_the_rows_of_its_definition(spark, data_dir, job):
     folder = data_dir / "sf0.01"
     with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
+        for name in ("documents", "benchmark", "pages"):
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder / name}.parquet'")
         expected = connection.sql(sql_definition(job.__name__)).to_arrow_table()
     assert_same_rows(job(spark, str(folder)).toArrow(), expected)
