@@ -3,35 +3,44 @@
 A term is in no more documents than any of its prefixes. So prefixes are counted level by level, each level
 twice as long as the one before, and a prefix that is in too few documents is discarded with every term that
 starts with it (an iceberg query: Fang et al., Computing Iceberg Queries Efficiently, 1998). A prefix shorter
-than its level is a complete term. The long tail of rare terms is thus never counted term by term.
+than its level is a complete term.
 
-The texts are read once. In each document, the first of the sorted terms that share a prefix stands for that
-prefix, so a prefix's distinct documents are a plain sum over its terms and no document id is ever shuffled.
+The texts are read once, into a tally per batch that is stored packed and never shuffled. In each document, the
+first of the sorted terms that share a prefix stands for that prefix, so a prefix's distinct documents are a plain
+sum over its terms. The survivors of a level reach the tallies as a bitmap of bounded size. A prefix that slips
+through it is counted once more and fails again, so the result is exact.
 """
 
 from __future__ import annotations
 
 import itertools
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealertally.llm.batches import Tokens, as_lists
+from dealertally.llm.batches import Tokens, as_lists, reduce_rows, scramble
+from dealertally.llm.corpus import broadcast
 from dealertally.operators.joins import lookup_join
 from dealertally.sources.scratch import Scratch
 
 FIRST_PREFIX_BYTES = 4
+# A sieve has one 64-bit word per prefix, up to so many.
+MAX_SIEVE_WORDS = 2**22
+# A task adds up so many rows before it passes their sums on.
+_ROWS_PER_SUM = 2_000_000
 
 # Each byte as it stands in a term: letters in lower case and all beyond ASCII. The others end a term and are 0.
 _TERM_BYTES = bytes(byte if byte > 0x7F or chr(byte) in string.ascii_letters else 0 for byte in range(256)).lower()
-_TALLY = "lang string, term binary, docs array<int>, sources array<string>, counts array<long>"
+
+# Keeps at least the entries of a tally that are still wanted.
+Sieve = Callable[[pa.Table], pa.Table]
 
 
 def _terms(texts: pa.Array) -> Tokens:
@@ -68,68 +77,159 @@ def _documents_by_level(uses: Tokens, entries: np.ndarray, entry_terms: np.ndarr
     return as_lists(docs, levels)
 
 
+def _packed(entries: pa.Table) -> pa.Array:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, entries.schema, options=options) as writer:
+        writer.write_table(entries)
+    return pa.array([sink.getvalue().to_pybytes()])
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The entries of each tally, with the columns of all its packs."""
+    for packs in (row for batch in batches for row in zip(*batch.columns, strict=True)):
+        parts = [pa.ipc.open_stream(pack.as_buffer()).read_all() for pack in packs]
+        yield pa.table({name: part[name] for part in parts for name in part.column_names})
+
+
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One entry per batch, language and term: its ``docs`` by level, and its ``counts`` in its ``sources``."""
+    """Per batch, an entry for each language and term: its ``docs`` by level, and its ``counts`` in its ``sources``."""
     for batch in batches:
-        rows, ids, terms = _terms(batch["text"])
-        if not len(terms):
+        rows, ids, spellings = _terms(batch["text"])
+        if not len(spellings):
             continue
         langs, sources = (pc.dictionary_encode(batch[name]) for name in ("lang", "source"))
         keys, repeats = np.unique(rows << 32 | ids, return_counts=True)
-        uses = Tokens(keys >> 32, keys & 0xFFFFFFFF, terms)
+        uses = Tokens(keys >> 32, keys & 0xFFFFFFFF, spellings)
         entries, entry_keys = pd.factorize(langs.indices.to_numpy().astype(np.int64)[uses.rows] << 32 | uses.ids)
-        cells, cell_keys = pd.factorize(entries << 32 | sources.indices.to_numpy()[uses.rows], sort=True)
-        spread = np.bincount(cell_keys >> 32)
-        yield pa.record_batch({
+        cells = entries << 32 | sources.indices.to_numpy()[uses.rows]
+        cells, counts = np.unique(np.repeat(cells, repeats), return_counts=True)
+        spread = np.bincount(cells >> 32)
+        terms = {
             "lang": langs.dictionary.take(entry_keys >> 32),
-            "term": terms.take(entry_keys & 0xFFFFFFFF),
+            "term": spellings.take(entry_keys & 0xFFFFFFFF),
             "docs": _documents_by_level(uses, entries, entry_keys & 0xFFFFFFFF),
-            "sources": as_lists(sources.dictionary.take(cell_keys & 0xFFFFFFFF), spread),
-            "counts": as_lists(np.bincount(cells, repeats).astype(np.int64), spread),
+        }
+        usage = {
+            "sources": as_lists(sources.dictionary.take(cells & 0xFFFFFFFF), spread),
+            "counts": as_lists(counts, spread),
+        }
+        yield pa.record_batch({"terms": _packed(pa.table(terms)), "usage": _packed(pa.table(usage))})
+
+
+def _sieve_places(langs: pa.Array, prefixes: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The word of a sieve that stands for each prefix of a language, and two bits in it."""
+    keys = pc.binary_join_element_wise(langs.cast(pa.binary()), prefixes, b" ")
+    offsets = np.frombuffer(keys.buffers()[1], np.int32, len(keys) + 1)
+    places = np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))
+    placed_bytes = (places << 8 | np.frombuffer(keys.buffers()[2], np.uint8, offsets[-1])).view(np.uint64)
+    hashes = scramble(reduce_rows(np.add, scramble(placed_bytes), np.diff(offsets)))
+    return ((hashes >> 12) % words).view(np.int64), (1 << (hashes & 63) | 1 << (hashes >> 6 & 63)).view(np.int64)
+
+
+def _sieve(survivors: DataFrame, width: int | None = None) -> Sieve:
+    """Keeps the entries whose term starts with a ``prefix`` of that width or, without a width, is one."""
+    words = min(max(survivors.count(), 1), MAX_SIEVE_WORDS)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([*_sieve_places(batch["lang"], batch["prefix"], words)], ["word", "bits"])
+
+    places = survivors.select("lang", "prefix").mapInArrow(place, "word long, bits long")
+    found = places.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    bitmap = np.zeros(words, np.int64)
+    bitmap[found["word"].to_numpy()] = found["bits"].to_numpy()
+    shared = broadcast(survivors.sparkSession, bitmap)
+
+    def sift(entries: pa.Table) -> pa.Table:
+        entries = entries.filter(pc.greater_equal(pc.binary_length(entries["term"]), width or 0))
+        langs, terms = (entries[name].combine_chunks() for name in ("lang", "term"))
+        word, bits = _sieve_places(langs, pc.binary_slice(terms, 0, width) if width else terms, words)
+        return entries.filter(shared.value[word] & bits == bits)
+
+    return sift
+
+
+def _summed(tallies: DataFrame, rows_of: Callable[[pa.Table], pa.Table], keys: str, *measures: str) -> DataFrame:
+    """Add up the ``measures`` of the ``rows_of`` all tallies by ``keys``, given as DDL, first within each task."""
+    names = [key.split()[0] for key in keys.split(",")]
+
+    def add_up(tables: list[pa.Table]) -> list[pa.RecordBatch]:
+        groups = pa.concat_tables(tables).group_by(names, use_threads=False)
+        sums = groups.aggregate([(measure, "sum") for measure in measures])
+        return sums.rename_columns([*names, *measures]).to_batches(2**16)
+
+    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for entries in _unpacked(batches):
+            waiting.append(rows_of(entries))
+            if sum(map(len, waiting)) >= _ROWS_PER_SUM:
+                yield from add_up(waiting)
+                waiting = []
+        yield from add_up(waiting) if waiting else ()
+
+    partial = tallies.mapInArrow(task_sums, ", ".join([keys, *[f"{measure} long" for measure in measures]]))
+    # The tasks have combined their rows already, so Spark need not try that again before the shuffle.
+    return partial.repartition(*names).groupBy(*names).agg(*[F.sum(measure).alias(measure) for measure in measures])
+
+
+def _count_level(terms: DataFrame, level: int, sift: Sieve) -> DataFrame:
+    """The distinct ``docs`` and the ``entries`` of each prefix of a level, among the entries that pass ``sift``."""
+
+    def prefixes(entries: pa.Table) -> pa.Table:
+        entries = sift(entries)
+        return pa.table({
+            "lang": entries["lang"],
+            "prefix": pc.binary_slice(entries["term"], 0, FIRST_PREFIX_BYTES << level),
+            "docs": pc.list_element(entries["docs"], level),
+            "entries": np.ones(len(entries), np.int8),
         })
 
+    return _summed(terms, prefixes, "lang string, prefix binary", "docs", "entries")
+
+
+def _sifted(terms: DataFrame, sift: Sieve) -> DataFrame:
+    def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"terms": _packed(left)}) for left in map(sift, _unpacked(batches)) if len(left))
 
-def _prefix(level: int) -> Column:
-    return F.substring("term", 1, min(FIRST_PREFIX_BYTES << level, 2**31 - 1))
+    return terms.mapInArrow(repack, terms.schema)
+
+
+def tally_terms(texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Read the ``text``, ``lang`` and ``source`` of all rows, none of them null, into stored tallies."""
+    return scratch.keep(texts.select("text", "lang", "source").mapInArrow(_tally, "terms binary, usage binary"))
 
 
 def refine_prefixes(tallies: DataFrame, min_docs: int, scratch: Scratch) -> Iterator[DataFrame]:
     """Level by level, each ``lang`` and ``prefix`` with at least so many ``docs``, and whether it is ``complete``."""
-    stored, stored_entries = tallies, tallies.count()
-    candidates = stored
+    terms, sift, stored_entries = tallies.select("terms"), lambda entries: entries, None
     for level in itertools.count():
-        counted = candidates.groupBy("lang", _prefix(level).alias("prefix")).agg(
-            F.sum(F.get("docs", level)).alias("docs"), F.count("*").alias("entries")
-        )
         width = FIRST_PREFIX_BYTES << level
-        passed = counted.where(F.col("docs") >= min_docs).withColumn("complete", F.length("prefix") < width)
-        yield (passed := scratch.keep(passed)).drop("entries")
+        passed = _count_level(terms, level, sift).where(F.col("docs") >= min_docs)
+        passed = scratch.keep(passed.withColumn("complete", F.length("prefix") < width))
+        yield passed.drop("entries")
 
         unfinished = passed.where("NOT complete")
         entries = unfinished.agg(F.sum("entries")).first()[0]
         if not entries:
             return
-        longer = stored.where(F.length("term") >= width).withColumn("prefix", _prefix(level))
-        candidates = lookup_join(longer, unfinished, ["lang", "prefix"], "left_semi").select("lang", "term", "docs")
+        sift, stored_entries = _sieve(unfinished, width), stored_entries or entries
         # Once few entries are left, the later levels need not scan the others again.
         if 8 * entries < stored_entries:
-            candidates = scratch.keep(candidates)
-            stored, stored_entries = candidates, entries
-
-
-def tally_terms(texts: DataFrame, scratch: Scratch) -> DataFrame:
-    """Read the ``text``, ``lang`` and ``source`` of all rows, none of them null, into what ``refine_prefixes`` takes."""
-    return scratch.keep(texts.select("text", "lang", "source").mapInArrow(_tally, _TALLY))
+            terms, stored_entries = scratch.keep(_sifted(terms, sift)), entries
 
 
 def frequent_term_counts(texts: DataFrame, min_docs: int, scratch: Scratch) -> DataFrame:
     """The ``count`` per ``lang``, ``source`` and ``term``, for terms in at least so many texts of their language."""
     tallies = tally_terms(texts, scratch)
-    levels = reduce(DataFrame.union, refine_prefixes(tallies, min_docs, scratch))
-    kept = scratch.keep(levels.where("complete").selectExpr("lang", "prefix AS term"))
-    return (
-        lookup_join(tallies, kept, ["lang", "term"], "left_semi")
-        .select("lang", "term", "counts", F.posexplode("sources").alias("place", "source"))
-        .groupBy("lang", "source", F.col("term").cast("string").alias("term"))
-        .agg(F.sum(F.get("counts", "place")).alias("count"))
-    )
+    kept = reduce(DataFrame.union, refine_prefixes(tallies, min_docs, scratch)).where("complete")
+    sift = _sieve(kept)
+
+    def cells(entries: pa.Table) -> pa.Table:
+        entries = sift(entries)
+        named = entries.select(["lang", "term"]).take(pc.list_parent_indices(entries["counts"]))
+        sources, counts = (pc.list_flatten(entries[name]) for name in ("sources", "counts"))
+        return named.append_column("source", sources).append_column("count", counts)
+
+    counts = _summed(tallies, cells, "lang string, term binary, source string", "count")
+    counts = lookup_join(counts, kept.selectExpr("lang", "prefix AS term"), ["lang", "term"], "inner")
+    return counts.selectExpr("lang", "source", "string(term) AS term", "count")

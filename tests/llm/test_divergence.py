@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from dealertally.llm import divergence
+from dealertally.llm import divergence, iceberg
 from dealertally.llm.divergence import audit_sources
 from dealertally.llm.iceberg import FIRST_PREFIX_BYTES, refine_prefixes, tally_terms
 from dealertally.sources.scratch import Scratch
@@ -40,15 +40,17 @@ def brute_force(rows, min_docs, top_terms):
             for name, used in {**counts, None: sum(counts.values(), Counter())}.items()
         }
         for source, used in counts.items():
-            p = shares[source]
-            pairs = {other: sum(abs(p[term] - shares[other][term]) for term in kept) for other in counts.keys() - {source}}
+            p, others = shares[source], counts.keys() - {source}
+            pairs = {other: sum(abs(p[term] - shares[other][term]) for term in kept) for other in others}
             terms = {term: p[term] - shares[None][term] for term in used if p[term] > shares[None][term]}
             for part, items, most in (("pair", pairs, None), ("term", terms, top_terms)):
                 ranked = sorted(items.items(), key=lambda item: (-item[1], item[0].encode()))[:most]
                 yield from ((lang, source, part, *item, rank) for rank, item in enumerate(ranked, start=1))
 
 
-def test_each_level_keeps_the_prefixes_of_enough_distinct_documents(spark):
+@pytest.mark.parametrize("words", [iceberg.MAX_SIEVE_WORDS, 2], ids=["sparse sieve", "overfull sieve"])
+def test_each_level_keeps_the_prefixes_of_enough_distinct_documents(spark, monkeypatch, words):
+    monkeypatch.setattr(iceberg, "MAX_SIEVE_WORDS", words)
     rows = [(text or "", lang or "", "") for text, lang, _ in corpus()]
     with Scratch(spark) as scratch:
         tallies = tally_terms(table(spark, COLUMNS, rows).repartition(3), scratch)
@@ -69,6 +71,7 @@ def test_each_level_keeps_the_prefixes_of_enough_distinct_documents(spark):
 def test_the_audit_equals_brute_force(spark, monkeypatch, sources, terms):
     monkeypatch.setattr(divergence, "SOURCES_PER_TILE", sources)
     monkeypatch.setattr(divergence, "TERMS_PER_BLOCK", terms)
+    monkeypatch.setattr(iceberg, "MAX_SIEVE_WORDS", sources)
     docs = with_clashes(table(spark, COLUMNS, corpus())).selectExpr("*", "1 AS term", "2 AS value").repartition(3)
     found = tuples(audit_sources(docs, min_docs=3, top_terms=4), "*")
     assert found == in_order(brute_force(corpus(), 3, 4))
