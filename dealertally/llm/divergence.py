@@ -19,8 +19,10 @@ from dealertally.operators.joins import lookup_join
 from dealertally.sources.scratch import cut_lineage
 
 SCALE = 10**9
-# A task compares two tiles of about so many sources on a block of about so many terms.
+# A task compares two tiles of about so many sources on a block of at most about so many terms.
 SOURCES_PER_TILE, TERMS_PER_BLOCK = 128, 4_096
+# To keep all tasks busy, blocks may be so many times smaller.
+_MOST_SPLITS = 64
 
 _GROUP = ["lang", "source"]
 
@@ -59,7 +61,9 @@ def _compare_tiles(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
 def _distances(groups: DataFrame, cells: DataFrame) -> DataFrame:
     """The summed differences of shares between every two sources of a language, as a blocked matrix job."""
     tiles = F.ceil(F.col("n_sources") / SOURCES_PER_TILE)
-    blocks = F.greatest(F.ceil(F.col("n_terms") / TERMS_PER_BLOCK), F.lit(1))
+    tasks = F.lit(int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    full_blocks = F.col("n_terms") / TERMS_PER_BLOCK
+    blocks = F.ceil(F.greatest(full_blocks, F.least(full_blocks * _MOST_SPLITS, tasks), F.lit(1)))
     columns = [*_GROUP, "n_sources", "n_terms", "share"]
     roster = groups.select(*columns, F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
     used = cells.select(*columns, F.pmod(F.xxhash64("term"), blocks).alias("block"), "term")
