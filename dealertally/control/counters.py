@@ -41,24 +41,27 @@ class Counters:
 
     def draw(self, requests: DataFrame, order: Sequence[Column]) -> DataFrame:
         """Add ``seq_num`` to requests that are unique in ``REQUEST_KEY``, serving new ones in ``order``."""
-        issued = self._issued.read()
         turn = F.row_number().over(Window.partitionBy(*COUNTER_KEY).orderBy(*order))
-        drawn = (
-            requests.join(issued, REQUEST_KEY, "left_anti")
-            .join(self._reached(issued), COUNTER_KEY, "left")
-            .select(*REQUEST_KEY, (or_zero("seq_num") + turn).alias("seq_num"))
-        )
-        issued = self._issued.commit(issued.unionByName(drawn))
-        self._counters.commit(self._reached(issued))
+
+        def with_drawn(issued: DataFrame) -> DataFrame:
+            return issued.unionByName(
+                requests.join(issued, REQUEST_KEY, "left_anti")
+                .join(_reached(self._counters.read(), issued), COUNTER_KEY, "left")
+                .select(*REQUEST_KEY, (or_zero("seq_num") + turn).alias("seq_num"))
+            )
+
+        issued = self._issued.update(with_drawn)
+        self._counters.update(lambda counters: _reached(counters, issued))
         return requests.join(issued, REQUEST_KEY)
 
-    def _reached(self, issued: DataFrame) -> DataFrame:
-        """The stored counters, moved on to the numbers issued; they lag if a run stopped in between."""
-        numbers = self._counters.read().unionByName(issued.drop("request_id"))
-        return numbers.groupBy(*COUNTER_KEY).agg(F.max("seq_num").alias("seq_num"))
+
+def _reached(counters: DataFrame, issued: DataFrame) -> DataFrame:
+    """The counters, moved on to the numbers issued; they lag if a run stopped in between."""
+    numbers = counters.unionByName(issued.drop("request_id"))
+    return numbers.groupBy(*COUNTER_KEY).agg(F.max("seq_num").alias("seq_num"))
 
 
 def record_latest_sequences(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """Note which number is now the valid one for an invoice type and month, even if it is lower."""
     ledger = Ledger(warehouse, LATEST_SEQUENCES)
-    return ledger.commit(upsert(ledger.read(), LATEST_SEQUENCES.conform(changes), COUNTER_KEY))
+    return ledger.update(lambda held: upsert(held, LATEST_SEQUENCES.conform(changes), COUNTER_KEY))

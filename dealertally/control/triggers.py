@@ -60,7 +60,7 @@ class TriggerLedger:
         rows = rows.withColumns({**pending, "insert_ts": self._stamp, "update_ts": self._stamp})
         if history_before and not self._ledger.exists():
             rows = self._completed(rows, offered.where(F.col("run_timestamp") < F.lit(history_before)))
-        self._ledger.commit(insert_missing(self._ledger.read(), rows, ["run_id"]))
+        self._ledger.update(lambda held: insert_missing(held, rows, ["run_id"]))
 
     def pending(self) -> DataFrame:
         return self._ledger.read().where(F.col("run_flag") == "N")
@@ -71,12 +71,12 @@ class TriggerLedger:
         ``started`` is the run time, in ISO 8601, at which it was first started; a restart does not move it.
         """
         oldest = self._oldest_pending().withColumn("started", F.lit(self._run_time.isoformat()))
-        started = self._started.commit(insert_missing(self._started.read(), oldest, ["run_id"]))
+        started = self._started.update(lambda held: insert_missing(held, oldest, ["run_id"]))
         return started.join(oldest, "run_id", "left_semi")
 
     def complete(self, runs: DataFrame) -> DataFrame:
         """Mark all triggers of the given ``run_id`` values as completed and return the ledger."""
-        return self._ledger.commit(self._completed(self._ledger.read(), runs))
+        return self._ledger.update(lambda held: self._completed(held, runs))
 
     def overview(self) -> DataFrame:
         """The ledger, with ``is_next`` set on the triggers of the oldest pending run."""

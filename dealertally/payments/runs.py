@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ class RunLedger:
     """A table partitioned by run number, with a register that ties each number to its period.
 
     Numbers are registered before any row is appended. Wherever a run stops, repeating it gives its
-    period the same number and adds only the runs that are still missing.
+    period the same number and adds only the runs that are still missing. Of two writers that overlap, the later
+    one numbers its periods again, so no number is given twice and no period booked twice.
     """
 
     def __init__(self, warehouse: Warehouse, table: Table):
@@ -37,29 +39,42 @@ class RunLedger:
 
     def booked_periods(self) -> list[str]:
         """The periods whose run is stored, not only registered."""
-        stored = self._warehouse.partitions(self._table)
-        return stored and self.runs().where(F.col(self._number).isin(stored)).agg(F.collect_set("period")).first()[0]
+        return list(dict.fromkeys(self._booked().values()))
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of the given periods' runs."""
-        if periods is None:
-            return self._warehouse.read(self._table)
-        runs = self.runs().where(F.col("period").isin(list(periods)))
-        return self._warehouse.read(self._table, runs.agg(F.collect_set(self._number)).first()[0])
+        return self._warehouse.read(self._table, None if periods is None else self._booked(periods))
 
-    def append(self, rows: DataFrame, due_dates: DataFrame) -> None:
+    def pinned(self, attachment: Table, periods: Collection[str] | None = None) -> DataFrame:
+        """The rows that were pinned to all runs, or to those of the given periods."""
+        return self._warehouse.read_attached(self._table, attachment, self._booked(periods))
+
+    def append(self, rows: DataFrame, due_dates: DataFrame, pinned: Mapping[Table, DataFrame] | None = None) -> None:
         """Add a run for each period of ``rows`` that has none, numbered on from the highest number.
 
         Args:
             rows: Read twice, so they should come from a stored table.
-            due_dates: One ``due`` date per ``period``, which orders the new runs (null comes last).
+            due_dates: One ``due`` value per ``period``, which orders the new runs (null comes last).
                 Periods that it lacks are not sent.
+            pinned: Further rows by ``period`` that are kept with its run, and appear in the same step.
         """
-        runs = self.runs()
         with_rows = due_dates.join(rows.select("period").distinct(), "period", "left_semi")
-        waiting = with_rows.join(runs, "period", "left_anti")
-        runs = self._register.commit(runs.unionByName(self._numbered(waiting, runs)))
-        self._warehouse.append_partitions(self._table, lookup_join(rows, runs, "period", "inner"))
+
+        def with_new_runs(registered: DataFrame) -> DataFrame:
+            runs = registered if self._register.exists() else self.runs()
+            return runs.unionByName(self._numbered(with_rows.join(runs, "period", "left_anti"), runs))
+
+        runs = self._register.update(with_new_runs)
+        missing = runs.where(~F.col(self._number).isin(self._warehouse.partitions(self._table)))
+        numbered = partial(lookup_join, table=missing, on="period", how="inner")
+        attached = {table: numbered(its_rows) for table, its_rows in (pinned or {}).items()}
+        self._warehouse.add_partitions(self._table, numbered(rows), attached)
+
+    def _booked(self, periods: Collection[str] | None = None) -> dict[str, str]:
+        """The period of each stored run, by its number."""
+        stored = set(self._warehouse.built_partitions(self._table))
+        runs = self.runs().dropna().select(self._number, "period").collect() if stored else ()
+        return {number: period for number, period in runs if number in stored and (periods is None or period in periods)}
 
     def _numbered(self, waiting: DataFrame, runs: DataFrame) -> DataFrame:
         """Number the waiting periods, one row each, after the highest all-digit number in use."""

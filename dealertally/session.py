@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -59,7 +60,9 @@ def tune(spark: SparkSession) -> None:
     cores = spark.sparkContext.defaultParallelism
     # Adaptive execution merges shuffle partitions that are too small, so a cluster errs towards many.
     partitions = cores if spark.sparkContext.master.startswith("local") else max(200, 4 * cores)
-    set_where_unset(spark, {**TUNING, "spark.sql.shuffle.partitions": str(partitions)})
+    # Spark would otherwise look at a long list of files with a task for each.
+    by_cores = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    set_where_unset(spark, TUNING | dict.fromkeys(by_cores, str(partitions)))
 
 
 def set_where_unset(spark: SparkSession, conf: Mapping[str, str]) -> None:
@@ -68,11 +71,13 @@ def set_where_unset(spark: SparkSession, conf: Mapping[str, str]) -> None:
             spark.conf.set(key, value)
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], with_jobs: bool = True) -> list[T]:
     """Submit independent Spark actions at once, so that one fills the cores another leaves idle.
 
-    Returns their results in order. If one fails, the others finish before its error is raised.
+    Returns their results in order. If one fails, the others finish before its error is raised. Actions that only
+    handle files can do without ``with_jobs``, which passes on the caller's job group and scheduler pool.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        actions = [inheritable_thread_target(spark)(action) if with_jobs else action for action in actions]
+        futures = [pool.submit(copy_context().run, action) for action in actions]
     return [future.result() for future in futures]

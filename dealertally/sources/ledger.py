@@ -1,21 +1,35 @@
-"""Control tables that are updated safely on plain Parquet: small ones by copy, growing ones by appending."""
+"""Control tables that are updated safely on plain Parquet: small ones by copy, growing ones by appending.
+
+Both number their changes. A change is written aside and then claims the number after the one that it read, in
+one rename. If another writer has taken that number meanwhile, the change is worked out again from the newer rows.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealertally.operators.merge import without_keys
+from dealertally.sources.scratch import Scratch
 from dealertally.sources.warehouse import Table, Warehouse
 
+MAX_ATTEMPTS = 20
+
+# From the rows that a table holds to its new or its additional rows. It may be called more than once.
+Change = Callable[[DataFrame], DataFrame]
+
+
+class ConcurrentUpdate(RuntimeError):
+    """Other writers changed a table during every attempt. Nothing of the change was stored."""
+
 
 class Ledger:
-    """A table whose every update is written as a new numbered copy.
+    """A table whose every update is a new numbered copy.
 
-    The newest copy that Spark marked as finished is the ledger, so a run that stops in the middle of
-    an update loses nothing, and the older copies are its audit trail.
+    The newest copy is the ledger, so a run that stops in the middle of an update loses nothing, and the older
+    copies are its audit trail.
     """
 
     def __init__(self, warehouse: Warehouse, table: Table):
@@ -23,27 +37,34 @@ class Ledger:
         self._table = table
         self._path = warehouse.path(table)
 
-    def exists(self) -> bool:
-        return self._current() is not None
+    def version(self) -> int:
+        """How often the ledger has been updated."""
+        return max(map(int, self._warehouse.storage.names(self._path)), default=0)
 
-    def read(self) -> DataFrame:
-        """The current rows; later updates don't change the returned DataFrame."""
-        spark, current = self._warehouse.spark, self._current()
-        return spark.read.schema(self._table.schema).parquet(current) if current else self._table.empty(spark)
+    def exists(self) -> bool:
+        return self.version() > 0
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The current rows, or those of an earlier version; later updates don't change the returned DataFrame."""
+        spark, version = self._warehouse.spark, self.version() if version is None else version
+        if not version:
+            return self._table.empty(spark)
+        return spark.read.schema(self._table.schema).parquet(f"{self._path}/{version}")
+
+    def update(self, change: Change) -> DataFrame:
+        """Replace the rows by what ``change`` makes of them, and return them as stored."""
+        for _ in range(MAX_ATTEMPTS):
+            version = self.version()
+            with Scratch(self._warehouse.spark, self._path) as scratch:
+                draft = f"{scratch.folder}/draft"
+                self._table.conform(change(self.read(version))).hint("rebalance").write.parquet(draft)
+                if self._warehouse.storage.claim(draft, f"{self._path}/{version + 1}"):
+                    return self.read(version + 1)
+        raise ConcurrentUpdate(self._table.name)
 
     def commit(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the ledger's content and return it as stored."""
-        folder = f"{self._path}/{max(self._copies(), default=0) + 1}"
-        writer = self._table.conform(rows).hint("rebalance").write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-        return self.read()
-
-    def _copies(self) -> list[int]:
-        return [int(name) for name in self._warehouse.storage.names(self._path)]
-
-    def _current(self) -> str | None:
-        folders = (f"{self._path}/{number}" for number in sorted(self._copies(), reverse=True))
-        return next((path for path in folders if self._warehouse.storage.exists(f"{path}/_SUCCESS")), None)
+        """An ``update`` to rows that do not depend on the earlier ones."""
+        return self.update(lambda held: rows)
 
 
 class Journal:
@@ -64,8 +85,15 @@ class Journal:
         """The rows whose key no batch holds; null keys are equal."""
         return without_keys(rows, self.read(), self._keys)
 
+    def add(self, additions: Change) -> None:
+        """Append what ``additions`` finds missing from the held rows, if anything, as the next batch."""
+        for _ in range(MAX_ATTEMPTS):
+            batch = self.last_batch() + 1
+            new = additions(self.read()).withColumn(self._table.partition_by, F.lit(batch))
+            if self._warehouse.add_partitions(self._table, new, rebalance=False):
+                return
+        raise ConcurrentUpdate(self._table.name)
+
     def add_unknown(self, rows: DataFrame) -> None:
-        """Append the ``unknown`` rows, with any repeats among them, as the next batch."""
-        batch = self.last_batch() + 1
-        new = self.unknown(rows).withColumn(self._table.partition_by, F.lit(batch))
-        self._warehouse.replace_partitions(self._table, new, [str(batch)])
+        """Append the ``unknown`` rows, with any repeats among them."""
+        self.add(lambda held: without_keys(rows, held, self._keys))

@@ -1,24 +1,80 @@
-"""Working folders on storage that every executor can reach."""
+"""Intermediate results on storage that every executor can reach, and how long they are kept."""
 
 from __future__ import annotations
 
 import itertools
 import uuid
+from contextlib import ExitStack
+from contextvars import ContextVar
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dealertally.sources.storage import Storage
 
+_OPEN_LIFETIME: ContextVar[Lifetime | None] = ContextVar("lifetime", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder or, where it names none, a folder in its SQL warehouse."""
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return (configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints").rstrip("/")
+    """The session's checkpoint folder or, where it names none, a folder in its SQL warehouse.
+
+    Spark's default warehouse is on the driver's own disk, so a cluster must not fall back to a local one.
+    """
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return configured.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    on_one_machine = spark.sparkContext.master.partition("[")[0] == "local"
+    if urlsplit(warehouse).scheme in ("", "file") and not on_one_machine:
+        raise ValueError(f"executors may not reach {warehouse}; set spark.checkpoint.dir to a shared folder")
+    return f"{warehouse}/checkpoints"
+
+
+class _OwnFolder(Storage):
+    """A folder under a name that is made up here. It is the only kind of folder that the library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str | None, prefix: str):
+        self.folder = f"{parent or shared_folder(spark)}/{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, self.folder)
+
+    def remove(self) -> None:
+        self._files.delete(self._path(self.folder), True)
+
+
+class Lifetime(ExitStack):
+    """Owns the folders and catalog tables that jobs make for their results inside a ``with`` block.
+
+    They are gone when the block ends, so write or fetch the results before that. A warehouse or any other
+    folder that the caller named is never among them. Blocks may be nested, and the innermost one owns. What is
+    made outside any block stays, since nothing says when its last reader is done.
+    """
+
+    def __init__(self, spark: SparkSession):
+        super().__init__()
+        self.spark = spark
+
+    def __enter__(self) -> Lifetime:
+        self.callback(_OPEN_LIFETIME.reset, _OPEN_LIFETIME.set(self))
+        return self
 
 
 def new_folder(spark: SparkSession) -> str:
-    """A path under the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/dealertally-{uuid.uuid4().hex}"
+    """A path under the shared folder that nothing has used yet. It belongs to the open ``Lifetime``."""
+    own = _OwnFolder(spark, None, "dealertally")
+    if lifetime := _OPEN_LIFETIME.get():
+        lifetime.callback(own.remove)
+    return own.folder
+
+
+def own_table(name: str) -> None:
+    """Hand an external catalog table that the caller makes to the open ``Lifetime``. Dropping it leaves its files."""
+    if lifetime := _OPEN_LIFETIME.get():
+        lifetime.callback(lifetime.spark.sql, f"DROP TABLE IF EXISTS {name}")
+
+
+def new_table_name(purpose: str) -> str:
+    """An unused name for an ``own_table``."""
+    own_table(name := f"{purpose}_{uuid.uuid4().hex}")
+    return name
 
 
 def cut_lineage(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -28,20 +84,19 @@ def cut_lineage(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-class Scratch(Storage):
+class Scratch(_OwnFolder):
     """A folder that this object makes on entering a ``with`` block and removes on leaving it."""
 
     def __init__(self, spark: SparkSession, parent: str | None = None):
-        self.folder = f"{parent or shared_folder(spark)}/_scratch-{uuid.uuid4().hex}"
+        super().__init__(spark, parent, "_scratch")
         self._numbers = itertools.count()
-        super().__init__(spark, self.folder)
 
     def __enter__(self) -> Scratch:
         self.make_folder(self.folder)
         return self
 
     def __exit__(self, *error) -> None:
-        self._files.delete(self._path(self.folder), True)
+        self.remove()
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Like ``cut_lineage``, for rows that are needed only until the block ends."""

@@ -2,30 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import closing, suppress
+from functools import cache, partial, reduce
+from typing import Any, NamedTuple
 
 from pyspark.errors import IllegalArgumentException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-# How Hadoop prints the status of a file; the groups are its name and the time of its last change.
-_FILE_STATUS = r"(?s)^[^{]*\{path=.*/([^/]+); isDirectory=false; length=.*?; modification_time=(\d+);"
+# Names that are not markers such as ``_SUCCESS``.
+_VISIBLE = "[!_.]*"
+
+
+@cache
+def _java(jvm: Any, name: str, package: str) -> Any:
+    """A class or static method. Looking one up takes several calls to the JVM, so it is done once."""
+    return reduce(getattr, f"{package}.{name}".split("."), jvm)
+
+
+class ListedFile(NamedTuple):
+    name: str
+    modified_millis: int
+    size: int
 
 
 class Storage:
-    """The file system that holds ``location``. No file's content ever enters Python."""
+    """The file system that holds ``location``. No file's content enters Python, apart from small notes."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._path = self._hadoop.fs.Path
+        self._path = self._hadoop("fs.Path")
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _hadoop(self, name: str) -> Any:
+        return _java(self._spark._jvm, name, "org.apache.hadoop")
+
     def absolute(self, path: str) -> str:
         """The path with its scheme and from the root, so that it means the same to every reader."""
         return self._files.makeQualified(self._path(path)).toString()
 
+    def uri(self, path: str) -> str:
+        """Like ``absolute``, with special characters escaped."""
+        return self._files.makeQualified(self._path(path)).toUri().toString()
+
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
@@ -33,26 +54,36 @@ class Storage:
         """The entries of a folder without markers such as ``_SUCCESS``; none if it is absent."""
         if not self.exists(folder):
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
-
-    def hidden_files(self, folder: str) -> list[str]:
-        """The files that ``names`` and Spark's readers leave out."""
-        statuses = self._files.listStatus(self._path(folder), self._hadoop.fs.GlobFilter("[_.]*"))
-        return sorted(status.getPath().getName() for status in statuses if status.isFile())
-
-    def listing(self, folder: str) -> DataFrame:
-        """The ``name`` and ``modified`` time of all files in a folder. The list never leaves the JVM."""
-        jvm, statuses = self._spark._jvm, self._files.listStatus(self._path(folder))
-        objects = self._spark.sparkContext._gateway.new_array(jvm.java.lang.Object, len(statuses))
-        jvm.java.lang.System.arraycopy(statuses, 0, objects, 0, len(statuses))
-        collections = jvm.org.apache.commons.collections4
-        to_string = collections.TransformerUtils.stringValueTransformer()
-        printed = collections.CollectionUtils.collect(jvm.java.util.Arrays.asList(objects), to_string)
-        lines = self._spark._jsparkSession.createDataset(printed, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
-        name, millis = (F.regexp_extract("value", _FILE_STATUS, group) for group in (1, 2))
-        files = DataFrame(lines, self._spark).where(name != "")
-        return files.select(name.alias("name"), F.timestamp_millis(millis.cast("long")).alias("modified"))
+        statuses = self._files.listStatus(self._path(folder), self._hadoop("fs.GlobFilter")(_VISIBLE))
+        return sorted(self._names_of(statuses, "getPath"))
+
+    def names_in(self, folders: Collection[str], pattern: str = _VISIBLE) -> dict[str, list[str]]:
+        """The entries that fit a pattern in each of some folders, which exist and have different names."""
+        found = {folder.rpartition("/")[2]: [] for folder in folders}
+        if found:
+            separator = uuid.uuid4().hex
+            splitter = _java(self._spark._jvm, "Pattern.compile", "java.util.regex")(separator)
+            paths = self._hadoop("util.StringUtils.stringToPath")(splitter.split(separator.join(folders)))
+            statuses = self._files.listStatus(paths, self._hadoop("fs.GlobFilter")(pattern))
+            parents, names = self._names_of(statuses, "getPath", "getParent"), self._names_of(statuses, "getPath")
+            for parent, name in sorted(zip(parents, names, strict=True)):
+                found[parent].append(name)
+        return dict(zip(folders, found.values(), strict=True))
+
+    def _names_of(self, statuses: Any, *getters: str) -> list[str]:
+        """The name of the path that ``getters`` lead to from each status, without a call to the JVM for each."""
+        helper = partial(_java, self._spark._jvm, package="org.apache.commons.collections4")
+        *steps, last_step = map(helper("TransformerUtils.invokerTransformer"), (*getters, "getName"))
+        in_turn = helper("IteratorUtils.arrayIterator")(statuses)
+        paths = reduce(helper("IteratorUtils.transformedIterator"), steps, in_turn)
+        return [name for name in helper("IteratorUtils.toString")(paths, last_step, "/", "", "").split("/") if name]
+
+    def files(self, folder: str) -> Iterator[ListedFile]:
+        """All files of a folder, hidden ones too, fetched page by page where the file system can."""
+        statuses = self._files.listStatusIterator(self._path(folder)) if self.exists(folder) else None
+        while statuses is not None and statuses.hasNext():
+            if (status := statuses.next()).isFile():
+                yield ListedFile(status.getPath().getName(), status.getModificationTime(), status.getLen())
 
     def size(self, path: str) -> int:
         """Bytes in a file, or in all files under a folder."""
@@ -63,9 +94,37 @@ class Storage:
 
     def move(self, source: str, target: str) -> None:
         """Rename in one step; an existing target is never replaced."""
-        if self.exists(target) or not self._files.rename(self._path(source), self._path(target)):
+        # Hadoop cannot even name the checksum file of a local file with a colon.
+        unchecked = ":" in source.rpartition("/")[2] and self._files.getScheme() == "file"
+        files = self._files.getRawFileSystem() if unchecked else self._files
+        if self.exists(target) or not files.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
+    def claim(self, draft: str, target: str) -> bool:
+        """Make a finished folder the ``target`` unless another writer gets there first; say whether it did."""
+        if self.exists(target):
+            return False
+        # Hadoop moves a folder into a target that has appeared meanwhile. Under this name no reader sees it there.
+        name = f"_claim-{uuid.uuid4().hex}"
+        hidden = f"{draft.rpartition('/')[0]}/{name}"
+        self.move(draft, hidden)
+        moved = self._files.rename(self._path(hidden), self._path(target))
+        if moved and self.exists(f"{target}/{name}"):
+            self.move(f"{target}/{name}", draft)
+            return False
+        if not moved and not self.exists(target):
+            raise OSError(f"cannot move {draft} to {target}")
+        return moved
+
+    def write_note(self, path: str, note: Any) -> None:
+        """Store a few control values as JSON."""
+        with closing(self._files.create(self._path(path))) as output:
+            output.write(json.dumps(note).encode())
+
+    def read_note(self, path: str) -> Any:
+        with closing(self._files.open(self._path(path))) as content:
+            return json.loads(self._hadoop("io.IOUtils.readFullyToByteArray")(content))
+
     def concatenate(self, head: bytes, parts: Sequence[str], target: str) -> None:
         """Make a file of ``head`` and all ``parts``, which it may use up. All lie in one folder of drafts.
 
@@ -89,4 +148,4 @@ class Storage:
         with closing(self._files.create(self._path(target))) as output:
             for source in sources:
                 with closing(self._files.open(self._path(source))) as content:
-                    self._hadoop.io.IOUtils.copyBytes(content, output, 2**20)
+                    self._hadoop("io.IOUtils.copyBytes")(content, output, 2**20)

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import cached_property, partial
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from dealertally.session import run_together
+from dealertally.sources.scratch import Scratch
 from dealertally.sources.storage import Storage
 
 # Spark files null and empty text under one folder name; empty text gets its own to stay apart.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _EMPTY_FOLDER = "__EMPTY__"
 _WHOLE_COLUMN, _WHOLE_FOLDER = "table_copy", "current"
+# What a partition's folder may hold beside its rows. Readers of the table skip both.
+_MARK, _ATTACHED = "_mark-", "_attached"
 
 Partition = str | None
 
@@ -48,9 +51,21 @@ class Table:
         nulls = spark.sql(f"VALUES ({', '.join(['NULL'] * len(self.schema))})")
         return self.conform(nulls.toDF(*self.schema.names)).limit(0)
 
+    def to_folders(self, rows: DataFrame) -> DataFrame:
+        """Spell the partition column as the folders do."""
+        return self._respelled(rows, "", _EMPTY_FOLDER)
+
+    def from_folders(self, rows: DataFrame) -> DataFrame:
+        return self._respelled(rows, _EMPTY_FOLDER, "")
+
+    def _respelled(self, rows: DataFrame, old: str, new: str) -> DataFrame:
+        if not self.partition_by or self.schema[self.partition_by].dataType != StringType():
+            return rows
+        return rows.replace(old, new, subset=[self.partition_by])
+
 
 class Warehouse:
-    """Reads and writes the tables under ``root``. Each table has one writer at a time.
+    """Reads and writes the tables under ``root``. Only ``add_partitions`` is safe for several writers at once.
 
     Every write can be repeated without doubling rows. A partition is written aside and then renamed
     into place, so one that exists is complete and a failed write leaves the old rows. For that reason a
@@ -66,20 +81,41 @@ class Warehouse:
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
 
+    def rows_path(self, table: Table) -> str:
+        """The folder that a reader of the whole table opens."""
+        return self.path(table) if table.partition_by else f"{self.path(table)}/{_WHOLE_COLUMN}={_WHOLE_FOLDER}"
+
     def partitions(self, table: Table) -> list[Partition]:
         """The partition values that have rows, as text. No file is opened to find them."""
-        return [value for value, folder in self._folders(table).items() if self.storage.size(folder)]
+        return [value for value, files in self._files(self._folders(table)).items() if files]
 
     def built_partitions(self, table: Table) -> list[Partition]:
-        """Like ``partitions``, with those that were cleared or marked as built although they have no rows."""
+        """Like ``partitions``, with those that were cleared or marked although they have no rows."""
         return list(self._folders(table))
 
-    def mark_built(self, table: Table, partitions: Collection[Partition]) -> None:
-        """Give each of the partitions a folder, so that one without rows differs from one never built."""
+    def marks(self, table: Table, partitions: Collection[Partition] | None = None) -> dict[Partition, str]:
+        """What ``mark`` left in those partitions that have not been replaced since."""
+        folders = self._folders(table, partitions)
+        found = self.storage.names_in(folders.values(), f"{_MARK}*")
+        return {value: unquote(name.removeprefix(_MARK)) for value, folder in folders.items() for name in found[folder]}
+
+    def mark(self, table: Table, marks: Mapping[Partition, str]) -> None:
+        """Keep a short text with each of some partitions, also with ones that have no rows.
+
+        It is the name of an empty folder among the partition's files, so it goes with them and costs no read.
+        """
         escape = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
-        for value in set(partitions).difference(self.built_partitions(table)):
-            name = {None: _NULL_FOLDER, "": _EMPTY_FOLDER}.get(value, value)
-            self.storage.make_folder(f"{self.path(table)}/{table.partition_by}={escape(name)}")
+        before = self.marks(table, marks)
+
+        def leave(value: Partition, text: str) -> None:
+            name = escape({None: _NULL_FOLDER, "": _EMPTY_FOLDER}.get(value, value))
+            start = f"{self.path(table)}/{table.partition_by}={name}/{_MARK}"
+            if value not in before:
+                self.storage.make_folder(start + quote(text, safe=""))
+            elif before[value] != text:
+                self.storage.move(start + quote(before[value], safe=""), start + quote(text, safe=""))
+
+        run_together(self.spark, [partial(leave, *one) for one in marks.items()], with_jobs=False)
 
     def partition_rows(self, table: Table) -> DataFrame:
         """``partitions`` as a one-column DataFrame."""
@@ -88,7 +124,7 @@ class Warehouse:
 
     def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The whole table or some partitions of it; a table that was never written has no rows."""
-        path = self.path(table) if table.partition_by else f"{self.path(table)}/{_WHOLE_COLUMN}={_WHOLE_FOLDER}"
+        path = self.rows_path(table)
         if partitions is not None:
             folders = list(self._folders(table, partitions).values())
         else:
@@ -96,7 +132,14 @@ class Warehouse:
         if not folders:
             return table.empty(self.spark)
         rows = self.spark.read.schema(table.schema).option("basePath", path).parquet(*folders)
-        return _respell_partition(table, rows, _EMPTY_FOLDER, "").to(table.schema)
+        return table.from_folders(rows).to(table.schema)
+
+    def read_attached(self, table: Table, attachment: Table, partitions: Collection[Partition]) -> DataFrame:
+        """The rows that ``add_partitions`` attached to some partitions."""
+        paths = [f"{folder}/{_ATTACHED}/{attachment.name}" for folder in self._folders(table, partitions).values()]
+        if paths := list(filter(self.storage.exists, paths)):
+            return self.spark.read.schema(attachment.schema).parquet(*paths, recursiveFileLookup=True)
+        return attachment.empty(self.spark)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return it as stored."""
@@ -113,9 +156,9 @@ class Warehouse:
         ``None`` stands for all stored partitions.
         """
         folders = self._folders(table, partitions)
-        before = {value: self.storage.names(folder) for value, folder in folders.items()}
+        before = self._files(folders)
         self._write(table, rows, rebalance=partitions is None or len(partitions) > 1)
-        stale = [value for value, files in before.items() if files and files == self.storage.names(folders[value])]
+        stale = [value for value, files in self._files(folders).items() if files and files == before[value]]
         self.clear_partitions(table, stale)
 
     def append_partitions(self, table: Table, rows: DataFrame, rebalance: bool = True) -> None:
@@ -124,6 +167,33 @@ class Warehouse:
         value = F.coalesce(F.col(table.partition_by).cast("string"), F.lit(_NULL_FOLDER))
         self._write(table, rows.where(~value.isin(stored)), rebalance)
 
+    def add_partitions(
+        self, table: Table, rows: DataFrame, attached: Mapping[Table, DataFrame] | None = None, rebalance: bool = True
+    ) -> bool:
+        """Add partitions that are never written again. Say whether all were new; of two writers the first wins.
+
+        ``attached`` rows carry the partition column too, and appear with their partition in the same rename.
+        """
+        self.claim(table)
+        column, attached = table.partition_by, attached or {}
+        parts = {Table(part.name, f"{part.ddl}, {column} string", column): its for part, its in attached.items()}
+        with Scratch(self.spark, self.path(table)) as scratch:
+
+            def draft(part: Table, its_rows: DataFrame) -> None:
+                _laid_out(part, its_rows, rebalance).write.parquet(f"{scratch.folder}/{part.name}", partitionBy=column)
+
+            def place(name: str) -> bool:
+                folder = f"{scratch.folder}/{table.name}/{name}"
+                for part in parts:
+                    if scratch.exists(source := f"{scratch.folder}/{part.name}/{name}"):
+                        scratch.make_folder(f"{folder}/{_ATTACHED}")
+                        scratch.move(source, f"{folder}/{_ATTACHED}/{part.name}")
+                return self.storage.claim(folder, f"{self.path(table)}/{name}")
+
+            run_together(self.spark, [partial(draft, *one) for one in {table: rows, **parts}.items()])
+            placings = [partial(place, name) for name in scratch.names(f"{scratch.folder}/{table.name}")]
+            return all(run_together(self.spark, placings, with_jobs=False))
+
     def clear_partitions(self, table: Table, partitions: Collection[Partition]) -> None:
         """Overwrite the given partitions with no rows, which leaves no data file in them."""
 
@@ -132,11 +202,11 @@ class Warehouse:
             writer = no_rows.write.option("partitionOverwriteMode", "static")
             writer.parquet(folder, mode="overwrite", partitionBy="part")
 
-        self._claim(table)
+        self.claim(table)
         folders = self._folders(table, partitions).values()
         run_together(self.spark, [partial(clear, folder) for folder in folders])
 
-    def _claim(self, table: Table) -> None:
+    def claim(self, table: Table) -> None:
         """Note a new table's folder as this library's, and refuse one that holds somebody else's files."""
         marker = f"{self.root}/_tables/{table.name}"
         if self.storage.exists(marker):
@@ -146,14 +216,13 @@ class Warehouse:
         self.storage.make_folder(marker)
 
     def _write(self, table: Table, rows: DataFrame, rebalance: bool = False) -> None:
-        self._claim(table)
-        rows = _respell_partition(table, table.conform(rows), "", _EMPTY_FOLDER)
-        if rebalance:
-            # Gathers a small partition into one file and splits a large one over many tasks.
-            rows = rows.hint("rebalance", table.partition_by)
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        self.claim(table)
+        writer = _laid_out(table, rows, rebalance).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(table), mode="overwrite", partitionBy=table.partition_by)
 
+    def _files(self, folders: Mapping[Partition, str]) -> dict[Partition, list[str]]:
+        return dict(zip(folders, self.storage.names_in(folders.values()).values(), strict=True))
+
     def _folders(self, table: Table, wanted: Collection[Partition] | None = None) -> dict[Partition, str]:
         if wanted is not None and not wanted:
             return {}
@@ -166,7 +235,7 @@ class Warehouse:
         return folders
 
 
-def _respell_partition(table: Table, rows: DataFrame, old: str, new: str) -> DataFrame:
-    if not table.partition_by or table.schema[table.partition_by].dataType != StringType():
-        return rows
-    return rows.replace(old, new, subset=[table.partition_by])
+def _laid_out(table: Table, rows: DataFrame, rebalance: bool) -> DataFrame:
+    """Rebalancing gathers a small partition into one file and splits a large one over many tasks."""
+    rows = table.to_folders(table.conform(rows))
+    return rows.hint("rebalance", table.partition_by) if rebalance else rows

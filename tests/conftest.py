@@ -1,4 +1,6 @@
 import os
+import sys
+from contextlib import contextmanager
 from dataclasses import replace
 from pathlib import Path
 
@@ -8,6 +10,10 @@ from dealertally import Settings, build_session
 from dealertally.sources.warehouse import Warehouse
 from tests.tables import APRIL, MARCH, WEEK, Tables
 
+# The tables are tiny, so start-up costs more than throughput. Hadoop also starts a process for each local file.
+JAVA_OPTIONS = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC", "-Xmn600m"]
+JAVA_OPTIONS += ["-Djdk.lang.Process.launchMechanism=VFORK"] * (sys.platform == "linux")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,9 +23,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            "spark.driver.memory": "6g",
-            # The tables are tiny, so start-up costs more than throughput.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
             "spark.ui.showConsoleProgress": "false",
             # Far from both UTC and London, so that a result which depends on the session's zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -68,3 +73,32 @@ def tables(bare_tables):
 def run_job(spark, bare_tables, settings):
     """Runs a job on the test's tables as they are now, always against the same warehouse."""
     return lambda job, **changes: job(spark, bare_tables.write(), replace(settings, **changes))
+
+
+class Stopped(Exception):
+    pass
+
+
+@pytest.fixture
+def stopped_at(monkeypatch):
+    """Expects the block to reach the named method, which ends the run as a crash would."""
+
+    @contextmanager
+    def stop(method):
+        def crash(*arguments, **options):
+            raise Stopped
+
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(f"dealertally.{method}", crash)
+            yield
+
+    return stop
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(rows):
+        rows.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
