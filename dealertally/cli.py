@@ -15,6 +15,8 @@ from dealertally.plans.status import ledger_status
 from dealertally.run import Run
 from dealertally.session import build_session
 from dealertally.settings import Settings
+from dealertally.sources.scratch import Lifetime
+from dealertally.sources.warehouse import Warehouse
 from dealertally.streaming.live_table import arriving_exports
 from dealertally.streaming.monitors import LIVE_TABLES
 
@@ -65,7 +67,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
 
     if arguments.command == "status":
-        run = Run.open(build_session(), source_dir="", settings=Settings(warehouse=arguments.warehouse))
+        run = Run.on_warehouse(Warehouse(build_session(), arguments.warehouse))
         for heading, rows in ledger_status(run).items():
             print(heading)
             rows.show(truncate=False)
@@ -80,15 +82,16 @@ def main(argv: Sequence[str] | None = None) -> None:
         if not is_label(period):
             print(f"warning: {period!r} is spelled neither like 'April 2026 M' nor like 'APR26D'", file=sys.stderr)
 
-    if arguments.command == "follow":
-        run = Run.open(build_session(), arguments.source, settings)
-        table = LIVE_TABLES[arguments.table]
-        table.start(run, arriving_exports(run.spark, arguments.source), arguments.every).awaitTermination()
-        result = table.read(run.warehouse)
-    else:
-        result = JOBS[arguments.job](build_session(), arguments.source, settings)
-
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=False)
+    spark = build_session()
+    with Lifetime(spark):
+        if arguments.command == "follow":
+            run, table = Run.open(spark, arguments.source, settings), LIVE_TABLES[arguments.table]
+            table.start(run, arriving_exports(spark, arguments.source), arguments.every).awaitTermination()
+            result = table.read(run.warehouse)
+        else:
+            result = JOBS[arguments.job](spark, arguments.source, settings)
+
+        if arguments.output:
+            result.write.parquet(arguments.output)
+        else:
+            result.show(truncate=False)

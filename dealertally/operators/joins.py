@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 # Rows take about this many times more room in memory than in compressed columnar files.
 _EXPANSION = 8
 _NO_PARTITION_LIMIT = 2**31 - 1
+# The size that Spark assumes for a table without statistics.
+_UNKNOWN_BYTES = 2**63 - 1
 
 # What one task can be left with: the rows of one key, or an input of this size whatever its keys.
 MAX_ROWS_PER_KEY = 1_000_000
@@ -23,20 +26,22 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
-def _files_within(rows: DataFrame, limit: float) -> bool:
-    """Whether ``rows`` is made from files, and its inputs hold no more than ``limit`` bytes together.
+def input_bytes(rows: DataFrame) -> float:
+    """The size of all inputs of ``rows``; infinite unless it is made from files of a known size.
 
     Spark added up the sizes when it listed the inputs, so no file is looked at again.
     """
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     inputs = [leaves.apply(number) for number in range(leaves.size())]
-    from_files = any(source.nodeName() == "LogicalRelation" for source in inputs)
-    return from_files and sum(source.stats().sizeInBytes() for source in inputs) <= limit
+    if not any(source.nodeName() == "LogicalRelation" for source in inputs):
+        return math.inf
+    size = sum(source.stats().sizeInBytes() for source in inputs)
+    return size if size < _UNKNOWN_BYTES else math.inf
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether all the files that ``table`` is made from would fit the session's broadcast limit."""
-    return _files_within(table, _broadcast_limit(table.sparkSession) / _EXPANSION)
+    return input_bytes(table) <= _broadcast_limit(table.sparkSession) / _EXPANSION
 
 
 def _to_be_shuffled(rows: DataFrame) -> DataFrame:
@@ -84,7 +89,7 @@ def pairing_join(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     key, the result is put together from an inner join, which it splits on both sides, and an anti join.
     """
     counts = others.groupBy(*keys).count()
-    if _files_within(others, MAX_TASK_BYTES) or counts.where(F.col("count") > MAX_ROWS_PER_KEY).isEmpty():
+    if input_bytes(others) <= MAX_TASK_BYTES or counts.where(F.col("count") > MAX_ROWS_PER_KEY).isEmpty():
         return rows.join(others, list(keys), "left")
     unmatched = lookup_join(rows, counts, keys, "left_anti")
     return _to_be_shuffled(rows).join(others, list(keys)).unionByName(unmatched, allowMissingColumns=True)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from dealertally.session import tune
 from dealertally.settings import DEFAULTS, Settings
-from dealertally.sources.exports import Exports
+from dealertally.sources.exports import Exports, of_periods
 from dealertally.sources.scratch import new_folder
+from dealertally.sources.snapshots import PublishedExports
 from dealertally.sources.warehouse import Table, Warehouse
 
 
@@ -26,11 +27,17 @@ class Run:
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> Run:
         tune(spark)
+        warehouse = Warehouse(spark, settings.warehouse or new_folder(spark))
         if settings.source_format == "table":
             exports = Exports.in_catalog(spark, source_dir)
         else:
             exports = Exports.in_folder(spark, source_dir, settings.source_format)
-        return cls(exports, Warehouse(spark, settings.warehouse or new_folder(spark)), settings)
+        return cls(PublishedExports(warehouse, exports) if settings.from_last_load else exports, warehouse, settings)
+
+    @classmethod
+    def on_warehouse(cls, warehouse: Warehouse) -> Run:
+        """A run that only looks at what is stored."""
+        return cls.open(warehouse.spark, warehouse.root, Settings(warehouse=warehouse.root, from_last_load=True))
 
     @property
     def spark(self) -> SparkSession:
@@ -44,23 +51,13 @@ class Run:
 
     def in_scope(self, rows: DataFrame) -> DataFrame:
         """The rows of this run's periods."""
-        periods = self.settings.periods
-        if periods is None:
-            return rows
-        named = F.col("period").isin([period for period in periods if period is not None])
-        return rows.where(named | F.col("period").isNull() if None in periods else named)
+        return of_periods(rows, self.settings.periods)
 
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace this run's periods of a report with ``rows`` and return them as stored."""
         self.warehouse.replace_partitions(table, self.in_scope(rows), self.settings.periods)
-        self.warehouse.mark_built(table, self.settings.periods or ())
         return self.stored(table)
 
-    def unbuilt(self, table: Table, periods: Iterable[str | None]) -> list[str | None]:
-        """Those of the periods for which a report has never been built."""
-        built = set(self.warehouse.built_partitions(table))
-        return [period for period in periods if period not in built]
-
     def stored(self, table: Table) -> DataFrame:
         """This run's periods of a stored report."""
         return self.warehouse.read(table, self.settings.periods)

@@ -16,9 +16,12 @@ class Settings:
         warehouse: Folder of the stored tables; ``None`` takes a new one under the checkpoint folder.
         source_format: Spark data source of the exports, which is also their file extension. With
             ``table``, a job's ``source_dir`` names a catalog database.
+        from_last_load: Read the current tables that the last load published in the warehouse, not the exports.
+        transaction_buckets: In how many buckets a load stores credits and sales; ``None`` goes by their size.
         further_dimensions: Other exports to stage, publish and copy for BI, with the columns they have.
-        registered_events_only: Report only events that ``event_types`` lists. The two extract jobs always do.
+        registered_events_only: Report only events that ``event_types`` lists. A close and the extracts always do.
         inbox: Folder of JSON approval e-mails; ``None`` reads the ``approval_emails`` export.
+        archive: Folder, on the inbox's file system, for processed e-mails; ``None`` is ``archive`` in the inbox.
         sender: Names the sending system in the dealer extracts.
         currency: Currency code in the payment file.
         approval_subject: Words that mark an e-mail as a payment approval.
@@ -36,9 +39,12 @@ class Settings:
     periods: tuple[str, ...] | None = None
     warehouse: str | None = None
     source_format: str = "parquet"
+    from_last_load: bool = False
+    transaction_buckets: int | None = None
     further_dimensions: tuple[str, ...] = ()
     registered_events_only: bool = False
     inbox: str | None = None
+    archive: str | None = None
     sender: str = "DEALERTALLY"
     currency: str = "GBP"
     approval_subject: str = "Commission Payment File Generation"

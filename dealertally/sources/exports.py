@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Collection
 from functools import reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dealertally.sources.profile import Period, Slice, fingerprints, largest_transactions, measure_slices
 from dealertally.sources.schemas import BUSINESS_NAMES, FACT_AMOUNTS, FEEDS, SCHEMAS, check_schema
 
 Loader = Callable[[str], DataFrame]
 
+# Spark would otherwise skip a file dated more than a week before the newest one that it has seen.
+_ANY_FILE_AGE = f"{2**63 - 1}ms"
+
 
 class Exports:
     """The commission system's tables, wherever they lie.
@@ -28,6 +34,8 @@ class Exports:
         self._load = load
         self._load_undeclared = load_undeclared or load
         self._loaded: dict[str, DataFrame] = {}
+        self._measured: dict[str, list[tuple[set[Period] | None, list[Slice]]]] = defaultdict(list)
+        self._measuring: dict[str, Lock] = defaultdict(Lock)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, source_format: str = "parquet") -> Exports:
@@ -66,6 +74,41 @@ class Exports:
     def __getitem__(self, name: str) -> DataFrame:
         return with_business_names(name, self.raw(name))
 
+    def by_transaction(self, name: str, periods: Collection[Period] | None = None) -> DataFrame:
+        """Some periods of the credits or the sales, in the best layout there is for a join on the transaction key."""
+        return of_periods(self[name], periods)
+
+    def largest_transaction(self, name: str, periods: Collection[Period] | None = None) -> int:
+        """An upper bound on the rows of one transaction key. Exports that were not loaded are scanned for it."""
+        return max(largest_transactions(of_periods(self[name], periods)).values(), default=0)
+
+    def fingerprints(self, name: str, periods: Collection[Period] | None = None) -> dict[Period, tuple[int, int]]:
+        """The fingerprint of each of the periods that has rows. A table is not scanned twice for the same ones."""
+        with self._measuring[name]:
+            for covered, slices in self._measured[name]:
+                if covered is None or (periods is not None and covered.issuperset(periods)):
+                    return fingerprints(part for part in slices if periods is None or part.period in periods)
+            slices = measure_slices(of_periods(self.raw(name), periods))
+            self._measured[name].append((None if periods is None else set(periods), slices))
+            return fingerprints(slices)
+
+
+def of_periods(rows: DataFrame, periods: Collection[Period] | None) -> DataFrame:
+    """The rows of the given periods, among which may be the null one; all rows for ``None``."""
+    if periods is None:
+        return rows
+    named = F.col("period").isin([period for period in periods if period is not None])
+    return rows.where(named | F.col("period").isNull() if None in periods else named)
+
+
+def arriving_files(spark: SparkSession, folder: str, schema: str, batch_bytes: int = 8 * 2**30) -> DataFrame:
+    """A stream of the Parquet files that land under a folder, however old they are.
+
+    A backlog is worked off in batches of about ``batch_bytes``.
+    """
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE)
+    return reader.parquet(folder, recursiveFileLookup=True)
+
 
 def _declared(name: str, rows: DataFrame) -> DataFrame:
     if name not in SCHEMAS:

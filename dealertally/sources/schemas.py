@@ -68,6 +68,9 @@ FACT_AMOUNTS = {
     "deposits": "deposit_amount",
 }
 
+# What sets runs off or times them. These are read where they lie and never staged.
+CONTROL_INPUTS = ("approval_emails", "run_triggers", "holiday_calendar")
+
 # The versioned dimensions, each with its key and the column that names a row.
 VERSIONED_DIMENSIONS = {
     "participants": ("payeeseq", "lastname"),

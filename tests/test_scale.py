@@ -10,7 +10,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from dealertally import Run, Settings
+from dealertally import Lifetime, Run, Settings
 from dealertally.analytics.earnings import commission_rollup
 from dealertally.approvals.subjects import approvals
 from dealertally.audits.credits import clawback_matching, dropped_credit_audit
@@ -55,15 +55,6 @@ def configured(spark, conf):
             spark.conf.set(key, value)
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows):
-        rows.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.fixture
 def april(spark, data_dir):
     return Run.open(spark, str(data_dir / "sf0.001"), Settings(periods=(APRIL,)))
@@ -149,8 +140,9 @@ def test_the_statement_is_the_same_when_the_partners_are_too_many_to_broadcast(s
 def test_a_close_opens_only_its_own_period_of_the_current_facts(spark, tables, settings, plan_of):
     tables.mapping("CT_CVSA_TARIFF").sale().credit().sale(period=MARCH).credit(period=MARCH)
     run = Run.open(spark, tables.write(), settings)
-    plan = plan_of(detail_rows(on_current_tables(run).for_periods([APRIL])))
-    pruned = re.findall(rf"/(\w+)\]\nPartitionFilters: .*period#\d+ = {APRIL}", plan)
+    with Lifetime(spark):
+        plan = plan_of(detail_rows(on_current_tables(run).for_periods([APRIL])))
+    pruned = re.findall(rf"/staging/(\w+)/[^,\n]*\]\nPartitionFilters: .*period#\d+ = {APRIL}", plan)
     assert set(pruned) == {"credits", "sales_activity"}
 
 

@@ -14,7 +14,8 @@ from dealertally.sources.ledger import Ledger
 from dealertally.sources.outbox import CSV_OPTIONS, Outbox, escaped_record
 from dealertally.sources.schemas import SchemaMismatch
 from dealertally.sources.scratch import Scratch, shared_folder
-from dealertally.sources.staging import StagedTable, load_sources
+from dealertally.sources.snapshots import StagedTable
+from dealertally.sources.staging import load_sources
 from dealertally.sources.warehouse import Table
 from tests.tables import utc, values
 
@@ -127,7 +128,8 @@ def test_the_newest_whole_copy_of_each_feed_is_current(spark, warehouse):
     table.stage(load(["a"], ["PAYM"]), monday + timedelta(days=1))
     table.stage(load(["retried"], ["PAYM"]), monday + timedelta(days=1))
     assert table.history().count() == 4
-    assert values(table.publish(), "key", "insert_ts") == [("a", "2026-05-19 08:00:00"), ("c", "2026-05-18 08:00:00")]
+    table.publish()
+    assert values(table.current(), "key", "insert_ts") == [("a", "2026-05-19 08:00:00"), ("c", "2026-05-18 08:00:00")]
 
 
 def test_a_load_writes_nothing_if_an_export_lacks_a_column(spark, tables, settings):
