@@ -11,9 +11,9 @@ from dealertally.approvals.mails import message_text, parse_evenly, quarantine_c
 from dealertally.approvals.subjects import naming_a_period, newest_first, read_subjects
 from dealertally.control.counters import COUNTER_KEY, record_latest_sequences
 from dealertally.functions.periods import with_period_parts
-from dealertally.operators.joins import lookup_join
-from dealertally.operators.merge import flag_matched, upsert
-from dealertally.operators.versions import latest_version
+from dealertally.operators.joins import lookup_join, match_join
+from dealertally.operators.merge import flag_matched
+from dealertally.operators.versions import first_per_key, latest_version
 from dealertally.run import Run
 from dealertally.session import run_together
 from dealertally.sources.inbox import FILE_KEY, landed_files
@@ -33,53 +33,83 @@ APPROVALS = Table(
     "control/approvals",
     """source_file string, landed_ts timestamp, mail_received_time timestamp, mail_from string,
     mail_subject string, period string, file_sequence string, run_period string, mail_body string,
-    insert_ts timestamp, intake bigint""",
+    insert_ts timestamp, first_intake bigint, intake bigint""",
     "intake",
 )
 _READ_FILES = Table("control/read_files", "source_file string, landed_ts timestamp, intake bigint", "intake")
 _CLOSING = "source_file string, through_intake bigint"
-_CURRENT = "source_file string, landed_ts timestamp, file_sequence string, period string, kind string, month_start date"
+_CURRENT = """source_file string, landed_ts timestamp, mail_received_time timestamp, file_sequence string,
+    period string, kind string, month_start date, through_intake bigint"""
 
 
 class ApprovalLedger:
     """Tracks which approvals one ``step`` has worked off. New rows are stamped with the run time.
 
     E-mails are only ever appended, and the closings are a small table beside them, so no change costs more
-    as the inbox grows old.
+    as the inbox grows old. A stream may take in files while a run works approvals off.
     """
 
     def __init__(self, run: Run, step: str = PAYMENT):
         self._run = run
         self._step = step
         self._mails = Journal(run.warehouse, APPROVALS, APPROVAL_KEY)
+        self._read_files = Journal(run.warehouse, _READ_FILES, FILE_KEY)
         self._closings = Ledger(run.warehouse, Table(f"control/{step}_closings", _CLOSING))
         self._current = Ledger(run.warehouse, Table(f"control/{step}_current_approval", _CURRENT))
+        self._started: DataFrame | None = None
 
     def take_in(self, approvals: DataFrame) -> None:
-        """Add unseen e-mails as unprocessed. Known ones stay as they are, so none is ever reopened."""
+        """Add unseen e-mails as unprocessed. Known ones stay as they are, so none is ever reopened.
+
+        A landing that precedes all known ones of its e-mail is added too, and shares their state.
+        """
         settings = self._run.settings
         entry = {"mail_body": message_text("mail_body", settings), "insert_ts": F.lit(settings.run_time)}
-        self._mails.add_unknown(approvals.withColumns(entry))
+
+        def unseen(held: DataFrame) -> DataFrame:
+            firsts = F.min("landed_ts").alias("first_landed_ts"), F.min("intake").alias("first_intake")
+            offered = match_join(approvals, held.groupBy(*APPROVAL_KEY).agg(*firsts), APPROVAL_KEY, nulls_equal=True)
+            return offered.where("first_landed_ts IS NULL OR landed_ts < first_landed_ts").withColumns(entry)
+
+        self._mails.add(unseen)
 
     def take_in_files(self, files: DataFrame) -> None:
         """Parse, once, the files that no intake has read; enter the approvals and set the corrupt ones aside."""
-        run, read = self._run, Journal(self._run.warehouse, _READ_FILES, FILE_KEY)
+        run = self._run
         with Scratch(run.spark) as scratch:
-            mails = scratch.keep(parse_evenly(read.unknown(files)))
-            approvals = read_subjects(mails, run.settings.approval_subject)
-            run_together(run.spark, [lambda: self.take_in(approvals), lambda: quarantine_corrupt(run, mails)])
-            read.add_unknown(mails)
+            mails = scratch.keep(parse_evenly(self._read_files.unknown(files)))
+            if not mails.isEmpty():
+                approvals = read_subjects(mails, run.settings.approval_subject)
+                run_together(run.spark, [lambda: self.take_in(approvals), lambda: quarantine_corrupt(run, mails)])
+                self._read_files.add_unknown(mails)
 
     def entries(self) -> DataFrame:
-        """Every e-mail, with ``processed`` as Y or N."""
-        processed = F.when(F.col("intake") <= F.col("through_intake"), "Y").otherwise("N")
+        """Every entered landing of an e-mail, with ``processed`` as Y or N."""
+        processed = F.when(F.coalesce("first_intake", "intake") <= F.col("through_intake"), "Y").otherwise("N")
         closed = lookup_join(self._mails.read(), self._closings.read(), "source_file")
-        return closed.withColumn("processed", processed).drop("intake", "through_intake")
+        return closed.withColumn("processed", processed).drop("first_intake", "intake", "through_intake")
+
+    def mails(self) -> DataFrame:
+        """One entry per e-mail: that of its ``first_landed_ts``, even if it was read last."""
+        first = first_per_key(self.entries(), APPROVAL_KEY, [F.asc("landed_ts")])
+        return first.withColumnRenamed("landed_ts", "first_landed_ts")
+
+    def pending(self) -> DataFrame:
+        """The unprocessed entries as they are now. Closing these later spares whatever arrives in between."""
+        seen = F.lit(self._mails.last_batch())
+        closed = lookup_join(self._mails.read().where(F.col("intake") <= seen), self._closings.read(), "source_file")
+        waiting = closed.where("coalesce(first_intake, intake) > coalesce(through_intake, 0)")
+        return waiting.withColumn("through_intake", seen)
 
     def next_approval(self) -> DataFrame:
-        """The newest unprocessed e-mail whose subject could be read: one row, or none."""
-        waiting = self.entries().where((F.col("processed") == "N") & F.col("run_period").isNotNull())
-        return waiting.orderBy(*newest_first()).limit(1)
+        """The newest ``pending`` e-mail whose subject could be read: one row, or none."""
+        return self.pending().where(F.col("run_period").isNotNull()).orderBy(*newest_first()).limit(1)
+
+    def finished_files(self) -> DataFrame:
+        """The landings that have been read and under whose name every e-mail is processed."""
+        read = self._read_files.read().select(*FILE_KEY)
+        names = self.entries().groupBy("source_file").agg(F.bool_and(F.col("processed") == "Y").alias("finished"))
+        return lookup_join(read, names.where("finished"), "source_file", "left_semi")
 
     def start_next(self) -> Row | None:
         """Take in the inbox, store the next approval as ``current`` and return it if it names a period.
@@ -91,7 +121,8 @@ class ApprovalLedger:
             return None
         self.take_in_files(files)
         approval = with_period_parts(self.next_approval(), "period").withColumn("period", F.col("period_name"))
-        chosen = self._current.commit(approval).first()
+        self._started = self._current.commit(approval)
+        chosen = self._started.first()
         if chosen is None or chosen.period is None:
             reason = f"{chosen.source_file} names no period" if chosen else "no approval waits"
             logger.warning("no %s run: %s", self._step, reason)
@@ -99,12 +130,17 @@ class ApprovalLedger:
         return chosen
 
     def current(self) -> DataFrame:
-        return self._current.read()
+        """The approval that this object started or, before it has, the last one that any run started."""
+        return self._current.read() if self._started is None else self._started
 
     def close(self, approvals: DataFrame) -> DataFrame:
-        """Mark every entry that now has one of the given file names as processed and return the ``entries``."""
-        closed = approvals.select("source_file", F.lit(self._mails.last_batch()).alias("through_intake")).distinct()
-        self._closings.commit(upsert(self._closings.read(), closed, ["source_file"]))
+        """Mark ``pending`` approvals as processed, with all that then had their file names; return the ``entries``."""
+
+        def with_closed(closings: DataFrame) -> DataFrame:
+            both = closings.union(approvals.select(*closings.columns))
+            return both.groupBy("source_file").agg(F.max("through_intake").alias("through_intake"))
+
+        self._closings.update(with_closed)
         return self.entries()
 
     def overview(self) -> DataFrame:

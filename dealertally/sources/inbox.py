@@ -1,64 +1,106 @@
-"""A folder of files as rows of ``source_file``, ``landed_ts`` and ``content``."""
+"""A folder in which files land, as rows of ``source_file``, ``landed_ts`` and ``content``.
+
+A landing is a name together with a modification time. Spark's own file stream remembers paths alone, forgets
+old files and skips hidden ones, so here the listing is held against a journal of the landings received so far.
+A file therefore counts whatever its age or name, and a name that is used again counts again.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections.abc import Iterator, Sequence
+from itertools import batched
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealertally.operators.joins import lookup_join
 from dealertally.run import Run
+from dealertally.sources.exports import arriving_files
+from dealertally.sources.ledger import Journal
 from dealertally.sources.schemas import SCHEMAS
-from dealertally.sources.scratch import new_folder
 from dealertally.sources.storage import Storage
 from dealertally.sources.warehouse import Table
 
 FILE_KEY = ["source_file", "landed_ts"]
-
-_FILES = Table("approval_emails", SCHEMAS["approval_emails"])
-
-
-def _plain_name(uri: Column) -> Column:
-    """The last part of a URI without its percent escapes."""
-    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
-
-
-def _as_landed(texts: DataFrame) -> DataFrame:
-    return texts.select(
-        _plain_name(F.col("_metadata.file_path")).alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("landed_ts"),
-        F.col("value").alias("content"),
-    )
-
-
-def _hidden_files(spark: SparkSession, storage: Storage, folder: str) -> DataFrame:
-    """The files whose names make Spark skip them, read from copies under other names."""
-    names, copies = storage.hidden_files(folder), new_folder(spark)
-    if not names:
-        return _FILES.empty(spark)
-    for name in names:
-        storage.copy([f"{folder}/{name}"], f"{copies}/x{name}")
-    landed = _as_landed(spark.read.text(copies, wholetext=True))
-    return landed.withColumn("source_file", F.substr("source_file", F.lit(2)))
-
-
-def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file, with the name and time that the folder lists; none for an empty or absent folder.
-
-    An empty file has a null ``content``. One that Hadoop is still copying has not landed yet.
-    """
-    storage = Storage(spark, folder)
-    if not storage.exists(folder):
-        return _FILES.empty(spark)
-    listed = storage.listing(folder).toDF(*FILE_KEY).where(~F.col("source_file").endswith("._COPYING_"))
-    texts = _as_landed(spark.read.text(folder, wholetext=True)).union(_hidden_files(spark, storage, folder))
-    return listed.join(texts.drop("landed_ts"), "source_file", "left")
-
-
-def stream_inbox(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder as they arrive."""
-    return _as_landed(spark.readStream.text(folder, wholetext=True))
+LANDINGS = Table("inbox/landings", f"{SCHEMAS['approval_emails']}, receipt bigint", "receipt")
+
+# The most names that the driver holds at a time.
+PAGE_FILES = 10_000
+
+_LISTED = pa.struct({"source_file": pa.string(), "landed_ts": pa.timestamp("ms", "UTC"), "size": pa.int64()})
+# Names that Spark's readers would skip, take for a pattern or fail to parse.
+_AWKWARD_NAME = re.compile(r"^[_.]|[][{}*?\\:]")
+_LINKS_PER_MOUNT = 200
+_MOUNT_OPTIONS = {"fs.viewfs.impl.disable.cache": "true", "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem"}
+
+
+class Inbox:
+    """The inbox folder of a run. Its journal keeps every landing, also once the file is replaced or archived."""
+
+    def __init__(self, run: Run):
+        self._spark = run.spark
+        self._warehouse = run.warehouse
+        self._folder = run.settings.inbox.rstrip("/")
+        self._archive = run.settings.archive or f"{self._folder}/archive"
+        self._storage = Storage(run.spark, self._folder)
+        self._journal = Journal(run.warehouse, LANDINGS, FILE_KEY)
+
+    def receive(self) -> None:
+        """Add the landings that the journal lacks. Only their files are opened, and only by the executors."""
+        for page in self._pages():
+            if new := self._journal.unknown(page).select("source_file", "size").collect():
+                empty = page.where("size = 0").select(*FILE_KEY, F.lit(None).cast("string").alias("content"))
+                self._journal.add_unknown(self._with_files(empty, [name for name, size in new if size]))
+
+    def landings(self) -> DataFrame:
+        """Every landing received so far. An empty file has a null ``content``."""
+        return self._journal.read().drop("receipt")
+
+    def stream(self) -> DataFrame:
+        """The ``landings`` as a stream."""
+        self._warehouse.storage.make_folder(self._warehouse.path(LANDINGS))
+        return arriving_files(self._spark, self._warehouse.path(LANDINGS), SCHEMAS["approval_emails"])
+
+    def archive(self, landings: DataFrame) -> None:
+        """Move the files that still hold one of the ``landings`` to ``<archive>/<receipt>/``, which frees their names."""
+        received = lookup_join(self._journal.read().drop("content"), landings, FILE_KEY, "left_semi")
+        for page in self._pages():
+            due = received.join(page, FILE_KEY, "left_semi").groupBy("receipt").agg(F.collect_set("source_file"))
+            for receipt, names in due.collect():
+                self._storage.make_folder(f"{self._archive}/{receipt}")
+                for name in names:
+                    self._storage.move(f"{self._folder}/{name}", f"{self._archive}/{receipt}/{name}")
+
+    def _pages(self) -> Iterator[DataFrame]:
+        """The listing. A file that Hadoop is still copying has not landed yet."""
+        landed = (file for file in self._storage.files(self._folder) if not file.name.endswith("._COPYING_"))
+        for page in batched(landed, PAGE_FILES):
+            yield self._spark.createDataFrame(pa.Table.from_struct_array(pa.array(page, _LISTED)))
+
+    def _with_files(self, landings: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Add the named files. Awkward ones are read through a Hadoop mount table, under their names in hex."""
+
+        def read(paths: list[str], name: Column, **options: str) -> DataFrame:
+            texts = self._spark.read.options(**options).text(paths, wholetext=True)
+            return texts.select(name, "_metadata.file_modification_time", "value")
+
+        last_part = F.substring_index("_metadata.file_path", "/", -1)
+        if plain := [f"{self._folder}/{name}" for name in names if not _AWKWARD_NAME.search(name)]:
+            landings = landings.union(read(plain, F.url_decode(F.replace(last_part, F.lit("+"), F.lit("%2B")))))
+        for awkward in batched(filter(_AWKWARD_NAME.search, names), _LINKS_PER_MOUNT):
+            targets = {name.encode().hex(): self._storage.uri(f"{self._folder}/{name}") for name in awkward}
+            links = {f"fs.viewfs.mounttable.inbox.link./{alias}": target for alias, target in targets.items()}
+            aliases = [f"viewfs://inbox/{alias}" for alias in targets]
+            landings = landings.union(read(aliases, F.unhex(last_part).cast("string"), **links, **_MOUNT_OPTIONS))
+        return landings
 
 
 def landed_files(run: Run) -> DataFrame:
-    """The approval e-mails of a run: its inbox folder if it has one, else the exported table."""
-    inbox = run.settings.inbox
-    return read_inbox(run.spark, inbox) if inbox else run.exports["approval_emails"]
+    """The approval e-mails of a run: all that ever landed in its inbox folder if it has one, else the export."""
+    if not run.settings.inbox:
+        return run.exports["approval_emails"]
+    inbox = Inbox(run)
+    inbox.receive()
+    return inbox.landings()

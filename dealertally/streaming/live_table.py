@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dealertally.operators.versions import first_per_key
 from dealertally.run import Run
 from dealertally.session import set_where_unset
-from dealertally.sources.exports import Exports
+from dealertally.sources.exports import Exports, arriving_files
 from dealertally.sources.schemas import SCHEMAS
 from dealertally.sources.warehouse import Table, Warehouse
 
@@ -27,21 +28,43 @@ _STATE_ON_DISK = {
 }
 
 
-def arriving_exports(spark: SparkSession, folder: str, batch_bytes: int = 8 * 2**30) -> Exports:
-    """Each table as a stream of the Parquet files that land under ``<folder>/<name>.parquet/``.
+def arriving_exports(spark: SparkSession, folder: str) -> Exports:
+    """Each table as a stream of the Parquet files that land under ``<folder>/<name>.parquet/``."""
+    return Exports(lambda name: arriving_files(spark, f"{folder}/{name}.parquet", SCHEMAS[name]))
+
+
+def follow(
+    run: Run, name: str, changes: DataFrame, store: Callable[[DataFrame, int], None], interval: str | None
+) -> StreamingQuery:
+    """Hand each batch of a stream to ``store``, keeping the progress in the warehouse under ``name``."""
+    return (
+        changes.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{run.warehouse.root}/live/_progress/{name}")
+        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+        .foreachBatch(store)
+        .start()
+    )
 
-    A backlog is worked off in batches of about ``batch_bytes``.
-    """
 
-    def read(name: str) -> DataFrame:
-        reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-        return reader.parquet(f"{folder}/{name}.parquet", recursiveFileLookup=True)
+class Follower(ABC):
+    """Something stored that a stream keeps up to date."""
 
-    return Exports(read)
+    @abstractmethod
+    def start(self, run: Run, arrivals: Exports, interval: str | None = None) -> StreamingQuery:
+        """Follow the stream every ``interval``, or without one until it has caught up."""
+
+    @abstractmethod
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The current rows."""
+
+    def catch_up(self, run: Run, arrivals: Exports | None) -> DataFrame:
+        """Take in what has arrived since the last stop, stop again and return the rows."""
+        self.start(run, arrivals).awaitTermination()
+        return self.read(run.warehouse)
 
 
 @dataclass(frozen=True)
-class LiveTable:
+class LiveTable(Follower):
     """A stored table that follows a stream, with its progress and state kept beside it.
 
     Each batch stores only the rows it changed, in a partition of its own, and a reader takes the newest
@@ -53,7 +76,6 @@ class LiveTable:
         keys: The columns by which a newer row replaces an older one.
         query: Builds the stream of changed rows from the run and the arriving tables.
         compact_every: After this many batches, the finished ones are folded into one partition.
-        earliest_by: A column whose smallest value decides among the rows of a key, instead of the newest batch.
     """
 
     name: str
@@ -61,34 +83,21 @@ class LiveTable:
     keys: Sequence[str]
     query: Callable[[Run, Exports], DataFrame]
     compact_every: int = 50
-    earliest_by: str | None = None
 
     @cached_property
     def _changes(self) -> Table:
         return Table(f"live/{self.name}", f"{self.ddl}, batch bigint, slot string", "slot")
 
     def start(self, run: Run, arrivals: Exports, interval: str | None = None) -> StreamingQuery:
-        """Follow the stream every ``interval``, or without one until it has caught up. State goes to RocksDB."""
+        """State goes to RocksDB, unless the session names another store."""
         set_where_unset(run.spark, _STATE_ON_DISK)
-        return (
-            self.query(run, arrivals)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{run.warehouse.root}/live/_progress/{self.name}")
-            .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-            .foreachBatch(partial(self._store_batch, run.warehouse))
-            .start()
-        )
-
-    def catch_up(self, run: Run, arrivals: Exports) -> DataFrame:
-        """Take in what has arrived since the last stop, stop again and return the table."""
-        self.start(run, arrivals).awaitTermination()
-        return self.read(run.warehouse)
+        return follow(run, self.name, self.query(run, arrivals), partial(self._store_batch, run.warehouse), interval)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         return self._per_key(warehouse.read(self._changes)).drop("batch", "slot")
 
     def _per_key(self, changes: DataFrame) -> DataFrame:
-        return first_per_key(changes, self.keys, [F.asc(self.earliest_by) if self.earliest_by else F.desc("batch")])
+        return first_per_key(changes, self.keys, [F.desc("batch")])
 
     def _store_batch(self, warehouse: Warehouse, rows: DataFrame, batch_id: int) -> None:
         slot = str(batch_id % (self.compact_every + 1))

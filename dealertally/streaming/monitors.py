@@ -10,9 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealertally import rules
-from dealertally.approvals.ledger import APPROVAL_KEY
-from dealertally.approvals.mails import message_text, parse_mails
-from dealertally.approvals.subjects import read_subjects
 from dealertally.conditions import has_transaction_key, is_event, only_tracks
 from dealertally.functions.money import TOTAL, add_up, earned_and_clawed_back
 from dealertally.functions.text import row_digest
@@ -20,9 +17,9 @@ from dealertally.reports.exceptions import commissionable
 from dealertally.reports.pricebook import FLAGS, lookup_name, price_cover, with_missing_flags
 from dealertally.run import Run
 from dealertally.sources.exports import Exports
-from dealertally.sources.inbox import stream_inbox
 from dealertally.sources.schemas import TRANSACTION_KEY
 from dealertally.sources.warehouse import Table
+from dealertally.streaming.approvals import APPROVAL_INBOX
 from dealertally.streaming.live_table import LiveTable
 
 _SALTS = 64
@@ -104,17 +101,6 @@ def _alerts(run: Run, arrivals: Exports) -> DataFrame:
     )
 
 
-def _landings(run: Run, arrivals: Exports) -> DataFrame:
-    """The table itself picks among the landings of an e-mail, so this stream has no state."""
-    inbox = run.settings.inbox
-    files = stream_inbox(run.spark, inbox) if inbox else arrivals["approval_emails"]
-    return (
-        read_subjects(parse_mails(files), run.settings.approval_subject)
-        .withColumns({"mail_body": message_text("mail_body", run.settings), "processed": F.lit("N")})
-        .withColumnRenamed("landed_ts", "first_landed_ts")
-    )
-
-
 # Each partner's commission so far per period; a credit that comes in both feeds counts once.
 PARTNER_ACCRUALS = LiveTable(
     "partner_accruals",
@@ -151,16 +137,6 @@ PRICEBOOK_ALERTS = LiveTable(
     _alerts,
 )
 
-# Every approval e-mail exactly once: of the files that hold it the earliest counts, even if it is read last.
-APPROVAL_INBOX = LiveTable(
-    "approval_inbox",
-    """source_file string, mail_received_time timestamp, first_landed_ts timestamp, mail_subject string,
-    period string, file_sequence string, run_period string, mail_body string, processed string""",
-    APPROVAL_KEY,
-    _landings,
-    earliest_by="first_landed_ts",
-)
-
 LIVE_TABLES = {
     table.name: table
     for table in (PARTNER_ACCRUALS, CREDIT_SALE_MATCH, WEEKLY_CONNECTIONS, PRICEBOOK_ALERTS, APPROVAL_INBOX)

@@ -1,6 +1,8 @@
 """Each live table through several deliveries, with a stop and a restart between all of them."""
 
 import itertools
+import os
+import time
 from dataclasses import replace
 from pathlib import Path
 
@@ -21,12 +23,14 @@ def deliver(spark, tables, settings, tmp_path):
     """Lands the rows that ``fill`` adds as new files, and lets the live table catch up with them."""
     landing, numbers = tmp_path / "landing", itertools.count()
 
-    def catch_up(live_table, fill=lambda rows: rows, **changes):
+    def catch_up(live_table, fill=lambda rows: rows, days_old=0, **changes):
         delivery = fill(Tables(landing))
         for name in STREAMED:
             (landing / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
             if delivery.rows[name]:
-                pq.write_table(delivery.arrow(name), landing / f"{name}.parquet" / f"{next(numbers)}.parquet")
+                file = landing / f"{name}.parquet" / f"{next(numbers)}.parquet"
+                pq.write_table(delivery.arrow(name), file)
+                os.utime(file, (0, time.time() - days_old * 86_400))
         run = Run.open(spark, tables.write(), replace(settings, **changes))
         return live_table.catch_up(run, arriving_exports(spark, str(landing)))
 
@@ -46,6 +50,17 @@ def test_accruals_count_a_credit_once_across_feeds_and_deliveries(deliver, wareh
     assert "RocksDB" in Path(warehouse.root, "live/_progress/partner_accruals/offsets/0").read_text()
 
 
+@pytest.mark.parametrize("name", monitors.LIVE_TABLES)
+def test_a_file_dated_a_year_back_counts(deliver, name):
+    def one_of_each(rows, key):
+        offer = {"service_type": "Voice", "contract_type": "SIMO", "commitment_type": "New Contract"}
+        rows.sale(order_id=key, partner_code=key, **offer).credit(order_id=key, partner_code=key)
+        return rows.mail(key, "any")
+
+    deliver(monitors.LIVE_TABLES[name], lambda rows: one_of_each(rows, "new"))
+    assert deliver(monitors.LIVE_TABLES[name], lambda rows: one_of_each(rows, "old"), days_old=365).count() == 2
+
+
 def test_a_batch_that_is_replayed_after_a_crash_changes_nothing(deliver, monkeypatch):
     store = LiveTable._store_batch
 
