@@ -2,7 +2,8 @@
 
 Each ``<name>.sql`` lies beside the code it describes and is a single SELECT over the source tables that
 states the result under the default settings. A line ``-- uses: a, b`` lets it read other definitions as
-if they were tables.
+if they were tables. ``{a}`` stands for the whole statement of one, so that a WITH clause around it can put other
+rows in the place of a source table.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_WHOLE = re.compile(r"\{([a-z]+(?:_[a-z]+)+)\}")
 
 
 def _files(extra_folders: Iterable[Path]) -> dict[str, Path]:
@@ -32,7 +34,7 @@ def sql_definition(name: str, extra_folders: Iterable[Path] = ()) -> str:
         for line in _USES.findall(text):
             for used in line.split(", "):
                 add(used)
-        texts.setdefault(definition, text)
+        texts.setdefault(definition, _WHOLE.sub(lambda found: f"({sql_definition(found[1], extra_folders)})", text))
 
     add(name)
     clauses = ",\n".join(f"{definition} AS (\n{text})" for definition, text in texts.items())

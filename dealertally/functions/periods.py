@@ -38,9 +38,9 @@ def monthly_label(day: date) -> str:
     return f"{MONTH_NAMES[day.month - 1]} {day.year} M"
 
 
-def month_of(label: str) -> date | None:
+def month_of(label: str | None) -> date | None:
     """The first day of a monthly label's month; ``None`` for any other label."""
-    found = re.fullmatch(_MONTHLY_LABEL, label)
+    found = re.fullmatch(_MONTHLY_LABEL, label or "")
     return date(int(found[2]), MONTH_NAMES.index(found[1]) + 1, 1) if found else None
 
 
@@ -54,6 +54,15 @@ def year_to_date(day: date) -> list[str]:
     return [monthly_label(date(day.year, month, 1)) for month in range(1, day.month + 1)]
 
 
+def months_leading_to(label: str | None, count: int) -> list[str | None]:
+    """A label and, if it is monthly, the ``count`` labels before it and all earlier ones of its year."""
+    if not (found := re.fullmatch(_MONTHLY_LABEL, label or "")):
+        return [label]
+    month = MONTH_NAMES.index(found[1])
+    last = int(found[2]) * 12 + month
+    return [f"{MONTH_NAMES[index % 12]} {index // 12:04} M" for index in range(last - max(count, month), last + 1)]
+
+
 def is_monthly(label: Column) -> Column:
     """Whether the label is spelled exactly like ``April 2026 M``."""
     return label.rlike(rf"^{_MONTHLY_LABEL}\z")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from datetime import UTC, datetime, time
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,21 +12,21 @@ from pyspark.sql import functions as F
 from dealertally.control.triggers import TriggerLedger
 from dealertally.dashboards.publish import copy_dimensions, dashboards_of
 from dealertally.dimensions.mapping import credit_mapping, publish_mapping
-from dealertally.functions.money import TOTAL, total_or_zero
+from dealertally.functions.money import TOTAL
 from dealertally.functions.periods import MONTHLY
-from dealertally.invoicing.lines import INVOICE_LINES, MID_MONTHLY_INVOICE, MONTHLY_INVOICE, line_rows
-from dealertally.reports import prepaid
-from dealertally.reports.commission import COMMISSION_SUMMARIES, commission_rows, through_year_to_date
-from dealertally.reports.details import DEALER_DETAILS, detail_rows
-from dealertally.reports.economics import CONTRACT_ECONOMICS, economics_rows
-from dealertally.reports.exceptions import COMMISSION_EXCEPTIONS, exception_rows
+from dealertally.invoicing.lines import LINE_REPORTS, MID_MONTHLY_INVOICE, MONTHLY_INVOICE
+from dealertally.plans.refresh import REFRESHED_REPORTS, control_totals
+from dealertally.reports.commission import COMMISSION_REPORTS, commission_rows, through_year_to_date
+from dealertally.reports.details import DEALER_DETAILS, DETAILS_REPORT
+from dealertally.reports.economics import ECONOMICS_REPORT
 from dealertally.reports.extracts import PAYG_EXTRACT, PAYM_EXTRACT, deliver_extracts
-from dealertally.reports.incentives import PROPOSED_COMMISSION, proposed_rows
-from dealertally.reports.statement import DEALER_STATEMENT, statement_rows
-from dealertally.reports.summary import DEALER_SUMMARY, summary_rows
+from dealertally.reports.report import Build, Report
+from dealertally.reports.statement import DEALER_STATEMENT, STATEMENT_REPORT, statement_rows
+from dealertally.reports.summary import SUMMARY_REPORT
 from dealertally.run import Run
 from dealertally.session import run_together
 from dealertally.settings import DEFAULTS, Settings
+from dealertally.sources.scratch import Lifetime
 from dealertally.sources.staging import on_current_tables
 from dealertally.sources.warehouse import Table
 
@@ -34,90 +34,73 @@ CLOSE_LOG = Table(
     "control/close_log", f"report string, run_id bigint, period string, row_count bigint, amount {TOTAL}", "run_id"
 )
 
-# The reports that depend on no other, the slowest first.
-_BUILT_FROM_EXPORTS = {
-    COMMISSION_EXCEPTIONS: exception_rows,
-    INVOICE_LINES[MONTHLY_INVOICE]: line_rows,
-    PROPOSED_COMMISSION: proposed_rows,
-    prepaid.TOPUP_COHORT: prepaid.topup_rows,
-    prepaid.REBATES: prepaid.rebate_rows,
-    prepaid.ITU_COMMISSION: prepaid.itu_rows,
-    prepaid.NONITU_COMMISSION: prepaid.nonitu_rows,
-}
-_BUILT_FROM_DETAILS = {DEALER_SUMMARY: summary_rows, CONTRACT_ECONOMICS: economics_rows}
-
-# Every report of a close, with the column whose sum is its control total.
-CONTROL_AMOUNTS = {
-    DEALER_DETAILS: "credit_amount",
-    DEALER_STATEMENT: "total_payment",
-    DEALER_SUMMARY: "subtotal_total",
-    CONTRACT_ECONOMICS: "commission",
-    PAYM_EXTRACT.table: "total_payment",
-    PAYG_EXTRACT.table: "total_payment",
-    COMMISSION_SUMMARIES["PAYM"]: "total_payment",
-    COMMISSION_SUMMARIES["PAYG"]: "total_payment",
-    COMMISSION_EXCEPTIONS: None,
-    prepaid.ITU_COMMISSION: "commission_amount",
-    prepaid.NONITU_COMMISSION: "commission_amount",
-    prepaid.REBATES: "rebate_value",
-    prepaid.TOPUP_COHORT: "payout_total",
-    PROPOSED_COMMISSION: "current_month",
-    INVOICE_LINES[MONTHLY_INVOICE]: "value",
-}
+_EXTRACTS = (PAYM_EXTRACT, PAYG_EXTRACT)
+_BUILT_FROM_DETAILS = (SUMMARY_REPORT, ECONOMICS_REPORT)
+_BUILT_FROM_EXPORTS = (
+    *[report for report in REFRESHED_REPORTS if report not in _BUILT_FROM_DETAILS],
+    LINE_REPORTS[MONTHLY_INVOICE],
+)
+CLOSE_REPORTS = (
+    DETAILS_REPORT,
+    STATEMENT_REPORT,
+    *[extract.report for extract in _EXTRACTS],
+    *COMMISSION_REPORTS.values(),
+    *_BUILT_FROM_DETAILS,
+    *_BUILT_FROM_EXPORTS,
+)
 
 
 def _also(run: Run, periods: Iterable[str | None]) -> Run:
     return run.for_periods(dict.fromkeys([*run.settings.periods, *periods]))
 
 
-def _lacking(run: Run, report: Table) -> list[str | None]:
-    """The periods that a report's dashboards show but no close has built, as on a first close."""
-    return [period for dashboard in dashboards_of(run, report)[:1] for period in dashboard.lacking(run)]
+def _outdated_on_dashboards(run: Run, report: Report) -> list[str | None]:
+    """The periods that a report's dashboards show and that were never built or whose sources have changed."""
+    return [period for dashboard in dashboards_of(run, report)[:1] for period in report.outdated(dashboard.shown(run))]
 
 
-def _rebuild(run: Run, report: Table, build: Callable[[Run], DataFrame]) -> None:
-    """Store the run's period and the lacking ones in one pass, and refresh the report's dashboards."""
-    widened = _also(run, _lacking(run, report))
-    widened.store(report, build(widened))
-    run_together(run.spark, [partial(dashboard.refresh, run) for dashboard in dashboards_of(run, report)])
+def _store(run: Run, report: Report, build: Build | None = None) -> None:
+    """Replace the run's period and the outdated ones in one pass, and publish the report's dashboards."""
+    report.refresh(_also(run, _outdated_on_dashboards(run, report)), run.settings.periods, build)
+    run_together(run.spark, [partial(dashboard.publish, run) for dashboard in dashboards_of(run, report)])
 
 
-def _publish(run: Run, report: Table) -> None:
+def _publish(run: Run, report: Report) -> None:
     for dashboard in dashboards_of(run, report):
-        dashboard.backfill(run)
-        dashboard.refresh(run)
+        dashboard.refresh_report(run)
+        dashboard.publish(run)
 
 
 def _export_statement(run: Run, request_id: str) -> None:
-    statement, extracts = run.stored(DEALER_STATEMENT), (PAYM_EXTRACT, PAYG_EXTRACT)
-    stores = [partial(run.store, extract.table, extract.rows(statement, run.settings.sender)) for extract in extracts]
-    run_together(run.spark, stores)
-    deliver_extracts(run, extracts, request_id)
+    statement, sender = run.stored(DEALER_STATEMENT), run.settings.sender
+    run_together(run.spark, [partial(run.store, one.table, one.rows(statement, sender)) for one in _EXTRACTS])
+    deliver_extracts(run, _EXTRACTS, request_id)
 
 
 def _summarise_year(run: Run, service: str) -> None:
-    year = through_year_to_date(run)
-    year.store(COMMISSION_SUMMARIES[service], commission_rows(year, year.stored(DEALER_STATEMENT), service))
-    _publish(run, COMMISSION_SUMMARIES[service])
+    def from_statement(months: Run) -> DataFrame:
+        return commission_rows(months, months.stored(DEALER_STATEMENT), service)
+
+    COMMISSION_REPORTS[service].refresh(through_year_to_date(run), run.settings.periods, from_statement)
+    _publish(run, COMMISSION_REPORTS[service])
 
 
 def _store_dealer_reports(run: Run, request_id: str) -> None:
     """Join credits and sales once, as the details, and build the other dealer reports from those."""
-    # The commission summaries reach back to January, so months of the year without a statement get one too.
-    unstated = run.unbuilt(DEALER_STATEMENT, through_year_to_date(run).settings.periods)
-    shown = [period for report in _BUILT_FROM_DETAILS for period in _lacking(run, report)]
-    detailed, stated = _also(run, run.unbuilt(DEALER_DETAILS, [*unstated, *shown])), _also(run, unstated)
-    detailed.store(DEALER_DETAILS, detail_rows(detailed))
+    # The commission summaries reach back to January, so the statements of the year are brought up to date too.
+    stated = _also(run, STATEMENT_REPORT.outdated(through_year_to_date(run)))
+    shown = [period for report in _BUILT_FROM_DETAILS for period in _outdated_on_dashboards(run, report)]
+    DETAILS_REPORT.refresh(_also(stated, shown), run.settings.periods)
 
-    def from_details(build: Callable[[Run, DataFrame], DataFrame], periods: Run) -> DataFrame:
-        return build(periods, periods.stored(DEALER_DETAILS))
+    def from_details(build: Callable[[Run, DataFrame], DataFrame]) -> Build:
+        return lambda periods: build(periods, periods.stored(DEALER_DETAILS))
 
     def store_statement() -> None:
-        stated.store(DEALER_STATEMENT, from_details(statement_rows, stated))
-        summaries = [partial(_summarise_year, run, service) for service in COMMISSION_SUMMARIES]
+        STATEMENT_REPORT.refresh(stated, run.settings.periods, from_details(statement_rows))
+        summaries = [partial(_summarise_year, run, service) for service in COMMISSION_REPORTS]
         run_together(run.spark, [partial(_export_statement, run, request_id), *summaries])
 
-    others = [partial(_rebuild, run, name, partial(from_details, build)) for name, build in _BUILT_FROM_DETAILS.items()]
+    others = [partial(_store, run, report, from_details(report.build)) for report in _BUILT_FROM_DETAILS]
     run_together(run.spark, [store_statement, *others])
 
 
@@ -127,36 +110,21 @@ def store_reports(run: Run, request_id: str) -> None:
         run.spark,
         [
             partial(_store_dealer_reports, run, request_id),
-            *[partial(_rebuild, run, report, build) for report, build in _BUILT_FROM_EXPORTS.items()],
-            partial(_publish, run, INVOICE_LINES[MID_MONTHLY_INVOICE]),
+            *[partial(_store, run, report) for report in _BUILT_FROM_EXPORTS],
+            partial(_publish, run, LINE_REPORTS[MID_MONTHLY_INVOICE]),
             partial(publish_mapping, run.warehouse, credit_mapping(run.exports), run.settings.run_date),
             partial(copy_dimensions, run),
         ],
     )
 
 
-def control_totals(run: Run) -> DataFrame:
-    """Row count and amount of the run's period in each stored report."""
-    names = {report: report.name.rpartition("/")[2] for report in CONTROL_AMOUNTS}
-    every_report = run.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names.values()))).alias("report"))
-    rows = [
-        run.stored(report).selectExpr(f"'{names[report]}'", "1", amount or "NULL")
-        for report, amount in CONTROL_AMOUNTS.items()
-    ]
-    has_amount = F.col("report").isin([names[report] for report, amount in CONTROL_AMOUNTS.items() if amount])
-    return (
-        reduce(DataFrame.union, rows, every_report.selectExpr("report", "0 AS rows", "NULL AS amount"))
-        .groupBy("report")
-        .agg(F.sum("rows").alias("row_count"), F.when(has_amount, total_or_zero("amount")).alias("amount"))
-    )
-
-
 def monthly_close_run(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Close the month of the oldest pending trigger and give the control totals of its reports.
 
     The trigger is completed last and every earlier step can be repeated, so a close that stopped is
     simply run again, at any time: it goes on under the run time of its first start. A new ledger takes the
-    triggers of earlier months as already completed.
+    triggers of earlier months as already completed. The dealer reports and the exceptions keep only registered
+    events, and the invoice lines of a period that is paid stay as they were paid.
     """
     run = Run.open(spark, source_dir, settings)
     triggers = TriggerLedger(run, MONTHLY)
@@ -167,11 +135,11 @@ def monthly_close_run(spark: SparkSession, source_dir: str, settings: Settings =
     if trigger is None:
         return CLOSE_LOG.empty(spark).withColumn("status", F.lit(None).cast("string"))
 
-    run = run.with_settings(run_time=datetime.fromisoformat(trigger.started))
-    run = on_current_tables(run).for_periods([trigger.period_name])
-    run_id = str(trigger.run_id)
-    store_reports(run, request_id=run_id)
-    totals = control_totals(run).withColumns({"run_id": F.lit(trigger.run_id), "period": F.lit(trigger.period_name)})
+    run = run.with_settings(run_time=datetime.fromisoformat(trigger.started), registered_events_only=True)
+    run, run_id = run.for_periods([trigger.period_name]), str(trigger.run_id)
+    with Lifetime(spark):
+        store_reports(on_current_tables(run), request_id=run_id)
+    totals = control_totals(run, CLOSE_REPORTS).withColumn("run_id", F.lit(trigger.run_id))
     run.warehouse.replace_partitions(CLOSE_LOG, totals, [run_id])
 
     statuses = TriggerLedger(run, MONTHLY).complete(current).select("run_id", "status").distinct()

@@ -1,22 +1,15 @@
--- uses: monthly_labels, dealer_details, dealer_statement, dealer_summary, contract_economics
--- uses: dealer_extracts, all_commission_summaries, commission_exceptions
 -- uses: payg_itu_commission, payg_nonitu_commission, payg_rebates, topup_cohort, proposed_commission
--- uses: invoice_lines_monthly
+-- uses: invoice_lines_monthly, monthly_labels
 WITH chosen AS (
     SELECT run_id, period FROM run_triggers JOIN monthly_labels ON period = trim(period_name, ' ')
     WHERE upper(period_type) = 'MONTHLY'
       AND run_id NOT IN (SELECT run_id FROM run_triggers WHERE run_timestamp < TIMESTAMPTZ '2026-05-01 00:00:00+00')
     ORDER BY run_timestamp NULLS LAST, run_id, period LIMIT 1
+), registered_only AS (
+    WITH sales_activity AS (FROM main.sales_activity WHERE event_type_id IN (SELECT eventtypeid FROM event_types))
+    FROM {dealer_report_amounts}
 ), reported(report, period, amount) AS (
-    SELECT 'dealer_details', period, credit_amount FROM dealer_details
-    UNION ALL SELECT 'dealer_statement', period, total_payment FROM dealer_statement
-    UNION ALL SELECT 'dealer_summary', period, subtotal_total FROM dealer_summary
-    UNION ALL SELECT 'contract_economics', period, commission FROM contract_economics
-    UNION ALL SELECT 'dealer_extract_' || lower(bus_service_type), period, total_payment
-              FROM dealer_extracts WHERE bus_service_type IN ('PAYM', 'PAYG')
-    UNION ALL SELECT 'commission_summary_' || lower(bus_service_type), period, total_payment
-              FROM all_commission_summaries
-    UNION ALL SELECT 'commission_exceptions', period, NULL FROM commission_exceptions
+    SELECT * FROM registered_only
     UNION ALL SELECT 'payg_itu_commission', period, commission_amount FROM payg_itu_commission
     UNION ALL SELECT 'payg_nonitu_commission', period, commission_amount FROM payg_nonitu_commission
     UNION ALL SELECT 'payg_rebates', period, rebate_value FROM payg_rebates

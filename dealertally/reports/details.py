@@ -15,6 +15,7 @@ from dealertally.dimensions.periods import latest_periods, period_dates
 from dealertally.functions.money import MONEY
 from dealertally.functions.text import code, fits
 from dealertally.operators.joins import fits_broadcast, lookup_join
+from dealertally.reports.report import Report, Sources
 from dealertally.run import Run
 from dealertally.settings import DEFAULTS, Settings
 from dealertally.sources.schemas import TRANSACTION_KEY
@@ -44,6 +45,12 @@ DEALER_DETAILS = Table(
     "period",
 )
 
+DETAIL_SOURCES = Sources(
+    facts=("sales_activity", "credits"),
+    lookups=("participants", "pay_periods", "classifiers", "category_classifiers"),
+    settings=("registered_events_only", "latest_period_only", "sub_brand"),
+)
+
 # Up to so many sales of one key are paired as they are, since folding costs a shuffle of all their columns.
 MAX_UNFOLDED_SALES = 32
 
@@ -108,7 +115,7 @@ def aggregate_details(
         # The names then come by a shuffle on the partner, which should move folded rows only.
         credits = folded(credits, *totals)
     credits, sales = folded(_named(run, credits), *totals), _sales(run).where(sales_where)
-    if sales.groupBy(F.xxhash64(*TRANSACTION_KEY)).count().where(F.col("count") > MAX_UNFOLDED_SALES).isEmpty():
+    if run.exports.largest_transaction("sales_activity", run.settings.periods) <= MAX_UNFOLDED_SALES:
         rows = _paired(run, credits, sales)
     else:
         rows = _paired(run, credits, folded(sales, F.count("*").alias("sales"), *sale_totals))
@@ -116,12 +123,17 @@ def aggregate_details(
     return rows.groupBy(*grain).agg(*totals, *sale_totals, *others)
 
 
+def of_reported_events(run: Run, rows: DataFrame) -> DataFrame:
+    """With ``Settings.registered_events_only``, the rows whose event is spelled like one in ``event_types``."""
+    if not run.settings.registered_events_only:
+        return rows
+    registered = run.exports["event_types"].selectExpr("eventtypeid AS event_type")
+    return lookup_join(rows, registered, "event_type", "left_semi")
+
+
 def reported_mapping(run: Run) -> DataFrame:
     """The mapping entries under which credits are reported."""
-    mapping = credit_mapping(run.exports)
-    if run.settings.registered_events_only:
-        known_events = run.exports["event_types"].selectExpr("eventtypeid AS event_type")
-        mapping = mapping.join(known_events, "event_type", "left_semi")
+    mapping = of_reported_events(run, credit_mapping(run.exports))
     return mapping.select("event_type", "credit_type", "lob", "bus_service_type", "business_type")
 
 
@@ -133,7 +145,7 @@ def reported_periods(run: Run) -> DataFrame:
 
 def _payable_credits(run: Run) -> DataFrame:
     """The credit's half of a detail row."""
-    credits = run.in_scope(run.exports["credits"]).where(~is_unreported_credit())
+    credits = run.exports.by_transaction("credits", run.settings.periods).where(~is_unreported_credit())
     credits = lookup_join(credits, reported_mapping(run), ["event_type", "credit_type"], "inner")
     type_code = F.col("type_code")
     date_kind = (
@@ -162,7 +174,7 @@ def _sales(run: Run) -> DataFrame:
         "last_name": F.trim("last_name"),
     }
     return (
-        run.in_scope(run.exports["sales_activity"])
+        run.exports.by_transaction("sales_activity", run.settings.periods)
         .where(~is_legacy_sale())
         .withColumnsRenamed({"compensation_date": "event_date", "value": "sale_value"})
         .withColumns(derived)
@@ -188,7 +200,9 @@ def _connections(sub_brand: str | None) -> Column:
     return F.when(is_first_topup, 1).when(code("event_description") == "ACQUISITION", direction).otherwise(0)
 
 
+DETAILS_REPORT = Report(DEALER_DETAILS, detail_rows, DETAIL_SOURCES, "credit_amount")
+
+
 def dealer_details(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store every payable credit with its sale, partner, line of business and period."""
-    run = Run.open(spark, source_dir, settings)
-    return run.store(DEALER_DETAILS, detail_rows(run))
+    return DETAILS_REPORT.rebuild(Run.open(spark, source_dir, settings))

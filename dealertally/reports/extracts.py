@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,8 @@ from dealertally.control.counters import Counters, numbered_file_name
 from dealertally.functions.money import MONEY, TOTAL, add_up
 from dealertally.functions.periods import is_monthly, month_number, month_start
 from dealertally.operators.joins import lookup_join
+from dealertally.reports.details import DETAIL_SOURCES
+from dealertally.reports.report import Report
 from dealertally.reports.statement import of_service, statement_rows
 from dealertally.run import Run
 from dealertally.session import run_together
@@ -88,6 +90,14 @@ class DealerExtract:
         columns = [f"{column} {kind}" for column, kind, _ in _LAYOUT if column not in self.without]
         return Table(f"reports/{self.name}", ", ".join(["period string", *columns]), "period")
 
+    @cached_property
+    def report(self) -> Report:
+        def build(run: Run) -> DataFrame:
+            return self.rows(statement_rows(run), run.settings.sender)
+
+        sources = replace(DETAIL_SOURCES, settings=(*DETAIL_SOURCES.settings, "sender"))
+        return Report(self.table, build, sources, "total_payment")
+
     def rows(self, statement: DataFrame, sender: str) -> DataFrame:
         """The unposted monthly lines that pay something, with bonuses merged the way dealers know them."""
         due = is_monthly(F.col("period")) & (F.col("total_payment") != 0) & (F.col("is_posted") == 0)
@@ -130,8 +140,7 @@ def deliver_extracts(run: Run, extracts: Sequence[DealerExtract], request_id: st
 
 
 def _export(run: Run, extract: DealerExtract) -> DataFrame:
-    statement = statement_rows(run.with_settings(registered_events_only=True))
-    run.store(extract.table, extract.rows(statement, run.settings.sender))
+    extract.report.rebuild(run.with_settings(registered_events_only=True))
     return deliver_extracts(run, [extract], request_id=run.settings.run_time.isoformat())[0]
 
 
