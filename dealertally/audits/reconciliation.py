@@ -11,7 +11,7 @@ from dealertally.dimensions.mapping import credit_mapping
 from dealertally.dimensions.partners import partner_code, with_partner
 from dealertally.dimensions.periods import with_period_dates
 from dealertally.functions.money import PAYABLE, RATE, TOTAL, or_zero, to_pence, total_or_zero
-from dealertally.invoicing.lines import line_rows
+from dealertally.invoicing.lines import draft_lines
 from dealertally.invoicing.totals import INVOICE_KEY, total_rows
 from dealertally.operators.joins import lookup_join, match_join
 from dealertally.operators.versions import is_live, latest_version
@@ -57,7 +57,7 @@ def deposit_credit_reconciliation(spark: SparkSession, source_dir: str, settings
 def invoice_payment_reconciliation(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each invoice's net amount against what its payment lines pay, and how much of that has no ledger code."""
     run = Run.open(spark, source_dir, settings)
-    invoiced = total_rows(line_rows(run)).selectExpr(*INVOICE_KEY, "net_total AS invoiced")
+    invoiced = total_rows(draft_lines(run)).selectExpr(*INVOICE_KEY, "net_total AS invoiced")
     paid = (
         payable_deposits(run)
         .groupBy(*INVOICE_KEY)

@@ -1,8 +1,13 @@
-"""The lines of the invoices that the operator issues on its partners' behalf."""
+"""The lines of the invoices that the operator issues on its partners' behalf.
+
+Until its period is paid, an invoice follows the deposits and carries the date of the run. The payment pins the
+lines to its run, and from then on every job takes them from there.
+"""
 
 from __future__ import annotations
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +18,8 @@ from dealertally.dimensions.periods import with_period_dates
 from dealertally.functions.money import TOTAL, or_zero, total_or_zero
 from dealertally.functions.periods import is_mid_monthly, is_monthly
 from dealertally.operators.joins import lookup_join
+from dealertally.payments.paid import paid_periods, payment_ledger
+from dealertally.reports.report import Report, Sources
 from dealertally.run import Run
 from dealertally.settings import DEFAULTS, Settings
 from dealertally.sources.exports import once_across_feeds
@@ -35,6 +42,7 @@ INVOICE_LINES = {
     MONTHLY_INVOICE: Table("invoicing/invoice_lines_monthly", _COLUMNS, "period"),
     MID_MONTHLY_INVOICE: Table("invoicing/invoice_lines_midmonthly", _COLUMNS, "period"),
 }
+PAID_LINES = Table("invoice_lines", _COLUMNS)
 
 
 def invoice_type() -> Column:
@@ -48,16 +56,19 @@ def invoice_number(day: date) -> Column:
     return F.concat("partner_id", F.lit(f"{day:%d%m%y}"))
 
 
-def line_rows(run: Run, of_type: str | None = None) -> DataFrame:
-    """Deposits that have a ledger code, summed per period, account and invoice text.
+def _is_invoiced(of_type: str | None) -> Column:
+    return invoice_type() == of_type if of_type else invoice_type().isNotNull()
+
+
+def draft_lines(run: Run, of_type: str | None = None) -> DataFrame:
+    """Deposits that have a ledger code, summed per period, account and invoice text, paid or not.
 
     The deposits of unknown partners share one account without a number, so that they stay visible.
     Without ``of_type``, both types of invoice are built.
     """
     exports, day = run.exports, run.settings.run_date
     ledger_codes = tree_lookup(exports, GL_STRINGS).selectExpr("lookup_key AS earning_groups")
-    is_invoiced = invoice_type() == of_type if of_type else invoice_type().isNotNull()
-    deposits = run.in_scope(exports["deposits"]).where(is_invoiced)
+    deposits = run.in_scope(exports["deposits"]).where(_is_invoiced(of_type))
     known_partner = F.when(F.col("partner_id").isNotNull(), F.col("partner_code"))
     lines = (
         lookup_join(deposits, ledger_codes, "earning_groups", "left_semi")
@@ -77,9 +88,35 @@ def line_rows(run: Run, of_type: str | None = None) -> DataFrame:
     return INVOICE_LINES[MONTHLY_INVOICE].conform(lines.withColumns(header))
 
 
+_SOURCES = Sources(facts=("deposits",), lookups=("participants", "pay_periods", "classifiers", "category_classifiers"))
+LINE_REPORTS = {
+    of_type: Report(table, partial(draft_lines, of_type=of_type), _SOURCES, "value", final=paid_periods)
+    for of_type, table in INVOICE_LINES.items()
+}
+
+
+def _as_paid(run: Run, lines: DataFrame, of_type: str | None) -> DataFrame:
+    """Exchange the lines of every paid period for those that are pinned to its run."""
+    if not (paid := paid_periods(run.warehouse)):
+        return lines
+    pinned = payment_ledger(run.warehouse).pinned(PAID_LINES, run.settings.periods)
+    return lines.where(~F.col("period").isin(paid)).unionByName(pinned.where(_is_invoiced(of_type)))
+
+
+def line_rows(run: Run, of_type: str | None = None) -> DataFrame:
+    """The lines that hold today: for a paid period those that were paid, for any other the ``draft_lines``."""
+    return _as_paid(run, draft_lines(run, of_type), of_type)
+
+
+def stored_lines(run: Run, of_type: str | None = None) -> DataFrame:
+    """Like ``line_rows``, with the unpaid periods as they were last stored."""
+    tables = [INVOICE_LINES[of_type]] if of_type else INVOICE_LINES.values()
+    return _as_paid(run, reduce(DataFrame.union, map(run.stored, tables)), of_type)
+
+
 def rebuild_lines(run: Run, of_type: str) -> DataFrame:
-    """Replace the run's periods in the line table of one invoice type and return them as stored."""
-    return run.store(INVOICE_LINES[of_type], line_rows(run, of_type))
+    """Replace the run's unpaid periods in the line table of one invoice type, and return the ``stored_lines``."""
+    return _as_paid(run, LINE_REPORTS[of_type].rebuild(run), of_type)
 
 
 def invoice_lines_monthly(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

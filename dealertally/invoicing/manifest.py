@@ -27,6 +27,7 @@ from dealertally.invoicing.totals import INVOICE_KEY, total_rows
 from dealertally.operators.joins import lookup_join
 from dealertally.operators.merge import update_matched
 from dealertally.operators.versions import first_per_key
+from dealertally.payments.paid import paid_periods
 from dealertally.run import Run
 from dealertally.settings import DEFAULTS, Settings
 from dealertally.sources.warehouse import Table, Warehouse
@@ -80,9 +81,11 @@ def _bundles(issues: DataFrame) -> list[str]:
 def store_documents(warehouse: Warehouse, lines: DataFrame, issues: DataFrame) -> None:
     """List the documents of each issue (``period``, ``file_sequence``, name ``suffix``) as N, and store their text.
 
-    An issue whose text is already stored is left as it is.
+    An issue whose text is already stored is left as it is, unless its period is paid: that text may be a draft.
     """
     bundles = list(set(_bundles(issues)).difference(warehouse.built_partitions(DOCUMENT_TEXT)))
+    if paid := paid_periods(warehouse):
+        bundles = list({*bundles, *_bundles(issues.where(F.col("period").isin(paid)))})
 
     def named(rows: DataFrame) -> DataFrame:
         numbered = lookup_join(rows, issues.select("period", "file_sequence", "suffix"), "period", "inner")
@@ -124,15 +127,9 @@ def issue_invoices(warehouse: Warehouse, lines: DataFrame, requests: DataFrame)
     return warehouse.read(MANIFEST, bundles)
 
 
-def approved_suffix(run: Run) -> str:
-    return f"_APPROVED_{run.settings.run_date:%Y%m%d}"
-
-
-def approved_documents(run: Run, lines: DataFrame, approved: DataFrame) -> DataFrame:
-    """Name the invoices of each ``period`` of ``approved`` after that approval's sequence number."""
-    signed_off = approved.select("period", "source_file", "file_sequence")
-    invoices = lookup_join(total_rows(lines), signed_off, "period", "inner")
-    return APPROVED_MANIFEST.conform(invoices.withColumns(document_names(approved_suffix(run))))
+def approved_suffix() -> Column:
+    """What the names of an approved bundle end in, read from its ``bundle_name``."""
+    return F.regexp_extract("bundle_name", r"_APPROVED_\d+", 0)
 
 
 def issue_monthly_invoices(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -143,11 +140,19 @@ def issue_monthly_invoices(spark: SparkSession, source_dir: str, settings: Setti
     return issue_invoices(run.warehouse, lines, periods.withColumn("request_id", F.lit(settings.run_time.isoformat())))
 
 
-def store_approved_manifest(run: Run) -> DataFrame:
-    newest = first_per_key(naming_a_period(approvals(run)), ["period"], newest_first())
-    return run.store(APPROVED_MANIFEST, approved_documents(run, line_rows(run), newest))
+def store_approved_manifest(run: Run, lines: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Name the invoices of each period that ``subjects`` approve after its newest approval and their own date.
+
+    The lines of a paid period no longer change, so any later run gives its documents the same names and amounts.
+    """
+    newest = first_per_key(naming_a_period(subjects), ["period"], newest_first())
+    signed_off = newest.select("period", "source_file", "file_sequence")
+    invoices = lookup_join(total_rows(lines, "invoice_date"), signed_off, "period", "inner")
+    suffix = F.concat(F.lit("_APPROVED_"), F.date_format("invoice_date", "yyyyMMdd"))
+    return run.store(APPROVED_MANIFEST, invoices.withColumns(document_names(suffix)))
 
 
 def approved_invoice_manifest(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the document names of every approved period, under the number of its newest approval."""
-    return store_approved_manifest(Run.open(spark, source_dir, settings))
+    run = Run.open(spark, source_dir, settings)
+    return store_approved_manifest(run, line_rows(run), approvals(run))

@@ -55,11 +55,11 @@ def with_rounded_totals(invoices: DataFrame) -> DataFrame:
     )
 
 
-def total_rows(lines: DataFrame) -> DataFrame:
-    """One row per numbered invoice."""
-    sums = _sum_lines(lines, "account_no")
+def total_rows(lines: DataFrame, *header: str) -> DataFrame:
+    """One row per numbered invoice, with any further ``header`` columns."""
+    sums = _sum_lines(lines, "account_no", *header).withColumn("invoice_type", invoice_type())
     return with_rounded_totals(
-        sums.select(*INVOICE_KEY, invoice_type().alias("invoice_type"), "account_no", "line_count", *line_amounts())
+        sums.select(*INVOICE_KEY, "invoice_type", "account_no", *header, "line_count", *line_amounts())
     )
 
 

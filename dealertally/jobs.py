@@ -54,10 +54,12 @@ from dealertally.payments.lines import ap_payment_lines
 from dealertally.payments.outbound import finance_feed, outbound_credits
 from dealertally.plans.file_numbers import file_numbers
 from dealertally.plans.finance_run import approved_finance_run
+from dealertally.plans.invoice_close import invoice_close_run
 from dealertally.plans.invoice_issue import invoice_issue_run
 from dealertally.plans.midmonthly_close import midmonthly_close_run
 from dealertally.plans.monthly_close import monthly_close_run
-from dealertally.plans.payment_run import approved_payment_run
+from dealertally.plans.payment_run import approved_payment_run, inbox_payment_run
+from dealertally.plans.refresh import refresh_reports
 from dealertally.reports.commission import commission_summary_payg, commission_summary_paym, volume_bonus_rows
 from dealertally.reports.details import dealer_details
 from dealertally.reports.economics import contract_economics
@@ -74,9 +76,12 @@ JOBS = {
     for job in (
         monthly_close_run,
         midmonthly_close_run,
+        refresh_reports,
         approved_payment_run,
+        inbox_payment_run,
         approved_finance_run,
         invoice_issue_run,
+        invoice_close_run,
         file_numbers,
         load_sources,
         latest_participants,

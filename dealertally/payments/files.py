@@ -2,26 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealertally.dimensions.periods import latest_periods
-from dealertally.functions.money import PAYABLE, RATE, TOTAL, to_pence, total
-from dealertally.payments.lines import payment_line_rows
-from dealertally.payments.runs import RunLedger
+from dealertally.functions.money import to_pence, total
+from dealertally.invoicing.lines import LINE_REPORTS, PAID_LINES, invoice_type
+from dealertally.operators.joins import lookup_join
+from dealertally.payments.lines import PAYMENT_LINES_REPORT
+from dealertally.payments.paid import paid_periods, payment_ledger
 from dealertally.run import Run
+from dealertally.session import run_together
 from dealertally.settings import DEFAULTS, Settings
 from dealertally.sources.outbox import Outbox, escaped_record
-from dealertally.sources.scratch import Scratch
-from dealertally.sources.warehouse import Table
-
-PAYMENT_LEDGER = Table(
-    "payments/payment_ledger",
-    f"""payment_run_number string, period string, partner_code string, invoice_no string, invoice_type string,
-    invoice_date date, payable_ref string, vendor_name string, invoice_amount {PAYABLE}, line_number int,
-    line_amount {TOTAL}, line_desc string, gl_code string, vat_code int, vat_rate {RATE}, booked_ts timestamp""",
-    "payment_run_number",
-)
 
 
 def entry_rows(payment_lines: DataFrame) -> DataFrame:
@@ -67,17 +62,34 @@ class PaymentRuns:
     """The payment ledger and the files made from it. A file is only ever written from the ledger."""
 
     def __init__(self, run: Run):
+        self._run = run
         self._settings = run.settings
-        self.ledger = RunLedger(run.warehouse, PAYMENT_LEDGER)
+        self.ledger = payment_ledger(run.warehouse)
         self.outbox = Outbox(run.warehouse, "ap_payments")
 
-    def book(self, entries: DataFrame, due_dates: DataFrame) -> None:
-        """Add a run, stamped with the run time, for each period that is not in the ledger yet."""
-        self.ledger.append(entries.withColumn("booked_ts", F.lit(self._settings.run_time)), due_dates)
-
-    def pay(self, entries: DataFrame, due_dates: DataFrame) -> DataFrame:
-        """``book`` the entries, write the missing files and return ``records``."""
-        self.book(entries, due_dates)
+    def book(self, due_dates: DataFrame) -> None:
+        """Add a run for each unpaid ``period`` of this run's that has payment lines, in the order of ``due``.
+
+        The period's invoice and payment lines are built anew, and the invoice lines are pinned to the run in the
+        step that books it. ``due_dates`` may name the approving e-mail by ``source_file`` and ``mail_received_time``.
+        """
+        unpaid = self._run.in_scope(due_dates).where(~F.col("period").isin(paid_periods(self._run.warehouse)))
+        if not (types := dict(unpaid.dropna(subset="period").select("period", invoice_type()).collect())):
+            return
+        builds = {PAYMENT_LINES_REPORT: list(types)}
+        for period, of_type in types.items():
+            if of_type:
+                builds.setdefault(LINE_REPORTS[of_type], []).append(period)
+        rebuilds = [partial(report.rebuild, self._run.for_periods(periods)) for report, periods in builds.items()]
+        payment_lines, *invoice_lines = run_together(self._run.spark, rebuilds)
+
+        unnamed = {name: F.lit(None) for name in ("source_file", "mail_received_time") if name not in unpaid.columns}
+        stamped = unpaid.withColumns({**unnamed, "booked_ts": F.lit(self._settings.run_time)})
+        pinned = {PAID_LINES: reduce(DataFrame.union, invoice_lines)} if invoice_lines else {}
+        self.ledger.append(lookup_join(entry_rows(payment_lines), stamped, "period", "inner"), unpaid, pinned)
+
+    def write_files(self) -> DataFrame:
+        """Write the files that the run's booked periods still lack, and return ``records``."""
         records = self.records()
         self.outbox.write_records(records)
         return records
@@ -97,13 +109,17 @@ class PaymentRuns:
         )
 
 
+def period_ends(run: Run) -> DataFrame:
+    """Each known ``period``, ``due`` on the day after its last."""
+    return latest_periods(run.exports["pay_periods"]).selectExpr("name AS period", "enddate AS due")
+
+
 def ap_payment_file(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Book each known period as a numbered payment run, oldest first, and write its payment file."""
     run = Run.open(spark, source_dir, settings)
-    period_ends = latest_periods(run.exports["pay_periods"]).selectExpr("name AS period", "enddate AS due")
-    with Scratch(spark) as scratch:
-        records = PaymentRuns(run).pay(scratch.keep(entry_rows(payment_line_rows(run))), period_ends)
-    return records.select(
+    payments = PaymentRuns(run)
+    payments.book(period_ends(run))
+    return payments.write_files().select(
         "payment_run_number", "file_name", "period", "invoice_no", "invoice_type", "payable_ref", "vendor_name",
         "invoice_amount", "line_number", "line_amount", "line_desc", "gl_code", "record",
     )

@@ -12,6 +12,8 @@ from dealertally.invoicing.lines import invoice_number
 from dealertally.operators.joins import lookup_join, match_join
 from dealertally.operators.numbering import distinct_values, number_and_total
 from dealertally.operators.versions import latest_version
+from dealertally.payments.paid import paid_periods
+from dealertally.reports.report import Report, Sources
 from dealertally.run import Run
 from dealertally.settings import DEFAULTS, Settings
 from dealertally.sources.exports import once_across_feeds
@@ -83,7 +85,10 @@ def payment_line_rows(run: Run) -> DataFrame:
     return PAYMENT_LINES.conform(lines.withColumn("invoice_date", F.lit(run.settings.run_date)))
 
 
+_SOURCES = Sources(facts=("deposits",), lookups=("participants", "classifiers", "category_classifiers"))
+PAYMENT_LINES_REPORT = Report(PAYMENT_LINES, payment_line_rows, _SOURCES, "line_amount", final=paid_periods)
+
+
 def ap_payment_lines(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store deposits as accounts-payable lines with vendor, invoice total, ledger code and VAT."""
-    run = Run.open(spark, source_dir, settings)
-    return run.store(PAYMENT_LINES, payment_line_rows(run))
+    return PAYMENT_LINES_REPORT.rebuild(Run.open(spark, source_dir, settings))

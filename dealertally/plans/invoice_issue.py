@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealertally.approvals.subjects import approvals
 from dealertally.control.counters import COUNTER_KEY
 from dealertally.functions.periods import month_number, month_start
 from dealertally.invoicing import manifest
-from dealertally.invoicing.lines import INVOICE_LINES, MID_MONTHLY_INVOICE, invoice_type, line_rows
+from dealertally.invoicing.lines import MID_MONTHLY_INVOICE, invoice_type, line_rows, stored_lines
 from dealertally.operators.joins import lookup_join
-from dealertally.operators.merge import insert_missing
+from dealertally.operators.merge import insert_missing, update_matched
+from dealertally.payments.paid import paid_periods
 from dealertally.plans.midmonthly_close import MID_MONTHLY_DOCUMENTS, close_pending_weeks
 from dealertally.run import Run
 from dealertally.session import run_together
@@ -23,31 +25,40 @@ from dealertally.sources.warehouse import Table
 
 TRIGGER, APPROVAL = "TRIGGER", "APPROVAL"
 
-_ISSUE_KEY = ["origin", "period", "file_sequence"]
-ISSUES = Table("control/issues", "origin string, period string, file_sequence string, suffix string, done boolean")
+_ISSUE_KEY = ["origin", "period", "file_sequence", "as_paid"]
+ISSUES = Table(
+    "control/issues", "origin string, period string, file_sequence string, as_paid boolean, suffix string, done boolean"
+)
 
 
 def store_open_issues(run: Run) -> DataFrame:
-    """Enter every numbered trigger and approval as an issue, store the text of the open ones and return those."""
-    listings = [partial(close_pending_weeks, run), partial(manifest.store_approved_manifest, run)]
+    """Enter every numbered trigger and approval as an issue, store the text of the open ones and return those.
+
+    An approval that was issued before its period was paid is issued once more, as it was paid.
+    """
+    listings = [
+        partial(close_pending_weeks, run),
+        lambda: manifest.store_approved_manifest(run, line_rows(run), approvals(run)),
+    ]
     _, approved = run_together(run.spark, listings)
 
-    def issues_of(documents: DataFrame, origin: str, suffix: str) -> DataFrame:
-        marks = {"origin": F.lit(origin), "suffix": F.lit(suffix), "done": F.lit(False)}
-        return documents.select("period", "file_sequence").distinct().withColumns(marks)
+    def issues_of(documents: DataFrame, origin: str, as_paid: Column, suffix: Column) -> DataFrame:
+        issues = documents.select(F.lit(origin), "period", "file_sequence", as_paid, suffix, F.lit(False))
+        return issues.toDF(*ISSUES.schema.names).distinct()
 
-    listed = issues_of(run.warehouse.read(MID_MONTHLY_DOCUMENTS), TRIGGER, "")
-    listed = listed.union(issues_of(approved, APPROVAL, manifest.approved_suffix(run)))
+    is_paid = F.col("period").isin(paid_periods(run.warehouse))
+    listed = issues_of(run.warehouse.read(MID_MONTHLY_DOCUMENTS), TRIGGER, F.lit(False), F.lit(""))
+    listed = listed.union(issues_of(approved, APPROVAL, is_paid, manifest.approved_suffix()))
     ledger = Ledger(run.warehouse, ISSUES)
-    issues = ledger.commit(insert_missing(ledger.read(), listed, _ISSUE_KEY)).where("NOT done")
+    issues = ledger.update(lambda held: insert_missing(held, listed, _ISSUE_KEY)).where("NOT done")
 
     for origin in (TRIGGER, APPROVAL):
         own = issues.where(F.col("origin") == origin)
         periods = run.for_periods(own.agg(F.collect_set("period")).first()[0])
         with Scratch(run.spark) as scratch:
-            # A trigger's documents show the lines that its run stored, an approval's the lines as they are now.
+            # While a period is unpaid, a trigger's documents show the lines that its run stored.
             if origin == TRIGGER:
-                lines = periods.stored(INVOICE_LINES[MID_MONTHLY_INVOICE])
+                lines = stored_lines(periods, MID_MONTHLY_INVOICE)
             else:
                 lines = scratch.keep(line_rows(periods))
             manifest.store_documents(run.warehouse, lines, own)
@@ -65,7 +76,7 @@ def invoice_issue_run(spark: SparkSession, source_dir: str, settings: Settings =
     issues = store_open_issues(run)
     bundles = manifest.confirm_documents(warehouse, issues)
     latest = manifest.record_latest_issues(warehouse, issues.where(F.col("origin") == TRIGGER))
-    ledger.commit(ledger.read().withColumn("done", F.lit(True)))
+    ledger.update(lambda held: update_matched(held, issues, _ISSUE_KEY, {"done": F.lit(True)}))
 
     counter = {"extract_name": invoice_type(), "extract_month": month_number(month_start(F.col("period")))}
     by_bundle = (

@@ -1,24 +1,28 @@
-"""The payment run: from an approval e-mail to a payment file."""
+"""The payment runs: from approval e-mails to payment files."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dealertally.approvals.ledger import ApprovalLedger, record_approved_sequences
-from dealertally.functions.money import PAYABLE, TOTAL
-from dealertally.functions.periods import MONTHLY
-from dealertally.invoicing.lines import INVOICE_LINES, MID_MONTHLY_INVOICE, MONTHLY_INVOICE, rebuild_lines
-from dealertally.invoicing.manifest import APPROVED_MANIFEST, approved_documents
+from dealertally.approvals.ledger import APPROVAL_KEY, ApprovalLedger, record_approved_sequences
+from dealertally.approvals.subjects import naming_a_period, newest_first
+from dealertally.functions.money import PAYABLE, TOTAL, total
+from dealertally.functions.periods import with_period_parts
+from dealertally.invoicing.lines import stored_lines
+from dealertally.invoicing.manifest import store_approved_manifest
 from dealertally.invoicing.totals import INVOICE_KEY
-from dealertally.operators.joins import lookup_join
-from dealertally.payments.files import PaymentRuns, entry_rows, file_name
-from dealertally.payments.lines import PAYMENT_LINES, payment_line_rows
+from dealertally.operators.joins import lookup_join, match_join
+from dealertally.operators.versions import first_per_key
+from dealertally.payments.files import PaymentRuns, file_name, period_ends
+from dealertally.payments.lines import PAYMENT_LINES
 from dealertally.run import Run
 from dealertally.session import run_together
 from dealertally.settings import DEFAULTS, Settings
-from dealertally.sources.inbox import FILE_KEY
+from dealertally.sources.inbox import FILE_KEY, Inbox, landed_files
+from dealertally.sources.scratch import Scratch
 from dealertally.sources.warehouse import Table
+from dealertally.streaming.approvals import APPROVAL_INBOX
 
 _RESULT = Table(
     "approved_payment_run",
@@ -27,33 +31,16 @@ _RESULT = Table(
 )
 
 
-def _rebuild_unless_booked(run: Run, payments: PaymentRuns, of_type: str) -> None:
-    """Once a period is in the ledger, its stored lines are what was paid and must not change."""
-    if payments.ledger.read(run.settings.periods).isEmpty():
-        rebuilds = [lambda: rebuild_lines(run, of_type), lambda: run.store(PAYMENT_LINES, payment_line_rows(run))]
-        run_together(run.spark, rebuilds)
-
-
-def _pay_period(run: Run, approval: DataFrame, of_type: str) -> DataFrame:
-    """Rebuild the period's invoices and payment lines, pay them, and sum up each invoice."""
+def _pay(run: Run, ledger: ApprovalLedger, approvals: DataFrame) -> DataFrame:
+    """Pay the run's periods on ``approvals``, one for each and in the order of ``due``; return their manifest."""
     payments = PaymentRuns(run)
-    _rebuild_unless_booked(run, payments, of_type)
-    invoice_lines, lines = run.stored(INVOICE_LINES[of_type]), run.stored(PAYMENT_LINES)
-    documents, *_ = run_together(
-        run.spark,
-        [
-            lambda: run.store(APPROVED_MANIFEST, approved_documents(run, invoice_lines, approval)),
-            lambda: payments.pay(entry_rows(lines), approval.selectExpr("period", "month_start AS due")),
-            lambda: record_approved_sequences(run.warehouse, approval),
-        ],
-    )
-    return (
-        lines.groupBy(*INVOICE_KEY)
-        .agg(F.count("*").alias("payment_lines"), F.sum("line_amount").alias("paid_amount"))
-        .join(documents.selectExpr(*INVOICE_KEY, "gross_total AS invoice_gross"), INVOICE_KEY, "left")
-        .transform(lookup_join, payments.ledger.runs(), "period")
-        .withColumn("file_name", file_name())
-    )
+    payments.book(approvals.select("period", "due", *APPROVAL_KEY))
+    steps = [
+        lambda: store_approved_manifest(run, stored_lines(run), ledger.entries()),
+        payments.write_files,
+        lambda: record_approved_sequences(run.warehouse, approvals),
+    ]
+    return run_together(run.spark, steps)[0]
 
 
 def approved_payment_run(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -69,6 +56,60 @@ def approved_payment_run(spark: SparkSession, source_dir: str, settings: Setting
         return _RESULT.empty(spark)
 
     run, approval = run.for_periods([chosen.period]), ledger.current()
-    paid = _pay_period(run, approval, MONTHLY_INVOICE if chosen.kind == MONTHLY else MID_MONTHLY_INVOICE)
+    documents = _pay(run, ledger, approval.withColumn("due", F.col("month_start")))
     closed = approval.join(ledger.close(approval).select(*FILE_KEY, "processed"), FILE_KEY)
-    return _RESULT.conform(lookup_join(paid, closed, "period"))
+    return _RESULT.conform(
+        run.stored(PAYMENT_LINES)
+        .groupBy(*INVOICE_KEY)
+        .agg(F.count("*").alias("payment_lines"), F.sum("line_amount").alias("paid_amount"))
+        .join(documents.selectExpr(*INVOICE_KEY, "gross_total AS invoice_gross"), INVOICE_KEY, "left")
+        .transform(lookup_join, PaymentRuns(run).ledger.runs(), "period")
+        .transform(lookup_join, closed, "period")
+        .withColumn("file_name", file_name())
+    )
+
+
+def pay_pending_approvals(run: Run) -> None:
+    """Work off all pending approvals that name a period, as if one by one and newest first, but in one pass.
+
+    Taking an approval closes its whole file name, so of each name only the newest is taken, and of the taken ones
+    the newest of a period pays it. A period that ``pay_periods`` does not know is closed without a payment.
+    """
+    ledger, booked_on = ApprovalLedger(run), PaymentRuns(run).ledger.read().select(*APPROVAL_KEY).distinct()
+    with Scratch(run.spark) as scratch:
+        pending = run.in_scope(naming_a_period(ledger.pending().drop("mail_body")))
+        taken = scratch.keep(first_per_key(pending, ["source_file"], newest_first()))
+        # A stopped run may have booked on an approval whose file name a newer one has taken since.
+        unfinished = match_join(pending, booked_on, APPROVAL_KEY, "left_semi", nulls_equal=True)
+        payers = first_per_key(taken.union(unfinished), ["period"], newest_first())
+        payers = payers.join(period_ends(run), "period", "left_semi")
+        # This window holds one row per period.
+        payers = scratch.keep(payers.withColumn("due", F.row_number().over(Window.orderBy(*newest_first()))))
+        if periods := payers.agg(F.collect_set("period")).first()[0]:
+            _pay(run.for_periods(periods), ledger, payers)
+        if not taken.isEmpty():
+            ledger.close(taken)
+
+
+def inbox_payment_run(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Take in the inbox, pay every approved period once, archive the processed files and list all e-mails.
+
+    The e-mail that paid a period shows its run's number, records and amount. Approvals are closed after their
+    files are written and are archived last, so a run that stopped anywhere is simply run again.
+    """
+    run = Run.open(spark, source_dir, settings)
+    ledger = ApprovalLedger(run)
+    if settings.inbox:
+        APPROVAL_INBOX.catch_up(run, arrivals=None)
+    else:
+        ledger.take_in_files(landed_files(run))
+    pay_pending_approvals(run)
+    if settings.inbox:
+        Inbox(run).archive(ledger.finished_files())
+
+    runs = PaymentRuns(run).ledger.read().groupBy(*APPROVAL_KEY, "payment_run_number")
+    runs = runs.agg(F.count("*").alias("file_records"), total("line_amount").alias("paid_amount"))
+    return match_join(with_period_parts(ledger.mails(), "period"), runs, APPROVAL_KEY, nulls_equal=True).selectExpr(
+        *APPROVAL_KEY, "first_landed_ts", "period_name AS period", "file_sequence", "processed", "payment_run_number",
+        "file_records", "paid_amount",
+    )

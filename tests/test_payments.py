@@ -2,9 +2,10 @@ from pathlib import Path
 
 import pytest
 
-from dealertally.payments.files import PAYMENT_LEDGER, ap_payment_file
+from dealertally.payments.files import ap_payment_file
 from dealertally.payments.lines import ap_payment_lines
 from dealertally.payments.outbound import finance_feed, outbound_credits
+from dealertally.payments.paid import PAYMENT_LEDGER
 from tests.tables import APRIL, MARCH, WEEK, utc, values
 
 

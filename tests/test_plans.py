@@ -1,16 +1,13 @@
 """The end-to-end runs, stopped on purpose at their most awkward points and started again."""
 
-from contextlib import contextmanager
 from pathlib import Path
 
-import pytest
-
-from dealertally import Run, Settings
+from dealertally import Run
 from dealertally.approvals.ledger import APPROVALS, ApprovalLedger
 from dealertally.control.counters import COUNTERS, LATEST_SEQUENCES
 from dealertally.invoicing.manifest import DOCUMENT_TEXT, MANIFEST
-from dealertally.payments.files import PAYMENT_LEDGER
 from dealertally.payments.outbound import FINANCE_TABLE, OUTBOUND_LEDGER
+from dealertally.payments.paid import PAYMENT_LEDGER
 from dealertally.plans.finance_run import approved_finance_run
 from dealertally.plans.invoice_issue import invoice_issue_run
 from dealertally.plans.midmonthly_close import midmonthly_close_run
@@ -21,32 +18,8 @@ from dealertally.sources.ledger import Ledger
 from tests.tables import APRIL, MARCH, SUBJECT, WEEK, mail_json, utc, values
 
 
-class Stopped(Exception):
-    pass
-
-
-@pytest.fixture
-def stopped_at(monkeypatch):
-    """Expects the block to reach the named method, which ends the run as a crash would."""
-
-    @contextmanager
-    def stop(method):
-        def crash(*arguments, **options):
-            raise Stopped
-
-        with monkeypatch.context() as patch, pytest.raises(Stopped):
-            patch.setattr(f"dealertally.{method}", crash)
-            yield
-
-    return stop
-
-
-def _run_on(warehouse):
-    return Run.open(warehouse.spark, "", Settings(warehouse=warehouse.root))
-
-
 def _status(warehouse, heading):
-    return ledger_status(_run_on(warehouse))[heading]
+    return ledger_status(Run.on_warehouse(warehouse))[heading]
 
 
 def _outbound_files(warehouse):
@@ -57,6 +30,7 @@ def test_a_restarted_close_repeats_no_rows_and_no_file_numbers(spark, tables, wa
     tables.mapping("CT_CVSA_TARIFF").sale().credit(amount=10).sale(period=MARCH).credit(
         amount=7, period=MARCH
     ).deposit(10).deposit(7, period=MARCH)
+    tables.mapping("CT_CVSA_TARIFF", event="ET_TRUEUP").sale(event_type="ET_TRUEUP").credit(event_type="ET_TRUEUP")
     tables.trigger(1, MARCH, "2026-04-02").trigger(2, WEEK, "2026-05-01", "Mid Monthly").trigger(
         3, f"{APRIL} ", "2026-05-02"
     )
@@ -67,9 +41,11 @@ def test_a_restarted_close_repeats_no_rows_and_no_file_numbers(spark, tables, wa
 
     totals = {row[0]: row[1:] for row in values(run_job(monthly_close_run, run_time=utc("2026-06-02 09:00")))}
     assert totals["dealer_statement"] == totals["invoice_lines_monthly"] == (3, APRIL, 1, 10, "Completed")
+    assert totals["commission_exceptions"] == (3, APRIL, 1, None, "Completed")
+    assert not spark.catalog.listTables(pattern="current_*|staging_*")
     assert totals["dealer_extract_payg"] == (3, APRIL, 0, 0, "Completed")
     assert [file.name for file in _outbound_files(warehouse)] == ["DEALER_DETAILED_STATEMENT_PAYM_042026_0001.csv"]
-    assert spark.read.parquet(f"{warehouse.root}/staging/credits").count() == 2
+    assert spark.read.parquet(f"{warehouse.root}/staging/credits").count() == 3
     assert values(
         spark.read.parquet(f"{warehouse.root}/dashboards/commission_summary_paym"), "total_payment"
     ) == [7, 10]
@@ -103,7 +79,7 @@ def test_a_period_is_paid_once_through_stops_and_a_second_approval(tables, wareh
     tables.mail("older", f"{SUBJECT} 05/05/2026 {APRIL} 0004", received="2026-05-05T08:00:00Z")
     tables.mail("reply", f"RE: {SUBJECT} 07/05/2026 {MARCH} 0001", received="2026-05-07T08:00:00Z")
     for step in (
-        "sources.warehouse.Warehouse.append_partitions",
+        "payments.runs.lookup_join",  # between the registering of the number and the booking
         "sources.outbox.Outbox.write_records",
         "approvals.ledger.ApprovalLedger.close",
     ):
@@ -114,7 +90,7 @@ def test_a_period_is_paid_once_through_stops_and_a_second_approval(tables, wareh
     assert values(run_job(approved_payment_run, run_time=utc("2026-05-21 08:00"))) == [
         ("1200526", APRIL, "newer", "0005", "000001", "AP_COMMISSION_PAYMENTS_000001.dat", 1, 10, 12, "Y")
     ]
-    entries = ApprovalLedger(_run_on(warehouse)).entries()
+    entries = ApprovalLedger(Run.on_warehouse(warehouse)).entries()
     assert values(entries, "source_file", "processed") == [("newer", "Y"), ("older", "N")]
     stored_mails = set(Path(warehouse.path(APPROVALS)).rglob("*.parquet"))
     assert values(Ledger(warehouse, LATEST_SEQUENCES).read()) == [("MONTHLY", "042026", 5, "newer")]
