@@ -4,6 +4,9 @@ A worklist starts with the text itself. Each layer taken from it is scanned and
 and what they unwrap joins the list, until nothing new appears. A layer remembers where each character
 came from, so a finding at any depth is reported as a span of the original text. Texts are independent of
 each other, so the scan needs no shuffle.
+
+The list is worked off depth first, and compressed data is unwrapped through a sliding window, so memory does not
+grow with what a text expands to. Escapes are decoded only in the stretch of words around them.
 """
 
 from __future__ import annotations
@@ -16,7 +19,9 @@ import re
 import unicodedata
 import zlib
 from bisect import bisect_right
+from collections import deque
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -33,8 +38,10 @@ RULES = {
     "access": (r"(AKIA[A-Z0-9]+)", 20),
     "hex": (r"([0-9a-f]{24,})", 24),
 }
-# An opaque span is an encoded one that grew too much to be read to its end.
-KINDS = (*RULES, "opaque")
+KINDS = tuple(RULES)
+
+# Decompressed data is scanned so many bytes at a time, of which the last ones are scanned again with the next.
+WINDOW_BYTES, OVERLAP_BYTES = 2**22, 2**16
 
 _SCANNERS = [(kind, re.compile(pattern), least) for kind, (pattern, least) in RULES.items()]
 _FINDING = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "encoding": pa.string()})
@@ -51,6 +58,8 @@ _UNICODE_FORM = re.compile(
     r"|(?P<invisible>[\x00\xad\u200b-\u200f\u2060\ufeff]+)"
     r"|(?P<variant>[\xa0\u3000\uff01-\uff5e\U0001d400-\U0001d7ff]))"
 )
+# The rest of a word and two more, which is as far as a secret reaches: a name, a sign and a value.
+_CONTEXT = re.compile(r"([^ ]*)(?: +[^ ]+){0,2}")
 _BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:(?<=[A-Za-z0-9+/_-]{60})\r?\n[A-Za-z0-9+/_-]+)*")
 _PLAIN_WORD = re.compile(r"[A-Z]?[a-z_/-]+")
 _LINE_BREAK = re.compile(r"\r?\n")
@@ -71,6 +80,18 @@ _FEED_BYTES = 256
 Origin = Callable[[int], tuple[int, int]]
 
 
+@dataclass
+class _Window:
+    """The origin of a part of a stream's plain data. The next part repeats it from ``keep_from`` on."""
+
+    span: tuple[int, int]
+    size: int
+    keep_from: int
+
+    def __call__(self, index: int) -> tuple[int, int]:
+        return self.span
+
+
 class Layer(NamedTuple):
     """A decoded text with the names and origins of the steps that led to it, outermost first."""
 
@@ -86,6 +107,15 @@ class Layer(NamedTuple):
             start, end = origin(start)[0], origin(end - 1)[1]
         return start, end
 
+    def ask_for_more(self, start: int, end: int) -> None:
+        """If the end of a window has cut a span off, have it offered again together with what follows."""
+        for origin in reversed(self.origins):
+            if isinstance(origin, _Window):
+                if end > origin.size - OVERLAP_BYTES:
+                    origin.keep_from = min(origin.keep_from, max(start - OVERLAP_BYTES, 0))
+                return
+            start, end = origin(start)[0], origin(end - 1)[1]
+
 
 def _substitute(text: str, pattern: re.Pattern, decode: Callable[[re.Match], str]) -> tuple[str, Origin]:
     """Replace every match in place, so that a secret which is only partly encoded becomes whole."""
@@ -126,10 +156,36 @@ def _unicode_character(match: re.Match) -> str:
     return ""
 
 
+def _escaped_stretches(text: str) -> list[list[int]]:
+    """The start and end of each stretch of words in which decoding an escape can make a difference."""
+    spans = []
+    for pattern in (_UNICODE_FORM, _URL_ESCAPE) if "%" in text else (_UNICODE_FORM,):
+        done = 0
+        while escape := pattern.search(text, done):
+            before, after = _CONTEXT.match(text[done : escape.start()][::-1]), _CONTEXT.match(text, escape.start())
+            spans.append([escape.start() - before.end(), after.end()])
+            done = after.end(1)
+    stretches = []
+    for start, end in sorted(spans):
+        if stretches and start <= stretches[-1][1]:
+            stretches[-1][1] = max(stretches[-1][1], end)
+        else:
+            stretches.append([start, end])
+    return stretches
+
+
+def _shifted(offset: int) -> Origin:
+    return lambda index: (offset + index, offset + index + 1)
+
+
 def _unescaped(layer: Layer) -> Iterator[Layer]:
-    if "%" in layer.text:
-        yield layer.decoded("url", *_substitute(layer.text, _URL_ESCAPE, _url_character))
-    yield layer.decoded("unicode", *_substitute(layer.text, _UNICODE_FORM, _unicode_character))
+    decoders = ("url", _URL_ESCAPE, _url_character), ("unicode", _UNICODE_FORM, _unicode_character)
+    for start, end in _escaped_stretches(layer.text):
+        stretch = layer.text[start:end]
+        for encoding, pattern, decode in decoders:
+            plain, origin = _substitute(stretch, pattern, decode)
+            if plain != stretch:
+                yield layer.decoded(encoding, plain, _shifted(start), origin)
 
 
 def _from_base64(layer: Layer) -> Iterator[Layer]:
@@ -143,96 +199,121 @@ def _from_base64(layer: Layer) -> Iterator[Layer]:
             yield layer.decoded(
                 "base64",
                 binascii.a2b_base64(digits + "==").decode("latin-1"),
-                lambda index, offset=match.start(): (offset + index, offset + index + 1),
+                _shifted(match.start()),
                 unwrapped,
                 lambda index, offset=skip: (offset + index * 4 // 3, offset + index * 4 // 3 + 2),
             )
 
 
-def _read_stream(kind: str, data: memoryview, most: int, sound: int) -> tuple[bytes, int]:
-    """Up to ``most`` plain bytes of the stream that opens ``data``, and its length; all ``data`` if it has no end.
+class _Stream:
+    """The compressed stream that opens ``data``. It is run through once to see where it ends or breaks."""
 
-    An error loses the output of its call, so beyond the first ``sound`` bytes they are fed one by one.
-    """
-    stream, plain, used = _DECOMPRESSORS[kind](), bytearray(), 0
-    while used < len(data) and len(plain) < most and not stream.eof:
-        piece = data[used : used + (_FEED_BYTES if used < sound else 1)]
+    def __init__(self, kind: str, data: memoryview):
+        self._kind, self._data, self._sound = kind, data, len(data)
+        self.length, self.is_cut_off = len(data), True
+        deque(self.plain_pieces(), maxlen=0)
+
+    def plain_pieces(self) -> Iterator[bytes]:
+        """All that precedes any damage. An error loses the output of its call, so near one bytes are fed singly."""
+        stream, used = _DECOMPRESSORS[self._kind](), 0
         try:
-            plain += stream.decompress(piece) if kind == "zstd" else stream.decompress(piece, most)
+            while used < len(self._data) and not stream.eof:
+                piece = self._data[used : used + (_FEED_BYTES if used < self._sound else 1)]
+                if self._kind in ("bzip2", "xz"):
+                    yield stream.decompress(piece, WINDOW_BYTES)
+                    while not (stream.needs_input or stream.eof):
+                        yield stream.decompress(b"", WINDOW_BYTES)
+                else:
+                    yield stream.decompress(piece)
+                used += len(piece)
         except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
-            # Random bytes often hold the short mark of zlib, and then fail at once.
-            if len(piece) > 1 and (kind != "zlib" or used):
-                return _read_stream(kind, data, most, used)
-            break
-        used += len(piece)
-    return bytes(plain[:most]), used - len(stream.unused_data) if stream.eof else len(data)
+            self._sound, self.is_cut_off = min(self._sound, used), False
+        else:
+            if stream.eof:
+                self.length, self.is_cut_off = used - len(stream.unused_data), False
 
 
-def _decompressed(layer: Layer, most: int) -> Iterator[Layer]:
-    """Up to ``most`` bytes of every compressed stream; one that is cut off or damaged gives what it has."""
+def _decompressed(layer: Layer) -> Iterator[Layer]:
+    """Every compressed stream, window by window. A window grows only to hold a stream that lies within it."""
     data = memoryview(layer.text.encode("latin-1", "replace"))
     for match in _STREAM_START.finditer(layer.text):
-        plain, length = _read_stream(match.lastgroup, data[match.start() :], most, len(data))
-        span = match.start(), match.start() + length
-        yield layer.decoded(match.lastgroup, plain.decode("latin-1"), lambda _, span=span: span)
-
-
-def _inner_layers(layer: Layer, most: int) -> Iterator[Layer]:
+        stream = _Stream(match.lastgroup, data[match.start() :])
+        span = match.start(), match.start() + stream.length
+        if stream.is_cut_off:
+            layer.ask_for_more(*span)
+        plain, size = bytearray(), WINDOW_BYTES
+        for piece in stream.plain_pieces():
+            plain += piece
+            while len(plain) > size:
+                window = _Window(span, size, size - OVERLAP_BYTES)
+                yield layer.decoded(match.lastgroup, plain[:size].decode("latin-1"), window)
+                del plain[: window.keep_from]
+                size = max(WINDOW_BYTES, 2 * (size - window.keep_from))
+        yield layer.decoded(match.lastgroup, plain.decode("latin-1"), _Window(span, len(plain), 0))
+
+
+def _inner_layers(layer: Layer) -> Iterator[Layer]:
     yield from _unescaped(layer)
     yield from _from_base64(layer)
     if layer.encodings:
-        yield from _decompressed(layer, most)
+        yield from _decompressed(layer)
 
 
-def find_secrets(text: str, max_decoded_chars: int) -> list[tuple[str, int, int, str]]:
-    """The ``(kind, start, end, encoding)`` of every secret in one text, by start, kind and end."""
-    allowance = max_decoded_chars + 64 * len(text)
-    found: dict[tuple[str, int, int], str] = {}
-    seen = set()
-    worklist = [Layer(text)]
+def _all_layers(text: str) -> Iterator[Layer]:
+    """The text and everything that can be unwrapped from it."""
+    yield Layer(text)
+    seen: dict[tuple, None] = {}
+    worklist = [(_inner_layers(Layer(text)), None)]
+    while worklist:
+        inner_layers, seen_before = worklist[-1]
+        if (layer := next(inner_layers, None)) is None:
+            worklist.pop()
+            # What lay within a finished window can close no cycle any more.
+            while seen_before is not None and len(seen) > seen_before:
+                seen.popitem()
+        elif layer.text:
+            # The same text from the same place closes a cycle, or was reached by decoding in another order.
+            digest = xxhash.xxh3_128_digest(layer.text.encode(errors="surrogatepass"))
+            if (state := (digest, layer.original_span(0, len(layer.text)))) not in seen:
+                seen[state] = None
+                yield layer
+                worklist.append((_inner_layers(layer), len(seen) if isinstance(layer.origins[-1], _Window) else None))
 
-    def report(kind: str, layer: Layer, start: int, end: int) -> None:
-        found.setdefault((kind, *layer.original_span(start, end)), "/".join(layer.encodings))
 
-    while worklist:
-        layer = worklist.pop()
+def find_secrets(text: str) -> list[tuple[str, int, int, str]]:
+    """The ``(kind, start, end, encoding)`` of every secret in one text, by start, kind and end."""
+    found: dict[tuple[str, int, int], tuple[str, ...]] = {}
+    for layer in _all_layers(text):
         for kind, pattern, least in _SCANNERS:
             for match in pattern.finditer(layer.text):
                 if len(match[1]) >= least:
-                    report(kind, layer, *match.span(1))
-        for inner in _inner_layers(layer, allowance + 1):
-            if inner.text in ("", layer.text):
-                continue
-            # The same text from the same place closes a cycle, or was reached by decoding in another order.
-            digest = xxhash.xxh3_128_digest(inner.text.encode(errors="surrogatepass"))
-            state = digest, inner.original_span(0, len(inner.text))
-            if state in seen:
-                continue
-            seen.add(state)
-            if len(inner.text) > allowance:
-                report("opaque", inner, 0, len(inner.text))
-            else:
-                allowance -= len(inner.text)
-                worklist.append(inner)
-    ordered = sorted(found, key=lambda finding: (finding[1], KINDS.index(finding[0]), finding[2]))
-    return [(*finding, found[finding]) for finding in ordered]
-
-
-def scan_secrets(docs: DataFrame, max_decoded_chars: int = 2**24) -> DataFrame:
+                    finding = kind, *layer.original_span(*match.span(1))
+                    found[finding] = min(found.get(finding, layer.encodings), layer.encodings, key=len)
+
+    secrets, reached = [], dict.fromkeys(KINDS, 0)
+    for kind, start, end in sorted(found, key=lambda finding: (finding[1], -finding[2])):
+        if end > reached[kind] or not found[kind, start, end]:
+            secrets.append((kind, start, end, "/".join(found[kind, start, end])))
+            reached[kind] = max(reached[kind], end)
+    return sorted(secrets, key=lambda secret: (secret[1], KINDS.index(secret[0]), secret[2]))
+
+
+def scan_secrets(docs: DataFrame) -> DataFrame:
     """Add ``secrets``, an array of ``kind``, ``start``, ``end`` and ``encoding`` ordered by start and kind.
 
     Spans count code points of the original text, and the end is exclusive. ``encoding`` names the layers
-    around a secret, like ``url/base64/gzip``; it is empty for one that stands in plain sight.
+    around a secret, like ``url/base64/gzip``; it is empty for one that stands in plain sight. A decoded secret
+    that lies within another of its kind is not listed again, and one in compressed data has the stream's span.
 
-    Depth has no limit. Against decompression bombs, the layers of one text may together hold
-    ``max_decoded_chars`` plus 64 times its length; a span that needs more is reported as ``opaque``, so
-    it is never passed as clean. Null and empty texts have no secrets, and every row stays, repeats too.
+    Neither depth nor size has a limit: a very long text and all that it expands to are read to the end, so a
+    decompression bomb costs time, but not memory. A stream that is damaged or cut off is read up to there. Null
+    and empty texts have no secrets, and every row stays, repeats too.
     """
     prepare(docs.sparkSession)
 
     @F.arrow_udf("array<struct<kind: string, start: int, end: int, encoding: string>>")
     def secrets(texts: pa.Array) -> pa.Array:
-        return pa.array([find_secrets(text, max_decoded_chars) for text in texts.to_pylist()], pa.list_(_FINDING))
+        return pa.array([find_secrets(text) for text in texts.to_pylist()], pa.list_(_FINDING))
 
     return with_fields(docs, F.struct(secrets(whole_text()).alias("secrets")))
 

@@ -20,7 +20,6 @@ from tests.llm.rows import documents, tuples
 
 KEY = "AKIA" + "MADEUP0123456789"
 HEX = "0123456789abcdef" * 2
-ROOM = 2**20
 
 
 def _base64(data):
@@ -35,7 +34,7 @@ WRAPPERS = {
     "base64": lambda text: _base64(text.encode()),
     "base64 for urls": lambda text: base64.urlsafe_b64encode(text.encode()).decode().rstrip("="),
     "wrapped base64": lambda text: base64.encodebytes(text.encode()).decode().strip(),
-    "gzip": lambda text: _base64(gzip.compress(text.encode())),
+    "gzip": lambda text: _base64(gzip.compress(text.encode(), mtime=0)),
     "zlib": lambda text: _base64(zlib.compress(text.encode())),
     "bzip2": lambda text: _base64(bz2.compress(text.encode())),
     "xz": lambda text: quote(lzma.compress(text.encode())),
@@ -54,7 +53,7 @@ def plain_spans(text):
 @given(st.lists(st.sampled_from(["token", "API_key", "\u017fecret", "=", ":", " ", '"', "abc", "é", "%41", KEY, HEX])))
 def test_plain_spans_are_those_of_the_rules(pieces):
     text = "".join(pieces)
-    assert [found[:3] for found in find_secrets(text, ROOM) if not found[3]] == plain_spans(text)
+    assert [found[:3] for found in find_secrets(text) if not found[3]] == plain_spans(text)
 
 
 @given(st.lists(st.sampled_from(sorted(WRAPPERS)), min_size=1, max_size=4))
@@ -62,7 +61,7 @@ def test_a_key_is_found_under_any_nesting_and_mapped_into_its_payload(names):
     payload = f"id {KEY} end"
     for name in names:
         payload = WRAPPERS[name](payload)
-    spans = [found[1:3] for found in find_secrets(f"Zoë 😀 sent: {payload} today", ROOM) if found[0] == "access"]
+    spans = [found[1:3] for found in find_secrets(f"Zoë 😀 sent: {payload} today") if found[0] == "access"]
     assert spans and all(12 <= start < end <= 12 + len(payload) for start, end in spans)
 
 
@@ -79,21 +78,72 @@ def test_a_key_is_found_under_any_nesting_and_mapped_into_its_payload(names):
     ],
 )
 def test_spans_lead_back_to_the_characters_that_hold_the_secret(text, secret, encoding):
-    found = [(text[start:end], under) for kind, start, end, under in find_secrets(text, ROOM) if kind == "assign"]
+    found = [(text[start:end], under) for kind, start, end, under in find_secrets(text) if kind == "assign"]
     assert found == [(secret, encoding)]
 
 
-def test_a_decompression_bomb_is_reported_instead_of_read():
-    bomb = _base64(gzip.compress(b" " * 50 * ROOM))
-    assert [found[:2] for found in find_secrets(f"a {bomb}", ROOM)] == [("opaque", 2)]
+def naive_spans(text, places, seen):
+    """Recursion over whole layers, in which every character carries the span that it came from."""
+    if not text or (text, tuple(places)) in seen:
+        return set()
+    seen.add((text, tuple(places)))
+    found = {(kind, places[start][0], places[end - 1][1]) for kind, start, end in plain_spans(text)}
+    escapes = (secret_scan._URL_ESCAPE, secret_scan._url_character)
+    for pattern, decode in (escapes, (secret_scan._UNICODE_FORM, secret_scan._unicode_character)):
+        inner = list(places)
+        for match in reversed(list(pattern.finditer(text))):
+            inner[slice(*match.span())] = [(places[match.start()][0], places[match.end() - 1][1])] * len(decode(match))
+        found |= naive_spans(pattern.sub(decode, text), inner, seen)
+    for match in secret_scan._BASE64_RUN.finditer(text):
+        for skip in range(4):
+            digits = [at for at in range(*match.span()) if not text[at].isspace()][skip:]
+            spelled = "".join(text[at] for at in digits[: len(digits) - (len(digits) % 4 == 1)])
+            plain = base64.urlsafe_b64decode(spelled + "==").decode("latin-1")
+            inner = [(places[digits[at * 4 // 3]][0], places[digits[at * 4 // 3 + 1]][1]) for at in range(len(plain))]
+            found |= naive_spans(plain, inner, seen)
+    for match in secret_scan._STREAM_START.finditer(text):
+        stream = secret_scan._DECOMPRESSORS[match.lastgroup]()
+        plain, end = b"", match.start()
+        try:
+            while end < len(text) and not stream.eof:
+                plain, end = plain + stream.decompress(text[end].encode("latin-1", "replace")), end + 1
+        except (zlib.error, lzma.LZMAError, OSError):
+            end = len(text)
+        found |= naive_spans(plain.decode("latin-1"), [(places[match.start()][0], places[end - 1][1])] * len(plain), seen)
+    return found
+
+
+@given(
+    st.recursive(
+        st.sampled_from(["token", "=", " ", " = ", " some plain words in between ", "madeup", KEY, HEX, "token=madeup"]),
+        lambda parts: st.lists(parts, max_size=5).map("".join)
+        | st.tuples(st.sampled_from(sorted(WRAPPERS)), parts).map(lambda pair: WRAPPERS[pair[0]](pair[1])),
+        max_leaves=8,
+    )
+)
+def test_the_spans_are_those_of_a_naive_recursive_decoder(text):
+    spans = naive_spans(text, [(at, at + 1) for at in range(len(text))], set())
+    outermost = {
+        (kind, start, end)
+        for kind, start, end in spans
+        if sum(other[0] == kind and other[1] <= start and end <= other[2] for other in spans) == 1
+    }
+    assert {found[:3] for found in find_secrets(text)} == outermost | set(plain_spans(text))
+
+
+def test_a_deep_secret_in_a_long_text_is_found_once():
+    text = "word " * 20_000 + "token%" + "25" * 300 + "3Dmadeup"
+    assert [(kind, text[start:end][-6:]) for kind, start, end, _ in find_secrets(text)] == [
+        ("hex", "525253"), ("assign", "madeup")
+    ]
 
 
 def test_decoders_that_undo_each_other_come_to_an_end(monkeypatch):
-    def mirrored(layer, most):
+    def mirrored(layer):
         yield layer.decoded("mirror", layer.text[::-1], lambda at: (len(layer.text) - at - 1, len(layer.text) - at))
 
     monkeypatch.setattr(secret_scan, "_inner_layers", mirrored)
-    assert find_secrets("nothing to see", ROOM) == []
+    assert find_secrets("nothing to see") == []
 
 
 def test_odd_rows_are_scanned_and_redacted(spark):

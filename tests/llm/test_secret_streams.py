@@ -6,10 +6,13 @@ import gzip
 import json
 import lzma
 import random
+import tracemalloc
+import zlib
 
 import pytest
 import zstandard
 
+from dealertally.llm import secret_scan
 from dealertally.llm.secret_scan import find_secrets, redact_secrets, scan_secrets
 from tests.llm.rows import Writer, documents
 
@@ -21,8 +24,8 @@ def packed(data):
     return f"see {base64.b64encode(data).decode()} here"
 
 
-def found(text, most=2**24):
-    return [(kind, encoding) for kind, _, _, encoding in find_secrets(text, most)]
+def found(text):
+    return [(kind, encoding) for kind, _, _, encoding in find_secrets(text)]
 
 
 @pytest.mark.parametrize("plain", [SECRET, LONG], ids=["short", "long"])
@@ -30,8 +33,42 @@ def test_a_zstd_stream_is_read_to_its_end(plain):
     assert ("assign", "base64/zstd") in found(packed(zstandard.compress(b"filler " * 50 + plain)))
 
 
-def test_a_zstd_bomb_is_opaque():
-    assert found(packed(zstandard.compress(b" " * 2**27)), 2**16) == [("opaque", "base64/zstd")]
+@pytest.mark.parametrize(
+    ("kind", "packer"),
+    [("gzip", lambda: zlib.compressobj(wbits=31)), ("zstd", lambda: zstandard.ZstdCompressor().compressobj())],
+)
+def test_both_ends_of_200_megabytes_are_read_in_little_memory(kind, packer):
+    stream = packer()
+    parts = [SECRET, *[b"." * 2**20] * 200, b" AKIA" + b"MADEUP0123456789"]
+    text = packed(b"".join(map(stream.compress, parts)) + stream.flush())
+    tracemalloc.start()
+    try:
+        secrets, peak = found(text), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert secrets == [("assign", f"base64/{kind}"), ("access", f"base64/{kind}")] and peak < 60 * 2**20
+
+
+@pytest.fixture
+def small_windows(monkeypatch):
+    monkeypatch.setattr(secret_scan, "WINDOW_BYTES", 1024)
+    monkeypatch.setattr(secret_scan, "OVERLAP_BYTES", 128)
+
+
+@pytest.mark.parametrize("compress", [gzip.compress, bz2.compress, lzma.compress])
+def test_a_secret_is_found_wherever_a_window_ends(small_windows, compress):
+    for length in range(990, 1030):
+        assert {kind for kind, _ in found(packed(compress(b" " * length + SECRET + b" " * 3_000)))} == {"assign"}
+
+
+@pytest.mark.parametrize("wrap", [bytes, base64.encodebytes], ids=["bare", "base64"])
+def test_a_stream_that_spans_many_windows_of_another_is_read_whole(small_windows, wrap):
+    outer = b"log line\n" * 300 + wrap(gzip.compress(LONG)) + b" log line\n" * 300
+    assert {kind for kind, _ in found(packed(zlib.compress(outer)))} == {"assign"}
+
+
+def test_a_short_zlib_stream_with_a_bad_checksum_is_read():
+    assert ("assign", "base64/zlib") in found(packed(zlib.compress(SECRET)[:-4] + b"\0" * 4))
 
 
 @pytest.mark.parametrize("plain", [SECRET, LONG], ids=["short", "long"])
@@ -43,14 +80,14 @@ def test_damage_behind_a_secret_does_not_hide_it(kind, compress, plain):
 
 def test_the_span_of_a_stream_ends_where_the_stream_does():
     stream = gzip.compress(LONG)
-    [(_, start, end, _)] = find_secrets(packed(stream + b"trailing bytes " * 200), 2**24)
+    [(_, start, end, _)] = find_secrets(packed(stream + b"trailing bytes " * 200))
     assert (start, end) == (4, 4 + len(base64.b64encode(stream).rstrip(b"=")))
 
 
 def test_wrapped_base64_in_a_json_string_is_joined_again():
     wrapped = base64.encodebytes(b"." * 45 + SECRET).decode()
     text = json.dumps({"attachment": wrapped})
-    [(kind, start, end, encoding)] = find_secrets(text, 2**24)
+    [(kind, start, end, encoding)] = find_secrets(text)
     assert (kind, encoding) == ("assign", "unicode/base64")
     assert start < text.index("\\n") < end
 
