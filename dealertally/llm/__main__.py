@@ -16,6 +16,7 @@ JOBS = (
     queries.benchmark_hits,
     queries.secret_spans,
     queries.url_verdicts,
+    queries.formatted_chats,
     queries.token_histogram,
     queries.source_divergence,
     queries.source_mix,

@@ -15,6 +15,7 @@ from dealertally.llm.minhash import near_duplicate_groups
 from dealertally.llm.mixing import Level, mix_sources
 from dealertally.llm.secret_scan import RULES, scan_secrets
 from dealertally.llm.token_counts import length_histogram
+from dealertally.llm.transcripts import format_chats
 from dealertally.llm.url_filter import Rule, filter_urls
 from dealertally.llm.warc import Archiving, read_archives, resolve_revisits, write_archives
 from dealertally.sources.scratch import cut_lineage, new_folder
@@ -105,6 +106,12 @@ def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def formatted_chats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw log in the table transcripts as turns and as a chat, by a model fitted on those that have turns."""
+    transcripts = read_table(spark, source_dir, "transcripts")
+    return format_chats(transcripts, labelled=transcripts)
+
+
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by the longest rule that fits or else by the character models."""
     judged = filter_urls(read_table(spark, source_dir, "pages"), URL_RULES)

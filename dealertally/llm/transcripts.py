@@ -37,6 +37,11 @@ _STATES = 2 * len(ROLES)
 _TURN = pa.struct({"role": pa.string(), "text": pa.string()})
 
 
+def _trimmed(text: str) -> str:
+    """Without the blank lines before it and the white space after it."""
+    return text[text.rfind("\n", 0, len(text) - len(text.lstrip())) + 1 :].rstrip()
+
+
 def _observe(lines: Sequence[str]) -> Iterator[list[int]]:
     """For each line, the numbers of the feature values that it shows."""
     house_style, speakers, last_speaker = None, set(), None
@@ -95,10 +100,10 @@ class TranscriptModel:
         return states[::-1]
 
     def turns(self, transcript: str) -> list[tuple[str, str]]:
-        """The role and the text of each turn, without its marker and the white space around it."""
+        """The role and the text of each turn, without its marker and blank edges. Indentation stays."""
         if not transcript.strip():
             return []
-        lines = transcript.strip().split("\n")
+        lines = _trimmed(transcript).split("\n")
         turns = []
         for line, state in zip(lines, self.best_states(lines), strict=True):
             if state % 2:
@@ -106,7 +111,7 @@ class TranscriptModel:
             else:
                 marker = _MARKER.match(line)
                 turns.append((ROLES[state // 2], [line[marker.end() if marker else 0 :]]))
-        return [(role, "\n".join(own).strip()) for role, own in turns]
+        return [(role, _trimmed("\n".join(own))) for role, own in turns]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +149,7 @@ def parse_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFra
     """Add ``turns``, an array of ``role`` and ``text``, for the whole transcript in each row's ``text``.
 
     A null or blank transcript has no turns. Under a model that has seen nothing, a transcript is one turn of
-    the user. Every row stays, repeats too.
+    the user. A very long transcript is decoded as one sequence. Every row stays, repeats too.
     """
     prepare(transcripts.sparkSession)
 
@@ -163,3 +168,8 @@ def render_chats(parsed: DataFrame) -> DataFrame:
         return F.concat(F.lit("<|im_start|>"), turn.role, F.lit("\n"), text, F.lit("<|im_end|>\n"))
 
     return parsed.withColumn("chat", F.array_join(F.transform("turns", rendered), ""))
+
+
+def format_chats(transcripts: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Fit a model to the ``labelled`` turns, and add the ``turns`` and the ``chat`` of every transcript."""
+    return render_chats(parse_transcripts(transcripts, fit_transcripts(labelled)))

@@ -4,6 +4,7 @@ import itertools
 
 import pytest
 
+from dealertally.llm.queries import formatted_chats
 from dealertally.llm.transcripts import fit_transcripts, parse_transcripts, render_chats
 from tests.llm.rows import Writer, documents, table, tuples, with_clashes
 
@@ -86,3 +87,12 @@ def test_odd_transcripts_are_rendered(spark, model):
 
 def test_a_model_that_has_seen_nothing_makes_one_turn(spark):
     assert fit_transcripts(table(spark, LABELLED, [])).turns("Q: a\nA: b") == [("user", "a\nA: b")]
+
+
+def test_the_job_keeps_a_long_conversation_whole_with_its_indentation_and_tool_turns(spark, tmp_path):
+    style, writer = {**STYLES[0], "tool": "Tool: "}, Writer(11)
+    turns = [("user", "ka to?"), ("assistant", "    return x\n    pass"), ("tool", "\tok")]
+    rows = [(0, transcript(logged(turns * 400, style, writer)), None), (1, None, logged(turns * 20, style, writer))]
+    table(spark, f"id long, text string, {LABELLED}", rows).write.parquet(f"{tmp_path}/transcripts.parquet")
+    chat = "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns)
+    assert tuples(formatted_chats(spark, str(tmp_path)), "id", "chat") == [(0, chat * 400), (1, "")]
