@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from typing import NamedTuple
 
 import numpy as np
@@ -9,6 +10,9 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Drawn where the job starts and sent along with every task, so that nobody can write words whose hashes collide.
+_HASH_KEY = secrets.randbits(64) | 1
+
 
 class Tokens(NamedTuple):
     """Entry i says that text ``rows[i]`` holds ``values[ids[i]]``. Entries are in the order of the texts."""
@@ -46,7 +50,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     def piece(start: np.ndarray, left: np.ndarray) -> np.ndarray:
         """The hash of up to eight bytes, which also depends on how many are ``left`` of their word."""
         left = left.view(np.uint64)
-        return scramble((eights[start] << 64 - 8 * np.minimum(left, 8)) + left * 0x9E3779B97F4A7C15)
+        return scramble((eights[start] << 64 - 8 * np.minimum(left, 8)) + left * _HASH_KEY)
 
     hashes, long = piece(starts, lengths), np.flatnonzero(lengths > 8)
     more = (lengths[long] - 1) // 8
@@ -57,19 +61,36 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets))), hashes
 
 
+def _run_starts(rows: np.ndarray, width: int) -> np.ndarray:
+    """Whether each word opens its text, or a run of ``width`` words in it."""
+    opens = np.diff(rows, prepend=-1) > 0
+    opens[: 1 - width] |= rows[width - 1 :] == rows[: 1 - width]
+    return opens
+
+
 def shingles(texts: pa.Array, width: int) -> Tokens:
     """The runs of ``width`` of the ``word_hashes``, as 64-bit hashes. A shorter text is one run."""
     rows, runs = word_hashes(texts)
     if width > 1:
-        hashes, wanted = runs.copy(), np.diff(rows, prepend=-1) > 0
+        hashes, wanted = runs.copy(), _run_starts(rows, width)
         for step in range(1, width):
             np.copyto(runs[:-step], scramble(runs[:-step]) + hashes[step:], where=rows[step:] == rows[:-step])
-        wanted[: 1 - width] |= rows[width - 1 :] == rows[: 1 - width]
         rows, runs = rows[wanted], runs[wanted]
     ids, values = pd.factorize(runs)
     return Tokens(rows, ids, values)
 
 
+def exact_shingles(texts: pa.Array, width: int) -> Tokens:
+    """The same runs, numbered by their spelling and without any hash. The numbers hold within this batch only."""
+    rows, word_ids, spellings = words(pc.ascii_lower(texts))
+    runs = word_ids.astype(np.int64)
+    for step in range(1, width):
+        runs = (pd.factorize(runs)[0] if step > 1 else runs) * (len(spellings) + 1)
+        runs[:-step] += np.where(rows[step:] == rows[:-step], word_ids[step:] + 1, 0)
+    wanted = _run_starts(rows, width) if width > 1 else slice(None)
+    return Tokens(rows[wanted], *pd.factorize(runs[wanted]))
+
+
 def as_sets(tokens: Tokens) -> Tokens:
     """Each text's distinct tokens, in the order of ``values``."""
     keys = np.sort(tokens.rows.astype(np.int64) << 32 | tokens.ids)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealertally.llm.batches import Tokens, as_lists, as_sets, reduce_rows, scramble, shingles
+from dealertally.llm.batches import Tokens, as_lists, as_sets, exact_shingles, reduce_rows, scramble
 from dealertally.operators.joins import lookup_join
 
 BITMAP_WORDS = 8
@@ -90,12 +90,12 @@ def turn(crowd: Column, first: int, growth: int) -> Column:
 
 
 def verify(pairs: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Add ``similar`` to distinct pairs of ``node`` and ``other_node``, from the full shingle sets of their texts."""
+    """Add ``similar`` to distinct pairs of ``node`` and ``other_node``, from all the words of their texts."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             count = batch.num_rows
-            rows, ids, values = as_sets(shingles(pa.concat_arrays([batch["text"], batch["other_text"]]), width))
+            rows, ids, values = as_sets(exact_shingles(pa.concat_arrays([batch["text"], batch["other_text"]]), width))
             union = np.bincount(as_sets(Tokens(rows % count, ids, values)).rows, minlength=count)
             common = np.bincount(rows % count, minlength=count) - union
             similar = common * threshold.denominator >= union * threshold.numerator

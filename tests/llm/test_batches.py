@@ -1,22 +1,24 @@
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from dealertally.llm.batches import shingles
+from dealertally.llm.batches import exact_shingles, shingles
 from tests.llm.rows import words_of
 
 PIECES = ["a", "A", "b", "\0", "É", "abcdefgh", "hgfedcba", " ", "\t", "\r\n", "\x1f", "\xa0"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=25).map("".join), max_size=8)
 
 
+@pytest.mark.parametrize("cut", [shingles, exact_shingles])
 @given(TEXTS, st.integers(1, 5))
-def test_shingles_get_the_same_hash_exactly_if_they_have_the_same_words(texts, width):
+def test_shingles_get_the_same_number_exactly_if_they_have_the_same_words(cut, texts, width):
     expected = [
         (row, tuple(words[at : at + width]))
         for row, words in enumerate(map(words_of, texts))
         for at in range(max(len(words) - width + 1, bool(words)))
     ]
-    rows, ids, values = shingles(pa.array(["cut off", *texts], pa.string())[1:], width)
+    rows, ids, values = cut(pa.array(["cut off", *texts], pa.string())[1:], width)
     pairs = set(zip(values[ids], (run for _, run in expected), strict=True))
     assert list(rows) == [row for row, _ in expected]
     assert len(pairs) == len(values) == len({run for _, run in expected})

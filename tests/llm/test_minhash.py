@@ -68,6 +68,12 @@ def test_one_row_of_each_group_stays_even_if_ids_are_null_or_repeated(spark):
     assert tuples(kept, "doc_id", "text") == in_order([(4, text), (None, other), (5, None), (6, "")])
 
 
+def test_words_made_to_collide_under_a_fixed_hash_stay_apart(spark):
+    # Made up for the test.
+    docs = documents(spark, [(1, "0\u04300=ÿ"), (2, "볅1wË!")])
+    assert tuples(near_duplicate_groups(docs), "component_id") == [(1,), (2,)]
+
+
 def test_an_empty_corpus_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
