@@ -5,7 +5,8 @@ document that contains a window contains all of its shingles, so it is enough to
 prefix: the shingles that are rarest in the corpus. Where one occurs, length and positional bounds say
 whether the window fits there, and the words at that place are compared with the window's.
 
-Common phrases therefore produce next to no candidates, and the corpus is scanned but not shuffled.
+Common phrases therefore produce next to no candidates. A Bloom filter of bounded size sifts the corpus where it is
+read, so only candidates are shuffled, however large the benchmark is.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealertally.llm.bloom import might_be_among
 from dealertally.llm.corpus import document_key, lower_ascii, whole_text, with_facts, workspace
 from dealertally.operators.joins import lookup_join
 from dealertally.sources.scratch import Scratch, cut_lineage
@@ -20,9 +22,6 @@ from dealertally.sources.scratch import Scratch, cut_lineage
 # Letters, digits and everything beyond ASCII.
 _WORD = r"[a-zA-Z0-9\x80-\x{10FFFF}]+"
 
-# Up to so many shingle hashes are broadcast to sift the corpus; a larger benchmark meets it in a shuffle.
-MAX_BROADCAST_SHINGLES = 8_000_000
-
 
 def _words() -> Column:
     return F.regexp_extract_all(lower_ascii(whole_text()), F.lit(_WORD), 0).alias("words")
@@ -38,23 +37,22 @@ def _starts(length: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - length, F.lit(0))))
 
 
-def _occurrences(docs: DataFrame, wanted: DataFrame, widths: list[int], window: int) -> DataFrame:
+def _occurrences(docs: DataFrame, wanted: DataFrame, widths: list[int], window: int, scratch: Scratch) -> DataFrame:
     """At least the occurrences of the ``wanted`` shingles, each with the words around it from ``context_start``."""
     rows = (
         docs.select(document_key(), _words())
         .withColumn("position", _starts(1))
         .withColumn("shingle", F.explode(F.array(*[_shingle("position", width) for width in widths])))
+        .where(might_be_among(F.col("shingle"), wanted.select("shingle"), scratch))
     )
-    if wanted.count() <= MAX_BROADCAST_SHINGLES:
-        rows = rows.join(F.broadcast(wanted.select("shingle")), "shingle", "left_semi")
     start = F.greatest(F.col("position") - window + 1, F.lit(0))
     context = F.slice("words", start + 1, 2 * window - 1)
     return rows.withColumns({"n_words": F.size("words"), "context_start": start, "context": context}).drop("words")
 
 
-def _prefixes(docs: DataFrame, shingles: DataFrame, widths: list[int], window: int) -> DataFrame:
+def _prefixes(docs: DataFrame, shingles: DataFrame, widths: list[int], window: int, scratch: Scratch) -> DataFrame:
     """The rarest shingles of each window: one more than its ``changes`` can destroy."""
-    counts = _occurrences(docs, shingles, widths, window).groupBy("shingle").count()
+    counts = _occurrences(docs, shingles, widths, window, scratch).groupBy("shingle").count()
     rank = F.row_number().over(Window.partitionBy("words").orderBy(F.asc_nulls_first("count"), "shingle", "offset"))
     ranked = lookup_join(shingles, counts, "shingle").withColumn("rank", rank)
     return ranked.where("rank <= changes * width + 1").select("shingle", "offset", "words", "changes")
@@ -70,13 +68,13 @@ def _matches(docs: DataFrame, windows: DataFrame, window: int, width: int, chang
         })
     )
     widths = sorted(shingles.agg(F.collect_set("width")).first()[0]) or [width]
-    prefixes = scratch.keep(_prefixes(docs, shingles, widths, window))
+    prefixes = scratch.keep(_prefixes(docs, shingles, widths, window, scratch))
 
     start, length = F.col("position") - F.col("offset"), F.size("words")
     fits = (length <= F.col("n_words")) & start.between(0, F.col("n_words") - length)
     there = F.when(fits, F.slice("context", start - F.col("context_start") + 1, length))
     differing = F.size(F.array_remove(F.zip_with(there, "words", lambda one, other: one != other), False))
-    candidates = lookup_join(_occurrences(docs, prefixes, widths, window), prefixes, "shingle", "inner")
+    candidates = lookup_join(_occurrences(docs, prefixes, widths, window, scratch), prefixes, "shingle", "inner")
     return candidates.where(fits & (differing <= F.col("changes"))).select("doc", start.alias("start"), "words")
 
 
@@ -123,6 +121,7 @@ def find_contamination(
 
     A null text has no words, in either table, and an item without words matches nothing. An item with a null
     id causes hits but is not listed. Repeated items count once, and repeated documents get the same result.
+    Very long texts are searched to their end.
     """
 
     def columns(hits: Column) -> dict[str, Column]:

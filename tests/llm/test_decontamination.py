@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from dealertally.llm import decontamination
+from dealertally.llm import bloom
 from dealertally.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.rows import Writer, documents, in_order, lower_ascii, table, tuples, with_clashes
 
@@ -44,9 +44,9 @@ def hard_cases():
     return [*rows, *rows[:3], *enumerate(odd, start=120), (None, texts[2]), (None, "clean")], items
 
 
-@pytest.mark.parametrize(("changed_words", "broadcast_limit"), [(0, 10**6), (1, 0)])
-def test_hits_are_those_of_sliding_every_window_over_every_text(spark, monkeypatch, changed_words, broadcast_limit):
-    monkeypatch.setattr(decontamination, "MAX_BROADCAST_SHINGLES", broadcast_limit)
+@pytest.mark.parametrize(("changed_words", "filter_words"), [(0, bloom.MAX_WORDS), (1, 2)])
+def test_hits_are_those_of_sliding_every_window_over_every_text(spark, monkeypatch, changed_words, filter_words):
+    monkeypatch.setattr(bloom, "MAX_WORDS", filter_words)
     rows, items = hard_cases()
     benchmark = with_clashes(table(spark, ITEMS, items))
     found = find_contamination(documents(spark, rows), benchmark, changed_words=changed_words).selectExpr(
