@@ -6,8 +6,8 @@ Locality-Sensitive Hashing Frameworks for Approximate Near Neighbor Search, 2019
 
 A bucket is never expanded into its pairs. Its members are verified against one leader, which settles it if
 all of them match. The documents of the other buckets go through an exact prefix-filtered join that looks only
-for links between different groups, and merges groups between its passes. Every link is confirmed on the full
-sets of shingles.
+for links between different groups, and merges groups between its passes. Every link between different
+sets is confirmed on the words themselves; equal sets are known by a keyed 128-bit digest.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealertally.llm.batches import as_lists, as_sets, reduce_rows, scramble, shingles
+from dealertally.llm.bloom import might_be_among
 from dealertally.llm.corpus import document_key, pick_documents, whole_text, with_fields, workspace
 from dealertally.llm.setjoin import (
     BITMAP_WORDS,
@@ -201,13 +202,18 @@ def _groups(docs: DataFrame, width: int, threshold: float, max_miss: float) -> D
         sets = scratch.keep(sketches.where("size > 0").groupBy("digest").agg(first).select("digest", "first.*"))
         sides = scratch.keep(_shared_halves(sets, banding))
         banded = sets.select("node", "size", "bitmap").join(sides, "node", "left_semi")
-        texts = scratch.keep(lookup_join(all_texts, banded, "node", "inner").dropDuplicates(["node"]))
+        sifted = all_texts.where(might_be_among(F.col("node.text_hash"), sides.select("node.text_hash"), scratch))
+        texts = scratch.keep(lookup_join(sifted, banded, "node", "inner").dropDuplicates(["node"]))
 
         tried = scratch.keep(verify(_leader_pairs(sides), texts, width, exact))
-        doubted = tried.where("NOT similar").select("other_node").distinct()
-        unsettled = lookup_join(tried, doubted, "other_node", "left_semi").select("node").union(doubted).distinct()
-        postings = _prefix_postings(texts.join(unsettled, "node", "left_semi"), width, exact, scratch)
-        components = _settle(tried.where("similar").drop("similar"), postings, texts, width, exact, scratch)
+        links, doubted = tried.where("similar").drop("similar"), tried.where("NOT similar").select("other_node")
+        if doubted.isEmpty():
+            components = connected_components(links, scratch)
+        else:
+            doubted = doubted.distinct()
+            unsettled = lookup_join(tried, doubted, "other_node", "left_semi").select("node").union(doubted).distinct()
+            postings = _prefix_postings(texts.join(unsettled, "node", "left_semi"), width, exact, scratch)
+            components = _settle(links, postings, texts, width, exact, scratch)
 
         labels = _in_groups(sets.select("digest", "node"), components).select("digest", "component")
         labelled = lookup_join(sketches, labels, "digest")
@@ -222,8 +228,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
     of at least ``threshold``. No link is false, and one right on the threshold is missed with a chance of
     at most ``max_miss``.
 
-    A null or wordless text has an empty set and is a group of its own. Repeated rows each get the same
-    result. A null id is the largest, so it names only a group that has no other.
+    A null or wordless text has an empty set and is a group of its own, and a very long one counts whole. Repeated
+    rows each get the same result. A null id is the largest, so it names only a group that has no other.
     """
     return _groups(docs, width, threshold, max_miss).selectExpr(
         "node.doc_id", "size AS n_shingles", "component.doc_id AS component_id", "node = component AS kept"
