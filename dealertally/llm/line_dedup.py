@@ -11,7 +11,7 @@ pairs: a line tries a few partners first, and more only while it has found none.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealertally.llm.batches import Tokens, as_lists, as_sets, shingles, word_hashes
+from dealertally.llm.bloom import might_be_among
 from dealertally.llm.corpus import broadcast, document_key, whole_text, with_facts, with_fields, workspace
 from dealertally.llm.screening import suspect_postings
 from dealertally.llm.setjoin import (
@@ -41,6 +42,8 @@ from dealertally.sources.scratch import Scratch, cut_lineage
 _FIRST_PARTNERS, _GROWTH = 8, 64
 # A bitmap gets one more word for so many tokens, which keeps unrelated lines well apart.
 _TOKENS_PER_BITMAP_WORD = 56
+# The word counters travel packed, in so many parts.
+_COUNTER_PARTS = 512
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _LINE_COLUMNS = "line_no int, digest binary, size long, bitmap array<long>, prefix array<int>"
 
@@ -48,18 +51,25 @@ _LINE_COLUMNS = "line_no int, digest binary, size long, bitmap array<long>, pref
 def _word_counts(texts: DataFrame, counters: int) -> Broadcast:
     """Count all words in a fixed number of hashed counters. Words that share one only make the join slower."""
 
+    def packed(parts: Iterable[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+        rows = [(number, part.tobytes()) for number, part in parts]
+        return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct({"part": pa.int32(), "counts": pa.binary()})))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(counters, np.int64)
         for batch in batches:
             counts += np.bincount((word_hashes(batch["text"])[1] % counters).view(np.int64), minlength=counters)
-        used = np.flatnonzero(counts)
-        yield pa.record_batch({"counter": used, "count": counts[used]})
+        yield packed(enumerate(np.array_split(counts.astype(np.float32), _COUNTER_PARTS)))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            sums[row["part"]] = sums.get(row["part"], 0) + np.frombuffer(row["counts"], np.float32)
+        yield packed(sums.items())
 
-    partial = texts.select("text").mapInArrow(count, "counter long, count long")
-    totals = partial.groupBy("counter").agg(F.sum("count").cast("float").alias("count")).toArrow()
-    counts = np.zeros(counters, np.float32)
-    counts[totals["counter"].to_numpy()] = totals["count"].to_numpy()
-    return broadcast(texts.sparkSession, counts)
+    partial = texts.select("text").mapInArrow(count, "part int, counts binary")
+    totals = sorted(partial.repartition("part").mapInArrow(add_up, partial.schema).collect())
+    return broadcast(texts.sparkSession, np.frombuffer(b"".join(row.counts for row in totals), np.float32))
 
 
 def _describe_lines(batch: pa.RecordBatch, counts: np.ndarray, threshold: Fraction) -> pa.RecordBatch:
@@ -97,10 +107,11 @@ def _first_lines(texts: DataFrame, counts: Broadcast, threshold: Fraction) -> Da
     return lines.groupBy("digest").agg(first).select("first.*", F.monotonically_increasing_id().alias("node"))
 
 
-def _line_texts(texts: DataFrame, lines: DataFrame) -> DataFrame:
-    """The ``text`` of each of the ``lines``."""
-    wanted = lines.groupBy("place.doc").agg(F.collect_list(F.struct("node", "place")).alias("wanted"))
-    found = texts.join(wanted, "doc").select("wanted", F.split("text", "\n").alias("lines"))
+def _line_texts(texts: DataFrame, lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``text`` of each of the ``lines``. Other documents are not shuffled."""
+    wanted = scratch.keep(lines.groupBy("place.doc").agg(F.collect_list(F.struct("node", "place")).alias("wanted")))
+    sifted = texts.where(might_be_among(F.xxhash64("doc"), wanted.select(F.xxhash64("doc").alias("doc")), scratch))
+    found = sifted.join(wanted, "doc").select("wanted", F.split("text", "\n").alias("lines"))
     found = found.select("lines", F.inline("wanted"))
     return found.select("node", "place", F.get("lines", "place.line_no").alias("text")).distinct()
 
@@ -147,7 +158,8 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, counters: int = 2**20)
     the broadcast table of word counts; it affects speed only.
 
     Every row stays, even if no line of it does. Lines without words stay, a null or empty text is one such
-    line and is left as it is, and repeated rows are one document and get the same result.
+    line and is left as it is, and repeated rows are one document and get the same result. Very long texts and
+    lines are compared whole.
     """
     exact = exact_threshold(threshold)
     texts = docs.select(document_key(), whole_text().alias("text"))
@@ -155,7 +167,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, counters: int = 2**20)
         lines = scratch.keep(_first_lines(texts, _word_counts(texts, counters), exact))
         postings = scratch.keep(suspect_postings(lines, exact, scratch))
         suspects = lookup_join(lines, postings.select("node").distinct(), "node", "left_semi")
-        matched = _later_matches(postings, scratch.keep(_line_texts(texts, suspects)), exact, scratch)
+        matched = _later_matches(postings, scratch.keep(_line_texts(texts, suspects, scratch)), exact, scratch)
         staying = lookup_join(lines, matched, "node", "left_anti")
         kept = cut_lineage(staying.groupBy("place.doc").agg(F.collect_list("place.line_no").alias("numbers")))
 
