@@ -34,6 +34,8 @@ _SMOOTHING = 1e-3
 # Expected counts are summed as whole multiples of this, so that the order of tasks cannot change a model.
 _COUNT_UNIT = 1e-4
 _LETTER = r"\p{L}"
+# Numbers, addresses and markup say nothing about whether a language fits.
+_PLAIN_WORD = r"^[A-Za-z\x{80}-\x{10FFFF}]+[.,;:!?]?$"
 
 
 @dataclass(frozen=True)
@@ -45,17 +47,28 @@ class LanguageModel:
     pieces: Pieces
     log_probabilities: np.ndarray
 
-    def predict(self, texts: pa.Array) -> pa.StructArray:
+    def predict(self, texts: pa.Array, test_fit: bool = False) -> pa.StructArray:
+        """``lang_pred`` and ``score``. With ``test_fit``, a text that its best language does not fit is undetermined.
+
+        A language fits if it makes the text's plain words at least as likely as equal odds for all pieces would.
+        """
         rows, ids, spellings = words(texts)
-        sizes = np.bincount(rows, minlength=len(texts))
-        per_word = np.zeros((len(self.languages), len(spellings)))
-        for part, lattice in _lattices(self.pieces, spellings, len(self.languages)):
-            per_word[:, part] = lattice.log_likelihoods(self.log_probabilities).T
-        joint = np.column_stack([reduce_rows(np.add, scores[ids], sizes) for scores in per_word]) + self.log_priors
-        posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        has_letter = pc.match_substring_regex(texts, _LETTER)
-        language = pc.if_else(has_letter, pa.array(self.languages).take(joint.argmax(axis=1)), UNDETERMINED)
-        return pa.StructArray.from_arrays([language, pc.if_else(has_letter, posterior, 0.0)], ["lang_pred", "score"])
+        sizes, models = np.bincount(rows, minlength=len(texts)), self.log_probabilities
+        if test_fit:
+            models = np.column_stack([models, np.full(len(models), -np.log(len(models)), models.dtype)])
+        per_word = np.zeros((models.shape[1], len(spellings)))
+        for part, lattice in _lattices(self.pieces, spellings, models.shape[1]):
+            per_word[:, part] = lattice.log_likelihoods(models).T
+        sums = [reduce_rows(np.add, scores[ids], sizes) for scores in per_word[: len(self.languages)]]
+        joint = np.column_stack(sums) + self.log_priors
+        best, posterior = joint.argmax(axis=1), 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+        determined = pc.match_substring_regex(texts, _LETTER)
+        if test_fit:
+            is_plain = pc.match_substring_regex(spellings, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+            gains = (per_word - per_word[-1]) * is_plain
+            determined = pc.and_(determined, reduce_rows(np.add, gains[best[rows], ids], sizes) >= 0)
+        language = pc.if_else(determined, pa.array(self.languages).take(best), UNDETERMINED)
+        return pa.StructArray.from_arrays([language, pc.if_else(determined, posterior, 0.0)], ["lang_pred", "score"])
 
 
 def _lattices(pieces: Pieces, spellings: pa.Array, models: int) -> Iterator[tuple[slice, Lattice]]:
@@ -136,6 +149,17 @@ def fit_languages(
     return LanguageModel(languages, np.log(rows / rows.sum()), pieces, log_probabilities)
 
 
+def _predicted(docs: DataFrame, model: LanguageModel, test_fit: bool) -> DataFrame:
+    prepare(docs.sparkSession)
+    shared = broadcast(docs.sparkSession, model)
+
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        return shared.value.predict(texts, test_fit)
+
+    return with_fields(docs, predict(whole_text()))
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the most probable language of each whole text, and its posterior as ``score``.
 
@@ -144,23 +168,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    prepare(docs.sparkSession)
-    shared = broadcast(docs.sparkSession, model)
-
-    @F.arrow_udf("lang_pred string, score double")
-    def predict(texts: pa.Array) -> pa.Array:
-        return shared.value.predict(texts)
-
-    return with_fields(docs, predict(whole_text()))
+    return _predicted(docs, model, test_fit=False)
 
 
 def filter_languages(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """Keep the rows whose language is determined with at least ``min_score``, and write it to ``lang``.
+    """Keep the rows that a learned language fits with at least ``min_score``, and write that language to ``lang``.
 
-    Null texts and texts without a letter go. A model that has learned no language rejects only those.
+    A posterior only compares the learned languages, so the best one must also beat a model that knows none; that
+    rejects other scripts and noise. Null texts and texts without a letter go, and very long ones are judged whole.
+    A model that has learned no language rejects only texts without a letter.
     """
     if not model.languages:
         return docs.where(whole_text().rlike(_LETTER))
-    wrapped = identify_languages(docs.select(F.struct("*").alias("row"), "text"), model)
+    wrapped = _predicted(docs.select(F.struct("*").alias("row"), "text"), model, test_fit=True)
     accepted = wrapped.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
     return accepted.select(F.col("row").withField("lang", F.col("lang_pred")).alias("row")).select("row.*")

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -72,6 +73,28 @@ def test_the_filter_relabels_what_it_keeps(spark, model):
     assert tuples(kept, "doc_id", "lang", "score") == [(1, "bb", "theirs"), (3, "cc", "theirs")]
 
 
+def test_the_filter_rejects_other_scripts_and_noise_however_sure_their_posterior(spark, model):
+    # The noise and the token are made up for the test.
+    foreign = ["مرحبا بالعالم كيف حالك", "Καλημέρα σε όλο τον κόσμο", "今天天气很好。", "qwjxz fhgqp zxqvw jjqkx"]
+    known = ["kato mira token=0f9e8d7c6b5a49382716f5e4d3c2b1a0 +44 20 7946 0000", "Kato."]
+    docs = table(spark, COLUMNS, [(0, text, None) for text in foreign + known])
+    assert tuples(filter_languages(docs, model), "text") == in_order((text,) for text in known)
+
+
+def test_whole_texts_get_the_language_and_posterior_of_summing_over_all_cuts(model):
+    numbers = {piece: number for number, piece in enumerate(model.pieces.spellings)}
+    probabilities = np.exp(model.log_probabilities.astype(float))
+
+    def likelihood(word):
+        heads = (end for end in range(1, len(word) + 1) if word[:end] in numbers)
+        return sum(probabilities[numbers[word[:end]]] * likelihood(word[end:]) for end in heads) if word else 1
+
+    texts = ["ka", "De zu\nde", "ne не ei", "x", "Keit  to да."]
+    for text, found in zip(texts, model.predict(pa.array(texts)).to_pylist(), strict=True):
+        joint = np.exp(model.log_priors) * math.prod(likelihood(f" {word}".encode()) for word in text.lower().split())
+        assert found == {"lang_pred": model.languages[joint.argmax()], "score": pytest.approx(joint.max() / joint.sum())}
+
+
 def test_languages_that_tie_go_to_the_first_name(spark):
     docs = table(spark, COLUMNS, [(1, "kato mira", "zz"), (2, "kato mira", "yy")])
     assert tuples(identify_languages(docs, fit_languages(docs)), "lang_pred", "score") == [("yy", 0.5)] * 2
