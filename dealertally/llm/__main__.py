@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from dealertally.llm import queries
 from dealertally.session import build_session
+from dealertally.sources.scratch import Lifetime
 
 JOBS = (
     queries.predicted_languages,
@@ -29,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m dealertally.llm", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
-        command = commands.add_parser(job.__name__, help=job.__doc__.replace("%", "%%"))
+        command = commands.add_parser(job.__name__, help=job.__doc__.splitlines()[0].replace("%", "%%"))
         command.add_argument("--source", required=True, help="folder of the input tables")
         command.add_argument("--output", required=True, help="new folder for the result")
         if job is queries.exact_duplicates:
@@ -39,7 +40,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.set_defaults(job=job)
     options = vars(parser.parse_args(argv))
     job, source, output = (options.pop(name) for name in ("job", "source", "output"))
-    job(build_session(), source, **options).write.parquet(output)
+    spark = build_session()
+    with Lifetime(spark):
+        job(spark, source, **options).write.parquet(output)
 
 
 if __name__ == "__main__":

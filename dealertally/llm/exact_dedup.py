@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dealertally.llm.corpus import document_key, lower_ascii, pick_documents, prepare, whole_text
 from dealertally.operators.joins import lookup_join
-from dealertally.sources.scratch import cut_lineage
+from dealertally.sources.scratch import cut_lineage, own_table
 from dealertally.sources.storage import Storage
 
 _LAYOUT = "buckets-"
@@ -23,10 +23,10 @@ _LAYOUT = "buckets-"
 class DigestIndex:
     """The index under ``folder``, which is created on first use and takes one writer at a time.
 
-    Texts are equal if they are identical once A to Z are lower-cased; null equals empty. The first batch
-    that brings a text decides who keeps it: its row with the largest ``doc_id``, or with a null id if it
-    has no other. ``buckets`` counts only for a new index and defaults to the session's shuffle partitions;
-    take about one per five million texts that it will hold.
+    Texts are equal if they are identical once A to Z are lower-cased; null equals empty, and very long
+    texts count whole. The first batch that brings a text decides who keeps it: its row with the largest
+    ``doc_id``, or with a null id if it has no other. ``buckets`` counts only for a new index and defaults to the
+    session's shuffle partitions; take about one per five million texts that it will hold.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
@@ -38,11 +38,13 @@ class DigestIndex:
         storage.make_folder(location)
         self._spark = spark
         self._table = f"digest_index_{hashlib.sha256(location.encode()).hexdigest()[:24]}"
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._table} (digest BINARY, keep_id BIGINT) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION {{location}}",
-            location=location,
-        )
+        if not spark.catalog.tableExists(self._table):
+            spark.sql(
+                f"CREATE TABLE {self._table} (digest BINARY, keep_id BIGINT) USING parquet "
+                f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION {{location}}",
+                location=location,
+            )
+            own_table(self._table)
 
     def entries(self) -> DataFrame:
         """One ``digest`` and ``keep_id`` per text seen so far."""
@@ -69,13 +71,22 @@ class DigestIndex:
         keepers = self._decide(docs).where("kept").groupBy("digest").agg(F.min("doc"))
         return pick_documents(docs, keepers.drop("digest"))
 
+    def compacted(self, folder: str, buckets: int | None = None) -> DigestIndex:
+        """Copy the index to a new folder with one sorted file per bucket, where each batch had added one."""
+        copy = DigestIndex(self._spark, folder, buckets or self.buckets)
+        copy._append_unseen(self.entries())
+        return copy
+
+    def _append_unseen(self, entries: DataFrame) -> None:
+        """One task per bucket, so that a batch adds at most one sorted file to each."""
+        self.unseen(entries).repartition(self.buckets, "digest").write.insertInto(self._table)
+
     def _decide(self, docs: DataFrame) -> DataFrame:
         digest = F.unhex(F.sha2(lower_ascii(whole_text()), 256))
         digests = cut_lineage(docs.select(document_key(), digest.alias("digest")))
         groups = digests.groupBy("digest").agg(F.max("doc.doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         # Stored, or the optimizer would move the anti-join in front of the folding while the index is small.
         groups = cut_lineage(groups)
-        # One task per bucket, so that a batch adds at most one sorted file to each.
-        self.unseen(groups.drop("group_size")).repartition(self.buckets, "digest").write.insertInto(self._table)
+        self._append_unseen(groups.drop("group_size"))
         keepers = groups.drop("keep_id").join(self.entries().hint("merge"), "digest")
         return lookup_join(digests, keepers, "digest").withColumn("kept", F.expr("doc.doc_id <=> keep_id"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealertally.functions.text import is_true
 from dealertally.llm.decontamination import find_contamination
 from dealertally.llm.divergence import audit_sources
 from dealertally.llm.exact_dedup import DigestIndex
@@ -18,6 +19,7 @@ from dealertally.llm.token_counts import length_histogram
 from dealertally.llm.transcripts import format_chats
 from dealertally.llm.url_filter import Rule, filter_urls
 from dealertally.llm.warc import Archiving, read_archives, resolve_revisits, write_archives
+from dealertally.operators.joins import lookup_join
 from dealertally.sources.scratch import cut_lineage, new_folder
 
 # The training recipe: the sources of each curated domain (all others are web), and the weights of the tree.
@@ -119,8 +121,16 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, source_dir: str, index_dir: str | None = None) -> DataFrame:
-    """Add all documents to a digest index, by default a new one, and say for each who keeps its text."""
-    return DigestIndex(spark, index_dir or new_folder(spark)).add(read_table(spark, source_dir, "documents"))
+    """Add all documents to a digest index, by default a new one, and say for each who keeps its text.
+
+    They go in as two batches, the larger ids first, so the second is deduplicated against the index.
+    """
+    index, docs = DigestIndex(spark, index_dir or new_folder(spark)), read_table(spark, source_dir, "documents")
+    is_later = is_true(F.col("doc_id") > F.lit(docs.agg(F.percentile_approx("doc_id", 0.5)).first()[0]))
+    decisions = cut_lineage(index.add(docs.where(is_later)).union(index.add(docs.where(~is_later))))
+    sizes = decisions.groupBy("text_sha256").agg(F.count("*").alias("group_size")).where("group_size > 1")
+    sized = lookup_join(decisions.drop("group_size"), sizes, "text_sha256").fillna({"group_size": 1})
+    return sized.select(*decisions.columns)
 
 
 def predicted_languages(spark: SparkSession, source_dir: str) -> DataFrame:

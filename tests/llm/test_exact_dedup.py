@@ -2,6 +2,7 @@ import hashlib
 
 import pyarrow.parquet as pq
 
+from dealertally import Lifetime
 from dealertally.llm.exact_dedup import DigestIndex
 from tests.llm.rows import documents, in_order, lower_ascii, tuples
 
@@ -52,5 +53,16 @@ def test_the_index_is_merged_with_a_batch_without_being_shuffled(spark, tmp_path
     assert plan.count("Exchange") == 1
 
 
+def test_a_compacted_index_has_one_file_per_bucket_and_outlasts_its_catalog_table(spark, tmp_path):
+    before = spark.catalog.listTables()
+    with Lifetime(spark):
+        index = DigestIndex(spark, f"{tmp_path}/old", buckets=2)
+        for start in (0, 20):
+            index.add(documents(spark, [(n, f"text {n}") for n in range(start, start + 20)]))
+        assert tuples(index.compacted(f"{tmp_path}/new").entries(), "*") == tuples(index.entries(), "*")
+    assert spark.catalog.listTables() == before
+    assert [len(list((tmp_path / name).rglob("*.parquet"))) for name in ("old", "new")] == [4, 2]
+
+
 def test_an_empty_batch_has_no_decisions(spark, tmp_path):
     assert DigestIndex(spark, str(tmp_path)).add(documents(spark, [])).isEmpty()
