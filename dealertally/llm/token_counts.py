@@ -9,12 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from decimal import Decimal
+from importlib import import_module
 
 import pyarrow as pa
 import regex
-import sentencepiece
-import tiktoken
-import tokenizers
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,17 +31,21 @@ _LENGTHS_PER_BLOCK = 256
 
 
 def _length_function(suffix: str, content: bytes) -> Callable[[str], int]:
-    """Count tokens with a tokenizer file's content. Nothing is added, and special tokens are ordinary text."""
+    """Count tokens with a tokenizer file's content. Nothing is added, and special tokens are ordinary text.
+
+    Only the library that reads this kind of file needs to be installed.
+    """
     if suffix == ".json":
-        tokenizer = tokenizers.Tokenizer.from_buffer(content)
+        tokenizer = import_module("tokenizers").Tokenizer.from_buffer(content)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return lambda text: len(tokenizer.encode(text, add_special_tokens=False))
     if suffix == ".model":
-        processor = sentencepiece.SentencePieceProcessor(model_proto=content)
+        processor = import_module("sentencepiece").SentencePieceProcessor(model_proto=content)
         return lambda text: len(processor.encode(text))
-    encoding = tiktoken.Encoding("ranks", pat_str=_PRE_TOKEN, mergeable_ranks=read_ranks(content), special_tokens={})
+    ranks = read_ranks(content)
+    encoding = import_module("tiktoken").Encoding("ranks", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: sum(len(encoding.encode_ordinary(part)) for part in _LONG_GAP.split(text))
 
 

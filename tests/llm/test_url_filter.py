@@ -1,6 +1,7 @@
 """All addresses are made up for the tests."""
 
 import math
+import statistics
 import zlib
 from collections import Counter, defaultdict
 
@@ -86,6 +87,21 @@ def test_scores_are_those_of_two_markov_models_and_carry_over_to_unruled_urls(sp
     assert {verdicts[url] for url in ruled["bad"] + unruled["bad"]} == {"block"}
 
 
+def test_probabilities_are_the_posterior_of_two_normal_curves_fitted_to_the_held_out_scores(spark):
+    writer = Writer(3)
+    rules = [Rule("allow", "example", "/a"), Rule("block", "example", "/b")]
+    urls = {f"http://example/{start}{writer.word() * writer.dice.randint(1, 9)}" for start in "aabc" * 40}
+    found = filter_urls(pages(spark, urls), rules).collect()
+    held_out = [row for row in found if row.rule and zlib.crc32(row.url.encode()) % 5 == 0]
+    groups = [[row.score for row in held_out if row.verdict == verdict] for verdict in ("allow", "block")]
+    spread = statistics.pstdev(score - statistics.mean(group) for group in groups for score in group)
+    for row in found:
+        curves = (statistics.NormalDist(statistics.mean(group), spread).pdf(row.score) * len(group) for group in groups)
+        allow, block = curves
+        assert row.allow_probability == pytest.approx(allow / (allow + block), abs=1e-5)
+        assert row.rule or (row.verdict == "allow") == (allow >= block)
+
+
 def test_a_block_list_alone_blocks_nothing_else(spark):
     found = filter_urls(pages(spark, ["http://bad.example/a", "http://bad.example.org/a"]), RULES)
     assert tuples(found, "verdict", "allow_probability") == [("allow", 0.5), ("block", 0.5)]
