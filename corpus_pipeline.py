@@ -2,7 +2,7 @@
 
 A stage takes a session, the documents that the stage before it kept and the folder of the input tables. All
 but the last return the columns that they were given, extra ones included. An empty table passes through
-every stage; what happens to null, empty and repeated rows is said with each.
+every stage and very long texts are treated whole; what happens to null, empty and repeated rows is said with each.
 """
 
 from __future__ import annotations
@@ -16,25 +16,27 @@ from dealertally.llm.language_id import filter_languages, fit_languages
 from dealertally.llm.line_dedup import dedup_lines
 from dealertally.llm.minhash import drop_near_duplicates
 from dealertally.llm.queries import mix_to_recipe, read_table
-from dealertally.sources.scratch import Scratch, cut_lineage
+from dealertally.sources.scratch import Lifetime, Scratch, cut_lineage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the predicted language. Null and letterless texts go, and those of no probable language."""
+    """Set ``lang`` to the predicted language. Null and letterless texts go, and those that no language fits."""
     return filter_languages(docs, fit_languages(docs), min_score=0.5)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out lines that nearly repeat earlier ones, and update ``n_chars``.
 
-    A document that loses all its words goes; one that never had any stays. Repeated rows are cut alike.
+    A document that loses most of its text was a near copy, and goes rather than stay as a fragment. One that never
+    had any words stays. Repeated rows are cut alike.
     """
     others = F.struct("*").dropFields("text").alias("others")
-    cleaned = dedup_lines(docs.select("doc_id", "text", others), threshold=0.8)
+    cleaned = dedup_lines(docs.select("doc_id", "text", F.octet_length("text").alias("bytes"), others), threshold=0.8)
     cut = F.size("removed_lines") > 0
     changed = {"text": F.col("text"), "n_chars": F.when(cut, F.length("text")).otherwise(F.col("others.n_chars"))}
     columns = [changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns]
-    return cleaned.where(~cut | F.col("text").rlike(WORD)).select(*columns)
+    mostly_left = F.col("text").rlike(WORD) & (2 * F.octet_length("text") >= F.col("bytes"))
+    return cleaned.where(~cut | mostly_left).select(*columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,5 +68,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     with Scratch(spark) as scratch:
         for _, stage in STAGES[:-1]:
-            docs = scratch.keep(stage(spark, docs, sf_dir))
+            with Lifetime(spark):
+                docs = scratch.keep(stage(spark, docs, sf_dir))
         return cut_lineage(STAGES[-1][1](spark, docs, sf_dir))
