@@ -26,6 +26,7 @@ TEXTS = {
     8: "12 34",
     9: broken_into_lines(WRITER.text(20_000)),
     10: WRITER.text(40),
+    11: f"{NOTICE}\na remnant",
     None: WRITER.text(40),
 }
 
@@ -40,7 +41,7 @@ def test_each_stage_takes_out_what_it_is_for_and_nothing_else(spark, folder):
     rows = [(doc_id, text, "en", "src1", text and len(text) or None) for doc_id, text in TEXTS.items() if doc_id != 10]
     docs = given = with_clashes(table(spark, DOCUMENTS, [*rows, *[(10, TEXTS[10], None, None, None)] * 2]))
     left = [*TEXTS, 10]
-    for (name, stage), gone in zip(corpus_pipeline.STAGES, [(6, 7, 8), (2,), (4, 10), (5,)], strict=False):
+    for (name, stage), gone in zip(corpus_pipeline.STAGES, [(6, 7, 8), (2, 11), (4, 10), (5,)], strict=False):
         docs = cut_lineage(stage(spark, docs, folder))
         for doc_id in gone:
             left.remove(doc_id)
