@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import secrets
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +13,7 @@ import pyarrow.compute as pc
 
 # Drawn where the job starts and sent along with every task, so that nobody can write words whose hashes collide.
 _HASH_KEY = secrets.randbits(64) | 1
+_SLICE_BYTES = 2**20
 
 
 class Tokens(NamedTuple):
@@ -22,6 +24,17 @@ class Tokens(NamedTuple):
     values: np.ndarray | pa.Array
 
 
+def slices(*texts: pa.Array) -> Iterator[slice]:
+    """Consecutive rows with about a megabyte of the texts. Arrays over their words are small enough to be reused."""
+    sizes = sum(pc.fill_null(pc.binary_length(column), 0).to_numpy() for column in texts)
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // _SLICE_BYTES)) + 1
+    return map(slice, [0, *starts], [*starts, len(sizes)])
+
+
+def small_batches(batches: Iterable[pa.RecordBatch], *text_columns: str) -> Iterator[pa.RecordBatch]:
+    return (batch[part] for batch in batches for part in slices(*map(batch.column, text_columns)))
+
+
 def words(texts: pa.Array) -> Tokens:
     """The runs between ASCII white space, in order; ``values`` holds each spelling once."""
     lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))

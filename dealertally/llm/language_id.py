@@ -154,8 +154,10 @@ def _predicted(docs: DataFrame, model: LanguageModel, test_fit: bool) -> DataFra
     shared = broadcast(docs.sparkSession, model)
 
     @F.arrow_udf("lang_pred string, score double")
-    def predict(texts: pa.Array) -> pa.Array:
-        return shared.value.predict(texts, test_fit)
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from (shared.value.predict(texts, test_fit) for texts in batches)
+        # The worker may now sit idle beside those of later steps.
+        pa.default_memory_pool().release_unused()
 
     return with_fields(docs, predict(whole_text()))
 

@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealertally.llm.batches import Tokens, as_lists, as_sets, shingles, word_hashes
+from dealertally.llm.batches import Tokens, as_lists, as_sets, shingles, small_batches, word_hashes
 from dealertally.llm.bloom import might_be_among
 from dealertally.llm.corpus import broadcast, document_key, whole_text, with_facts, with_fields, workspace
 from dealertally.llm.screening import suspect_postings
@@ -57,8 +57,8 @@ def _word_counts(texts: DataFrame, counters: int) -> Broadcast:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(counters, np.int64)
-        for batch in batches:
-            counts += np.bincount((word_hashes(batch["text"])[1] % counters).view(np.int64), minlength=counters)
+        for batch in small_batches(batches, "text"):
+            np.add.at(counts, (word_hashes(batch["text"])[1] % counters).view(np.int64), 1)
         yield packed(enumerate(np.array_split(counts.astype(np.float32), _COUNTER_PARTS)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +100,7 @@ def _first_lines(texts: DataFrame, counts: Broadcast, threshold: Fraction) -> Da
     """The first line of every distinct set of words, with its ``place`` and a short ``node`` number."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_describe_lines(batch, counts.value, threshold) for batch in batches)
+        return (_describe_lines(batch, counts.value, threshold) for batch in small_batches(batches, "text"))
 
     lines = texts.mapInArrow(describe, f"doc {texts.schema['doc'].dataType.simpleString()}, {_LINE_COLUMNS}")
     first = F.min(F.struct(F.struct("doc", "line_no").alias("place"), "size", "bitmap", "prefix")).alias("first")

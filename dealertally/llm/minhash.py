@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealertally.llm.batches import as_lists, as_sets, reduce_rows, scramble, shingles
+from dealertally.llm.batches import as_lists, as_sets, reduce_rows, scramble, shingles, slices
 from dealertally.llm.bloom import might_be_among
 from dealertally.llm.corpus import document_key, pick_documents, whole_text, with_fields, workspace
 from dealertally.llm.setjoin import (
@@ -74,7 +74,6 @@ class Banding:
 
 
 def _sketches(texts: DataFrame, width: int, banding: Banding) -> DataFrame:
-    @F.arrow_udf(_SKETCH)
     def sketch(batch: pa.Array) -> pa.Array:
         rows, ids, values = as_sets(shingles(batch, width))
         hashes, sizes = scramble(values)[ids], np.bincount(rows, minlength=len(batch))
@@ -83,7 +82,11 @@ def _sketches(texts: DataFrame, width: int, banding: Banding) -> DataFrame:
         columns = [pa.array(sizes), set_digests(hashes, sizes), bitmap, halves]
         return pa.StructArray.from_arrays(columns, ["size", "digest", "bitmap", "halves"])
 
-    return with_fields(texts, sketch("text")).drop("text")
+    @F.arrow_udf(_SKETCH)
+    def sketches(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([sketch(batch[part]) for part in slices(batch)])
+
+    return with_fields(texts, sketches("text")).drop("text")
 
 
 def _shared_halves(sets: DataFrame, banding: Banding) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealertally.llm.batches import Tokens, as_lists, as_sets, exact_shingles, reduce_rows, scramble
+from dealertally.llm.batches import Tokens, as_lists, as_sets, exact_shingles, reduce_rows, scramble, small_batches
 from dealertally.operators.joins import lookup_join
 
 BITMAP_WORDS = 8
@@ -93,7 +93,7 @@ def verify(pairs: DataFrame, texts: DataFrame, width: int, threshold: Fraction)
     """Add ``similar`` to distinct pairs of ``node`` and ``other_node``, from all the words of their texts."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "text", "other_text"):
             count = batch.num_rows
             rows, ids, values = as_sets(exact_shingles(pa.concat_arrays([batch["text"], batch["other_text"]]), width))
             union = np.bincount(as_sets(Tokens(rows % count, ids, values)).rows, minlength=count)
