@@ -27,16 +27,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out lines that nearly repeat earlier ones, and update ``n_chars``.
 
-    A document that loses most of its text was a near copy, and goes rather than stay as a fragment. One that never
-    had any words stays. Repeated rows are cut alike.
+    A document that loses over four fifths of its text was a near copy, and goes rather than stay as a fragment.
+    One that never had any words stays. Repeated rows are cut alike.
     """
     others = F.struct("*").dropFields("text").alias("others")
     cleaned = dedup_lines(docs.select("doc_id", "text", F.octet_length("text").alias("bytes"), others), threshold=0.8)
     cut = F.size("removed_lines") > 0
     changed = {"text": F.col("text"), "n_chars": F.when(cut, F.length("text")).otherwise(F.col("others.n_chars"))}
     columns = [changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns]
-    mostly_left = F.col("text").rlike(WORD) & (2 * F.octet_length("text") >= F.col("bytes"))
-    return cleaned.where(~cut | mostly_left).select(*columns)
+    is_its_own = F.col("text").rlike(WORD) & (5 * F.octet_length("text") >= F.col("bytes"))
+    return cleaned.where(~cut | is_its_own).select(*columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
