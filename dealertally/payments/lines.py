@@ -90,5 +90,8 @@ PAYMENT_LINES_REPORT = Report(PAYMENT_LINES, payment_line_rows, _SOURCES, "line_
 
 
 def ap_payment_lines(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store deposits as accounts-payable lines with vendor, invoice total, ledger code and VAT."""
+    """Store deposits as accounts-payable lines with vendor, invoice total, ledger code and VAT.
+
+    The lines of a period that is paid stay as they were paid.
+    """
     return PAYMENT_LINES_REPORT.rebuild(Run.open(spark, source_dir, settings))
