@@ -24,7 +24,7 @@ def _place(key: Column, words: int) -> tuple[Column, Column]:
 
 
 def might_be_among(key: Column, keys: DataFrame, scratch: Scratch) -> Column:
-    """True wherever the hash ``key`` is in the only column of ``keys``, and for few others. Valid within ``scratch``."""
+    """True where the hash ``key`` is in the only column of ``keys``, and for few others, while ``scratch`` lasts."""
     own = F.col(keys.columns[0])
     words = min(max(keys.agg(F.approx_count_distinct(own)).first()[0], 1), MAX_WORDS)
     blank = keys.sparkSession.range(words, numPartitions=1).selectExpr("id AS word", "0L AS bits")

@@ -68,7 +68,9 @@ def test_an_example_that_is_not_of_its_form_is_not_restored(spark):
     assert tuples(restored, "restored") == [("abc",), *[(None,)] * 5]
 
 
-@pytest.mark.parametrize("sentinels", [("<P>", "<P>", "<S>"), ("<P>", "", "<S>"), ("##", "<M>", "<S>"), ("ab", "bc", "d")])
+@pytest.mark.parametrize(
+    "sentinels", [("<P>", "<P>", "<S>"), ("<P>", "", "<S>"), ("##", "<M>", "<S>"), ("ab", "bc", "d")]
+)
 def test_sentinels_that_could_be_mistaken_are_refused(sentinels):
     with pytest.raises(ValueError, match="overlap"):
         Infilling(sentinels=sentinels)

@@ -92,7 +92,8 @@ def test_whole_texts_get_the_language_and_posterior_of_summing_over_all_cuts(mod
     texts = ["ka", "De zu\nde", "ne не ei", "x", "Keit  to да."]
     for text, found in zip(texts, model.predict(pa.array(texts)).to_pylist(), strict=True):
         joint = np.exp(model.log_priors) * math.prod(likelihood(f" {word}".encode()) for word in text.lower().split())
-        assert found == {"lang_pred": model.languages[joint.argmax()], "score": pytest.approx(joint.max() / joint.sum())}
+        assert found["lang_pred"] == model.languages[joint.argmax()]
+        assert found["score"] == pytest.approx(joint.max() / joint.sum())
 
 
 def test_languages_that_tie_go_to_the_first_name(spark):

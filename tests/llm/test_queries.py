@@ -4,7 +4,6 @@ import duckdb
 import pytest
 
 from dealertally.definitions import definition_names, sql_definition
-from dealertally.llm import queries
 from dealertally.llm.__main__ import JOBS, main
 from tests.llm.rows import documents, tuples
 from tests.sql_check import assert_same_rows

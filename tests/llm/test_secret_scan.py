@@ -109,13 +109,14 @@ def naive_spans(text, places, seen):
                 plain, end = plain + stream.decompress(text[end].encode("latin-1", "replace")), end + 1
         except (zlib.error, lzma.LZMAError, OSError):
             end = len(text)
-        found |= naive_spans(plain.decode("latin-1"), [(places[match.start()][0], places[end - 1][1])] * len(plain), seen)
+        whole_stream = places[match.start()][0], places[end - 1][1]
+        found |= naive_spans(plain.decode("latin-1"), [whole_stream] * len(plain), seen)
     return found
 
 
 @given(
     st.recursive(
-        st.sampled_from(["token", "=", " ", " = ", " some plain words in between ", "madeup", KEY, HEX, "token=madeup"]),
+        st.sampled_from(["token", "=", " ", " = ", " a few words in between ", "madeup", KEY, HEX, "token=madeup"]),
         lambda parts: st.lists(parts, max_size=5).map("".join)
         | st.tuples(st.sampled_from(sorted(WRAPPERS)), parts).map(lambda pair: WRAPPERS[pair[0]](pair[1])),
         max_leaves=8,
