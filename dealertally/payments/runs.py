@@ -74,7 +74,8 @@ class RunLedger:
         """The period of each stored run, by its number."""
         stored = set(self._warehouse.built_partitions(self._table))
         runs = self.runs().dropna().select(self._number, "period").collect() if stored else ()
-        return {number: period for number, period in runs if number in stored and (periods is None or period in periods)}
+        wanted = (run for run in runs if periods is None or run.period in periods)
+        return {number: period for number, period in wanted if number in stored}
 
     def _numbered(self, waiting: DataFrame, runs: DataFrame) -> DataFrame:
         """Number the waiting periods, one row each, after the highest all-digit number in use."""

@@ -64,7 +64,7 @@ class Inbox:
         return arriving_files(self._spark, self._warehouse.path(LANDINGS), SCHEMAS["approval_emails"])
 
     def archive(self, landings: DataFrame) -> None:
-        """Move the files that still hold one of the ``landings`` to ``<archive>/<receipt>/``, which frees their names."""
+        """Move the files that still hold one of the ``landings`` to ``<archive>/<receipt>/``, freeing their names."""
         received = lookup_join(self._journal.read().drop("content"), landings, FILE_KEY, "left_semi")
         for page in self._pages():
             due = received.join(page, FILE_KEY, "left_semi").groupBy("receipt").agg(F.collect_set("source_file"))

@@ -14,8 +14,10 @@ from dealertally.streaming.live_table import Follower, follow
 
 
 class ApprovalIntake(Follower):
-    """Every approval e-mail exactly once. The ledger knows what it holds, so the stream has no state, a replayed
-    batch adds nothing, and batch runs may take in the same files beside it.
+    """Every approval e-mail exactly once.
+
+    The ledger knows what it holds, so the stream has no state, a replayed batch adds nothing, and batch runs may
+    take in the same files beside it.
     """
 
     name = "approval_inbox"
@@ -28,7 +30,8 @@ class ApprovalIntake(Follower):
         elif interval:
             # Nothing announces a landing, so a source that always has a row sets off each look at the folder.
             ticks = run.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
-            return follow(run, f"{self.name}_polls", ticks, lambda *_: ledger.take_in_files(landed_files(run)), interval)
+            progress = f"{self.name}_polls"
+            return follow(run, progress, ticks, lambda *_: ledger.take_in_files(landed_files(run)), interval)
         else:
             inbox = Inbox(run)
             inbox.receive()
