@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import math
+from collections import deque
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 
+# A stretch of more bytes is summed block by block.
+LONG_STRETCH = 2048
+
 
 class Pieces:
     """A byte-level vocabulary as a trie in flat arrays. Every single byte is a piece, so any text can be cut."""
@@ -35,11 +40,47 @@ class Pieces:
         return self._steps.get_indexer(nodes * 256 + next_bytes) + 1
 
 
+def _log_sum(terms: np.ndarray) -> np.ndarray:
+    """Add numbers along the first axis, given and returned as logarithms."""
+    top = np.maximum(terms.max(axis=0), np.finfo(terms.dtype).min)
+    with np.errstate(divide="ignore"):
+        return top + np.log(np.exp(terms - top).sum(axis=0))
+
+
+def _sums_by_blocks(arriving: np.ndarray, log_probabilities: np.ndarray) -> np.ndarray:
+    """The forward sums after each byte of one stretch, in a number of steps that is the root of its length.
+
+    ``arriving[k, i]`` is the piece of k + 1 bytes that ends with byte i, or -1. A block hands on a window of its
+    last few sums, which is linear in the window that it got. So all blocks first work out that map side by side,
+    the maps are chained, and the blocks then run again from their true windows.
+    """
+    reach, size = arriving.shape
+    steps, used = math.isqrt(size), np.flatnonzero(arriving.max(axis=1) >= 0)
+    pieces = np.pad(arriving[used], ((0, 0), (0, -size % steps)), constant_values=-1).reshape(len(used), -1, steps)
+    models = log_probabilities.reshape(len(log_probabilities), -1)
+
+    def advance(windows: np.ndarray) -> Iterator[np.ndarray]:
+        """The axes are: bytes back, block, starting window, model."""
+        for found in np.moveaxis(pieces, -1, 0):
+            weights = np.where(found[..., None] >= 0, models[found], -np.inf)
+            windows = np.concatenate([_log_sum(windows[used] + weights[:, :, None])[None], windows[:-1]])
+            yield windows
+
+    identity = np.where(np.eye(reach, dtype=bool), 0, -np.inf)[:, None, :, None]
+    identity = np.broadcast_to(identity, (reach, pieces.shape[1], reach, models.shape[1]))
+    entries = [identity[:, 0, 0]]
+    for block_map in deque(advance(identity), maxlen=1).pop().transpose(1, 2, 0, 3)[:-1]:
+        entries.append(_log_sum(block_map + entries[-1][:, None]))
+    sums = np.stack([windows[0, :, 0].copy() for windows in advance(np.stack(entries, axis=1)[:, :, None])], axis=1)
+    return sums.reshape(-1, *log_probabilities.shape[1:])[:size]
+
+
 class Lattice:
     """Every occurrence of a piece in some non-empty words, as an edge between two byte boundaries.
 
     Words fall apart into stretches that no piece leaves. The passes advance through all stretches side by
-    side, so their number of steps depends on the longest stretch and not on the number of words.
+    side, so their number of steps depends on the longest stretch and not on the number of words. Very long
+    stretches, such as a row of dashes, are left out of that and give the same sums block by block.
     """
 
     def __init__(self, pieces: Pieces, words: Sequence[bytes]):
@@ -55,9 +96,12 @@ class Lattice:
         self._first, self._last = starts + np.arange(len(starts)), ends + np.arange(len(starts))
         self._word_stretches = stretch[word_starts]
 
-        offset = np.arange(len(data)) - starts[stretch]
+        is_long = ends - starts > LONG_STRETCH
+        self._long = list(zip(self._first[is_long], self._last[is_long], strict=True))
+        # The edges of long stretches come after all others, in the order of the text.
+        offset = np.where(is_long[stretch], LONG_STRETCH, np.arange(len(data)) - starts[stretch])
         at, nodes = np.argsort(offset, kind="stable"), np.zeros(len(data), np.int64)
-        self._longest = int(offset.max()) + 1
+        self._longest = int((ends - starts)[~is_long].max(initial=0))
         self._by_length = []
         while len(at):
             length = len(self._by_length) + 1
@@ -77,12 +121,27 @@ class Lattice:
                 if group.start < group.stop:
                     yield sources[group], sources[group] + length, found[group]
 
+    def _arriving(self, first: int, last: int, backwards: bool = False) -> np.ndarray:
+        """By length, the piece that ends with each byte of a long stretch, read in either direction."""
+        rows = []
+        for length, (sources, found, bounds) in enumerate(self._by_length, start=1):
+            own = slice(*bounds[-1] + np.searchsorted(sources[bounds[-1] :], [first, last]))
+            rows.append((last - 1 - sources[own] if backwards else sources[own] + length - 1 - first, found[own]))
+        while not len(rows[-1][0]):
+            rows.pop()
+        arriving = np.full((len(rows), last - first), -1, np.int32)
+        for row, (ends, found) in zip(arriving, rows, strict=True):
+            row[ends] = found
+        return arriving
+
     def _forward(self, log_probabilities: np.ndarray) -> np.ndarray:
         sums = np.full((self._last[-1] + 1, *log_probabilities.shape[1:]), -np.inf)
         sums[self._first] = 0
         for sources, targets, found in self._edges(range(self._longest)):
             paths = sums.take(sources, axis=0) + log_probabilities.take(found, axis=0)
             sums[targets] = np.logaddexp(sums.take(targets, axis=0), paths)
+        for first, last in self._long:
+            sums[first + 1 : last + 1] = _sums_by_blocks(self._arriving(first, last), log_probabilities)
         return sums
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
@@ -95,9 +154,12 @@ class Lattice:
         weights = np.repeat(weights, np.diff(self._word_stretches, append=len(self._last)))
         after = np.full_like(before, -np.inf)
         after[self._last] = np.log(weights) - before[self._last]
-        counts = np.zeros(len(log_probabilities))
         for sources, targets, found in self._edges(range(self._longest)[::-1]):
-            paths = log_probabilities[found] + after[targets]
-            after[sources] = np.logaddexp(after[sources], paths)
-            np.add.at(counts, found, np.exp(before[sources] + paths))
+            after[sources] = np.logaddexp(after[sources], log_probabilities[found] + after[targets])
+        for first, last in self._long:
+            arriving = self._arriving(first, last, backwards=True)
+            after[first:last] = after[last] + _sums_by_blocks(arriving, log_probabilities)[::-1]
+        counts = np.zeros(len(log_probabilities))
+        for length, (sources, found, _) in enumerate(self._by_length, start=1):
+            np.add.at(counts, found, np.exp(before[sources] + log_probabilities[found] + after[sources + length]))
         return counts, float(weights @ before[self._last])

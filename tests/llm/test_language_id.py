@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from dealertally.llm import lattice
 from dealertally.llm.language_id import filter_languages, fit_languages, identify_languages
 from dealertally.llm.lattice import Lattice, Pieces
 from dealertally.llm.queries import predicted_languages, read_table
@@ -47,6 +48,27 @@ def test_expected_counts_weigh_each_segmentation_by_its_posterior(words):
     assert found == pytest.approx(likelihood)
 
 
+@given(st.lists(st.text("aaabcé", min_size=1, max_size=60).map(str.encode), min_size=1, max_size=4), st.integers(1, 9))
+def test_summing_block_by_block_changes_no_result(words, long_stretch):
+    plain, weights = Lattice(PIECES, words), np.arange(1, len(words) + 1)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(lattice, "LONG_STRETCH", long_stretch)
+        blocked = Lattice(PIECES, words)
+    np.testing.assert_allclose(blocked.log_likelihoods(MODELS), plain.log_likelihoods(MODELS))
+    np.testing.assert_allclose(*(np.append(*one.expected_counts(MODELS[:, 0], weights)) for one in (blocked, plain)))
+
+
+def test_a_long_unbroken_run_has_the_sum_of_its_recurrence():
+    size, model = 200_003, MODELS[:, 0]
+    weights, sums = {n: model[PIECES.spellings.index(b"a" * n)] for n in (1, 2, 4)}, [0.0]
+    for end in range(1, size + 1):
+        terms = (math.exp(sums[-n] + weight - sums[-1]) for n, weight in weights.items() if n <= end)
+        sums.append(sums[-1] + math.log(sum(terms)))
+    counts, likelihood = Lattice(PIECES, [b"a" * size]).expected_counts(model, np.ones(1))
+    assert likelihood == pytest.approx(sums[-1], rel=1e-9)
+    assert counts @ list(map(len, PIECES.spellings)) == pytest.approx(size)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(n, writer.text(40), lang) for lang, writer in WRITERS.items() for n in range(30)]
