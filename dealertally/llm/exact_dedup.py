@@ -1,8 +1,9 @@
 """Exact deduplication of arriving documents against a lasting index of everything seen before.
 
 The index is a Parquet table of SHA-256 digests, bucketed and sorted by digest. A batch is folded to one
-row per digest, a sort-merge anti-join leaves the digests that the index lacks, and those are appended.
-The index is never shuffled or rewritten, and a group of copies is counted where it is read.
+row per digest and merged with the index in one pass. A sort-merge anti-join with the entries that it met
+leaves the digests that the index lacks, and those are appended. The index is never shuffled or rewritten, nor
+sorted while it has one file per bucket, and a group of copies is counted where it is read.
 """
 
 from __future__ import annotations
@@ -14,10 +15,13 @@ from pyspark.sql import functions as F
 
 from dealertally.llm.corpus import document_key, lower_ascii, pick_documents, prepare, whole_text
 from dealertally.operators.joins import lookup_join
+from dealertally.session import set_where_unset
 from dealertally.sources.scratch import cut_lineage, own_table
 from dealertally.sources.storage import Storage
 
 _LAYOUT = "buckets-"
+# Lets Spark rely on the order of a bucket that has a single file.
+_USE_BUCKET_ORDER = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
 
 class DigestIndex:
@@ -31,6 +35,7 @@ class DigestIndex:
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
         prepare(spark)
+        set_where_unset(spark, _USE_BUCKET_ORDER)
         storage = Storage(spark, folder)
         stored = [name.removeprefix(_LAYOUT) for name in storage.names(folder) if name.startswith(_LAYOUT)]
         self.buckets = int(stored[0] if stored else buckets or spark.conf.get("spark.sql.shuffle.partitions"))
@@ -55,6 +60,10 @@ class DigestIndex:
         """The rows whose ``digest`` the index lacks."""
         return digests.join(self.entries().hint("merge"), "digest", "left_anti")
 
+    def seen(self, digests: DataFrame) -> DataFrame:
+        """The rows whose ``digest`` the index has, with its ``keep_id``."""
+        return digests.join(self.entries().hint("merge"), "digest")
+
     def add(self, docs: DataFrame) -> DataFrame:
         """Index a batch and return one decision for each of its rows, repeats included.
 
@@ -74,19 +83,21 @@ class DigestIndex:
     def compacted(self, folder: str, buckets: int | None = None) -> DigestIndex:
         """Copy the index to a new folder with one sorted file per bucket, where each batch had added one."""
         copy = DigestIndex(self._spark, folder, buckets or self.buckets)
-        copy._append_unseen(self.entries())
+        copy._append(copy.unseen(self.entries()))
         return copy
 
-    def _append_unseen(self, entries: DataFrame) -> None:
+    def _append(self, entries: DataFrame) -> None:
         """One task per bucket, so that a batch adds at most one sorted file to each."""
-        self.unseen(entries).repartition(self.buckets, "digest").write.insertInto(self._table)
+        entries.repartition(self.buckets, "digest").write.insertInto(self._table)
 
     def _decide(self, docs: DataFrame) -> DataFrame:
         digest = F.unhex(F.sha2(lower_ascii(whole_text()), 256))
         digests = cut_lineage(docs.select(document_key(), digest.alias("digest")))
         groups = digests.groupBy("digest").agg(F.max("doc.doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        # Stored, or the optimizer would move the anti-join in front of the folding while the index is small.
+        # Stored, or the optimizer would move the anti-join in front of the folding while little is seen.
         groups = cut_lineage(groups)
-        self._append_unseen(groups.drop("group_size"))
-        keepers = groups.drop("keep_id").join(self.entries().hint("merge"), "digest")
+        seen = cut_lineage(self.seen(groups.drop("keep_id")))
+        new = groups.join(seen.select("digest").hint("merge"), "digest", "left_anti")
+        self._append(new.drop("group_size"))
+        keepers = new.unionByName(seen)
         return lookup_join(digests, keepers, "digest").withColumn("kept", F.expr("doc.doc_id <=> keep_id"))

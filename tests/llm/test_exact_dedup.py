@@ -53,6 +53,22 @@ def test_the_index_is_merged_with_a_batch_without_being_shuffled(spark, tmp_path
     assert plan.count("Exchange") == 1
 
 
+def test_a_batch_reads_the_index_once_and_does_not_sort_single_files_again(spark, tmp_path, monkeypatch, capsys):
+    def entries():
+        reads.append(DigestIndex.entries(index))
+        return reads[-1]
+
+    index, reads = DigestIndex(spark, str(tmp_path), buckets=2), []
+    monkeypatch.setattr(index, "entries", entries)
+    index.add(documents(spark, [(n, f"text {n}") for n in range(20)]))
+    assert len(reads) == 1
+    found = index.seen(spark.range(15, 30).selectExpr("unhex(sha2(concat('text ', id), 256)) AS digest"))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+    assert tuples(found, "keep_id") == [(n,) for n in range(15, 20)]
+
+
 def test_a_compacted_index_has_one_file_per_bucket_and_outlasts_its_catalog_table(spark, tmp_path):
     before = spark.catalog.listTables()
     with Lifetime(spark):
