@@ -6,7 +6,8 @@
 4. Candidates are verified on their full sets, and the later line of a match goes.
 
 One earlier match is enough to remove a line, so a large group of similar lines is never expanded into its
-pairs: a line tries a few partners first, and more only while it has found none.
+pairs: a line tries a few partners first, and more only while it has found none. Words under which very many
+lines are still waiting after the first try are split into chains of words.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 from dealertally.llm.batches import Tokens, as_lists, as_sets, shingles, small_batches, word_hashes
 from dealertally.llm.bloom import might_be_among
 from dealertally.llm.corpus import broadcast, document_key, whole_text, with_facts, with_fields, workspace
-from dealertally.llm.screening import suspect_postings
+from dealertally.llm.crowds import LONGEST_CHAIN, split_crowds
+from dealertally.llm.screening import CROWDED, suspect_postings
 from dealertally.llm.setjoin import (
     BITMAP_WORDS,
     as_others,
@@ -72,26 +74,36 @@ def _word_counts(texts: DataFrame, counters: int) -> Broadcast:
     return broadcast(texts.sparkSession, np.frombuffer(b"".join(row.counts for row in totals), np.float32))
 
 
+def _rarest_first(lines: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The line and the hash of each line's distinct words, the rarest first, and how many every line has."""
+    rows, ids, hashes = shingles(lines, 1)
+    by_rarity = np.lexsort((hashes, counts[hashes % len(counts)]))
+    rows, ranks, hashes = as_sets(Tokens(rows, np.argsort(by_rarity)[ids], hashes[by_rarity]))
+    return rows, hashes[ranks], np.bincount(rows, minlength=len(lines))
+
+
+def _prefixes(hashes: np.ndarray, sizes: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    """So many words from the start of each line, as tokens."""
+    wanted = np.arange(len(hashes)) < np.repeat(np.cumsum(sizes) - sizes + lengths, sizes)
+    return as_lists(hashes[wanted].astype(np.int32), lengths)
+
+
 def _describe_lines(batch: pa.RecordBatch, counts: np.ndarray, threshold: Fraction) -> pa.RecordBatch:
     """A row for each line that has words, with the rarest of them as its prefix."""
     lists = pc.split_pattern(batch["text"], "\n")
     owners = pc.list_parent_indices(lists).to_numpy()
-    rows, ids, hashes = shingles(lists.flatten(), 1)
-    by_rarity = np.lexsort((hashes, counts[hashes % len(counts)]))
-    rows, ranks, hashes = as_sets(Tokens(rows, np.argsort(by_rarity)[ids], hashes[by_rarity]))
-    hashes, sizes = hashes[ranks], np.bincount(rows, minlength=len(owners))
+    rows, hashes, sizes = _rarest_first(lists.flatten(), counts)
 
     part, whole = threshold.numerator, threshold.denominator
     # A set so small that one more word takes it under the threshold matches only its copies.
     prefix_sizes = np.where(sizes * whole < (sizes + 1) * part, 0, sizes * (whole - part) // whole + 1)
-    in_prefix = np.arange(len(rows)) < np.repeat(np.cumsum(sizes) - sizes + prefix_sizes, sizes)
     columns = {
         "doc": batch["doc"].take(owners),
         "line_no": (np.arange(len(owners)) - lists.offsets.to_numpy()[owners]).astype(np.int32),
         "digest": set_digests(hashes, sizes),
         "size": sizes,
         "bitmap": bitmaps(rows, hashes, np.minimum(sizes // _TOKENS_PER_BITMAP_WORD + 1, BITMAP_WORDS)),
-        "prefix": as_lists(hashes[in_prefix].astype(np.int32), prefix_sizes),
+        "prefix": _prefixes(hashes, sizes, prefix_sizes),
     }
     return pa.record_batch(columns).filter(sizes > 0)
 
@@ -116,19 +128,51 @@ def _line_texts(texts: DataFrame, lines: DataFrame, scratch: Scratch) -> DataFra
     return found.select("node", "place", F.get("lines", "place.line_no").alias("text")).distinct()
 
 
-def _later_matches(postings: DataFrame, texts: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+def _long_prefixes(texts: DataFrame, counts: Broadcast, threshold: Fraction) -> DataFrame:
+    """Per ``node``, all of its ``rarest`` words that a chain can reach."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, whole = threshold.numerator, threshold.denominator
+        for batch in small_batches(batches, "text"):
+            _, hashes, sizes = _rarest_first(batch["text"], counts.value)
+            lengths = np.minimum(sizes * (whole - part) // whole + LONGEST_CHAIN, sizes)
+            yield pa.record_batch({"node": batch["node"], "rarest": _prefixes(hashes, sizes, lengths)})
+
+    return texts.select("node", "text").mapInArrow(describe, "node long, rarest array<int>")
+
+
+def _later_matches(
+    postings: DataFrame, texts: DataFrame, counts: Broadcast, threshold: Fraction, scratch: Scratch
+) -> DataFrame:
     """The nodes that match an earlier one. The passes together offer each node every posting of its words."""
-    counted = lookup_join(postings, postings.groupBy("token").count(), "token")
-    partners = counted.withColumn("turn", turn(F.col("count"), _FIRST_PARTNERS, _GROWTH)).drop("count")
-    partners = scratch.keep(lookup_join(partners, texts.select("node", "place"), "node"))
 
-    matched, undecided = partners.select("node").limit(0), partners
-    for number in range((partners.agg(F.max("turn")).first()[0] or 0) + 1):
-        if number:
+    def matches(askers: DataFrame, offered: DataFrame) -> DataFrame:
+        pairs = askers.join(as_others(offered), "token").where(may_match(threshold) & F.expr("other_place < place"))
+        return scratch.keep(verify(pairs, texts, 1, threshold).where("similar").select("node").distinct())
+
+    own_turn = turn(F.col("partners"), _FIRST_PARTNERS, _GROWTH)
+    counted = lookup_join(postings, postings.groupBy("token").agg(F.count("*").alias("partners")), "token")
+    partners = scratch.keep(lookup_join(counted.withColumn("turn", own_turn), texts.select("node", "place"), "node"))
+    matched = matches(partners, partners.where("turn = 0"))
+    # A word with few postings has offered them all.
+    undecided = partners.where(F.col("partners") > _FIRST_PARTNERS)
+    undecided = scratch.keep(lookup_join(undecided, matched, "node", "left_anti"))
+
+    crowds = undecided.groupBy("token").count().where(F.col("count") > CROWDED).select("token")
+    if not crowds.isEmpty():
+        crowds = scratch.keep(crowds)
+        crowded = lookup_join(partners, crowds, "token", "left_semi").drop("partners", "turn")
+        crowded = lookup_join(crowded, matched.withColumn("asks", F.lit(False)), "node").fillna({"asks": True})
+        members = lookup_join(texts, crowded.select("node").distinct(), "node", "left_semi")
+        chains = split_crowds(crowded, scratch.keep(_long_prefixes(members, counts, threshold)), threshold, scratch)
+        chains = scratch.keep(chains.withColumn("turn", F.greatest(own_turn, F.lit(1))))
+        partners = lookup_join(partners, crowds, "token", "left_anti").unionByName(chains.drop("asks"))
+        undecided = lookup_join(undecided, crowds, "token", "left_anti").unionByName(chains.where("asks").drop("asks"))
+
+    for number in range(1, (partners.agg(F.max("turn")).first()[0] or 0) + 1):
+        if number > 1:
             undecided = scratch.keep(lookup_join(undecided, matched, "node", "left_anti"))
-        pairs = undecided.join(as_others(partners.where(F.col("turn") == number)), "token")
-        pairs = verify(pairs.where(F.expr("other_place < place") & may_match(threshold)), texts, 1, threshold)
-        matched = matched.union(scratch.keep(pairs.where("similar").select("node").distinct()))
+        matched = matched.union(matches(undecided, partners.where(F.col("turn") == number)))
     return matched
 
 
@@ -164,10 +208,11 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, counters: int = 2**20)
     exact = exact_threshold(threshold)
     texts = docs.select(document_key(), whole_text().alias("text"))
     with workspace(docs.sparkSession) as scratch:
-        lines = scratch.keep(_first_lines(texts, _word_counts(texts, counters), exact))
+        counts = _word_counts(texts, counters)
+        lines = scratch.keep(_first_lines(texts, counts, exact))
         postings = scratch.keep(suspect_postings(lines, exact, scratch))
         suspects = lookup_join(lines, postings.select("node").distinct(), "node", "left_semi")
-        matched = _later_matches(postings, scratch.keep(_line_texts(texts, suspects, scratch)), exact, scratch)
+        matched = _later_matches(postings, scratch.keep(_line_texts(texts, suspects, scratch)), counts, exact, scratch)
         staying = lookup_join(lines, matched, "node", "left_anti")
         kept = cut_lineage(staying.groupBy("place.doc").agg(F.collect_list("place.line_no").alias("numbers")))
 

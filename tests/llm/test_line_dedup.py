@@ -1,8 +1,9 @@
+import random
 from fractions import Fraction
 
 import pytest
 
-from dealertally.llm import screening
+from dealertally.llm import crowds, line_dedup, screening
 from dealertally.llm.line_dedup import dedup_lines
 from tests.llm.rows import Writer, documents, in_order, tuples, words_of
 
@@ -50,6 +51,21 @@ def test_removed_lines_are_those_of_comparing_all_pairs(spark, monkeypatch, thre
     assert set(tuples(found, "doc", "_spare0", "`a.b`")) == {("theirs",) * 3}
 
 
+def test_lines_from_few_words_lose_no_match_when_their_words_are_split_into_chains(spark, monkeypatch):
+    for module in (screening, line_dedup):
+        monkeypatch.setattr(module, "CROWDED", 10)
+    for name, value in {"FEW_ASKERS": 2, "PAIRS_PER_TASK": 200, "POSTING_COST": 0}.items():
+        monkeypatch.setattr(crowds, name, value)
+    dice, vocabulary = random.Random(6), [f"w{number}" for number in range(24)]
+    template = " ".join(f"field{number}" for number in range(20))
+    lines = [" ".join(dice.sample(vocabulary, dice.randint(3, 16))) for _ in range(1_500)]
+    lines += [" ".join(dice.sample("abcdefghijkl", dice.randint(4, 6))) for _ in range(300)]
+    lines += [" ".join([template, *(f"v{n}.{k}" for k in range(dice.randint(3, 6)))]) for n in range(200)]
+    dice.shuffle(lines)
+    rows = list(enumerate([*lines[:1_500], template, *lines[1_500:]]))
+    assert tuples(dedup_lines(documents(spark, rows)), *RESULT) == brute_force(rows, 0.8)
+
+
 def test_a_large_group_of_similar_lines_is_not_paired_up(spark):
     """These lines would make 200 million pairs."""
     notice = " ".join(f"w{number}" for number in range(11))
