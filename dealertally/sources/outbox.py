@@ -88,5 +88,4 @@ class Outbox:
     def _finish(self, drafts: str, draft: str, header: str) -> None:
         folder = f"{drafts}/{draft}"
         parts = [f"{folder}/{name}" for name in sorted(self._storage.names(folder), key=_part_order)]
-        self._storage.concatenate(header.encode(), parts, f"{folder}/whole")
-        self._storage.move(f"{folder}/whole", f"{self.folder}/{unquote(draft.removeprefix('file_name='))}")
+        self._storage.concatenate(header.encode(), parts, f"{self.folder}/{unquote(draft.removeprefix('file_name='))}")

@@ -4,17 +4,23 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import closing, suppress
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import ExitStack, closing, suppress
 from functools import cache, partial, reduce
 from typing import Any, NamedTuple
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
 
+from dealertally.session import run_together
+
 # Names that are not markers such as ``_SUCCESS``.
 _VISIBLE = "[!_.]*"
 
+# Object stores take so many parts for one file, and all but the last must have at least 5 MiB.
+MAX_UPLOAD_PARTS = 10_000
+UPLOAD_PART_BYTES = 64 * 2**20
+
 
 @cache
 def _java(jvm: Any, name: str, package: str) -> Any:
@@ -28,6 +34,27 @@ class ListedFile(NamedTuple):
     size: int
 
 
+class ByteRange(NamedTuple):
+    path: str
+    start: int
+    size: int
+
+
+def upload_parts(sizes: Mapping[str, int]) -> list[list[ByteRange]]:
+    """Cut files of these sizes, read one after the other, into equal parts and a shorter last one."""
+    part_bytes = max(UPLOAD_PART_BYTES, -(-sum(sizes.values()) // MAX_UPLOAD_PARTS))
+    parts, room = [[]], part_bytes
+    for path, size in sizes.items():
+        start = 0
+        while start < size:
+            if not room:
+                parts.append([])
+                room = part_bytes
+            parts[-1].append(piece := ByteRange(path, start, min(room, size - start)))
+            start, room = start + piece.size, room - piece.size
+    return parts
+
+
 class Storage:
     """The file system that holds ``location``. No file's content enters Python, apart from small notes."""
 
@@ -125,23 +152,62 @@ class Storage:
         with closing(self._files.open(self._path(path))) as content:
             return json.loads(self._hadoop("io.IOUtils.readFullyToByteArray")(content))
 
-    def concatenate(self, head: bytes, parts: Sequence[str], target: str) -> None:
-        """Make a file of ``head`` and all ``parts``, which it may use up. All lie in one folder of drafts.
+    def concatenate(self, head: bytes, drafts: Sequence[str], target: str) -> None:
+        """Make a new file of ``head`` and all ``drafts``, which lie in one scratch folder and may be used up.
 
-        HDFS only relinks the parts' blocks, except in an encryption zone. Otherwise their bytes are streamed.
+        The file appears complete or not at all. HDFS only relinks the drafts' blocks, an object store gets a
+        multipart upload, and elsewhere the bytes are streamed.
         """
+        folder = drafts[0].rpartition("/")[0]
         if head:
-            with closing(self._files.create(self._path(f"{target}.head"))) as output:
+            with closing(self._files.create(self._path(f"{folder}/head"))) as output:
                 output.write(head)
-            parts = [f"{target}.head", *parts]
-        if self._files.hasPathCapability(self._path(target), "fs.capability.paths.concat"):
-            sources = self._spark.sparkContext._gateway.new_array(self._path, len(parts))
-            sources[:] = [self._path(part) for part in parts]
-            self.copy([], target)
-            with suppress(IllegalArgumentException):
-                self._files.concat(self._path(target), sources)
-                return
-        self.copy(parts, target)
+            drafts = [f"{folder}/head", *drafts]
+        self._files.mkdirs(self._path(target).getParent())
+        can = partial(self._files.hasPathCapability, self._path(target))
+        relinks = can("fs.capability.paths.concat")
+        if not relinks and can("fs.capability.multipart.uploader"):
+            self._upload(drafts, target)
+        else:
+            (self._relink if relinks else self.copy)(drafts, f"{folder}/whole")
+            self.move(f"{folder}/whole", target)
+
+    def _relink(self, drafts: Sequence[str], target: str) -> None:
+        sources = self._spark.sparkContext._gateway.new_array(self._path, len(drafts))
+        sources[:] = [self._path(draft) for draft in drafts]
+        self.copy([], target)
+        # HDFS refuses inside an encryption zone.
+        with suppress(IllegalArgumentException):
+            self._files.concat(self._path(target), sources)
+            return
+        self.copy(drafts, target)
+
+    def _upload(self, drafts: Sequence[str], target: str) -> None:
+        """Send parts side by side and commit them under the final name, since a rename would copy them again."""
+        path, java = self._files.makeQualified(self._path(target)), partial(_java, self._spark._jvm)
+        parts = upload_parts({draft: self._files.getFileStatus(self._path(draft)).getLen() for draft in drafts})
+
+        def send(number: int, ranges: Sequence[ByteRange]) -> tuple[int, Any]:
+            with ExitStack() as opened:
+                streams = java("Vector", "java.util")()
+                for piece in ranges:
+                    content = opened.enter_context(closing(self._files.open(self._path(piece.path))))
+                    content.seek(piece.start)
+                    streams.add(java("BoundedInputStream", "org.apache.commons.io.input")(content, piece.size))
+                joined, size = java("SequenceInputStream", "java.io")(streams.elements()), sum(r.size for r in ranges)
+                return number, uploader.putPart(upload, number, number == len(parts), path, joined, size).get()
+
+        with closing(self._files.createMultipartUploader(path.getParent()).build()) as uploader:
+            upload = uploader.startUpload(path).get()
+            try:
+                sends = [partial(send, number, ranges) for number, ranges in enumerate(parts, start=1)]
+                handles = dict(run_together(self._spark, sends, with_jobs=False))
+                if self.exists(target):
+                    raise OSError(f"{target} exists already")
+                uploader.complete(upload, path, handles).get()
+            except Exception:
+                uploader.abort(upload, path).get()
+                raise
 
     def copy(self, sources: Sequence[str], target: str) -> None:
         """Stream the bytes of the sources, one after the other, into one file."""
