@@ -73,10 +73,10 @@ def may_match(threshold: Fraction) -> Column:
     flips = [F.get("bitmap", word).bitwiseXOR(F.get("other_bitmap", word)) for word in range(BITMAP_WORDS)]
     flips = [F.coalesce(word, F.lit(0)) for word in flips]
     unshared = sum(F.bit_count(word) for word in [reduce(lambda one, other: one.bitwiseXOR(other), flips), *flips[1:]])
-    by_length, by_position, by_bitmap = (
-        overlap_suffices(bound, both, threshold) for bound in (2 * F.least(size, other_size), 2 * tail, both - unshared)
-    )
-    return by_length & by_position & by_bitmap
+    # The first word alone is a weaker bound than the whole bitmap, but it settles most pairs for far less.
+    bounds = 2 * F.least(size, other_size), 2 * tail, both - F.bit_count(flips[0]), both - unshared
+    by_length, by_position, by_first_word, by_bitmap = (overlap_suffices(bound, both, threshold) for bound in bounds)
+    return by_length & by_position & by_first_word & by_bitmap
 
 
 def turn(crowd: Column, first: int, growth: int) -> Column:
