@@ -60,6 +60,7 @@ from dealertally.plans.midmonthly_close import midmonthly_close_run
 from dealertally.plans.monthly_close import monthly_close_run
 from dealertally.plans.payment_run import approved_payment_run, inbox_payment_run
 from dealertally.plans.refresh import refresh_reports
+from dealertally.plans.supplementary_run import supplementary_payment_run
 from dealertally.reports.commission import commission_summary_payg, commission_summary_paym, volume_bonus_rows
 from dealertally.reports.details import dealer_details
 from dealertally.reports.economics import contract_economics
@@ -82,6 +83,7 @@ JOBS = {
         approved_finance_run,
         invoice_issue_run,
         invoice_close_run,
+        supplementary_payment_run,
         file_numbers,
         load_sources,
         latest_participants,

@@ -31,7 +31,7 @@ PAYMENT_LINES = Table(
 _VENDOR_INVOICE = ["period", "partner_code", "charges_vat"]
 
 
-def _vendors(run: Run) -> DataFrame:
+def vendor_records(run: Run) -> DataFrame:
     """A partner's newest version with a VAT location and its newest without: each is paid."""
     versions = run.exports["participants"].withColumn("charges_vat", F.col("vat_location").isNotNull())
     return latest_version(versions, ["partner_id", "charges_vat"], NEWEST_PARTICIPANT).select(
@@ -59,7 +59,7 @@ def payable_deposits(run: Run) -> DataFrame:
     return (
         once_across_feeds(run.in_scope(exports["deposits"]).where(F.col("period").isNotNull()))
         .withColumnRenamed("deposit_amount", "line_amount")
-        .transform(lookup_join, _vendors(run), "partner_code", "inner")
+        .transform(lookup_join, vendor_records(run), "partner_code", "inner")
         .transform(lookup_join, ledger_codes, "earning_groups")
         .where("is_coded OR NOT charges_vat")
         .transform(lookup_join, vat_rates, ["vat_location", "ledger_vat_code"])

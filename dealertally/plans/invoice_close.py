@@ -7,29 +7,30 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealertally.functions.money import PAYABLE, or_zero, total
+from dealertally.functions.money import PAYABLE, or_zero, to_pence, total
 from dealertally.invoicing.lines import INVOICE_LINES, draft_lines, rebuild_lines
 from dealertally.invoicing.manifest import issue_invoices
 from dealertally.invoicing.totals import INVOICE_KEY, total_rows
 from dealertally.payments.paid import paid_periods, payment_ledger
+from dealertally.payments.supplements import ACCOUNT_KEY, Supplements
 from dealertally.run import Run
 from dealertally.session import run_together
 from dealertally.settings import DEFAULTS, Settings
 
-_ACCOUNT_KEY = ["period", "account_no"]
-
 
 def billing_status(run: Run, lines: DataFrame) -> DataFrame:
-    """Each invoice of ``lines`` with what was paid on it, and what today's deposits would add to its net amount."""
+    """Each invoice of ``lines`` with what was paid on it, and what is due beyond it and its supplements."""
     paid = payment_ledger(run.warehouse).read(run.settings.periods)
     paid = paid.groupBy(*INVOICE_KEY).agg(total("line_amount").alias("paid_amount"))
-    due = total_rows(draft_lines(run)).selectExpr(*_ACCOUNT_KEY, "net_total AS due")
+    drafts = draft_lines(run).dropna(subset="account_no").select(*ACCOUNT_KEY, "value")
+    settled = Supplements(run).lines().selectExpr(*ACCOUNT_KEY, "-value")
+    due = drafts.union(settled).groupBy(*ACCOUNT_KEY).agg(to_pence(F.sum("value")).alias("due"))
     return (
         total_rows(lines, "invoice_date", "partner_name")
         .join(paid, INVOICE_KEY, "left")
-        .join(due, _ACCOUNT_KEY, "full")
+        .join(due, ACCOUNT_KEY, "full")
         .select(
-            *_ACCOUNT_KEY,
+            *ACCOUNT_KEY,
             F.col("period").isin(paid_periods(run.warehouse)).alias("period_paid"),
             "invoice_no", "invoice_date", "partner_name", "line_count", "net_total", "vat_total", "gross_total",
             "paid_amount",
@@ -41,8 +42,8 @@ def billing_status(run: Run, lines: DataFrame) -> DataFrame:
 def invoice_close_run(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rebuild the unpaid invoices, issue all invoices, and give what is paid and what is unbilled on each.
 
-    A paid period is issued exactly as it was paid, so whatever has changed in it since shows as unbilled. Run
-    again under the same run time, the job finishes its issues under the same numbers.
+    A paid period is issued exactly as it was paid, so whatever has changed in it since shows as unbilled until a
+    supplement bills it. Run again under the same run time, the job finishes its issues under the same numbers.
     """
     run = Run.open(spark, source_dir, settings)
     lines = reduce(DataFrame.union, run_together(spark, [partial(rebuild_lines, run, kind) for kind in INVOICE_LINES]))
