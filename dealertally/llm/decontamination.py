@@ -6,7 +6,8 @@ prefix: the shingles that are rarest in the corpus. Where one occurs, length and
 whether the window fits there, and the words at that place are compared with the window's.
 
 Common phrases therefore produce next to no candidates. A Bloom filter of bounded size sifts the corpus where it is
-read, so only candidates are shuffled, however large the benchmark is.
+read, and a window whose prefix the corpus lacks goes where it is cut. So only candidates are shuffled with their
+words, however large the benchmark is.
 """
 
 from __future__ import annotations
@@ -50,26 +51,33 @@ def _occurrences(docs: DataFrame, wanted: DataFrame, widths: list[int], window:
     return rows.withColumns({"n_words": F.size("words"), "context_start": start, "context": context}).drop("words")
 
 
-def _prefixes(docs: DataFrame, shingles: DataFrame, widths: list[int], window: int, scratch: Scratch) -> DataFrame:
-    """The rarest shingles of each window: one more than its ``changes`` can destroy."""
+def _prefixes(
+    docs: DataFrame, items: DataFrame, widths: list[int], window: int, changes: int, scratch: Scratch
+) -> DataFrame:
+    """Of each window's rarest shingles, one more than its ``changes`` can destroy, those that the corpus has.
+
+    The counts are gathered per item and its windows are cut only then, so one that cannot occur is never shuffled.
+    """
+    width = max(widths)
+    placed = items.withColumn("position", _starts(width))
+    shingles = scratch.keep(placed.select("item", "position", _shingle("position", width).alias("shingle")))
     counts = _occurrences(docs, shingles, widths, window, scratch).groupBy("shingle").count()
-    rank = F.row_number().over(Window.partitionBy("words").orderBy(F.asc_nulls_first("count"), "shingle", "offset"))
-    ranked = lookup_join(shingles, counts, "shingle").withColumn("rank", rank)
-    return ranked.where("rank <= changes * width + 1").select("shingle", "offset", "words", "changes")
+    in_order = F.expr("sort_array(collect_list(struct(position, struct(count, shingle, position) AS rarity))).rarity")
+    rarities = lookup_join(shingles, counts, "shingle").groupBy("item").agg(in_order.alias("rarities"))
+    rarest_first = F.sort_array(F.slice("rarities", F.col("start") + 1, window - width + 1))
+    return (
+        items.join(rarities.hint("merge"), "item")
+        .withColumn("changes", F.when(F.size("words") >= window, changes).otherwise(0))
+        .withColumn("start", _starts(window))
+        .select("*", F.inline(F.slice(rarest_first, 1, F.col("changes") * width + 1)))
+        .where("count IS NOT NULL")
+        .withColumns({"offset": F.expr("position - start"), "words": F.slice("words", F.col("start") + 1, window)})
+        .select("item_id", "shingle", "offset", "words", "changes")
+    )
 
 
-def _matches(docs: DataFrame, windows: DataFrame, window: int, width: int, changes: int, scratch: Scratch) -> DataFrame:
+def _matches(docs: DataFrame, prefixes: DataFrame, widths: list[int], window: int, scratch: Scratch) -> DataFrame:
     """Every ``doc`` and ``start`` at which the ``words`` of a window occur."""
-    shingles = scratch.keep(
-        windows.select("words").distinct().withColumn("offset", _starts(width)).withColumns({
-            "shingle": _shingle("offset", width),
-            "width": F.least(F.size("words"), F.lit(width)),
-            "changes": F.when(F.size("words") == window, changes).otherwise(0),
-        })
-    )
-    widths = sorted(shingles.agg(F.collect_set("width")).first()[0]) or [width]
-    prefixes = scratch.keep(_prefixes(docs, shingles, widths, window, scratch))
-
     start, length = F.col("position") - F.col("offset"), F.size("words")
     fits = (length <= F.col("n_words")) & start.between(0, F.col("n_words") - length)
     there = F.when(fits, F.slice("context", start - F.col("context_start") + 1, length))
@@ -99,10 +107,12 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int, width: int, change
     if width < 1 or changed_words < 0 or (changed_words + 1) * width > window:
         raise ValueError("a window must hold one more shingle, side by side, than it may have changed words")
     items = benchmark.select(F.col("item_id").cast("string"), _words()).where("size(words) > 0")
-    starts = items.withColumn("start", _starts(window))
     with workspace(docs.sparkSession) as scratch:
-        windows = scratch.keep(starts.selectExpr("item_id", f"slice(words, start + 1, {window}) AS words").distinct())
-        matches = scratch.keep(_matches(docs, windows, window, width, changed_words, scratch))
+        items = scratch.keep(items.distinct().withColumn("item", F.monotonically_increasing_id()))
+        widths = sorted(items.agg(F.collect_set(F.least(F.size("words"), F.lit(width)))).first()[0]) or [width]
+        prefixes = scratch.keep(_prefixes(docs, items, widths, window, changed_words, scratch))
+        matches = scratch.keep(_matches(docs, prefixes.drop("item_id").distinct(), widths, window, scratch))
+        windows = prefixes.select("item_id", "words").distinct()
         found = lookup_join(matches.select("doc", "words").distinct(), windows, "words", "inner")
         item_ids = found.groupBy("doc").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
         return cut_lineage(_merged_spans(matches).join(item_ids, "doc"))

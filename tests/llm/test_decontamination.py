@@ -60,6 +60,13 @@ def test_hits_are_those_of_sliding_every_window_over_every_text(spark, monkeypat
     assert tuples(found, "*") == brute_force(rows, items, changed_words)
 
 
+def test_a_very_long_item_is_found_by_its_last_window_and_not_by_a_part_of_one(spark):
+    words = [f"w{number}" for number in range(50_000)]
+    docs = documents(spark, [(1, " ".join(words[-10:])), (2, " ".join(words[500:509]))])
+    found = find_contamination(docs, table(spark, ITEMS, [(7, " ".join(words))]))
+    assert tuples(found, "doc_id", "n_hit", "item_ids") == [(1, 10, ["7"]), (2, 0, [])]
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     docs = documents(spark, [(1, "It is A leak."), (1, "it is clean"), (None, "a leak"), (2, None), (2, None)])
     kept = drop_contaminated(docs, table(spark, ITEMS, [(1, "a leak")]))
