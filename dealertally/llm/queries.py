@@ -1,4 +1,7 @@
-"""Each operator with its production parameters, as a job over the Parquet tables in one folder."""
+"""Each operator with its production parameters, as a job over the Parquet tables in one folder.
+
+An operator that needs a further library is imported by its own job, so that the others work without it.
+"""
 
 from __future__ import annotations
 
@@ -14,11 +17,8 @@ from dealertally.llm.language_id import fit_languages, identify_languages
 from dealertally.llm.line_dedup import dedup_lines
 from dealertally.llm.minhash import near_duplicate_groups
 from dealertally.llm.mixing import Level, mix_sources
-from dealertally.llm.secret_scan import RULES, scan_secrets
-from dealertally.llm.token_counts import length_histogram
 from dealertally.llm.transcripts import format_chats
 from dealertally.llm.url_filter import Rule, filter_urls
-from dealertally.llm.warc import Archiving, read_archives, resolve_revisits, write_archives
 from dealertally.operators.joins import lookup_join
 from dealertally.sources.scratch import cut_lineage, new_folder
 
@@ -63,6 +63,7 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: counts and a digest of the secrets in plain sight, and the spans of all, encoded ones too."""
+    from dealertally.llm.secret_scan import RULES, scan_secrets
 
     def listed(secrets: Column) -> Column:
         return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
@@ -94,6 +95,8 @@ def benchmark_hits(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def token_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per encoded length: its documents, its quantile, and the tokens left with it as the context limit."""
+    from dealertally.llm.token_counts import length_histogram
+
     return length_histogram(read_table(spark, source_dir, "documents"))
 
 
@@ -162,6 +165,8 @@ def source_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, source_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Write all pages as WARC archives, by default to a new folder, and say what reading those back gives for each."""
+    from dealertally.llm.warc import Archiving, read_archives, resolve_revisits, write_archives
+
     folder = archive_dir or new_folder(spark)
     write_archives(read_table(spark, source_dir, "pages"), folder, Archiving(min_revisit_bytes=1000))
     measures = "bigint(length(payload)) AS payload_bytes", "sha1(payload) AS payload_digest"

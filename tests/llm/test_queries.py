@@ -1,5 +1,9 @@
 """The jobs against DuckDB where SQL can state their results, and the command line."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import duckdb
 import pytest
 
@@ -19,6 +23,17 @@ def test_job_gives_the_rows_of_its_definition(spark, data_dir, job):
     assert_same_rows(job(spark, str(folder)).toArrow(), expected)
 
 
+def test_a_missing_library_fails_only_the_job_that_needs_it():
+    script = """import sys
+sys.modules.update(regex=None, xxhash=None, zstandard=None)
+import corpus_pipeline
+from dealertally.llm.queries import archived_pages
+print("imported")
+archived_pages(None, "")"""
+    ran = subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[2], capture_output=True, text=True)
+    assert ran.stdout == "imported\n" and "zstandard" in ran.stderr.splitlines()[-1]
+
+
 def test_the_command_line_deduplicates_deliveries_against_one_index(spark, tmp_path):
     for doc_id in (1, 2):
         folder = f"{tmp_path}/{doc_id}"
