@@ -157,10 +157,17 @@ def test_odd_rows_are_scanned_and_redacted(spark):
     assert scan_secrets(documents(spark, [])).isEmpty()
 
 
+def test_the_job_spans_an_assignment_from_its_name_on(spark, tmp_path):
+    documents(spark, [(1, f'😀 API_key": "{KEY}" token=short')]).write.parquet(f"{tmp_path}/documents.parquet")
+    plain = "assign:2:33,access:13:33"
+    digest = hashlib.sha256(plain.encode()).hexdigest()
+    assert tuples(secret_spans(spark, str(tmp_path)), "*") == [(1, 1, 1, 0, digest, plain)]
+
+
 def test_the_job_counts_plain_secrets_and_lists_all(spark, tmp_path):
     documents(spark, [(1, f"token={HEX} secret%3Amadeup"), (2, None)]).write.parquet(f"{tmp_path}/documents.parquet")
-    plain = "assign:6:38,hex:6:38"
+    plain = "assign:0:38,hex:6:38"
     assert tuples(secret_spans(spark, str(tmp_path)), "*") == [
-        (1, 1, 0, 1, hashlib.sha256(plain.encode()).hexdigest(), f"{plain},assign:48:54"),
+        (1, 1, 0, 1, hashlib.sha256(plain.encode()).hexdigest(), f"{plain},assign:39:54"),
         (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
     ]
