@@ -1,6 +1,8 @@
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,6 +81,27 @@ def test_the_audit_equals_brute_force(spark, monkeypatch, sources, terms):
     assert [(row[3], row[5]) for row in found if row[:3] == ("", "one", "term")] == [("a", 1), ("b", 2), ("é", 3)]
 
 
+def test_a_batch_of_short_frequent_words_is_tallied_in_little_memory():
+    batch = pa.record_batch({"text": ["a b " * 500] * 4_000, "lang": ["aa"] * 4_000, "source": ["s"] * 4_000})
+    tracemalloc.start()
+    try:
+        tallies = list(iceberg._tally(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    entries = pa.concat_tables(iceberg._unpacked(tallies)).to_pylist()
+    assert sum(entry["counts"][0] for entry in entries) == 4_000_000
+    assert sum(entry["docs"][0] for entry in entries) == 8_000
+    assert peak < 64 * 2**20
+
+
+def test_sums_that_are_passed_on_in_pieces_give_the_same_audit(spark, monkeypatch):
+    monkeypatch.setattr(iceberg, "_ROWS_PER_SUM", 1)
+    monkeypatch.setattr(iceberg, "_TALLY_BYTES", 4_096)
+    found = tuples(audit_sources(table(spark, COLUMNS, corpus()).coalesce(1), min_docs=3, top_terms=4), "*")
+    assert found == in_order(brute_force(corpus(), 3, 4))
+
+
 def test_shares_are_exact_for_counts_of_a_huge_corpus(spark):
     count, total, terms = 3 * 10**13 + 1, 9 * 10**13 + 7, 10**8
     sizes = table(spark, "count long, total long, n_terms long", [(count, total, terms)])
