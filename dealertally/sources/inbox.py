@@ -8,7 +8,7 @@ A file therefore counts whatever its age or name, and a name that is used again
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import batched
 
 import pyarrow as pa
@@ -19,7 +19,9 @@ from dealertally.operators.joins import lookup_join
 from dealertally.run import Run
 from dealertally.sources.exports import arriving_files
 from dealertally.sources.ledger import Journal
+from dealertally.sources.mounted import move_files, read_files
 from dealertally.sources.schemas import SCHEMAS
+from dealertally.sources.scratch import Scratch
 from dealertally.sources.storage import Storage
 from dealertally.sources.warehouse import Table
 
@@ -27,11 +29,13 @@ FILE_KEY = ["source_file", "landed_ts"]
 LANDINGS = Table("inbox/landings", f"{SCHEMAS['approval_emails']}, receipt bigint", "receipt")
 
 # The most names that the driver holds at a time.
-PAGE_FILES = 10_000
+PAGE_FILES = 100_000
 
 _LISTED = pa.struct({"source_file": pa.string(), "landed_ts": pa.timestamp("ms", "UTC"), "size": pa.int64()})
 # Names that Spark's readers would skip, take for a pattern or fail to parse.
 _AWKWARD_NAME = re.compile(r"^[_.]|[][{}*?\\:]")
+# Files that Spark's readers unpack.
+_PACKED_NAME = re.compile(r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\Z", re.IGNORECASE)
 _LINKS_PER_MOUNT = 200
 _MOUNT_OPTIONS = {"fs.viewfs.impl.disable.cache": "true", "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem"}
 
@@ -49,10 +53,16 @@ class Inbox:
 
     def receive(self) -> None:
         """Add the landings that the journal lacks. Only their files are opened, and only by the executors."""
-        for page in self._pages():
-            if new := self._journal.unknown(page).select("source_file", "size").collect():
-                empty = page.where("size = 0").select(*FILE_KEY, F.lit(None).cast("string").alias("content"))
-                self._journal.add_unknown(self._with_files(empty, [name for name, size in new if size]))
+        with Scratch(self._spark) as scratch:
+            new = scratch.keep(self._journal.unknown(self._listing(scratch)))
+            if new.isEmpty():
+                return
+            empty = new.where("size = 0").select(*FILE_KEY, F.lit(None).cast("string").alias("content"))
+            filled = (name for (name,) in new.where("size > 0").select("source_file").toLocalIterator())
+            scratch.make_folder(opened := f"{scratch.folder}/opened")
+            for names in batched(filled, PAGE_FILES):
+                self._with_files(empty.limit(0), names).write.parquet(opened, mode="append")
+            self._journal.add_unknown(empty.union(self._spark.read.schema(empty.schema).parquet(opened)))
 
     def landings(self) -> DataFrame:
         """Every landing received so far. An empty file has a null ``content``."""
@@ -66,26 +76,37 @@ class Inbox:
     def archive(self, landings: DataFrame) -> None:
         """Move the files that still hold one of the ``landings`` to ``<archive>/<receipt>/``, freeing their names."""
         received = lookup_join(self._journal.read().drop("content"), landings, FILE_KEY, "left_semi")
-        for page in self._pages():
-            due = received.join(page, FILE_KEY, "left_semi").groupBy("receipt").agg(F.collect_set("source_file"))
-            for receipt, names in due.collect():
+        with Scratch(self._spark) as scratch:
+            due = received.join(self._listing(scratch), FILE_KEY, "left_semi").select("receipt", "source_file")
+            due = due.distinct()
+            if folder := self._storage.mounted(self._folder):
+                move_files(folder, self._storage.mounted(self._archive), due)
+                return
+            for (receipt,) in due.select("receipt").distinct().collect():
                 self._storage.make_folder(f"{self._archive}/{receipt}")
-                for name in names:
-                    self._storage.move(f"{self._folder}/{name}", f"{self._archive}/{receipt}/{name}")
+            for receipt, name in due.toLocalIterator():
+                self._storage.move(f"{self._folder}/{name}", f"{self._archive}/{receipt}/{name}")
 
-    def _pages(self) -> Iterator[DataFrame]:
-        """The listing. A file that Hadoop is still copying has not landed yet."""
+    def _listing(self, scratch: Scratch) -> DataFrame:
+        """The listing, stored page by page. A file that Hadoop is still copying has not landed yet."""
         landed = (file for file in self._storage.files(self._folder) if not file.name.endswith("._COPYING_"))
+        scratch.make_folder(pages := f"{scratch.folder}/listing")
         for page in batched(landed, PAGE_FILES):
-            yield self._spark.createDataFrame(pa.Table.from_struct_array(pa.array(page, _LISTED)))
+            rows = self._spark.createDataFrame(pa.Table.from_struct_array(pa.array(page, _LISTED)))
+            rows.write.parquet(pages, mode="append")
+        return self._spark.read.schema("source_file string, landed_ts timestamp, size bigint").parquet(pages)
 
     def _with_files(self, landings: DataFrame, names: Sequence[str]) -> DataFrame:
-        """Add the named files. Awkward ones are read through a Hadoop mount table, under their names in hex."""
+        """Add the named files. Spark's reader gets awkward ones through a mount table, under their names in hex."""
 
         def read(paths: list[str], name: Column, **options: str) -> DataFrame:
             texts = self._spark.read.options(**options).text(paths, wholetext=True)
             return texts.select(name, "_metadata.file_modification_time", "value")
 
+        if folder := self._storage.mounted(self._folder):
+            unpacked = pa.array([name for name in names if not _PACKED_NAME.search(name)], pa.string())
+            landings = landings.union(read_files(folder, self._spark.createDataFrame(pa.table({"name": unpacked}))))
+            names = list(filter(_PACKED_NAME.search, names))
         last_part = F.substring_index("_metadata.file_path", "/", -1)
         if plain := [f"{self._folder}/{name}" for name in names if not _AWKWARD_NAME.search(name)]:
             landings = landings.union(read(plain, F.url_decode(F.replace(last_part, F.lit("+"), F.lit("%2B")))))

@@ -1,5 +1,6 @@
 """The inbox folder, from landing to archive. All e-mails are made up for the tests."""
 
+import gzip
 import os
 import time
 
@@ -12,6 +13,7 @@ from dealertally.payments.paid import PAYMENT_LEDGER
 from dealertally.plans.payment_run import inbox_payment_run
 from dealertally.sources import inbox as inbox_module
 from dealertally.sources.inbox import Inbox, landed_files
+from dealertally.sources.storage import Storage
 from dealertally.streaming.approvals import APPROVAL_INBOX
 from tests.tables import APRIL, MARCH, SUBJECT, WEEK, mail_json, utc, values
 
@@ -139,3 +141,33 @@ def test_the_cycle_pays_each_period_once_through_stops_and_frees_the_names(
     assert len(list((tmp_path / "done").glob("*/*"))) == 4
     assert len(list((tmp_path / "warehouse").glob("outbox/*/AP_*.dat"))) == warehouse.read(PAYMENT_LEDGER).count() == 3
     assert run_job(approval_subjects, inbox=str(inbox)).count() == 6
+
+
+def test_the_calls_to_the_jvm_do_not_grow_with_the_files(spark, run, land, inbox, monkeypatch):
+    def send_command(*arguments, original=spark.sparkContext._gateway._gateway_client.send_command, **options):
+        calls.append(1)
+        return original(*arguments, **options)
+
+    calls, files = [], 5_000
+    for number in range(files):
+        land(f"{number}.json", "2026-05-01", content=str(number))
+    with monkeypatch.context() as patch:
+        patch.setattr(spark.sparkContext._gateway._gateway_client, "send_command", send_command)
+        Inbox(run).archive(received := landed_files(run))
+    assert len(calls) < 2 * files
+    assert received.where("source_file = concat(content, '.json')").count() == files
+    assert [file.name for file in inbox.iterdir()] == ["archive"] and len(list(inbox.glob("archive/1/*"))) == files
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_a_mounted_inbox_gives_what_hadoop_gives(run, land, inbox, monkeypatch, mounted):
+    if not mounted:
+        monkeypatch.setattr(Storage, "mounted", lambda self, path: None)
+    contents = {name: name.encode() for name in ODD_NAMES} | {"bytes": b"\xff\r\n", "mail.gz": b"packed", "empty": b""}
+    for name, content in contents.items():
+        (inbox / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    received = landed_files(run)
+    found = dict(received.selectExpr("source_file", "binary(content)").collect())
+    assert found == {name: content or None for name, content in contents.items()}
+    Inbox(run).archive(received)
+    assert sorted(file.name for file in inbox.glob("archive/1/*")) == sorted(contents)
