@@ -98,3 +98,11 @@ def test_a_copy_counts_only_once_it_is_whole_and_published(spark, warehouse, sto
     earlier_reader = table.current()
     table.publish()
     assert values(earlier_reader, "name") == ["old"] and values(table.current(), "name") == ["new"]
+
+
+def test_by_default_no_task_is_tied_to_a_bucket_of_all_periods(spark, tables, direct, settings, plan_of):
+    load_exports(Run.open(spark, tables.write(), settings))
+    with Lifetime(spark):
+        summary = summary_rows(Run.open(spark, "nowhere", Settings(warehouse=settings.warehouse, from_last_load=True)))
+        assert "Bucketed: true" not in plan_of(summary)
+        assert values(summary) == values(summary_rows(direct))
