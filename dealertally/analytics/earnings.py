@@ -46,8 +46,9 @@ def _kept_if(letter: str, column: str) -> Column:
 def commission_rollup(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Earnings, clawbacks and transactions for every subset of period (P), line of business (L) and dealer (D).
 
-    A cube with a distinct count would shuffle every transaction eight times. A transaction lies in one
-    period, so only four subsets are counted from the details, and the other four add up their periods.
+    A cube with a distinct count would hold every transaction eight times. Instead, one row of a transaction is
+    marked to count for each subset of L and D. A transaction lies in one period, so the marks add up like the
+    amounts, and only the sums of the finest grain are repeated for the eight subsets.
     """
     amounts = [total(name).alias(name) for name in ("earned", "clawed_back")]
     transactions = aggregate_details(
@@ -55,17 +56,32 @@ def commission_rollup(spark: SparkSession, source_dir: str, settings: Settings =
         [*TRANSACTION_KEY, "lob", "partner_code"],
         sums=earned_and_clawed_back("credit_amount"),
     )
-    per_period = (
-        transactions.withColumn("grain", F.explode(F.lit(["", "L", "D", "LD"])))
-        .groupBy(*TRANSACTION_KEY, "grain", _kept_if("L", "lob"), _kept_if("D", "partner_code"))
-        .agg(*amounts)
-        .groupBy("grain", "period", "lob", "partner_code")
-        .agg(*amounts, F.count("*").alias("transactions"))
+
+    def first_of(within: list[str], *order: str) -> Column:
+        return (F.row_number().over(Window.partitionBy(*TRANSACTION_KEY, *within).orderBy(*order)) == 1).cast("int")
+
+    marks = {
+        "in_all": first_of([], "lob", "partner_code"),
+        "in_lob": first_of(["lob"], "partner_code"),
+        "in_dealer": first_of(["partner_code"], "lob"),
+        "in_both": F.lit(1),
+    }
+    finest = (
+        transactions.withColumns(marks)
+        .groupBy("period", "lob", "partner_code")
+        .agg(*amounts, *[F.sum(name).alias(name) for name in marks])
+    )
+    by_lob, by_dealer = F.col("grain").contains("L"), F.col("grain").contains("D")
+    counted = (
+        F.when(by_lob & by_dealer, F.col("in_both"))
+        .when(by_lob, F.col("in_lob"))
+        .when(by_dealer, F.col("in_dealer"))
+        .otherwise(F.col("in_all"))
     )
     return (
-        per_period.withColumn("grain", F.explode(F.array("grain", F.concat(F.lit("P"), "grain"))))
-        .groupBy("grain", _kept_if("P", "period"), "lob", "partner_code")
-        .agg(*amounts, total(add_up("earned", "clawed_back")).alias("net"), F.sum("transactions").alias("transactions"))
+        finest.withColumn("grain", F.explode(F.lit(["", "L", "D", "LD", "P", "PL", "PD", "PLD"])))
+        .groupBy("grain", _kept_if("P", "period"), _kept_if("L", "lob"), _kept_if("D", "partner_code"))
+        .agg(*amounts, total(add_up("earned", "clawed_back")).alias("net"), F.sum(counted).alias("transactions"))
         .replace("", "ALL", subset=["grain"])
     )
 

@@ -248,3 +248,13 @@ def test_an_identifier_shared_by_very_many_contracts_is_not_paired_up(tables, ru
         tables.sale(line_number=number, imei1="123")
     groups = run_job(subscriber_identity_groups).groupBy("group_line_number", "group_size").count()
     assert values(groups) == [(0, 50_000, 50_000)]
+
+
+def test_the_rollup_neither_repeats_transactions_nor_looks_up_names(spark, tables, plan_of):
+    tables.mapping("CT_CVSA_TARIFF").sale().sale(partner_code="IP_2").sale(partner_code=None).credit(amount=1)
+    rollup = commission_rollup(spark, tables.sale(order_id="other").credit(amount=-2, order_id="other").write())
+    plan = plan_of(rollup)
+    repeats = [block for block in plan.split("\n\n") if re.match(r"\s*\(\d+\) Generate", block) and "grain#" in block]
+    assert repeats and not any("order_id" in block for block in repeats) and "participants" not in plan
+    assert values(rollup.where("grain IN ('ALL', 'PL')"), "net", "transactions") == [(1, 2), (1, 2)]
+    assert values(rollup.where("grain = 'D'"), "net", "transactions") == [(-1, 2), (1, 1), (1, 1)]
