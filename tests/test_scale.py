@@ -33,6 +33,7 @@ from dealertally.reports.summary import dealer_summary, summary_rows
 from dealertally.sources.outbox import Outbox
 from dealertally.sources.staging import on_current_tables
 from dealertally.sources.warehouse import Table
+from tests.shuffles import shuffles, written_rows
 from tests.tables import APRIL, MARCH, values
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -258,3 +259,13 @@ def test_the_rollup_neither_repeats_transactions_nor_looks_up_names(spark, table
     assert repeats and not any("order_id" in block for block in repeats) and "participants" not in plan
     assert values(rollup.where("grain IN ('ALL', 'PL')"), "net", "transactions") == [(1, 2), (1, 2)]
     assert values(rollup.where("grain = 'D'"), "net", "transactions") == [(-1, 2), (1, 1), (1, 1)]
+
+
+@pytest.mark.parametrize(("months", "shuffled"), [(7, 0), (40, 1)])
+def test_a_few_periods_are_stored_without_a_shuffle(spark, warehouse, plan_of, months, shuffled):
+    table = Table("months", "id bigint, period string", "period")
+    rows = spark.range(100).selectExpr("id", f"string(id % {months}) AS period")
+    with written_rows() as written:
+        warehouse.replace_partitions(table, rows, list(map(str, range(months))))
+    assert len(shuffles(plan_of(written[warehouse.path(table)]))) == shuffled
+    assert values(warehouse.read(table)) == values(rows)
