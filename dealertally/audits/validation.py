@@ -1,4 +1,8 @@
-"""Checking the fact exports before a close."""
+"""Checking the fact exports before a close.
+
+Few rows break a rule. They are first narrowed down by keys and hashes alone, so that only suspects are shuffled
+whole, and each rule is then decided on the suspects' own values.
+"""
 
 from __future__ import annotations
 
@@ -10,13 +14,16 @@ from pyspark.sql import functions as F
 from dealertally.conditions import has_transaction_key
 from dealertally.dimensions.partners import partner_code
 from dealertally.functions.money import or_zero
+from dealertally.functions.text import any_of
 from dealertally.operators.joins import lookup_join, match_join
-from dealertally.operators.merge import flag_matched
+from dealertally.operators.merge import flag_matched, without_keys
+from dealertally.operators.sieve import hashes, repeated_hashes, sift
 from dealertally.run import Run
 from dealertally.session import run_together
 from dealertally.settings import DEFAULTS, Settings
 from dealertally.sources.exports import Exports, with_business_names
 from dealertally.sources.schemas import FACT_AMOUNTS, TRANSACTION_KEY
+from dealertally.sources.scratch import Scratch
 from dealertally.sources.warehouse import Table
 
 _TRANSACTION_TABLES = ("sales_activity", "credits")
@@ -36,25 +43,33 @@ def _breaking_row_rules(exports: Exports, rows: DataFrame, rules: dict[str, Colu
     partners = exports["participants"].select(partner_code().alias("partner_code")).dropna()
     periods = exports["pay_periods"].selectExpr("name AS period").dropna()
     broken = F.array_compact(F.array(*[F.when(is_broken, name) for name, is_broken in rules.items()]))
+    strangers = without_keys(rows.select("partner_code").distinct(), partners, ["partner_code"])
+    otherwise_broken = any_of(is_broken for name, is_broken in rules.items() if name != "unknown_partner")
     return (
-        rows.transform(flag_matched, partners, ["partner_code"], "_has_partner")
-        .transform(flag_matched, periods, ["period"], "_has_period")
+        rows.transform(flag_matched, periods, ["period"], "_has_period")
+        .transform(sift, ["partner_code"], hashes(strangers, ["partner_code"]), otherwise_broken)
+        .transform(flag_matched, partners, ["partner_code"], "_has_partner")
         .select(*rows.columns, F.explode(broken).alias("rule"), F.lit(1).alias("row_count"))
     )
 
 
-def _breaking_group_rules(exports: Exports, table: str, rows: DataFrame) -> dict[str, DataFrame]:
+def _breaking_group_rules(exports: Exports, table: str, rows: DataFrame, scratch: Scratch) -> dict[str, DataFrame]:
     """The rows that break a rule only beside other rows. Copies are listed once, with their ``row_count``."""
-    variants = rows.groupBy(*rows.drop("feed").columns).agg(F.count("*").alias("row_count"))
+    columns = rows.drop("feed").columns
+    shared = TRANSACTION_KEY if table == "sales_activity" else columns
+    suspects = sift(rows, shared, repeated_hashes(rows, shared))
+    variants = scratch.keep(suspects.groupBy(*columns).agg(F.count("*").alias("row_count")))
     offenders = {"repeated_row": variants.where("row_count > 1").withColumn("row_count", F.col("row_count") - 1)}
     if table == "sales_activity":
-        # Null keys are counted out, not filtered out, so that every use of the variants shares one shuffle.
         keys = variants.groupBy(*TRANSACTION_KEY).agg(F.count_if(has_transaction_key()).alias("variants"))
         disputed = keys.where("variants > 1")
         offenders["conflicting_key"] = match_join(variants, disputed, TRANSACTION_KEY, "left_semi", nulls_equal=True)
     if table == "credits":
+        credited = rows.where(has_transaction_key()).select(*TRANSACTION_KEY).distinct()
         sold = exports["sales_activity"].select(*TRANSACTION_KEY).distinct()
-        orphans = lookup_join(rows.where(has_transaction_key()), sold, TRANSACTION_KEY, "left_anti")
+        unsold = scratch.keep(credited.join(sold.hint("merge"), TRANSACTION_KEY, "left_anti"))
+        suspects = sift(rows, TRANSACTION_KEY, hashes(unsold, TRANSACTION_KEY))
+        orphans = lookup_join(suspects, unsold, TRANSACTION_KEY, "left_semi")
         offenders["no_sale"] = orphans.withColumn("row_count", F.lit(1))
     return offenders
 
@@ -62,11 +77,12 @@ def _breaking_group_rules(exports: Exports, table: str, rows: DataFrame) -> dict
 def _validate(run: Run, table: str) -> DataFrame:
     """Store a table's bad rows, once per rule they break, and count them."""
     rows = with_business_names(table, run.exports.checked(table))
-    row_rules, group_rules = _row_rules(table), _breaking_group_rules(run.exports, table, rows)
-    bad = _breaking_row_rules(run.exports, rows, row_rules)
-    for rule, offenders in group_rules.items():
-        bad = bad.unionByName(offenders.withColumn("rule", F.lit(rule)), allowMissingColumns=True)
-    stored = run.warehouse.replace(Table.like(f"quarantine/{table}", bad), bad)
+    with Scratch(run.spark) as scratch:
+        row_rules, group_rules = _row_rules(table), _breaking_group_rules(run.exports, table, rows, scratch)
+        bad = _breaking_row_rules(run.exports, rows, row_rules)
+        for rule, offenders in group_rules.items():
+            bad = bad.unionByName(offenders.withColumn("rule", F.lit(rule)), allowMissingColumns=True)
+        stored = run.warehouse.replace(Table.like(f"quarantine/{table}", bad), bad)
     rules = [*row_rules, *group_rules]
     return (
         rows.agg(F.count("*").alias("total_rows"))

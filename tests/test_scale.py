@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from dealertally import Lifetime, Run, Settings
 from dealertally.analytics.earnings import commission_rollup
 from dealertally.approvals.subjects import approvals
+from dealertally.audits import validation
 from dealertally.audits.credits import clawback_matching, dropped_credit_audit
 from dealertally.audits.identities import subscriber_identity_groups
 from dealertally.audits.pricing import price_variance_audit
 from dealertally.control.working_days import start_times
 from dealertally.invoicing.lines import line_rows
-from dealertally.operators import joins
+from dealertally.operators import joins, sieve
 from dealertally.operators.joins import fits_broadcast, lookup_join, pairing_join
 from dealertally.operators.merge import insert_missing
 from dealertally.payments.lines import payment_line_rows
@@ -269,3 +270,27 @@ def test_a_few_periods_are_stored_without_a_shuffle(spark, warehouse, plan_of, m
         warehouse.replace_partitions(table, rows, list(map(str, range(months))))
     assert len(shuffles(plan_of(written[warehouse.path(table)]))) == shuffled
     assert values(warehouse.read(table)) == values(rows)
+
+
+@pytest.mark.parametrize("words", [1, 2**19])
+def test_a_sieve_keeps_every_repeat_even_when_it_is_full(spark, monkeypatch, words):
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", words)
+    rows = spark.range(10_000).selectExpr("id", "nullif(if(id < 2000, id % 1000, id), 0) AS key")
+    passed = sieve.sift(rows, ["key"], sieve.repeated_hashes(rows, ["key"]))
+    assert passed.where("id < 2000").count() == 2_000
+    assert passed.count() == 10_000 if words == 1 else passed.count() < 2_020
+
+
+def test_validation_groups_only_suspects_by_all_their_columns(tables, run_job, monkeypatch):
+    def sift(*arguments):
+        passed.append(rows := sieve.sift(*arguments))
+        return rows
+
+    passed = []
+    monkeypatch.setattr(validation, "sift", sift)
+    for number in range(100):
+        tables.sale(line_number=number, value=1)
+    tables.sale(line_number=0, value=1).sale(line_number=100, value=1, partner_code=None)
+    findings = run_job(validation.source_validation).where("bad_rows > 0")
+    assert values(findings, "rule", "bad_rows") == [("repeated_row", 1), ("unknown_partner", 1)]
+    assert sorted(rows.count() for rows in passed if "imei1" in rows.columns) == [1, 2]
