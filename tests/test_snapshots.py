@@ -14,8 +14,9 @@ from dealertally.reports.summary import summary_rows
 from dealertally.sources import snapshots
 from dealertally.sources.schemas import FACT_AMOUNTS
 from dealertally.sources.snapshots import StagedTable
-from dealertally.sources.staging import STAGED_TABLES, load_exports
+from dealertally.sources.staging import STAGED_TABLES, load_exports, stage_exports
 from dealertally.sources.warehouse import Table
+from tests.shuffles import shuffles, written_rows
 from tests.tables import APRIL, MARCH, Tables, utc, values
 
 
@@ -106,3 +107,14 @@ def test_by_default_no_task_is_tied_to_a_bucket_of_all_periods(spark, tables, di
         summary = summary_rows(Run.open(spark, "nowhere", Settings(warehouse=settings.warehouse, from_last_load=True)))
         assert "Bucketed: true" not in plan_of(summary)
         assert values(summary) == values(summary_rows(direct))
+
+
+def test_a_load_shuffles_only_its_small_periods(spark, tables, settings, plan_of, monkeypatch):
+    monkeypatch.setattr(snapshots, "LARGE_PERIOD_ROWS", 10)
+    run = Run.open(spark, tables.write(), settings)
+    with written_rows() as written:
+        [sales] = stage_exports(run, ["sales_activity"])
+    [rows] = written.values()
+    plan = plan_of(rows)
+    assert "Union" in plan and len(shuffles(plan)) == 1
+    assert values(sales.copy(settings.run_time)) == values(run.exports.raw("sales_activity"))
