@@ -31,6 +31,7 @@ from dealertally.reports.incentives import proposed_rows
 from dealertally.reports.prepaid import STANDARD_REBATE, payg_rebates, rebate_rows, topup_rows
 from dealertally.reports.statement import dealer_statement, statement_rows
 from dealertally.reports.summary import dealer_summary, summary_rows
+from dealertally.session import tune
 from dealertally.sources.outbox import Outbox
 from dealertally.sources.staging import on_current_tables
 from dealertally.sources.warehouse import Table
@@ -294,3 +295,11 @@ def test_validation_groups_only_suspects_by_all_their_columns(tables, run_job, m
     findings = run_job(validation.source_validation).where("bad_rows > 0")
     assert values(findings, "rule", "bad_rows") == [("repeated_row", 1), ("unknown_partner", 1)]
     assert sorted(rows.count() for rows in passed if "imei1" in rows.columns) == [1, 2]
+
+
+def test_a_task_gets_no_more_compressed_rows_than_fit_its_memory(spark, april):
+    sizes = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    assert [spark.conf.get(key) for key in sizes] == ["16m", "16m"]
+    with configured(spark, dict.fromkeys(sizes, "1g")):
+        tune(spark)
+        assert [spark.conf.get(key) for key in sizes] == ["1g", "1g"]
