@@ -86,7 +86,8 @@ class PaymentRuns:
         unnamed = {name: F.lit(None) for name in ("source_file", "mail_received_time") if name not in unpaid.columns}
         stamped = unpaid.withColumns({**unnamed, "booked_ts": F.lit(self._settings.run_time)})
         pinned = {PAID_LINES: reduce(DataFrame.union, invoice_lines)} if invoice_lines else {}
-        self.ledger.append(lookup_join(entry_rows(payment_lines), stamped, "period", "inner"), unpaid, pinned)
+        entries = lookup_join(entry_rows(payment_lines), stamped, "period", "inner")
+        self.ledger.append(entries, unpaid, pinned, made_from=payment_lines)
 
     def write_files(self) -> DataFrame:
         """Write the files that the run's booked periods still lack, and return ``records``."""

@@ -49,16 +49,24 @@ class RunLedger:
         """The rows that were pinned to all runs, or to those of the given periods."""
         return self._warehouse.read_attached(self._table, attachment, self._booked(periods))
 
-    def append(self, rows: DataFrame, due_dates: DataFrame, pinned: Mapping[Table, DataFrame] | None = None) -> None:
+    def append(
+        self,
+        rows: DataFrame,
+        due_dates: DataFrame,
+        pinned: Mapping[Table, DataFrame] | None = None,
+        made_from: DataFrame | None = None,
+    ) -> None:
         """Add a run for each period of ``rows`` that has none, numbered on from the highest number.
 
         Args:
-            rows: Read twice, so they should come from a stored table.
+            rows: Read twice, so they should come from a stored table or name the one that they are ``made_from``.
             due_dates: One ``due`` value per ``period``, which orders the new runs (null comes last).
                 Periods that it lacks are not sent.
             pinned: Further rows by ``period`` that are kept with its run, and appear in the same step.
+            made_from: Has rows in the same due periods as ``rows``, and is read in their place to find those.
         """
-        with_rows = due_dates.join(rows.select("period").distinct(), "period", "left_semi")
+        periods = (rows if made_from is None else made_from).select("period").distinct()
+        with_rows = due_dates.join(periods, "period", "left_semi")
 
         def with_new_runs(registered: DataFrame) -> DataFrame:
             runs = registered if self._register.exists() else self.runs()

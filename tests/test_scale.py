@@ -22,6 +22,7 @@ from dealertally.invoicing.lines import line_rows
 from dealertally.operators import joins, sieve
 from dealertally.operators.joins import fits_broadcast, lookup_join, pairing_join
 from dealertally.operators.merge import insert_missing
+from dealertally.payments.files import ap_payment_file
 from dealertally.payments.lines import payment_line_rows
 from dealertally.payments.outbound import outbound_rows
 from dealertally.reports.details import detail_rows
@@ -297,6 +298,16 @@ def test_validation_groups_only_suspects_by_all_their_columns(tables, run_job, m
     assert sorted(rows.count() for rows in passed if "imei1" in rows.columns) == [1, 2]
 
 
+def test_booking_adds_up_its_entries_once_and_pins_the_lines_as_they_lie(tables, run_job, plan_of):
+    tables.deposit(10).deposit(7, period=MARCH)
+    with written_rows() as written:
+        assert values(run_job(ap_payment_file), "period", "line_amount") == [(APRIL, 10), (MARCH, 7)]
+    [register] = [rows for path, rows in written.items() if "payment_ledger_runs" in path]
+    [pinned] = [rows for path, rows in written.items() if path.endswith("/invoice_lines")]
+    assert not any("vendor_name" in shuffle for shuffle in shuffles(plan_of(register)))
+    assert not any("address1" in shuffle for shuffle in shuffles(plan_of(pinned)))
+
+
 def test_a_task_gets_no_more_compressed_rows_than_fit_its_memory(spark, april):
     sizes = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
     assert [spark.conf.get(key) for key in sizes] == ["16m", "16m"]
